@@ -47,6 +47,11 @@ def basket_value_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     return sales.basket_value_reconciliation(star.order_fact, star.order_item_fact)
 
 
+def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the quantity ordered responds to the price paid, per category."""
+    return sales.price_elasticity(Star.in_folder(spark, data_dir).order_item_fact)
+
+
 def catalog_month_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue as it stood at the start of every month."""
     star = Star.in_folder(spark, data_dir)

@@ -106,3 +106,31 @@ def order_line_totals(lines: DataFrame) -> DataFrame:
             F.expr("count(item_count, product_price) = count(*)"), total(paid, "decimal(38,6)")
         ).alias("computed_value"),
     )
+
+
+def price_elasticity(lines: DataFrame) -> DataFrame:
+    """Per category, by how many percent the quantity of a line moves with one percent of price.
+
+    This is the slope of log quantity on log price paid, each item being compared only with itself.
+    Its two sums are the items' own covariances and variances added up, so a single pass does.
+    Lines with implausible figures are left out. The slope is null where prices never moved.
+    """
+    points = lines.where(
+        """item_category IS NOT NULL AND item_count BETWEEN 1 AND 1000
+           AND product_price > 0 AND product_price <= 1000 AND discount BETWEEN 0 AND 99"""
+    ).selectExpr(
+        "item_category",
+        "item_id",
+        "ln(product_price * (100 - discount) * 0.01) AS x",
+        "ln(item_count) AS y",
+    )
+    per_item = points.groupBy("item_category", "item_id").agg(
+        F.expr("count(*) AS lines"),
+        F.expr("count(*) * covar_pop(x, y) AS xy"),
+        F.expr("count(*) * var_pop(x) AS xx"),
+    )
+    return per_item.groupBy("item_category").agg(
+        F.expr("sum(lines) AS lines"),
+        F.expr("count(*) AS items"),
+        F.expr("if(sum(xx) >= 1e-9, round(sum(xy) / sum(xx), 6), NULL) AS elasticity"),
+    )
