@@ -3,34 +3,35 @@
 A document is parsed once into a variant and every field is taken from that. A field of the wrong
 kind reads as null and spares its neighbours, which `from_json` with a schema cannot promise: it
 turns numbers into text and gives up on a whole array for one odd element.
+
+Every JSON value converts to a Spark string, but only a JSON string converts to binary. That is how
+the two are told apart throughout.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PLAIN_DECIMAL = r"\A-?\d+(?:\.\d+)?\z"
 
-_END_MARK = "larder: end of document"
+_END_MARK = "larder:end"
 
 
-def with_json(rows: DataFrame, name: str, text: str, shape: str = "variant") -> DataFrame:
-    """Add column `name`: column `text` parsed as JSON, or null if it is invalid or not `shape`.
+def with_json(rows: DataFrame, document: str, text: str) -> DataFrame:
+    """Parse column `text` into column `document`, for the other functions here to read from.
 
     Spark's parser stops after the first value and overlooks whatever follows it. Parsing the text
     as the first of two array elements exposes such a tail, because it displaces the second.
     """
-    framed = F.expr(f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))""")
-    document = F.expr(
-        f"CASE WHEN try_variant_get({name}, '$[1]', 'string') = '{_END_MARK}'"
-        f" THEN try_variant_get({name}, '$[0]', '{shape}') END"
-    )
-    return rows.withColumn(name, framed).withColumn(name, document)
+    framed = f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))"""
+    whole = f"if(try_variant_get({document}, '$[1]', 'string') = '{_END_MARK}', {document}, NULL)"
+    return rows.withColumn(document, F.expr(framed)).withColumn(document, F.expr(whole))
 
 
 def text_field(document: str, path: str) -> Column:
     """The JSON string at `path`, unescaped; null for a value of any other kind."""
-    # Every JSON value converts to a Spark string, but only a JSON string converts to binary.
-    return F.expr(f"CAST(try_variant_get({document}, '{path}', 'binary') AS STRING)")
+    return F.expr(f"string({_get(document, path, 'binary')})")
 
 
 def decimal_field(document: str, path: str, precision: int, scale: int) -> Column:
@@ -38,23 +39,60 @@ def decimal_field(document: str, path: str, precision: int, scale: int) -> Colum
 
     It is rounded half away from zero. Other kinds of value and numbers too large give null.
     """
-    target = f"decimal({precision},{scale})"
-    text = f"try_variant_get({document}, '{path}', 'string')"
-    plain = f"regexp_substr({text}, r'{PLAIN_DECIMAL}')"
-    has_exponent = f"schema_of_variant(try_variant_get({document}, '{path}')) = 'DOUBLE'"
-    return F.expr(f"try_cast(coalesce({plain}, if({has_exponent}, {text}, NULL)) AS {target})")
+    digits = _digits(_get(document, path, "binary"), _get(document, path, "string"))
+    return F.expr(f"try_cast({digits} AS decimal({precision},{scale}))")
 
 
 def int_field(document: str, path: str) -> Column:
     """Like `decimal_field`, rounded to a 32-bit whole number."""
-    return decimal_field(document, path, 10, 0).try_cast("int")
-
-
-def array_field(document: str, path: str) -> Column:
-    """The elements of the JSON array at `path`, as variants; null for any other kind of value."""
-    return F.try_variant_get(document, path, "array<variant>")
+    return F.expr(_whole(_digits(_get(document, path, "binary"), _get(document, path, "string"))))
 
 
 def json_text(document: str, path: str) -> Column:
     """The value at `path` as compact JSON: `null` for a JSON null, a real null if it is missing."""
-    return F.to_json(F.try_variant_get(document, path, "variant"))
+    return F.expr(f"to_json({_get(document, path, 'variant')})")
+
+
+def is_array(document: str, path: str) -> Column:
+    """Whether there is a JSON array at `path`, whatever its elements are."""
+    return F.expr(f"{_get(document, path, 'array<binary>')} IS NOT NULL")
+
+
+def explode_array(
+    rows: DataFrame,
+    document: str,
+    path: str,
+    *,
+    texts: Sequence[str] = (),
+    ints: Sequence[str] = (),
+    outer: bool = False,
+) -> DataFrame:
+    """One row per element of the JSON array at `path`, with its `position` from 1.
+
+    The element's fields named in `texts` and `ints` become columns, which are null if it is no
+    object. With `outer`, a row that has no elements stays, with a null position.
+    """
+    layout = ", ".join([*(f"{name} binary" for name in texts), *(f"{name} variant" for name in ints)])
+    elements = _get(document, path, f"array<struct<{layout}>>")
+    generator = "posexplode_outer" if outer else "posexplode"
+    fields = [f"string(_element.{name}) AS {name}" for name in texts]
+    for name in ints:
+        casts = [f"try_cast(_element.{name} AS {data_type})" for data_type in ("binary", "string")]
+        fields.append(f"{_whole(_digits(*casts))} AS {name}")
+
+    kept = [column for column in rows.columns if column != document]
+    exploded = rows.selectExpr(*kept, f"{generator}({elements}) AS (_index, _element)")
+    return exploded.selectExpr(*kept, "_index + 1 AS position", *fields)
+
+
+def _get(document: str, path: str, data_type: str) -> str:
+    return f"try_variant_get({document}, '$[0]{path.removeprefix('$')}', '{data_type}')"
+
+
+def _digits(as_binary: str, as_string: str) -> str:
+    """A value's text, unless it is a JSON string that holds anything but a plain decimal."""
+    return f"if(string({as_binary}) NOT RLIKE r'{PLAIN_DECIMAL}', NULL, {as_string})"
+
+
+def _whole(digits: str) -> str:
+    return f"try_cast(try_cast({digits} AS decimal(10,0)) AS int)"

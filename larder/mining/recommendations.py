@@ -72,7 +72,7 @@ def _popularity(past: DataFrame, as_of: date) -> DataFrame:
     items = weights.selectExpr("'all' AS ranking", "-double(weight) AS unpopularity", "item_key")
     slices = plan_slices(items, lambda rows: rows)
     ranked = with_running(
-        items, "ranking", ["unpopularity", "item_key"], slices, rank=sum_before(F.lit(1))
+        items, "ranking", ["unpopularity", "item_key"], slices, {"rank": sum_before(F.lit(1))}
     )
     return ranked.select("item_key", "rank", (F.abs("unpopularity") / all_weight).alias("share"))
 

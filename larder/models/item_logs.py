@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.json_fields import (
-    array_field,
     decimal_field,
+    explode_array,
     int_field,
     json_text,
     text_field,
@@ -70,17 +70,10 @@ def payload_json_text(item_logs: DataFrame) -> DataFrame:
 
 def item_names(item_logs: DataFrame) -> DataFrame:
     """One row per log and name, in every language, with the name's position from 1."""
-    entries = with_json(item_logs, "state", "payload").select(
-        "log_item_id",
-        "item_key",
-        F.posexplode(array_field("state", "$.name")).alias("index", "entry"),
-    )
-    return entries.select(
-        "log_item_id",
-        "item_key",
-        F.expr("index + 1 AS position"),
-        text_field("entry", "$.lang").alias("lang"),
-        text_field("entry", "$.value").alias("name"),
+    logs = with_json(item_logs, "state", "payload")
+    names = explode_array(logs, "state", "$.name", texts=["lang", "value"])
+    return names.selectExpr(
+        "log_item_id", "item_key", "position", "lang", "value AS name"
     ).distinct()
 
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.times import read_time
-from larder.operators.latest import latest_per_key
 from larder.operators.running import following, preceding, sum_before, with_running
 from larder.operators.slices import Slices, plan_slices
 from larder.tables import CURRENT_ITEMS, ITEM_HISTORY
@@ -14,9 +13,8 @@ PLACED = "item_key IS NOT NULL AND log_time IS NOT NULL"
 
 def log_slices(item_logs: DataFrame) -> Slices:
     """Where to cut the timelines of items that have too many logs for one task."""
-    return plan_slices(
-        item_logs, lambda logs: logs.select("item_key", read_time("time_log_created_utc")).dropna()
-    )
+    log_time = read_time("time_log_created_utc").alias("log_time")
+    return plan_slices(item_logs, lambda logs: logs.select("item_key", log_time).where(PLACED))
 
 
 def version_slices(history: DataFrame) -> Slices:
@@ -31,20 +29,15 @@ def item_history(parsed_logs: DataFrame, slices: Slices) -> DataFrame:
     it still ends the one before it: the item is off sale until its next priced log. A version
     without a net price borrows the one logged with the version before it.
     """
-    logs = parsed_logs.where(PLACED)
-    if not slices:
-        # No item is large, so one shuffle can serve both windows.
-        logs = logs.repartition("item_key")
-    prevailing = latest_per_key(logs, ["item_key", "log_time"], ["log_item_id"])
     # The struct lets a version hand on a net price of null, which stops the search further back.
     handed_on = F.expr("if(product_base_price IS NULL, NULL, struct(product_base_price_ex_vat))")
     linked = with_running(
-        prevailing,
+        parsed_logs.where(PLACED),
         "item_key",
         ["log_time"],
         slices,
-        record_valid_to=following(F.col("log_time")),
-        previous=preceding(handed_on),
+        {"record_valid_to": following(F.col("log_time")), "previous": preceding(handed_on)},
+        keep_greatest="log_item_id",
     )
     versions = linked.where("product_base_price IS NOT NULL").withColumns(
         {
@@ -67,15 +60,12 @@ def version_numbers(instants: DataFrame, slices: Slices) -> DataFrame:
 
     `instants` are the rows of `item_logs.log_instants`. The previous price reaches across gaps.
     """
-    counted = with_running(
-        instants.where(PLACED),
-        "item_key",
-        ["log_time"],
-        slices,
-        earlier_logs=sum_before(F.col("logs")),
-        earlier_versions=sum_before(F.expr("if(product_base_price IS NULL, 0, 1)")),
-        previous_price=preceding(F.col("product_base_price")),
-    )
+    measures = {
+        "earlier_logs": sum_before(F.col("logs")),
+        "earlier_versions": sum_before(F.expr("if(product_base_price IS NULL, 0, 1)")),
+        "previous_price": preceding(F.col("product_base_price")),
+    }
+    counted = with_running(instants.where(PLACED), "item_key", ["log_time"], slices, measures)
     return counted.where("product_base_price IS NOT NULL").selectExpr(
         "log_item_id",
         "item_key",

@@ -109,11 +109,15 @@ def order_scope_lines(
         slices,
     )
     products = with_all_promotions(matches, promotions.distinct()).selectExpr(
-        "order_id", *_FROM_VERSION, "had_promotion", "promo_id", "discount"
+        "order_id", *_FROM_VERSION, "promo_id", "discount"
     )
     # Both sides are distinct before they multiply, so the larger result needs no further shuffle.
     paired = considered.distinct().join(products.distinct(), "order_id", "left")
-    return ORDER_ITEM_FACT.project(_with_line_keys(paired))
+    unless_promoted = {
+        "had_promotion": F.isnotnull("promo_id"),
+        "discount": F.expr("if(promo_id IS NULL, 0, discount)"),
+    }
+    return ORDER_ITEM_FACT.project(_with_line_keys(paired.withColumns(unless_promoted)))
 
 
 def _closed_matches(entries: DataFrame, versions: Timeline, slices: Slices) -> DataFrame:

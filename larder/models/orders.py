@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.json_fields import int_field, text_field, with_json
+from larder.functions.json_fields import explode_array, is_array, with_json
 from larder.functions.times import read_time
 from larder.operators.latest import latest_per_key
 from larder.sources.feeds import arrival_columns
@@ -47,46 +47,31 @@ def basket_lines(orders: DataFrame) -> DataFrame:
 
     An entry that can't be read keeps its row, with nulls. A basket that is no array has no rows.
     """
-    entries = with_json(orders, "basket", "basket_items").selectExpr(
-        "order_id",
-        "customer_id",
-        "order_timestamp",
-        "posexplode(try_cast(basket AS array<variant>)) AS (index, entry)",
-    )
-    return _with_entry_fields(entries).selectExpr(
-        "order_id",
-        "index + 1 AS position",
-        "customer_id",
-        "order_timestamp",
-        "item_key",
-        "item_count",
+    return _entries(with_json(orders, "basket", "basket_items")).selectExpr(
+        "order_id", "position", "customer_id", "order_timestamp", "item_key", "item_count"
     )
 
 
 def basket_sizes(orders: DataFrame) -> DataFrame:
     """One row per order: whether its basket is `ok`, `missing` or `invalid`, and its size if ok."""
-    entries = with_json(orders, "basket", "basket_items", "array<variant>").selectExpr(
-        "order_id",
-        """CASE WHEN basket_items IS NULL THEN 'missing'
-                WHEN basket IS NULL THEN 'invalid'
-                ELSE 'ok' END AS status""",
-        "posexplode_outer(basket) AS (index, entry)",
+    status = (
+        F.when(F.isnull("basket_items"), "missing")
+        .when(is_array("basket", "$"), "ok")
+        .otherwise("invalid")
     )
+    baskets = with_json(orders, "basket", "basket_items").withColumn("status", status)
     return (
-        _with_entry_fields(entries)
+        _entries(baskets, outer=True)
         .groupBy("order_id", "status")
         .agg(
-            F.expr("if(status = 'ok', count(index), NULL) AS entries"),
+            F.expr("if(status = 'ok', count(position), NULL) AS entries"),
             F.expr("if(status = 'ok', count(DISTINCT item_key), NULL) AS distinct_items"),
             F.expr("if(status = 'ok', coalesce(sum(item_count), 0), NULL) AS units"),
         )
     )
 
 
-def _with_entry_fields(entries: DataFrame) -> DataFrame:
-    return entries.withColumns(
-        {
-            "item_key": text_field("entry", "$.item_key"),
-            "item_count": int_field("entry", "$.item_count"),
-        }
+def _entries(baskets: DataFrame, outer: bool = False) -> DataFrame:
+    return explode_array(
+        baskets, "basket", "$", texts=["item_key"], ints=["item_count"], outer=outer
     )

@@ -9,14 +9,26 @@ BROADCAST_SETTING = "spark.larder.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
 
 
-def as_lookup(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and ready them to be the smaller side of one or more joins.
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure `rows`, as JSON text, against the setting `spark.larder.broadcastBytes`."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    [(size,)] = rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").collect()
+    return size <= limit
+
+
+def sized(rows: DataFrame) -> DataFrame:
+    """Ready rows that are cheap to read again to be the smaller side of a join.
 
     They are broadcast only if their measured size allows it. Otherwise both sides are shuffled,
-    and adaptive execution splits the partitions of hot keys. It does that only for joins that read
-    straight from two shuffles, so an aggregate that was not checkpointed first would prevent it.
+    and adaptive execution splits the partitions of hot keys.
     """
-    stored = materialize(rows)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    size = stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    return F.broadcast(stored) if size <= limit else stored.hint("merge")
+    return F.broadcast(rows) if fits_broadcast(rows) else rows.hint("merge")
+
+
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Like `sized`, for rows that take work: they are computed once and checkpointed.
+
+    That also matters for hot keys. Spark splits them only in joins that read straight from two
+    shuffles, which an aggregate on the join key would prevent.
+    """
+    return sized(materialize(rows))

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from larder.operators.latest import latest_per_key
 from larder.operators.slices import Slices
 
 
@@ -64,16 +65,27 @@ def sum_before(value: Column) -> Measure:
 
 
 def with_running(
-    rows: DataFrame, key: str, order: Sequence[str], slices: Slices, **measures: Measure
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    slices: Slices,
+    measures: dict[str, Measure],
+    keep_greatest: str | None = None,
 ) -> DataFrame:
-    """Add one column per measure, taken along each key's rows. `order` must leave no ties."""
-    if not slices:
-        whole_key = Window.partitionBy(key).orderBy(*order)
-        return rows.withColumns({name: m.scan(m.value, whole_key) for name, m in measures.items()})
+    """Add one column per measure, taken along each key's rows.
 
+    `order` must leave no ties, unless `keep_greatest` names a column. Of tied rows only the one
+    that is greatest in it then stays.
+    """
     sliced = rows.withColumn("_slice", slices.number(rows, key, *order))
+    if keep_greatest:
+        # One shuffle serves both windows, unless a pile of ties has to be thinned out before it.
+        together = sliced if slices.piled else sliced.repartition(key, "_slice")
+        sliced = latest_per_key(together, [key, "_slice", *order], [keep_greatest])
     one_slice = Window.partitionBy(key, "_slice").orderBy(*order)
     inside = sliced.withColumns({name: m.scan(m.value, one_slice) for name, m in measures.items()})
+    if not slices:
+        return inside.drop("_slice")
 
     # At most two rows per cut, and the cuts are bounded whatever the size of the data.
     carries = F.broadcast(_carries(sliced.where(slices.is_cut(key)), key, order, measures))

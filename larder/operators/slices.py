@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SLICE_ROWS_SETTING = "spark.larder.minSliceRows"
-DEFAULT_SLICE_ROWS = 50_000
+DEFAULT_SLICE_ROWS = 25_000
 SAMPLES_PER_SLICE = 20
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 20_000
@@ -29,16 +29,18 @@ class Slices:
 
     A *position* is a key followed by the columns that order its rows. Each cut is a position,
     held as a JSON object with the fields `c0`, `c1`, ..., so that one set of cuts serves tables
-    whose columns are named differently.
+    whose columns are named differently. `piled` tells that a single position holds about a
+    slice's worth of rows or more, which no cut can divide.
     """
 
     cuts: frozenset[str] = frozenset()
+    piled: bool = False
 
     def __bool__(self) -> bool:
         return bool(self.cuts)
 
     def __or__(self, other: "Slices") -> "Slices":
-        return Slices(self.cuts | other.cuts)
+        return Slices(self.cuts | other.cuts, self.piled or other.piled)
 
     def is_cut(self, key: str) -> Column:
         """Whether the row's key has more than one slice."""
@@ -97,10 +99,13 @@ def plan_slices(source: DataFrame, positions: Callable[[DataFrame], DataFrame])
     spacing = min(SAMPLES_PER_SLICE, slice_rows)
     sample = positions(source.sample(spacing / slice_rows, seed=0))
     key, *order = fields = [f"c{index}" for index in range(len(sample.columns))]
-    cuts = (
+    as_text = F.to_json(F.struct(*fields), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+    found = (
         sample.toDF(*fields)
         .withColumn("place", F.row_number().over(Window.partitionBy(key).orderBy(*order)))
         .where(f"place % {spacing} = 0")
-        .select(F.to_json(F.struct(*fields), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}))
+        .select(as_text)
+        .collect()
     )
-    return Slices(frozenset(cut for (cut,) in cuts.collect()))
+    cuts = frozenset(cut for (cut,) in found)
+    return Slices(cuts, piled=len(cuts) < len(found))

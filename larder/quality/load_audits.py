@@ -59,7 +59,7 @@ def overlapping_versions(history: DataFrame) -> DataFrame:
         "item_key",
         ["record_valid_from"],
         version_slices(history),
-        taken_until=greatest_before(F.col("lasts_until")),
+        {"taken_until": greatest_before(F.col("lasts_until"))},
     )
     overlapping = "FILTER (WHERE taken_until > record_valid_from)"
     return (

@@ -76,15 +76,13 @@ def customer_slices(orders: DataFrame) -> Slices:
 def order_sequence(order_fact: DataFrame, slices: Slices) -> DataFrame:
     """Each order's number in its customer's history, the pause before it and the spend so far."""
     value = "coalesce(total_basket_value, 0)"
-    placed = with_running(
-        order_fact.where(ATTRIBUTABLE),
-        "customer_id",
-        _ORDER_SEQUENCE,
-        slices,
-        earlier_orders=sum_before(F.lit(1)),
-        earlier_spend=sum_before(F.expr(value)),
-        previous_date=preceding(F.col("order_date")),
-    )
+    measures = {
+        "earlier_orders": sum_before(F.lit(1)),
+        "earlier_spend": sum_before(F.expr(value)),
+        "previous_date": preceding(F.col("order_date")),
+    }
+    attributable = order_fact.where(ATTRIBUTABLE)
+    placed = with_running(attributable, "customer_id", _ORDER_SEQUENCE, slices, measures)
     return placed.selectExpr(
         "order_id",
         "customer_id",

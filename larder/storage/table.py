@@ -22,9 +22,8 @@ class Table:
     """The declaration of a stored table.
 
     `columns` maps names to Spark SQL types. A `stamped` table also stores when each row was
-    loaded, and an `incremental` one the number of the load that wrote it. Rows with the same
-    `cluster_by` value are written to the same files, so that filters on it skip files and changes
-    to recent rows rewrite few of them.
+    loaded, and an `incremental` one the number of the load that wrote it. Compaction orders a
+    keyed table by its `cluster_by` column.
     """
 
     layer: str

@@ -18,8 +18,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.operators.lookup import as_lookup
-from larder.session import concurrently, scratch_path
+from larder.operators.lookup import sized
+from larder.session import concurrently, materialize, scratch_path
 from larder.storage.files import Folder
 from larder.storage.table import (
     LOAD_TIME,
@@ -121,8 +121,8 @@ class Warehouse:
         """Insert `rows` in place of the stored rows with their keys, creating the table if need be.
 
         If `superseded` is given, the stored rows that match it in all its columns go instead. That
-        is how rows are deleted, or replaced group by group. Only the files that lose a row are
-        rewritten.
+        is how rows are deleted, or replaced group by group. It is read twice, so it should be
+        cheap to compute. Only the files that lose a row are rewritten.
         """
         head = self._unchanged_head(table)
         if head.holds(batch):
@@ -138,12 +138,21 @@ class Warehouse:
         self._commit(table, head, [*kept, written], batch)
 
     def compact(self, table: Table) -> None:
-        """Rewrite a table that many small loads have scattered. Its rows stay as they are."""
+        """Rewrite a table into files of even size, each holding a range of its `cluster_by` column.
+
+        Loads write rows as they leave their last shuffle, which spares them another one. Compact
+        a table when many small loads have scattered it, or to let filters skip most of its files.
+        """
         head = self._existing_head(table)
-        as_stored = Table(table.layer, table.name, head.columns, cluster_by=table.cluster_by)
+        as_stored = Table(table.layer, table.name, head.columns)
         rows = self._scan(table, head.paths, head.columns)
-        written = self._write(as_stored, rows if table.cluster_by else rows.hint("rebalance"))
-        self._commit(as_stored, head, [written], None)
+        if table.cluster_by:
+            # The key lets a range end inside a value that has too many rows for one file.
+            ranges = rows.repartitionByRange(table.cluster_by, table.key)
+            rows = ranges.sortWithinPartitions(table.cluster_by)
+        else:
+            rows = rows.hint("rebalance")
+        self._commit(as_stored, head, [self._write(table, rows)], None)
 
     def unused_folders(self, table: Table) -> list[str]:
         """Data folders that the table no longer needs, to remove once no job is using them."""
@@ -155,12 +164,12 @@ class Warehouse:
         """Return paths that hold the rows of `paths` except those matching `gone`."""
         if not paths:
             return []
-        gone = as_lookup(gone)
         located = self._scan(table, paths, table.stored_columns).selectExpr(
             *gone.columns, "substring_index(_metadata.file_path, '/', -2) AS _file"
         )
-        losing_rows = located.join(gone, gone.columns, "left_semi").select("_file").distinct()
-        files = {file for (file,) in losing_rows.collect()}
+        # Most of a load is new, so the rows that really go are far fewer than the keys in `gone`.
+        going = materialize(located.join(sized(gone), gone.columns, "left_semi"))
+        files = {file for (file,) in going.select("_file").distinct().collect()}
         if not files:
             return paths
 
@@ -170,13 +179,11 @@ class Warehouse:
             names = self._folder.names(f"{_home(table)}/data/{folder}")
             candidates.update(f"{folder}/{name}" for name in names)
         affected = self._scan(table, sorted(files), table.stored_columns)
-        survivors = self._write(table, affected.join(gone, gone.columns, "left_anti"))
-        return [*sorted(candidates - files), survivors]
+        survivors = affected.join(sized(going.drop("_file")), gone.columns, "left_anti")
+        return [*sorted(candidates - files), self._write(table, survivors)]
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         name = uuid.uuid4().hex
-        if table.cluster_by:
-            rows = rows.hint("rebalance", table.cluster_by)
         rows.write.parquet(self._data_path(table, name))
         return name
 

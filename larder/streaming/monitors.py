@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from larder.functions.amounts import MONEY, total
-from larder.functions.json_fields import with_json
+from larder.functions.json_fields import is_array, with_json
 from larder.functions.times import hour_start, read_time
 from larder.quality.rules import MAX_DISTANCE_METERS, breaks_any, broken_rules
 from larder.session import concurrently
@@ -20,7 +20,7 @@ from larder.streaming.sink import write_batches
 PURCHASE_FAULTS = {
     "no_time": "order_time IS NULL",
     "no_customer": "customer_key IS NULL",
-    "bad_basket": "basket IS NULL",
+    "bad_basket": "NOT has_basket",
     "bad_amount": "least(service_fee, courier_base_fee, total_basket_value) < 0",
     "bad_distance": f"delivery_distance_line_meters NOT BETWEEN 0 AND {MAX_DISTANCE_METERS}",
 }
@@ -83,8 +83,9 @@ def _store_hours(warehouse: Warehouse, changed_hours: DataFrame, batch: Batch) -
 
 
 def _inspect_batch(warehouse: Warehouse, purchases: DataFrame, batch: Batch) -> None:
-    inspected = with_json(purchases, "basket", "item_basket_description", "array<variant>")
-    inspected = inspected.withColumn("order_time", read_time("time_order_received_utc"))
+    inspected = with_json(purchases, "basket", "item_basket_description").withColumns(
+        {"order_time": read_time("time_order_received_utc"), "has_basket": is_array("basket", "$")}
+    )
     faulty = inspected.where(breaks_any(PURCHASE_FAULTS)).select(
         *PURCHASE_LOGS.columns, broken_rules(PURCHASE_FAULTS).alias("faults")
     )
