@@ -1,57 +1,65 @@
 """Scoring orders by how unusual they are, to find faults that fixed ranges let through."""
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from larder.reports.sales import order_line_totals
 from larder.session import materialize
 
+
+class Signal(NamedTuple):
+    """A figure of an order, to be compared among the orders that are alike in `peers_by`."""
+
+    value: str
+    peers_by: str = "NULL"
+
+
 # Sizes are compared on the scale of asinh, which is logarithmic and also takes zero and negatives.
-# The last three signals relate figures that may each look fine alone.
 SIGNALS = {
-    "basket_value": "asinh(total_basket_value)",
-    "service_fee": "asinh(service_fee)",
-    "courier_fee": "asinh(courier_base_fee)",
-    "distance": "asinh(delivery_distance_line_meters / 100)",
-    "lines": "asinh(lines)",
-    "units": "asinh(units)",
-    "value_against_lines": "asinh(total_basket_value) - asinh(computed_value)",
-    "service_fee_against_value": "asinh(10 * service_fee) - asinh(total_basket_value)",
-    "courier_fee_against_distance": (
-        "asinh(courier_base_fee) - asinh(2 + delivery_distance_line_meters / 1000)"
-    ),
+    "basket_value": Signal("asinh(total_basket_value)"),
+    "distance": Signal("asinh(delivery_distance_line_meters / 100)"),
+    "lines": Signal("asinh(lines)"),
+    "units": Signal("asinh(units)"),
+    "service_fee": Signal("asinh(service_fee)", peers_by="total_basket_value"),
+    "courier_fee": Signal("asinh(courier_base_fee)", peers_by="delivery_distance_line_meters"),
+    "value_against_lines": Signal("asinh(total_basket_value) - asinh(computed_value)"),
 }
 
+# Peers differ by about an eighth at most. Ten digits then make fewer than 400 peer groups.
+BANDS_PER_UNIT = 8
+MIN_PEERS = 30
+
 # The distance between the quartiles of a normal distribution, in standard deviations.
 NORMAL_QUARTILE_RANGE = 1.349
-# Some signals are zero for nearly every order, and rounding noise should not count as unusual.
+# Some signals are the same for nearly all peers, and rounding noise should not count as unusual.
 MIN_SPREAD = 0.02
 
 
 def order_anomalies(order_fact: DataFrame, lines: DataFrame, threshold: float = 6.0) -> DataFrame:
     """Score each order by its most unusual signal, in robust standard deviations from the median.
 
-    Quartiles set the scale, because the faults being sought would inflate a standard deviation and
-    hide in it. There is one signed `<signal>_z` column per signal, null where a figure is missing.
-    `main_signal` names the largest, and `is_anomaly` tells whether it reaches `threshold`.
+    Fees are judged among orders of like value or distance, so the tariff is learned and need not be
+    known. Quartiles set the scale, because the faults being sought would inflate a standard
+    deviation and hide in it. There is one signed `<signal>_z` column per signal, null where a
+    figure is missing. `main_signal` names the largest; `is_anomaly` tells if it reaches `threshold`.
     """
-    signals = materialize(
-        order_fact.join(order_line_totals(lines), "order_id", "left").selectExpr(
-            "order_id", *[f"{signal} AS {name}" for name, signal in SIGNALS.items()]
-        )
-    )
-    quartiles = signals.selectExpr(
-        *[f"percentile_approx({name}, array(0.25, 0.5, 0.75), 1000)" for name in SIGNALS]
-    ).first()
-
-    deviations = []
-    for name, found in zip(SIGNALS, quartiles):
-        lower, median, upper = found or (0.0, 0.0, 0.0)
-        spread = max((upper - lower) / NORMAL_QUARTILE_RANGE, MIN_SPREAD)
-        deviations.append(F.round((F.col(name) - median) / spread, 3).alias(f"{name}_z"))
+    readings = [
+        f"struct({value} AS value, floor({BANDS_PER_UNIT} * asinh({peers_by})) AS band) AS {name}"
+        for name, (value, peers_by) in SIGNALS.items()
+    ]
+    described = order_fact.join(order_line_totals(lines), "order_id", "left")
+    signals = materialize(described.selectExpr("order_id", *readings))
+    norms = _norms(signals)
+    compared = signals.selectExpr("*", *[f"{_norm(name, norms)} AS {name}_norm" for name in SIGNALS])
+    deviations = [
+        f"round(({name}.value - {name}_norm.median) / {name}_norm.spread, 3) AS {name}_z"
+        for name in SIGNALS
+    ]
     sizes = ", ".join(f"struct(abs({name}_z) AS size, '{name}' AS signal)" for name in SIGNALS)
     return (
-        signals.select("order_id", *deviations)
+        compared.selectExpr("order_id", *deviations)
         .withColumn("largest", F.expr(f"greatest({sizes})"))
         .selectExpr(
             "order_id",
@@ -61,3 +69,40 @@ def order_anomalies(order_fact: DataFrame, lines: DataFrame, threshold: float =
             *[f"{name}_z" for name in SIGNALS],
         )
     )
+
+
+def _norms(signals: DataFrame) -> list[Row]:
+    """Each signal's median and spread in every large enough band, and overall under a null band."""
+    scopes = [f"'{name}', bigint(NULL), {name}.value" for name in SIGNALS]
+    scopes += [f"'{name}', {name}.band, nvl2({name}.band, {name}.value, NULL)" for name in SIGNALS]
+    return (
+        signals.selectExpr(f"stack({len(scopes)}, {', '.join(scopes)}) AS (signal, band, value)")
+        .where("value IS NOT NULL")
+        .groupBy("signal", "band")
+        .agg(
+            F.expr("count(*) AS peers"),
+            F.expr("percentile_approx(value, array(0.25, 0.5, 0.75), 500) AS q"),
+        )
+        .where(f"band IS NULL OR peers >= {MIN_PEERS}")
+        .selectExpr(
+            "signal",
+            "band",
+            "q[1] AS median",
+            f"greatest((q[2] - q[0]) / {NORMAL_QUARTILE_RANGE}, {MIN_SPREAD}) AS spread",
+        )
+        .collect()
+    )
+
+
+def _norm(signal: str, norms: list[Row]) -> str:
+    """SQL for the norm of an order's peers, or for that of all orders if it has too few."""
+    by_band = {
+        norm.band: f"struct({norm.median}D AS median, {norm.spread}D AS spread)"
+        for norm in norms
+        if norm.signal == signal
+    }
+    overall = by_band.pop(None, "struct(0D AS median, 1D AS spread)")
+    if not by_band:
+        return overall
+    entries = ", ".join(f"{band}L, {norm}" for band, norm in by_band.items())
+    return f"coalesce(try_element_at(map({entries}), {signal}.band), {overall})"

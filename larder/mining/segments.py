@@ -40,7 +40,8 @@ def customer_segments(order_fact: DataFrame, calendar: Calendar, segments: int =
 
     assembler = VectorAssembler(inputCols=list(standardised), outputCol="features")
     points = assembler.transform(customers.withColumns(standardised))
-    model = KMeans(k=segments, seed=1, maxIter=50, tol=0.01).fit(points)
+    # Spark's default solver fails if there are fewer different points than segments.
+    model = KMeans(k=segments, seed=1, maxIter=50, tol=0.01, solver="row").fit(points)
     centres = [tuple(reversed(centre)) for centre in model.clusterCenters()]
     numbers = [sorted(centres).index(centre) for centre in centres]
     segment = F.get(F.lit(numbers), "prediction").alias("segment")

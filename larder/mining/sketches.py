@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.amounts import total
 from larder.reports.customers import ATTRIBUTABLE
 from larder.session import materialize
 from larder.storage.table import Table
@@ -14,8 +15,9 @@ REGISTER_BITS = 15
 QUANTILE_ACCURACY = 2_000
 PERCENTS = (50, 90, 99)
 
-# A frequent-items sketch overcounts by less than 4 / TRACKED_ITEMS of all entries.
+# A frequent-items sketch miscounts by less than 4 / TRACKED_ITEMS of all entries.
 TRACKED_ITEMS = 20_000
+SKETCHES_PER_MERGE = 100
 
 DAILY_CUSTOMER_SKETCHES = Table(
     "summaries",
@@ -84,29 +86,35 @@ def order_quantiles(order_fact: DataFrame) -> DataFrame:
 def top_items(entries: DataFrame, min_percent: int = 1, tracked: int = TRACKED_ITEMS) -> DataFrame:
     """The items in at least `min_percent` of all baskets, with estimates of how many.
 
-    No such item is missed, and no count is too high by more than a fifth of that share. A sketch
-    spares shuffling the long tail of items. Its error grows with the length of the baskets, so if
-    they turn out too long for the promise, the items are counted exactly instead.
+    No such item is missed, and no count is off by more than a tenth of that share. Sketches spare
+    shuffling the long tail of items. Their error grows with the length of the baskets, so if those
+    turn out too long for the promise, the items are counted exactly instead.
     """
     baskets = (
         entries.groupBy("order_id")
         .agg(F.expr("collect_set(item_key) AS items"))
         .selectExpr("posexplode(items) AS (index, item_key)")
     )
-    summary = materialize(
-        baskets.selectExpr(
-            "count(*) AS entries",
-            "count_if(index = 0) AS total_baskets",
-            f"approx_top_k(item_key, {tracked}, {tracked}) AS leaders",
+    # Each task sketches its own rows, and no task has to merge more than a few of the sketches.
+    sketches = materialize(
+        baskets.withColumn("team", F.expr(f"spark_partition_id() div {SKETCHES_PER_MERGE}"))
+        .groupBy("team")
+        .agg(
+            F.expr("count(*) AS entries"),
+            F.expr("count_if(index = 0) AS baskets"),
+            F.expr(f"approx_top_k(item_key, {tracked}, {tracked}) AS leaders"),
         )
     )
-    entry_count, total_baskets = summary.select("entries", "total_baskets").first()
-    if 4 * entry_count / tracked <= total_baskets * min_percent / 100 / 5:
-        counts = summary.selectExpr("inline(leaders)")
+    totals = sketches.select(total("entries", "bigint"), total("baskets", "bigint"))
+    entry_count, total_baskets = totals.first()
+    needed = total_baskets * min_percent / 100
+    error = 4 * entry_count // tracked
+    if error <= needed / 10:
+        counts = sketches.selectExpr("inline(leaders)").groupBy("item").sum("count")
     else:
-        counts = baskets.groupBy("item_key").count()
+        counts, error = baskets.groupBy("item_key").count(), 0
     return (
         counts.toDF("item_key", "baskets")
-        .where(f"100 * baskets >= {min_percent * total_baskets}")
+        .where(F.col("baskets") >= needed - error)
         .selectExpr("*", f"{total_baskets}L AS total_baskets")
     )

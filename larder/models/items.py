@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.times import read_time
+from larder.models.item_logs import parse_logs
 from larder.operators.running import following, preceding, sum_before, with_running
 from larder.operators.slices import Slices, plan_slices
 from larder.tables import CURRENT_ITEMS, ITEM_HISTORY
@@ -50,6 +51,11 @@ def item_history(parsed_logs: DataFrame, slices: Slices) -> DataFrame:
     return ITEM_HISTORY.project(versions)
 
 
+def history_of_logs(item_logs: DataFrame, slices: Slices) -> DataFrame:
+    """The `item_history` of logs whose payloads have yet to be parsed."""
+    return item_history(parse_logs(item_logs), slices)
+
+
 def current_items(history: DataFrame) -> DataFrame:
     """The catalogue as it stands: the open version of each item that has one."""
     return CURRENT_ITEMS.project(history.where("record_valid_to IS NULL"))

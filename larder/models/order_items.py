@@ -1,11 +1,13 @@
 """The order-line fact: what was bought, described and priced as it was at order time."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.keys import surrogate_key
 from larder.models.orders import basket_lines, order_states
-from larder.models.promotions import best_promotions, with_all_promotions
+from larder.models.promotions import best_promotions
 from larder.operators.asof import Timeline, asof_join
 from larder.operators.slices import Slices, plan_slices
 from larder.tables import ORDER_ITEM_FACT
@@ -13,11 +15,8 @@ from larder.tables import ORDER_ITEM_FACT
 # How a basket entry is placed on its item's timeline.
 ENTRY_POSITION = {"key": "item_key", "at": "order_timestamp", "event_id": "order_id"}
 
-# The legacy line model reads only this many entries of a basket.
-LEGACY_BASKET_ENTRIES = 9
-
 # Columns of a line, and the columns of the item version that they come from.
-_PRODUCT_COLUMNS = {
+PRODUCT_COLUMNS = {
     "product_name": "product_name",
     "brand_name": "brand_name",
     "item_category": "item_category",
@@ -26,14 +25,18 @@ _PRODUCT_COLUMNS = {
     "product_price_ex_vat": "product_base_price_ex_vat",
     "weight_in_grams": "weight_in_grams",
 }
-_FROM_VERSION = [f"version.{source} AS {name}" for name, source in _PRODUCT_COLUMNS.items()]
+FROM_VERSION = [f"version.{source} AS {name}" for name, source in PRODUCT_COLUMNS.items()]
 
 
-def entry_slices(staged_orders: DataFrame) -> Slices:
+def entry_slices(entries: DataFrame) -> Slices:
     """Where to cut the timelines of items that are ordered too often for one task."""
+    return plan_slices(entries, lambda rows: rows.select(*ENTRY_POSITION.values()))
+
+
+def basket_slices(orders: DataFrame) -> Slices:
+    """Like `entry_slices`, from staged or winning orders. Only sampled baskets are parsed."""
     return plan_slices(
-        staged_orders,
-        lambda rows: basket_lines(order_states(rows)).select(*ENTRY_POSITION.values()),
+        orders, lambda rows: basket_lines(order_states(rows)).select(*ENTRY_POSITION.values())
     )
 
 
@@ -55,20 +58,20 @@ def priced_lines(
         F.expr("sum(item_count) AS item_count")
     )
     timelines = {
-        "version": version_timeline(history, *_PRODUCT_COLUMNS.values(), "vat_rate"),
+        "version": version_timeline(history, *PRODUCT_COLUMNS.values(), "vat_rate"),
         "promotion": best_promotions(promotions),
     }
     matched = asof_join(lines, timelines, slices=slices, **ENTRY_POSITION)
     applies = "version IS NOT NULL AND promotion IS NOT NULL"
     described = matched.selectExpr(
         *lines.columns,
-        *_FROM_VERSION,
+        *FROM_VERSION,
         "version.vat_rate",
         f"{applies} AS had_promotion",
         f"if({applies}, promotion.promo_id, NULL) AS promo_id",
         f"if({applies}, promotion.discount, 0) AS discount",
     )
-    return _with_line_keys(described).selectExpr(*ORDER_ITEM_FACT.columns, "vat_rate")
+    return with_line_keys(described).selectExpr(*ORDER_ITEM_FACT.columns, "vat_rate")
 
 
 def entry_versions(entries: DataFrame, history: DataFrame, slices: Slices) -> DataFrame:
@@ -78,7 +81,7 @@ def entry_versions(entries: DataFrame, history: DataFrame, slices: Slices) -> Da
     the price was ambiguous. Entries without a match are left out.
     """
     columns = ("log_item_id", "product_name", "product_base_price")
-    return _closed_matches(entries, version_timeline(history, *columns), slices).selectExpr(
+    return closed_matches(entries, history, columns, slices).selectExpr(
         "order_id",
         "position",
         "version.log_item_id",
@@ -89,43 +92,17 @@ def entry_versions(entries: DataFrame, history: DataFrame, slices: Slices) -> Da
     )
 
 
-def order_scope_lines(
-    entries: DataFrame, history: DataFrame, promotions: DataFrame, slices: Slices
+def closed_matches(
+    entries: DataFrame, history: DataFrame, columns: Iterable[str], slices: Slices
 ) -> DataFrame:
-    """The line fact by the legacy rules, for comparing figures during a migration.
-
-    Those rules read the first nine entries of a basket and attach versions and promotions by
-    order alone, so each entry also appears with the names and prices of the order's other items,
-    and line ids repeat. Orders without a customer get no product columns at all.
-    """
-    considered = (
-        entries.where(f"position <= {LEGACY_BASKET_ENTRIES}")
-        .withColumn("order_date", F.to_date("order_timestamp"))
-        .drop("position")
-    )
-    matches = _closed_matches(
-        considered.where("customer_id IS NOT NULL"),
-        version_timeline(history, *_PRODUCT_COLUMNS.values()),
-        slices,
-    )
-    products = with_all_promotions(matches, promotions.distinct()).selectExpr(
-        "order_id", *_FROM_VERSION, "promo_id", "discount"
-    )
-    # Both sides are distinct before they multiply, so the larger result needs no further shuffle.
-    paired = considered.distinct().join(products.distinct(), "order_id", "left")
-    unless_promoted = {
-        "had_promotion": F.isnotnull("promo_id"),
-        "discount": F.expr("if(promo_id IS NULL, 0, discount)"),
-    }
-    return ORDER_ITEM_FACT.project(_with_line_keys(paired.withColumns(unless_promoted)))
-
-
-def _closed_matches(entries: DataFrame, versions: Timeline, slices: Slices) -> DataFrame:
-    matched = asof_join(entries, {"version": versions}, slices=slices, closed="both", **ENTRY_POSITION)
+    """Each entry with a `version` struct of `columns`, once per version valid with both its ends."""
+    timelines = {"version": version_timeline(history, *columns)}
+    matched = asof_join(entries, timelines, slices=slices, closed="both", **ENTRY_POSITION)
     return matched.where("version IS NOT NULL")
 
 
-def _with_line_keys(lines: DataFrame) -> DataFrame:
+def with_line_keys(lines: DataFrame) -> DataFrame:
+    """Add the line's hashed id, and its item and date under the names that the fact uses."""
     return lines.withColumns(
         {
             "order_item_id": surrogate_key("order_id", "item_key", "order_timestamp"),

@@ -5,8 +5,10 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.models import customers, item_logs, items, order_items, orders, promotions
+from larder.models import customers, items, order_items, orders, promotions
 from larder.models.calendar import Calendar
+from larder.models.legacy_lines import Scope, legacy_lines
+from larder.operators.lookup import as_lookup
 from larder.operators.slices import Slices
 from larder.session import concurrently
 from larder.sources.feeds import Feeds
@@ -51,13 +53,19 @@ class Star:
         by_logs, by_orders = concurrently(
             self.spark,
             lambda: self.log_slices,
-            lambda: order_items.entry_slices(self.staged_orders),
+            lambda: order_items.basket_slices(self.staged_orders),
         )
         return by_logs | by_orders
 
     @cached_property
     def item_history(self) -> DataFrame:
-        return items.item_history(item_logs.parse_logs(self.feeds.item_logs), self.log_slices)
+        return items.history_of_logs(self.feeds.item_logs, self.log_slices)
+
+    def history_of_items(self, wanted: DataFrame) -> DataFrame:
+        """The history of just the items with an `item_key` in `wanted`. No other log is parsed."""
+        keys = as_lookup(wanted.select("item_key").distinct())
+        logs = self.feeds.item_logs.join(keys, "item_key", "left_semi")
+        return items.history_of_logs(logs, self.log_slices)
 
     @cached_property
     def current_items(self) -> DataFrame:
@@ -101,3 +109,7 @@ class Star:
     @cached_property
     def order_item_fact(self) -> DataFrame:
         return ORDER_ITEM_FACT.project(self.priced_lines)
+
+    def legacy_lines(self, scope: Scope) -> DataFrame:
+        slices = self.item_slices
+        return legacy_lines(self.basket_lines, self.item_history, self.promotion_dim, slices, scope)

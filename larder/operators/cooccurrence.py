@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.latest import top_per_key
-from larder.operators.lookup import as_lookup
+from larder.operators.lookup import as_lookup, sized
 from larder.session import materialize
 
 # A set of up to this many members is paired where it lies; that bounds the work for one row.
@@ -17,31 +17,50 @@ def frequent_pairs(sets: DataFrame, min_count: int, small_set: int = SMALL_SET)
     `sets` has a unique `set_id` and a sorted array of distinct `members`. It is read several
     times, so it should be stored or checkpointed.
 
-    Large sets are counted in full, but their pairs are not all formed. Each member stays out of
-    the pairing in its `min_count - 1` largest sets (a prefix filter). A frequent pair still meets
-    in the smallest set that it shares, and the sets that were left out are then looked up for the
-    pairs that met. One giant set thus yields no pairs at all.
+    Large sets count in full, and no task ever pairs one alone. If their pairs would outnumber
+    those of all the small sets, most of them are not even formed.
     """
-    small = sets.where(f"size(members) <= {small_set}")
-    meetings = small.selectExpr("members", "posexplode(members) AS (index, a)").selectExpr(
-        "a", "explode(slice(members, index + 2, size(members))) AS b"
+    is_small = f"size(members) <= {small_set}"
+    meetings = (
+        sets.where(is_small)
+        .selectExpr("members", "posexplode(members) AS (index, a)")
+        .selectExpr("a", "explode(slice(members, index + 2, size(members))) AS b")
     )
-    large = sets.where(f"size(members) > {small_set}")
-    if large.selectExpr("count(*)").first()[0] == 0:
-        return meetings.groupBy("a", "b").count().where(f"count >= {min_count}")
-
-    entries = materialize(
-        large.selectExpr("set_id", "size(members) AS size", "explode(members) AS member")
+    small_work, large_work = sets.selectExpr(
+        f"sum(if({is_small}, pow(size(members), 2), 0))",
+        f"sum(if({is_small}, 0, pow(size(members), 2)))",
+    ).first()
+    entries = sets.where(f"NOT {is_small}").selectExpr(
+        "set_id", "size(members) AS size", "explode(members) AS member"
     )
-    largest_first = [F.desc("size"), "set_id"]
-    left_out = top_per_key(entries, ["member"], largest_first, min_count - 1, "rank")
+    if not large_work:
+        counts = meetings.groupBy("a", "b").count()
+    elif large_work <= small_work:
+        counts = meetings.union(_pairs_by_tile(entries, small_set)).groupBy("a", "b").count()
+    else:
+        counts = _count_with_prefix_filter(meetings, entries, min_count, small_set)
+    return counts.where(f"count >= {min_count}")
+
+
+def _count_with_prefix_filter(
+    meetings: DataFrame, entries: DataFrame, min_count: int, side: int
+) -> DataFrame:
+    """Exact counts for a superset of the frequent pairs.
+
+    Each member stays out of the pairing in its `min_count - 1` largest sets. A frequent pair still
+    meets in the smallest set that it shares, and the sets that were left out are then looked up for
+    the pairs that met. One giant set thus yields no pairs at all.
+    """
+    entries = materialize(entries.repartition("set_id", "member"))
+    left_out = top_per_key(entries, ["member"], [F.desc("size"), "set_id"], min_count - 1, "rank")
     left_out = as_lookup(left_out.select("set_id", "member"))
     paired = entries.join(left_out, ["set_id", "member"], "left_anti")
-    met = materialize(meetings.union(_pairs_by_tile(paired, small_set)).groupBy("a", "b").count())
+    met = materialize(meetings.union(_pairs_by_tile(paired, side)).groupBy("a", "b").count())
+    partners = sized(entries.selectExpr("set_id", "member AS partner"))
     missed_meetings = (
         met.selectExpr("a", "b", "stack(2, a, b, b, a) AS (member, partner)")
         .join(left_out, "member")
-        .join(entries.selectExpr("set_id", "member AS partner"), ["set_id", "partner"], "left_semi")
+        .join(partners, ["set_id", "partner"], "left_semi")
         .select("a", "b", "set_id")
         .distinct()
     )
@@ -49,7 +68,6 @@ def frequent_pairs(sets: DataFrame, min_count: int, small_set: int = SMALL_SET)
         met.union(missed_meetings.selectExpr("a", "b", "1 AS count"))
         .groupBy("a", "b")
         .agg(F.sum("count").alias("count"))
-        .where(f"count >= {min_count}")
     )
 
 

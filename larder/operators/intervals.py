@@ -5,6 +5,8 @@ from typing import Literal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.operators.lookup import as_lookup
+
 WEEKS_IN_CYCLE = 256
 
 
@@ -53,5 +55,30 @@ def with_period_start(ranges: DataFrame, *, key: str, start: str, end: str) -> D
     )
 
 
+def with_overlap_count(ranges: DataFrame, *, key: str, start: str, end: str, name: str) -> DataFrame:
+    """Add column `name`: how many other ranges of the key share a day with the range.
+
+    That is the number which start by its end, less those which end before its start, so no pairs
+    are formed. The running counts have one row per key and date. No range may be empty.
+    """
+    by_day = Window.partitionBy(key).orderBy("day")
+    days = as_lookup(
+        ranges.selectExpr(key, f"stack(2, {start}, 1, 0, {end}, 0, 1) AS (day, starts, ends)")
+        .groupBy(key, "day")
+        .agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
+        .select(
+            key,
+            "day",
+            F.sum("starts").over(by_day).alias("_started"),
+            (F.sum("ends").over(by_day) - F.col("ends")).alias("_ended_before"),
+        )
+    )
+    return (
+        ranges.join(days.selectExpr(key, f"day AS {end}", "_started"), [key, end])
+        .join(days.selectExpr(key, f"day AS {start}", "_ended_before"), [key, start])
+        .selectExpr(*ranges.columns, f"_started - _ended_before - 1 AS {name}")
+    )
+
+
 def _week(date: str) -> str:
     return f"(unix_date({date}) div 7)"

@@ -78,11 +78,12 @@ def with_running(
     that is greatest in it then stays.
     """
     sliced = rows.withColumn("_slice", slices.number(rows, key, *order))
+    group = [key, "_slice"] if slices else [key]
     if keep_greatest:
         # One shuffle serves both windows, unless a pile of ties has to be thinned out before it.
-        together = sliced if slices.piled else sliced.repartition(key, "_slice")
-        sliced = latest_per_key(together, [key, "_slice", *order], [keep_greatest])
-    one_slice = Window.partitionBy(key, "_slice").orderBy(*order)
+        together = sliced if slices.piled else sliced.repartition(*group)
+        sliced = latest_per_key(together, [*group, *order], [keep_greatest])
+    one_slice = Window.partitionBy(*group).orderBy(*order)
     inside = sliced.withColumns({name: m.scan(m.value, one_slice) for name, m in measures.items()})
     if not slices:
         return inside.drop("_slice")

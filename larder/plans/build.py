@@ -58,7 +58,7 @@ def stage_item_logs(warehouse: Warehouse, logs: DataFrame) -> DataFrame:
     """Replace the staged item versions, and set aside the logs that lack an item or a time."""
 
     def write_versions() -> DataFrame:
-        versions = items.item_history(item_logs.parse_logs(logs), items.log_slices(logs))
+        versions = items.history_of_logs(logs, items.log_slices(logs))
         return warehouse.replace(tables.STAGED_ITEM_LOGS, versions, enforce_key=False)
 
     staged, _ = concurrently(
@@ -147,7 +147,7 @@ def _build_core(
         write(tables.CUSTOMER_DIM, customers.customer_dim(order_fact))
 
     def write_lines() -> None:
-        slices = items.version_slices(history) | order_items.entry_slices(staged_orders)
+        slices = items.version_slices(history) | order_items.basket_slices(staged_orders)
         entries = orders.basket_lines(winning)
         write(tables.ORDER_ITEM_FACT, order_items.priced_lines(entries, history, promotion_dim, slices))
 

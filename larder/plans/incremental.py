@@ -5,29 +5,30 @@ whatever arrives with a time at or before the mark, and it never revises an old
 in `larder.quality.load_audits` list the damage, and `larder.plans.merge` avoids or repairs it.
 """
 
-from collections.abc import Callable, Collection
-from datetime import datetime
-from functools import partial
+from collections.abc import Callable
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder import tables
 from larder.functions.times import instant, read_time
+from larder.models import customers, items, order_items, orders
 from larder.models.calendar import Calendar
-from larder.models.customers import customer_dim
 from larder.models.promotions import promotion_dim
 from larder.models.star import Star
-from larder.operators.lookup import as_lookup
 from larder.operators.stack import union_all
 from larder.plans.build import stage_promotions
-from larder.session import concurrently
+from larder.session import concurrently, materialize
 from larder.sources.feeds import EXTRACT_ARRIVAL, Feeds
 from larder.storage.table import Table
 from larder.storage.warehouse import Batch, Warehouse
 
 JOB = "incremental"
 
+APPENDED_ORDERS = tables.STAGED_ORDERS.with_columns(EXTRACT_ARRIVAL)
+REPORTED_TABLES = (APPENDED_ORDERS, *tables.CORE_TABLES)
+
 # The column whose greatest value is the mark, for each table that loads incrementally.
 MARK_COLUMNS = {
     tables.STAGED_ORDERS.name: "time_order_received_utc",
@@ -36,141 +37,176 @@ MARK_COLUMNS = {
     tables.ORDER_FACT.name: "order_timestamp",
     tables.ORDER_ITEM_FACT.name: "order_timestamp",
 }
-LOADED_TABLES = (tables.STAGED_ORDERS, *tables.CORE_TABLES)
-
-
-def high_water_mark(warehouse: Warehouse, table: Table) -> datetime | None:
-    """The latest time in the stored table; None if there is no table or no time in it."""
-    if not warehouse.exists(table):
-        return None
-    return warehouse.read(table).selectExpr(f"max({MARK_COLUMNS[table.name]})").first()[0]
-
-
-def load_staged_orders(warehouse: Warehouse, feeds: Feeds, run_no: int) -> None:
-    """Append the purchase rows above the mark."""
-    table = tables.STAGED_ORDERS.with_columns(EXTRACT_ARRIVAL)
-    _load(warehouse, table, run_no, lambda mark: _ordered_after(feeds, mark).staged_orders)
-
 
-def load_order_fact(warehouse: Warehouse, feeds: Feeds, run_no: int) -> None:
-    """Upsert the orders above the mark."""
-    _load(warehouse, tables.ORDER_FACT, run_no, lambda mark: _ordered_after(feeds, mark).order_fact)
 
+class ScheduledRun:
+    """One numbered load from `feeds`, which hold everything that has arrived so far.
 
-def load_order_item_fact(warehouse: Warehouse, feeds: Feeds, run_no: int) -> None:
-    """Upsert the order lines above the mark, priced from all item logs known by now."""
-    table = tables.ORDER_ITEM_FACT
-    _load(warehouse, table, run_no, lambda mark: _ordered_after(feeds, mark).order_item_fact)
-
+    Each table remembers the last run that it took. Starting a stopped run again under the same
+    number therefore skips what is done and finishes the rest.
+    """
 
-def load_item_history(warehouse: Warehouse, feeds: Feeds, run_no: int) -> None:
-    """Upsert the item versions that start above the mark, into staging and then the dimension.
+    def __init__(
+        self, warehouse: Warehouse, feeds: Feeds, number: int, calendar: Calendar = Calendar()
+    ):
+        self.warehouse = warehouse
+        self.number = number
+        self._feeds = feeds
+        self._star = Star(feeds, calendar)
+        self._batch = Batch(JOB, number)
+
+    def load_all(self) -> None:
+        """Bring the staging and core layers up to date. A changed schema stops it unwritten."""
+        self._feeds.open_all()
+        for table in (*REPORTED_TABLES, tables.STAGED_ITEM_LOGS):
+            self.warehouse.require_unchanged(table)
+        concurrently(
+            self.warehouse.spark,
+            self._load_items_and_lines,
+            self._load_orders_and_customers,
+            self.load_staged_orders,
+            self._rebuild_promotions_and_calendar,
+        )
 
-    The versions that they supersede stay open.
-    """
-    staged = tables.STAGED_ITEM_LOGS
-    _load(warehouse, staged, run_no, lambda mark: _changed_after(feeds, mark).item_history)
-    _load(warehouse, tables.ITEM_HISTORY, run_no, lambda mark: warehouse.read(staged))
+    def load_staged_orders(self) -> None:
+        """Append the purchase rows above the mark."""
+        self._load(APPENDED_ORDERS, self._staged_after)
+
+    def load_order_fact(self, lookback: timedelta = timedelta(0)) -> None:
+        """Upsert the orders above the mark.
+
+        A `lookback` lowers the mark by that much. The orders of that period are then written
+        again, together with any late orders and corrections that fall into it.
+        """
+
+        def winners(mark: datetime | None) -> DataFrame:
+            return tables.ORDER_FACT.project(orders.orders(self._staged_after(mark)))
+
+        self._load(tables.ORDER_FACT, winners, lookback)
+
+    def load_order_item_fact(self, history: DataFrame | None = None) -> None:
+        """Upsert the order lines above the mark, priced from all item logs known by now.
+
+        `history` is the item history of those logs, if that has been computed already.
+        """
+
+        def lines(mark: datetime | None) -> DataFrame:
+            staged = self._staged_after(mark)
+            by_logs, by_orders = concurrently(
+                self.warehouse.spark,
+                lambda: self._star.log_slices,
+                lambda: order_items.basket_slices(staged),
+            )
+            versions = self._star.item_history if history is None else history
+            promotions = self._star.promotion_dim
+            if mark is not None:
+                lasting = F.isnull("record_valid_to") | (F.col("record_valid_to") > instant(mark))
+                versions = versions.where(lasting)
+                promotions = promotions.where(F.col("promo_end_date") >= mark.date())
+            entries = orders.basket_lines(orders.orders(staged))
+            priced = order_items.priced_lines(entries, versions, promotions, by_logs | by_orders)
+            return tables.ORDER_ITEM_FACT.project(priced)
+
+        self._load(tables.ORDER_ITEM_FACT, lines)
+
+    def load_item_history(self, history: DataFrame | None = None) -> None:
+        """Upsert the versions that start above the mark, into staging and then the dimension.
+
+        The versions that they supersede stay open. `history` is as in `load_order_item_fact`.
+        """
+        staged = tables.STAGED_ITEM_LOGS
+        self._load(staged, self._versions_of_changed_items if history is None else lambda _: history)
+        self._load(tables.ITEM_HISTORY, lambda _: self.warehouse.read(staged))
+
+    def report(self) -> DataFrame:
+        """The row count of each table as it is now, and the mark that the next run will use."""
+
+        def describe(table: Table) -> DataFrame:
+            mark = f"max({MARK_COLUMNS.get(table.name, 'NULL')})"
+            return self.warehouse.read(table).selectExpr(
+                f"{self.number} AS run_no",
+                f"'{table.name}' AS table_name",
+                "count(*) AS row_count",
+                f"CAST({mark} AS timestamp_ntz) AS high_water_mark",
+            )
+
+        return union_all(describe(table) for table in REPORTED_TABLES)
+
+    def _load_items_and_lines(self) -> None:
+        sharing = (tables.ITEM_HISTORY, tables.CURRENT_ITEMS, tables.ORDER_ITEM_FACT)
+        if all(self.warehouse.holds(table, self._batch) for table in sharing):
+            return
+        history = materialize(self._star.item_history)
+        concurrently(
+            self.warehouse.spark,
+            lambda: self.load_order_item_fact(history),
+            lambda: self.load_item_history(history),
+            lambda: self._rebuild(tables.CURRENT_ITEMS, items.current_items(history)),
+        )
 
+    def _load_orders_and_customers(self) -> None:
+        self.load_order_fact()
+        order_fact = self.warehouse.read(tables.ORDER_FACT)
+        self._rebuild(tables.CUSTOMER_DIM, customers.customer_dim(order_fact))
+
+    def _rebuild_promotions_and_calendar(self) -> None:
+        if not self.warehouse.holds(tables.PROMOTION_DIM, self._batch):
+            staged = stage_promotions(self.warehouse, self._feeds.promos)
+            self._rebuild(tables.PROMOTION_DIM, promotion_dim(staged), enforce_key=False)
+        self._rebuild(tables.CALENDAR_DIM, self._star.calendar_dim)
+
+    def _rebuild(self, table: Table, rows: DataFrame, enforce_key: bool = True) -> None:
+        self.warehouse.replace(table, rows, enforce_key=enforce_key, batch=self._batch)
+
+    def _load(
+        self,
+        table: Table,
+        candidates: Callable[[datetime | None], DataFrame],
+        lookback: timedelta = timedelta(0),
+    ) -> None:
+        """Write the candidates above the table's mark. Without a mark they become the table."""
+        if self.warehouse.holds(table, self._batch):
+            return
+        mark = high_water_mark(self.warehouse, table)
+        if mark is None:
+            self._rebuild(table, candidates(None))
+            return
+        mark -= lookback
+        newer = candidates(mark).where(F.col(MARK_COLUMNS[table.name]) > instant(mark))
+        write = self.warehouse.upsert if table.key else self.warehouse.append
+        write(table, newer, batch=self._batch)
+
+    def _staged_after(self, mark: datetime | None) -> DataFrame:
+        """The staged purchases above the mark, picked before anything is shuffled.
+
+        An order's state with the latest time wins, so none at or below the mark can beat these.
+        """
+        purchases = self._feeds.purchase_logs
+        if mark is not None:
+            purchases = purchases.where(_text_after("time_order_received_utc", mark))
+        return orders.stage_orders(purchases)
+
+    def _versions_of_changed_items(self, mark: datetime | None) -> DataFrame:
+        """The history of the items with a log above the mark.
+
+        Their older logs are needed too, because a new version may borrow its net price from one.
+        """
+        if mark is None:
+            return self._star.item_history
+        newer = self._feeds.item_logs.where(_text_after("time_log_created_utc", mark))
+        return self._star.history_of_items(newer)
 
-def run_load(
-    warehouse: Warehouse,
-    feeds: Feeds,
-    run_no: int,
-    calendar: Calendar = Calendar(),
-    only: Collection[str] | None = None,
-) -> None:
-    """Bring the staging and core tables, or `only` those named, up to date with the feeds.
 
-    Each table remembers the last run that it took. Starting a stopped run again under the same
-    number therefore skips what is done and finishes the rest.
-    """
-    batch = Batch(JOB, run_no)
-    star = Star(feeds, calendar)
-
-    def load(job: Callable[[Warehouse, Feeds, int], None]) -> Callable[[Table], None]:
-        return lambda table: job(warehouse, feeds, run_no)
-
-    def rebuild(rows: Callable[[], DataFrame], enforce_key: bool = True) -> Callable[[Table], None]:
-        return lambda table: warehouse.replace(table, rows(), enforce_key=enforce_key, batch=batch)
-
-    def customers() -> DataFrame:
-        return customer_dim(warehouse.read(tables.ORDER_FACT))
-
-    def promotions() -> DataFrame:
-        return promotion_dim(stage_promotions(warehouse, feeds.promos))
-
-    def in_order(*steps: tuple[Table, Callable[[Table], None]]) -> None:
-        for table, step in steps:
-            if (only is None or table.name in only) and not warehouse.holds(table, batch):
-                step(table)
-
-    unknown = set(only or ()) - {table.name for table in LOADED_TABLES}
-    if unknown:
-        raise ValueError(f"not tables of a scheduled load: {sorted(unknown)}")
-    chains = (
-        [(tables.ORDER_ITEM_FACT, load(load_order_item_fact))],
-        [(tables.ITEM_HISTORY, load(load_item_history))],
-        [(tables.ORDER_FACT, load(load_order_fact)), (tables.CUSTOMER_DIM, rebuild(customers))],
-        [(tables.STAGED_ORDERS, load(load_staged_orders))],
-        [(tables.CURRENT_ITEMS, rebuild(lambda: star.current_items))],
-        [(tables.PROMOTION_DIM, rebuild(promotions, enforce_key=False))],
-        [(tables.CALENDAR_DIM, rebuild(lambda: star.calendar_dim))],
-    )
-    concurrently(warehouse.spark, *[partial(in_order, *chain) for chain in chains])
-
-
-def run_report(warehouse: Warehouse, run_no: int) -> DataFrame:
-    """The row count of each loaded table as it is now, and the mark that the next run will use."""
-    return union_all(
-        warehouse.read(table).selectExpr(
-            f"{run_no} AS run_no",
-            f"'{table.name}' AS table_name",
-            "count(*) AS row_count",
-            f"CAST(max({MARK_COLUMNS.get(table.name, 'NULL')}) AS timestamp_ntz) AS high_water_mark",
-        )
-        for table in LOADED_TABLES
-    )
-
-
-def _load(
-    warehouse: Warehouse,
-    table: Table,
-    run_no: int,
-    candidates: Callable[[datetime | None], DataFrame],
-) -> None:
-    """Write the candidates above the table's mark. Without a mark, all of them become the table."""
-    batch = Batch(JOB, run_no)
-    if warehouse.holds(table, batch):
-        return
-    mark = high_water_mark(warehouse, table)
-    if mark is None:
-        warehouse.replace(table, candidates(None), batch=batch)
-        return
-    newer = candidates(mark).where(F.col(MARK_COLUMNS[table.name]) > instant(mark))
-    write = warehouse.upsert if table.key else warehouse.append
-    write(table, newer, batch=batch)
-
-
-def _ordered_after(feeds: Feeds, mark: datetime | None) -> Star:
-    """Narrow the purchases to those above the mark before anything is shuffled.
-
-    An order's state with the latest time wins, so no state at or below the mark can beat one
-    above it.
-    """
-    if mark is None:
-        return Star(feeds)
-    newer = feeds.purchase_logs.where(read_time("time_order_received_utc") > instant(mark))
-    return Star(feeds.replacing(purchase_logs=newer))
+def high_water_mark(warehouse: Warehouse, table: Table) -> datetime | None:
+    """The latest time in the stored table; None if there is no table or no time in it."""
+    if not warehouse.exists(table):
+        return None
+    return warehouse.read(table).selectExpr(f"max({MARK_COLUMNS[table.name]})").first()[0]
 
 
-def _changed_after(feeds: Feeds, mark: datetime | None) -> Star:
-    """Narrow the item logs to the items with a log above the mark, before any payload is parsed.
+def _text_after(time_text: str, mark: datetime) -> Column:
+    """Whether time text reads as later than the mark.
 
-    Their older logs stay, because a new version may borrow its net price from one.
+    The comparison of plain text is implied by the other, but Parquet can skip old files by it.
     """
-    if mark is None:
-        return Star(feeds)
-    newer = feeds.item_logs.where(read_time("time_log_created_utc") > instant(mark))
-    changed = as_lookup(newer.select("item_key").distinct())
-    return Star(feeds.replacing(item_logs=feeds.item_logs.join(changed, "item_key", "left_semi")))
+    return (F.col(time_text) >= mark.date().isoformat()) & (read_time(time_text) > instant(mark))

@@ -1,124 +1,51 @@
-"""Folding new deliveries into stored tables so that they always equal a full rebuild.
+"""Keeping the whole star schema equal to a full rebuild, delivery by delivery.
 
-Unlike the loads in `incremental`, these take rows of any age. Each recomputes only the orders,
-customers or items that a delivery touches. Where a job writes several tables, they are committed
-in an order that makes it safe to stop between any two and run the same batch again.
+Unlike the loads in `incremental`, merging takes rows of any age. It recomputes only the items,
+lines, orders and customers that a delivery touches. The tables are committed in an order that
+makes it safe to stop between any two and run the same batch again.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder import tables
-from larder.models import item_logs, items, order_items, orders
-from larder.models.customers import customer_dim
+from larder.models.calendar import Calendar
+from larder.models.promotions import RUNS, promotion_dim
 from larder.operators.changes import row_changes
 from larder.operators.lookup import as_lookup
-from larder.operators.slices import plan_slices
-from larder.session import concurrently, materialize
-from larder.sources.feeds import EXTRACT_ARRIVAL
-from larder.storage.table import Table
+from larder.plans.merge_items import earliest_changes, merge_item_dimensions
+from larder.plans.merge_orders import merge_purchases, price_batch
+from larder.sources.feeds import Feeds
 from larder.storage.warehouse import Batch, Warehouse
 
-# A merged order fact keeps the arrival of each winning row, to weigh it against later deliveries.
-MERGED_ORDER_FACT = tables.ORDER_FACT.with_columns(EXTRACT_ARRIVAL)
+# Net prices are floating point, and count as equal within this fraction.
+LINE_TOLERANCES = {"product_price_ex_vat": 1e-9}
 
-NET_PRICE_TOLERANCE = 1e-9
 
-
-def merge_orders(warehouse: Warehouse, purchases: DataFrame, batch: Batch) -> None:
-    """Insert unknown orders, and replace stored ones by the states that beat them."""
-    if not warehouse.holds(MERGED_ORDER_FACT, batch):
-        _store_orders(warehouse, _winning_orders(warehouse, purchases), batch)
-
-
-def merge_orders_and_lines(
-    warehouse: Warehouse,
-    purchases: DataFrame,
-    batch: Batch,
-    history: DataFrame,
-    promotions: DataFrame,
+def merge_delivery(
+    warehouse: Warehouse, delivery: Feeds, batch: Batch, calendar: Calendar = Calendar()
 ) -> None:
-    """Merge the orders, and replace all lines of every order that changed."""
-    if warehouse.holds(MERGED_ORDER_FACT, batch):
-        return
-    winners, by_orders, by_versions = concurrently(
-        warehouse.spark,
-        lambda: materialize(_winning_orders(warehouse, purchases)),
-        lambda: order_items.entry_slices(orders.stage_orders(purchases)),
-        lambda: items.version_slices(history),
-    )
-    entries = orders.basket_lines(winners)
-    lines = order_items.priced_lines(entries, history, promotions, by_orders | by_versions)
-    warehouse.upsert(
-        tables.ORDER_ITEM_FACT,
-        tables.ORDER_ITEM_FACT.project(lines),
-        superseded=winners.where("was_stored").select("order_id"),
-        batch=batch,
-    )
-    _store_orders(warehouse, winners, batch)
-
-
-def merge_orders_and_customers(warehouse: Warehouse, purchases: DataFrame, batch: Batch) -> None:
-    """Merge the orders, and recompute every customer who gained, lost or changed one.
-
-    Adding and subtracting would do for counts and spend, but a first order date can't be taken
-    back without the customer's other orders.
-    """
-    if warehouse.holds(MERGED_ORDER_FACT, batch):
-        return
-    winners = materialize(_winning_orders(warehouse, purchases).drop("basket_items"))
-    their_orders = MERGED_ORDER_FACT.project(winners)
-    affected = winners.selectExpr("explode(array(customer_id, stored_customer_id)) AS customer_id")
-    affected = affected.dropna().distinct()
-    if warehouse.exists(MERGED_ORDER_FACT):
-        replaced = as_lookup(winners.where("was_stored").select("order_id"))
-        standing = warehouse.read(MERGED_ORDER_FACT).join(as_lookup(affected), "customer_id", "left_semi")
-        their_orders = their_orders.unionByName(standing.join(replaced, "order_id", "left_anti"))
-    warehouse.upsert(tables.CUSTOMER_DIM, customer_dim(their_orders), superseded=affected, batch=batch)
-    _store_orders(warehouse, winners, batch)
-
-
-def merge_item_history(warehouse: Warehouse, logs: DataFrame, batch: Batch) -> None:
-    """Close, split, displace and add versions as the new logs require.
+    """Merge new item logs and purchases, and the full list of promotions, into all core tables.
 
-    The versions alone can't tell where an unpriced log lies or which id held an instant, so the
-    parsed logs are kept as well. Only the versions that come out differently are written.
+    Stored lines are repriced where a late item log or a changed promotion reaches back to them.
     """
-    if warehouse.holds(tables.ITEM_HISTORY, batch):
-        return
-    has_history = warehouse.exists(tables.ITEM_HISTORY)
-    if has_history and not warehouse.exists(tables.PARSED_ITEM_LOGS):
-        raise ValueError(f"{tables.ITEM_HISTORY} was not built by merging, so its logs are unknown")
-
-    parsed = item_logs.parse_logs(logs).where(items.PLACED)
-    warehouse.append(tables.PARSED_ITEM_LOGS, parsed, batch=batch)
-    known = warehouse.read(tables.PARSED_ITEM_LOGS)
-    slices = plan_slices(known, lambda rows: rows.select("item_key", "log_time"))
-    if not has_history:
-        warehouse.replace(tables.ITEM_HISTORY, items.item_history(known, slices), batch=batch)
-        return
-
-    touched = as_lookup(_items_in(logs))
-    stored = warehouse.read(tables.ITEM_HISTORY).join(touched, "item_key", "left_semi")
-    rebuilt = items.item_history(known.join(touched, "item_key", "left_semi"), slices)
-    _apply(warehouse, tables.ITEM_HISTORY, row_changes(stored, rebuilt, "log_item_id"), batch)
-
-
-def merge_item_dimensions(warehouse: Warehouse, logs: DataFrame, batch: Batch) -> None:
-    """Merge the logs into the history, and bring the touched items' catalogue rows into step."""
-    merge_item_history(warehouse, logs, batch)
-    current = items.current_items(warehouse.read(tables.ITEM_HISTORY))
-    if warehouse.exists(tables.CURRENT_ITEMS):
-        current = current.join(as_lookup(_items_in(logs)), "item_key", "left_semi")
-    warehouse.upsert(tables.CURRENT_ITEMS, current, superseded=_items_in(logs), batch=batch)
+    merge_item_dimensions(warehouse, delivery.item_logs, batch)
+    promotions = promotion_dim(delivery.promos)
+    # Repricing looks at what the promotions were, so it has to come before they are replaced.
+    if warehouse.exists(tables.ORDER_ITEM_FACT) and not warehouse.holds(tables.PROMOTION_DIM, batch):
+        altered = _promotion_changes(warehouse.read(tables.PROMOTION_DIM), promotions)
+        changes = earliest_changes(delivery.item_logs).unionByName(altered)
+        _reprice(warehouse, changes, promotions, Batch(f"{batch.job} repricing", batch.number))
+    warehouse.replace(tables.PROMOTION_DIM, promotions, enforce_key=False, batch=batch)
+    warehouse.replace(tables.CALENDAR_DIM, calendar.dimension(warehouse.spark), batch=batch)
+    merge_purchases(warehouse, delivery.purchase_logs, batch, lines=True, customers=True)
 
 
 def restate_order_items(warehouse: Warehouse, right_lines: DataFrame) -> DataFrame:
     """Make the stored line fact equal `right_lines` in one commit, and list what that changed."""
     table = tables.ORDER_ITEM_FACT
-    tolerances = {"product_price_ex_vat": NET_PRICE_TOLERANCE}
-    changes = row_changes(warehouse.read(table), right_lines, table.key, tolerances)
-    return _apply(warehouse, table, changes, batch=None).selectExpr(
+    changes = row_changes(warehouse.read(table), right_lines, table.key, LINE_TOLERANCES)
+    return warehouse.apply(table, changes).selectExpr(
         "order_item_id",
         "action",
         "coalesce(new.order_id, old.order_id) AS order_id",
@@ -130,46 +57,26 @@ def restate_order_items(warehouse: Warehouse, right_lines: DataFrame) -> DataFra
     )
 
 
-def _winning_orders(warehouse: Warehouse, purchases: DataFrame) -> DataFrame:
-    """The delivered orders that are new or beat the stored state, and whose that state was."""
-    delivered = orders.orders(orders.stage_orders(purchases))
-    if not warehouse.exists(MERGED_ORDER_FACT):
-        return delivered.selectExpr("*", "false AS was_stored", "string(NULL) AS stored_customer_id")
-
-    # Picking out the delivered keys first keeps a small batch from shuffling the whole fact.
-    keys = as_lookup(purchases.selectExpr("purchase_key AS order_id").distinct())
-    stored = (
-        warehouse.read(MERGED_ORDER_FACT)
-        .join(keys, "order_id", "left_semi")
-        .selectExpr(
-            "order_id",
-            "customer_id AS stored_customer_id",
-            "struct(order_timestamp, arrived_at) AS stored_recency",
-        )
-    )
+def _promotion_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The `item_key` of each promotion that only one side has, and `since` when it runs."""
+    both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
     return (
-        delivered.join(stored, "order_id", "left")
-        .withColumn("was_stored", F.isnotnull("stored_recency"))
-        .where("NOT was_stored OR struct(order_timestamp, arrived_at) > stored_recency")
-        .drop("stored_recency")
+        both.where(RUNS)
+        .groupBy(*old.columns)
+        .agg(F.expr("min(is_new) = max(is_new) AS one_sided"))
+        .where("one_sided")
+        .selectExpr("item_key", "CAST(promo_start_date AS timestamp_ntz) AS since")
     )
 
 
-def _store_orders(warehouse: Warehouse, winners: DataFrame, batch: Batch) -> None:
-    """Commit the orders. This comes last: until then a repeated batch finds the same winners."""
-    warehouse.upsert(MERGED_ORDER_FACT, MERGED_ORDER_FACT.project(winners), batch=batch)
-
-
-def _items_in(logs: DataFrame) -> DataFrame:
-    return logs.select("item_key").dropna().distinct()
-
-
-def _apply(warehouse: Warehouse, table: Table, changes: DataFrame, batch: Batch | None) -> DataFrame:
-    changes = materialize(changes)
-    warehouse.upsert(
-        table,
-        changes.where("action != 'delete'").select("new.*"),
-        superseded=changes.where("action != 'insert'").select(table.key),
-        batch=batch,
+def _reprice(warehouse: Warehouse, changes: DataFrame, promotions: DataFrame, batch: Batch) -> None:
+    """Price the stored lines of each changed item again, from its earliest change on."""
+    table = tables.ORDER_ITEM_FACT
+    earliest = as_lookup(changes.groupBy("item_key").agg(F.min("since").alias("since")))
+    reached = F.expr("item_id = item_key AND order_timestamp >= since")
+    stored = warehouse.read(table).join(earliest, reached, "left_semi")
+    entries = stored.selectExpr(
+        "order_id", "customer_id", "order_timestamp", "item_id AS item_key", "item_count"
     )
-    return changes
+    repriced = price_batch(entries, warehouse.read(tables.ITEM_HISTORY), promotions)
+    warehouse.apply(table, row_changes(stored, repriced, table.key, LINE_TOLERANCES), batch=batch)

@@ -5,18 +5,20 @@ feeds as three deliveries, divided by arrival time at `DELIVERY_CUTOFFS`.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
 from larder import tables
-from larder.models.order_items import order_scope_lines
+from larder.models.legacy_lines import LEGACY_LINES
 from larder.models.star import Star
 from larder.operators.stack import union_all
-from larder.plans import build, csv_load, incremental, merge
+from larder.plans import build, csv_load, merge
+from larder.plans.incremental import ScheduledRun
+from larder.plans.merge_items import merge_item_history
+from larder.plans.merge_orders import merge_purchases
 from larder.sources.csv_files import read_line_table
 from larder.sources.feeds import ITEM_LOGS, PROMOS, PURCHASE_LOGS, Feed, Feeds
 from larder.storage.table import RUN_NO, Table
@@ -84,11 +86,14 @@ def order_item_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_item_fact_order_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line fact by the legacy rules, whose repeated line ids are reported."""
-    star = Star.in_folder(spark, data_dir)
-    slices = star.item_slices
-    rows = order_scope_lines(star.basket_lines, star.item_history, star.promotion_dim, slices)
-    table = replace(tables.ORDER_ITEM_FACT, name="order_item_fact_order_scope", cluster_by=None)
-    return _store_reporting_keys(spark, table.with_columns({"item_count": "int"}), rows)
+    rows = Star.in_folder(spark, data_dir).legacy_lines("order")
+    return _store_reporting_keys(spark, LEGACY_LINES, rows)
+
+
+def order_item_fact_item_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line fact by the legacy rules, but with each entry paired only with its own item."""
+    rows = Star.in_folder(spark, data_dir).legacy_lines("item")
+    return _store_reporting_keys(spark, LEGACY_LINES, rows)
 
 
 def customer_dim(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,25 +117,31 @@ def warehouse_build_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staged_orders_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged orders after three loads that append what lies above the high-water mark."""
-    warehouse = replay_loads(Feeds.in_folder(spark, data_dir), incremental.load_staged_orders)
+    warehouse = replay_loads(Feeds.in_folder(spark, data_dir), ScheduledRun.load_staged_orders)
     return warehouse.read(tables.STAGED_ORDERS, RUN_NO)
 
 
 def order_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order fact after three loads that upsert what lies above the high-water mark."""
-    warehouse = replay_loads(Feeds.in_folder(spark, data_dir), incremental.load_order_fact)
+    warehouse = replay_loads(Feeds.in_folder(spark, data_dir), ScheduledRun.load_order_fact)
     return warehouse.read(tables.ORDER_FACT, RUN_NO)
 
 
+def order_fact_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order fact after three loads that also go over the week before the high-water mark."""
+    load = partial(ScheduledRun.load_order_fact, lookback=timedelta(days=7))
+    return replay_loads(Feeds.in_folder(spark, data_dir), load).read(tables.ORDER_FACT, RUN_NO)
+
+
 def order_item_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line fact after three loads that upsert what lies above the high-water mark."""
-    warehouse = replay_loads(Feeds.in_folder(spark, data_dir), incremental.load_order_item_fact)
+    warehouse = replay_loads(Feeds.in_folder(spark, data_dir), ScheduledRun.load_order_item_fact)
     return warehouse.read(tables.ORDER_ITEM_FACT, RUN_NO)
 
 
 def item_history_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item history after three loads that add the versions above the high-water mark."""
-    warehouse = replay_loads(Feeds.in_folder(spark, data_dir), incremental.load_item_history)
+    warehouse = replay_loads(Feeds.in_folder(spark, data_dir), ScheduledRun.load_item_history)
     return warehouse.read(tables.ITEM_HISTORY, RUN_NO)
 
 
@@ -139,13 +150,13 @@ def warehouse_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The second run is broken off once it has written the order fact, and then started again.
     """
-    warehouse = Warehouse.scratch(spark)
     reports = []
-    for run_no, seen in _seen_by_each_run(Feeds.in_folder(spark, data_dir)):
-        if run_no == 2:
-            incremental.run_load(warehouse, seen, run_no, only=["staged_orders", "order_fact"])
-        incremental.run_load(warehouse, seen, run_no)
-        reports.append(incremental.run_report(warehouse, run_no))
+    for run in _scheduled_runs(Warehouse.scratch(spark), Feeds.in_folder(spark, data_dir)):
+        if run.number == 2:
+            run.load_staged_orders()
+            run.load_order_fact()
+        run.load_all()
+        reports.append(run.report())
     return union_all(reports)
 
 
@@ -153,7 +164,7 @@ def item_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item history after merging three deliveries, late logs included."""
     warehouse = Warehouse.scratch(spark)
     for batch, delivery in _deliveries(Feeds.in_folder(spark, data_dir)):
-        merge.merge_item_history(warehouse, delivery.item_logs, batch)
+        merge_item_history(warehouse, delivery.item_logs, batch)
     return warehouse.read(tables.ITEM_HISTORY, RUN_NO)
 
 
@@ -161,29 +172,37 @@ def order_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order fact after merging three deliveries, late orders and corrections included."""
     warehouse = Warehouse.scratch(spark)
     for batch, delivery in _deliveries(Feeds.in_folder(spark, data_dir)):
-        merge.merge_orders(warehouse, delivery.purchase_logs, batch)
+        merge_purchases(warehouse, delivery.purchase_logs, batch)
     return warehouse.read(tables.ORDER_FACT, RUN_NO)
 
 
+def order_item_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line fact after merging three deliveries into the whole star, repricing as needed."""
+    warehouse = Warehouse.scratch(spark)
+    for batch, delivery in _deliveries(Feeds.in_folder(spark, data_dir)):
+        merge.merge_delivery(warehouse, delivery, batch)
+    return warehouse.read(tables.ORDER_ITEM_FACT)
+
+
 def order_item_fact_restate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes that repair the incrementally loaded line fact."""
     feeds = Feeds.in_folder(spark, data_dir)
-    warehouse = replay_loads(feeds, incremental.load_order_item_fact)
+    warehouse = replay_loads(feeds, ScheduledRun.load_order_item_fact)
     return merge.restate_order_items(warehouse, Star(feeds).order_item_fact)
 
 
-def replay_loads(feeds: Feeds, load: Callable[[Warehouse, Feeds, int], None]) -> Warehouse:
+def replay_loads(feeds: Feeds, load: Callable[[ScheduledRun], None]) -> Warehouse:
     """Run an incremental load after each delivery, and return the warehouse that it filled."""
     warehouse = Warehouse.scratch(feeds.spark)
-    for run_no, seen in _seen_by_each_run(feeds):
-        load(warehouse, seen, run_no)
+    for run in _scheduled_runs(warehouse, feeds):
+        load(run)
     return warehouse
 
 
-def _seen_by_each_run(feeds: Feeds) -> Iterator[tuple[int, Feeds]]:
-    """Each run's number, with everything that has arrived by then."""
-    for run_no, cutoff in enumerate((*DELIVERY_CUTOFFS, None), start=1):
-        yield run_no, feeds.arrived(before=cutoff)
+def _scheduled_runs(warehouse: Warehouse, feeds: Feeds) -> Iterator[ScheduledRun]:
+    """One run per delivery, each seeing everything that has arrived by then."""
+    for number, cutoff in enumerate((*DELIVERY_CUTOFFS, None), start=1):
+        yield ScheduledRun(warehouse, feeds.arrived(before=cutoff), number)
 
 
 def _deliveries(feeds: Feeds) -> Iterator[tuple[Batch, Feeds]]:

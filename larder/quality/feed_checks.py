@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from larder.functions.keys import is_identifier
 from larder.models.calendar import Calendar
+from larder.models.promotions import RUNS
+from larder.operators.intervals import with_overlap_count
 from larder.operators.stack import union_all
 from larder.quality.rules import CURRENCY, violations
 from larder.sources.feeds import PURCHASE_LOGS, Feed, Feeds
@@ -112,3 +114,15 @@ def implausible_order_dates(orders: DataFrame, calendar: Calendar) -> DataFrame:
         "after_arrival": "order_timestamp > arrived_at",
     }
     return violations(orders, rules).select("order_id", "rule", "order_timestamp")
+
+
+def overlapping_promotions(promotions: DataFrame) -> DataFrame:
+    """The distinct promotions that share a day with others of their item, and how many `rivals`.
+
+    Only one promotion applies to a line, so the others are advertised without effect on those days.
+    """
+    running = promotions.where(RUNS).distinct()
+    counted = with_overlap_count(
+        running, key="item_key", start="promo_start_date", end="promo_end_date", name="rivals"
+    )
+    return counted.where("rivals > 0")

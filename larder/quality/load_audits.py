@@ -3,13 +3,18 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions.times import END_OF_TIME, instant
+from larder.functions.times import END_OF_TIME, instant, read_time
 from larder.models.items import version_slices
 from larder.operators.lookup import as_lookup
 from larder.operators.running import greatest_before, with_running
+from larder.operators.stack import union_all
+from larder.sources.feeds import ITEM_LOGS, PURCHASE_LOGS, Feeds
+
+# At once, an hour, six hours, a day, a week, thirty days and ninety days.
+DELAY_LIMITS_HOURS = (0, 1, 6, 24, 168, 720, 2160)
 
 
 def skipped_purchases(staged_orders: DataFrame, cutoffs: Sequence[datetime]) -> DataFrame:
@@ -47,6 +52,30 @@ def skipped_purchases(staged_orders: DataFrame, cutoffs: Sequence[datetime]) ->
     )
 
 
+def arrival_delays(feeds: Feeds, limits: Sequence[int] = DELAY_LIMITS_HOURS) -> DataFrame:
+    """How long after their own time the rows of each feed arrive, to choose a lookback by.
+
+    A row counts under the first of the `limits` that it keeps, or under null if it keeps none.
+    `share_arrived` is the share of all rows with a readable time that are in by then.
+    """
+    times = ((ITEM_LOGS, "time_log_created_utc"), (PURCHASE_LOGS, "time_order_received_utc"))
+    delays = union_all(
+        feeds[feed].select(
+            F.lit(feed.name).alias("feed"), (F.col("arrived_at") - read_time(time)).alias("delay")
+        )
+        for feed, time in times
+    )
+    band = " ".join(f"WHEN delay <= INTERVAL {hours} HOURS THEN {hours}" for hours in sorted(limits))
+    whole_feed = Window.partitionBy("feed")
+    so_far = F.sum("row_count").over(whole_feed.orderBy(F.asc_nulls_last("within_hours")))
+    return (
+        delays.where("delay IS NOT NULL")
+        .groupBy("feed", F.expr(f"CASE {band} END AS within_hours"))
+        .agg(F.expr("count(*) AS row_count"))
+        .withColumn("share_arrived", so_far / F.sum("row_count").over(whole_feed))
+    )
+
+
 def overlapping_versions(history: DataFrame) -> DataFrame:
     """The items of a stored history in which a version starts while an earlier one still lasts."""
     starts = history.groupBy("item_key", "record_valid_from").agg(

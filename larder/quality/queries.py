@@ -9,7 +9,7 @@ from larder import tables
 from larder.models.star import Star
 from larder.operators.stack import union_all
 from larder.plans.build import build_core_only
-from larder.plans.incremental import load_item_history
+from larder.plans.incremental import ScheduledRun
 from larder.plans.queries import DELIVERY_CUTOFFS, replay_loads
 from larder.quality import feed_checks, integrity, load_audits, rules
 from larder.quality.suite import run_suite
@@ -142,9 +142,19 @@ def check_late_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_audits.skipped_purchases(staged, DELIVERY_CUTOFFS)
 
 
+def feed_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What share of the item logs and purchases arrives within an hour, a day, a week and so on."""
+    return load_audits.arrival_delays(Feeds.in_folder(spark, data_dir))
+
+
+def check_promotion_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Promotions that compete with others for the same item and day."""
+    return feed_checks.overlapping_promotions(Star.in_folder(spark, data_dir).promotion_dim)
+
+
 def check_scd_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items whose versions overlap after the three scheduled loads of the history."""
-    warehouse = replay_loads(Feeds.in_folder(spark, data_dir), load_item_history)
+    warehouse = replay_loads(Feeds.in_folder(spark, data_dir), ScheduledRun.load_item_history)
     return load_audits.overlapping_versions(warehouse.read(tables.ITEM_HISTORY))
 
 

@@ -1,10 +1,28 @@
-"""The catalogue and its prices, month by month."""
+"""How the catalogue and its prices developed."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.amounts import total
 from larder.functions.times import micros_between, months_apart
 from larder.models.calendar import Calendar
+from larder.models.order_items import ENTRY_POSITION
+from larder.operators.asof import Timeline, asof_join
+from larder.operators.running import following, preceding, with_running
+from larder.operators.slices import Slices
+from larder.session import materialize
+
+# What a log states about an item. The net price is derived from these.
+LOGGED_ATTRIBUTES = (
+    "brand_name",
+    "item_category",
+    "product_name",
+    "number_of_units",
+    "weight_in_grams",
+    "currency",
+    "product_base_price",
+    "vat_rate",
+)
 
 
 def month_snapshots(history: DataFrame, calendar: Calendar) -> DataFrame:
@@ -38,6 +56,48 @@ def time_weighted_prices(history: DataFrame, calendar: Calendar) -> DataFrame:
     )
 
 
+def attribute_changes(history: DataFrame, slices: Slices) -> DataFrame:
+    """One row per version and attribute that differs from the item's version before it.
+
+    Old and new values are given as text. A first version changes nothing.
+    """
+    measures = {"previous": preceding(F.struct(*LOGGED_ATTRIBUTES))}
+    linked = with_running(history, "item_key", ["record_valid_from"], slices, measures)
+    triples = [f"'{name}', string(previous.{name}), string({name})" for name in LOGGED_ATTRIBUTES]
+    attributes = linked.where("previous IS NOT NULL").selectExpr(
+        "item_key",
+        "log_item_id",
+        "record_valid_from AS changed_at",
+        f"stack({len(triples)}, {', '.join(triples)}) AS (attribute, old_value, new_value)",
+    )
+    return attributes.where("NOT old_value <=> new_value")
+
+
+def sale_gaps(history: DataFrame, entries: DataFrame, slices: Slices) -> DataFrame:
+    """Each period in which an item had lost its price, with what was ordered of it nonetheless.
+
+    `back_on_sale` is null if the item has had no price since.
+    """
+    measures = {"back_on_sale": following(F.col("record_valid_from"))}
+    gaps = materialize(
+        with_running(history, "item_key", ["record_valid_from"], slices, measures)
+        .where("record_valid_to IS NOT NULL AND NOT back_on_sale <=> record_valid_to")
+        .selectExpr("item_key", "record_valid_to AS off_sale_from", "back_on_sale")
+    )
+    lines = entries.groupBy(*ENTRY_POSITION.values()).agg(F.sum("item_count").alias("units"))
+    timelines = {"gap": Timeline(gaps, "off_sale_from", "back_on_sale")}
+    ordered = (
+        asof_join(lines, timelines, slices=slices, **ENTRY_POSITION)
+        .where("gap IS NOT NULL")
+        .select("item_key", "gap.*", "order_id", "units")
+    )
+    return (
+        ordered.unionByName(gaps, allowMissingColumns=True)
+        .groupBy(*gaps.columns)
+        .agg(F.count("order_id").alias("orders"), total("units", "bigint").alias("units"))
+    )
+
+
 def _monthly_parts(history: DataFrame, calendar: Calendar) -> DataFrame:
     """Cut each version to the calendar and into one non-empty part per month that it lasts in.
 

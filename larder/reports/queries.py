@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.models.items import current_items
 from larder.models.orders import order_states
 from larder.models.star import Star
-from larder.reports import catalogue, customers, demand, promotions, sales
+from larder.reports import catalogue, customers, demand, migration, promotions, sales
+from larder.session import materialize
 from larder.sources.feeds import Feeds
 
 
@@ -33,7 +35,8 @@ def category_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_items_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling items of each month."""
     star = Star.in_folder(spark, data_dir)
-    return sales.top_items_per_month(star.basket_lines, star.current_items)
+    ranking = materialize(sales.best_sellers(star.basket_lines))
+    return sales.with_current_names(ranking, current_items(star.history_of_items(ranking)))
 
 
 def vat_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +67,26 @@ def item_time_weighted_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.time_weighted_prices(star.item_history, star.calendar)
 
 
+def item_attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each item version changed, with the old and the new value."""
+    star = Star.in_folder(spark, data_dir)
+    return catalogue.attribute_changes(materialize(star.item_history), star.log_slices)
+
+
+def item_sale_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which items had no price, and what was ordered of them meanwhile."""
+    star = Star.in_folder(spark, data_dir)
+    slices = star.item_slices
+    periods = star.item_history.select("item_key", "record_valid_from", "record_valid_to")
+    return catalogue.sale_gaps(materialize(periods), star.basket_lines, slices)
+
+
+def migration_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly lines, units and value by the legacy line rules, beside the true ones."""
+    star = Star.in_folder(spark, data_dir)
+    return migration.monthly_differences(star.legacy_lines("order"), star.order_item_fact)
+
+
 def promotion_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales during each promotion against the four weeks before it."""
     star = Star.in_folder(spark, data_dir)

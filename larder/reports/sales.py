@@ -12,6 +12,7 @@ DISCOUNT_VALUE = "item_count * product_price * discount * 0.01"
 PAID_QUANTITY = "item_count * (100L - coalesce(discount, 0)) * 0.01"
 
 RECONCILIATION_TOLERANCE = "0.01"
+ROLLUP_COLUMNS = ("order_month", "item_category", "brand_name")
 
 
 def category_rollup(lines: DataFrame) -> DataFrame:
@@ -21,22 +22,38 @@ def category_rollup(lines: DataFrame) -> DataFrame:
     even if nothing was sold.
     """
     levels = "array('brand', 'category', 'month', 'total')"
-    rolled_up = (
+    # Marking each order's first line in a group makes the order counts add up at every level. That
+    # shuffles each line once, where distinct counts in a rollup would shuffle it four times.
+    in_order = "OVER (PARTITION BY order_id ORDER BY order_month, item_category, brand_name)"
+    marked = (
         lines.where("order_date IS NOT NULL")
         .withColumn("order_month", F.trunc("order_date", "month"))
-        .rollup("order_month", "item_category", "brand_name")
-        .agg(
-            F.expr(f"{levels}[bit_count(grouping_id())] AS level"),
-            F.expr("count(DISTINCT order_id) AS orders"),
-            F.expr("sum(item_count) AS units"),
-            F.expr("sum(item_count * product_price) AS gross_value"),
-            F.expr(f"sum({DISCOUNT_VALUE}) AS discount_value"),
+        .selectExpr(
+            "*",
+            f"lag(order_month) {in_order} IS NULL AS is_first_line",
+            *[f"NOT lag({name}) {in_order} <=> {name} AS new_{name}" for name in ROLLUP_COLUMNS],
         )
     )
+    brands = marked.groupBy(*ROLLUP_COLUMNS).agg(
+        F.expr("count_if(new_order_month) AS month_orders"),
+        F.expr("count_if(new_order_month OR new_item_category) AS category_orders"),
+        F.expr("count_if(new_order_month OR new_item_category OR new_brand_name) AS brand_orders"),
+        F.expr("count_if(is_first_line) AS all_orders"),
+        F.expr("sum(item_count) AS units"),
+        F.expr("sum(item_count * product_price) AS gross_value"),
+        F.expr(f"sum({DISCOUNT_VALUE}) FILTER (WHERE discount != 0) AS discount_value"),
+    )
+    depth = "bit_count(grouping_id())"
+    orders = "array(sum(brand_orders), sum(category_orders), sum(month_orders), sum(all_orders))"
+    rolled_up = brands.rollup(*ROLLUP_COLUMNS).agg(
+        F.expr(f"{levels}[{depth}] AS level"),
+        F.expr(f"{orders}[{depth}] AS orders"),
+        *[F.sum(name).alias(name) for name in ("units", "gross_value", "discount_value")],
+    )
     empty_total = lines.sparkSession.sql("SELECT 'total' AS level")
     return (
         rolled_up.unionByName(empty_total, allowMissingColumns=True)
-        .groupBy("level", "order_month", "item_category", "brand_name")
+        .groupBy("level", *ROLLUP_COLUMNS)
         .agg(
             total("orders", "bigint").alias("orders"),
             total("units", "bigint").alias("units"),
@@ -46,18 +63,24 @@ def category_rollup(lines: DataFrame) -> DataFrame:
     )
 
 
-def top_items_per_month(entries: DataFrame, current_items: DataFrame, count: int = 10) -> DataFrame:
-    """Each month's best sellers by units, then by orders, under their present names."""
+def best_sellers(entries: DataFrame, count: int = 10) -> DataFrame:
+    """Each month's leading items, ranked by units and then by orders."""
     sold = entries.where("item_key IS NOT NULL AND order_timestamp IS NOT NULL AND item_count > 0")
     order_month = F.expr("trunc(to_date(order_timestamp), 'month') AS order_month")
     # An order's entries lie together, so counting it once per item takes no shuffle of its own.
-    per_order = sold.groupBy("order_id", order_month, "item_key").agg(F.sum("item_count").alias("units"))
-    monthly = per_order.groupBy("order_month", "item_key").agg(
-        F.expr("sum(units) AS units"), F.expr("count(*) AS orders")
+    monthly = (
+        sold.groupBy("order_id", order_month, "item_key")
+        .agg(F.expr("sum(item_count) AS units"))
+        .groupBy("order_month", "item_key")
+        .agg(F.expr("sum(units) AS units"), F.expr("count(*) AS orders"))
     )
     ranking = [F.desc("units"), F.desc("orders"), "item_key"]
-    best = top_per_key(monthly, ["order_month"], ranking, count, "item_rank")
-    return best.join(current_items, "item_key", "left").selectExpr(
+    return top_per_key(monthly, ["order_month"], ranking, count, "item_rank")
+
+
+def with_current_names(ranking: DataFrame, current_items: DataFrame) -> DataFrame:
+    """The `best_sellers` under their present names; null for an item that is off sale."""
+    return ranking.join(current_items, "item_key", "left").select(
         "order_month", "item_rank", "item_key", "product_name", "units", "orders"
     )
 

@@ -9,12 +9,15 @@ many tasks at once.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from larder.functions.evaluation import computed_once
 from larder.operators.lookup import as_lookup
 from larder.session import materialize
 from larder.sources.feeds import FILE_ARRIVAL, Feed, read_parquet
 
 LINE_COLUMNS = FILE_ARRIVAL | {"line": "string"}
 
+_LINE_ORIGIN = ("_metadata.file_name", "_metadata.file_block_start AS block", "value AS line")
+
 # A field and its comma, starting where the last one ended. Doubled quotes make a quoted field look
 # like several quoted runs in a row. Possessive quantifiers keep long fields off the stack.
 FIELD = r'\G((?:"[^"]*+")++|[^,"]*+),'
@@ -32,27 +35,29 @@ def read_line_table(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     return read_parquet(spark, folder, feed.csv_name, LINE_COLUMNS)
 
 
-def read_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """The numbered lines of the text files at `path`: one file, a folder or a pattern.
+def read_csv_lines(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+    """The numbered lines of the files `<folder>/<feed name>*.csv`, which may be compressed."""
+    return number_lines(spark.read.text(f"{folder}/{feed.name}*.csv*").selectExpr(*_LINE_ORIGIN))
+
+
+def stream_csv_lines(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+    """The same files as a stream. Its lines can be numbered only batch by batch."""
+    return spark.readStream.text(f"{folder}/{feed.name}*.csv*").selectExpr(*_LINE_ORIGIN)
+
+
+def number_lines(unnumbered: DataFrame) -> DataFrame:
+    """Give lines their `line_no`, while they still lie in the order in which they were read.
 
     Each task numbers the block of a file that it reads. A block's offset is then the number of
     lines in the file's earlier blocks, so no file has to pass through a single task.
     """
-    lines = materialize(
-        spark.read.text(path).selectExpr(
-            "_metadata.file_path AS path",
-            "_metadata.file_name AS file_name",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS serial",
-            "value AS line",
-        )
-    )
-    blocks = lines.groupBy("path", "block").agg(
+    lines = materialize(unnumbered.withColumn("serial", F.monotonically_increasing_id()))
+    blocks = lines.groupBy("file_name", "block").agg(
         F.count("*").alias("lines"), F.max("serial").alias("last_serial")
     )
-    last_line_no = F.sum("lines").over(Window.partitionBy("path").orderBy("block"))
-    offsets = blocks.select("path", "block", (last_line_no - F.col("last_serial")).alias("offset"))
-    return lines.join(as_lookup(offsets), ["path", "block"]).selectExpr(
+    last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
+    offsets = blocks.withColumn("offset", last_line_no - F.col("last_serial"))
+    return lines.join(as_lookup(offsets), ["file_name", "block"]).selectExpr(
         "file_name", "serial + offset AS line_no", "line"
     )
 
@@ -71,25 +76,33 @@ def judge_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """
     accepted = lines.where(is_expected_header(feed)).selectExpr("file_name", "true AS accepted")
     fields = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(FIELD))
-    # Filters are not pushed through a generator, so the line is split once and not once per use.
-    split = lines.where("line_no > 1").withColumn("fields", F.explode(F.array(fields)))
-    texts = split.select(
+    split = lines.where("line_no > 1").withColumn("fields", fields)
+    texts = split.selectExpr(
         *LINE_COLUMNS,
-        F.expr(f"size(fields) = {len(feed.fields)} AND array_join(fields, ',') = line AS in_shape"),
-        *[_unquoted(index).alias(f"{name}_text") for index, name in enumerate(feed.fields)],
+        f"size(fields) = {len(feed.fields)} AND array_join(fields, ',') = line AS in_shape",
+        *[f"{_unquoted(index)} AS {name}_text" for index, name in enumerate(feed.fields)],
     )
     typed = texts.withColumns(
         {name: _typed(f"{name}_text", data_type) for name, data_type in feed.fields.items()}
     )
-    misfits = [f"WHEN {name} IS NULL AND {name}_text IS NOT NULL THEN '{name}'" for name in feed.fields]
-    first_misfit = f"CASE {' '.join(misfits)} END"
-    return typed.join(as_lookup(accepted), "file_name", "left").selectExpr(
-        *LINE_COLUMNS,
-        *feed.fields,
-        f"""CASE WHEN accepted IS NULL THEN 'header'
-                 WHEN NOT in_shape THEN 'shape'
-                 WHEN {first_misfit} IS NOT NULL THEN 'type' END AS reason""",
-        f"CASE WHEN accepted AND in_shape THEN {first_misfit} END AS bad_column",
+    misfits = [
+        f"if({name} IS NULL AND {name}_text != '', '{name}', NULL)"
+        for name, data_type in feed.fields.items()
+        if data_type in SPELLINGS
+    ]
+    first_misfit = F.expr(f"coalesce({', '.join([*misfits, 'string(NULL)'])})")
+    reason = F.expr(
+        """CASE WHEN accepted IS NULL THEN 'header'
+                WHEN NOT in_shape THEN 'shape'
+                WHEN misfit IS NOT NULL THEN 'type' END"""
+    )
+    return (
+        typed.withColumn("misfit", first_misfit)
+        .join(as_lookup(accepted), "file_name", "left")
+        .withColumn("reason", computed_once(reason))
+        .selectExpr(
+            *LINE_COLUMNS, *feed.fields, "reason", "if(reason = 'type', misfit, NULL) AS bad_column"
+        )
     )
 
 
@@ -105,14 +118,16 @@ def rejected_lines(judged: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def _unquoted(index: int) -> Column:
-    """The text of a field without its quoting; null if it is empty or absent."""
+def _unquoted(index: int) -> str:
+    """The text of a field without its quoting. Cutting bytes spares counting its characters."""
     field = f"get(fields, {index})"
-    inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-    return F.expr(f"""nullif(if(startswith({field}, '"'), {inner}, {field}), '')""")
+    inner = f"string(substring(binary({field}), 2, octet_length({field}) - 2))"
+    return f"""if(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""
 
 
 def _typed(text: str, data_type: str) -> Column:
+    """The value that a field's text stands for; null if it is empty or doesn't fit the type."""
     if data_type == "string":
-        return F.col(text)
-    return F.regexp_substr(text, F.lit(SPELLINGS[data_type])).try_cast(data_type)
+        return F.expr(f"nullif({text}, '')")
+    spelt_right = f"{text} RLIKE r'{SPELLINGS[data_type]}'"
+    return F.expr(f"if({spelt_right}, try_cast({text} AS {data_type}), NULL)")

@@ -3,12 +3,13 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.times import instant
+from larder.session import concurrently
 from larder.storage.table import require_columns, schema_text
 
 # Columns that tell which of two rows came in later: in hourly extracts, and in CSV exports.
@@ -103,9 +104,9 @@ class Feeds:
     def __getitem__(self, feed: Feed) -> DataFrame:
         return getattr(self, feed.name)
 
-    def replacing(self, **rows: DataFrame) -> "Feeds":
-        """The same feeds, except for those given by name."""
-        return Feeds(self.spark, lambda feed: rows[feed.name] if feed.name in rows else self[feed])
+    def open_all(self) -> None:
+        """Open every feed now, so that a missing or retyped column shows before work begins."""
+        concurrently(self.spark, *[partial(self.__getitem__, feed) for feed in ALL_FEEDS])
 
     def arrived(self, since: datetime | None = None, before: datetime | None = None) -> "Feeds":
         """The rows that came in during a period. Promotions are always delivered whole."""
@@ -147,6 +148,9 @@ def stream_parquet(
     return spark.readStream.schema(schema_text(columns)).options(**options).parquet(pattern)
 
 
-def stream_feed(spark: SparkSession, folder: str, feed: Feed, batch_bytes: int = 1 << 40) -> DataFrame:
+def stream_feed(
+    spark: SparkSession, folder: str, feed: Feed, batch_bytes: int = 1 << 40
+) -> DataFrame:
     """Stream a feed's files, working off a backlog in micro-batches of about `batch_bytes`."""
-    return stream_parquet(spark, folder, feed.name, feed.columns, maxBytesPerTrigger=str(batch_bytes))
+    limit = str(batch_bytes)
+    return stream_parquet(spark, folder, feed.name, feed.columns, maxBytesPerTrigger=limit)

@@ -69,6 +69,10 @@ class Warehouse:
         """Whether `batch` has been committed to the table."""
         return self._head(table).holds(batch)
 
+    def require_unchanged(self, table: Table) -> None:
+        """Raise `SchemaMismatch` if the table is stored with other columns than are declared."""
+        self._unchanged_head(table)
+
     def read(self, table: Table, *bookkeeping: str) -> DataFrame:
         """The table's declared columns, and the bookkeeping columns asked for.
 
@@ -103,12 +107,17 @@ class Warehouse:
         self._commit(table, head, [written], batch)
         return stored
 
-    def append(self, table: Table, rows: DataFrame, *, batch: Batch | None = None) -> None:
-        """Add `rows` to a table without a key, creating it if need be."""
+    def append(self, table: Table, rows: DataFrame, *, batch: Batch | None = None) -> DataFrame:
+        """Add `rows` to a table without a key, creating it if need be, and return them.
+
+        They are returned as stored, and so cheap to read again, unless the batch was there already.
+        """
         head = self._unchanged_head(table)
-        if not head.holds(batch):
-            written = self._write(table, _conform(table, rows, batch))
-            self._commit(table, head, [*head.paths, written], batch)
+        if head.holds(batch):
+            return rows
+        written = self._write(table, _conform(table, rows, batch))
+        self._commit(table, head, [*head.paths, written], batch)
+        return self._scan(table, [written], table.columns)
 
     def upsert(
         self,
@@ -137,6 +146,17 @@ class Warehouse:
         )
         self._commit(table, head, [*kept, written], batch)
 
+    def apply(self, table: Table, changes: DataFrame, *, batch: Batch | None = None) -> DataFrame:
+        """Carry out the result of `row_changes` in one commit, and return it checkpointed."""
+        changes = materialize(changes)
+        self.upsert(
+            table,
+            changes.where("action != 'delete'").select("new.*"),
+            superseded=changes.where("action != 'insert'").select(table.key),
+            batch=batch,
+        )
+        return changes
+
     def compact(self, table: Table) -> None:
         """Rewrite a table into files of even size, each holding a range of its `cluster_by` column.
 

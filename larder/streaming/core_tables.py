@@ -2,7 +2,6 @@
 
 A correction may come months late and none may be dropped, so no watermark could ever clear the
 state. The state is therefore the stored tables themselves, and each batch is merged into them.
-The three order streams all maintain the order fact, so each needs a warehouse of its own.
 """
 
 from functools import partial
@@ -10,40 +9,32 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from larder.plans import merge
+from larder.plans.merge_items import merge_item_dimensions
+from larder.plans.merge_orders import merge_purchases
 from larder.storage.warehouse import Warehouse
 from larder.streaming.sink import write_batches
 
 
-def keep_order_fact(
-    purchases: DataFrame, warehouse: Warehouse, every: str | None = None
-) -> StreamingQuery:
-    """Keep the order fact current, absorbing copies, resends and corrections."""
-    return write_batches(purchases, warehouse, "order_stream", merge.merge_orders, every)
-
-
-def keep_order_items(
+def keep_orders(
     purchases: DataFrame,
     warehouse: Warehouse,
-    history: DataFrame,
-    promotions: DataFrame,
     every: str | None = None,
+    *,
+    lines: bool = False,
+    customers: bool = False,
 ) -> StreamingQuery:
-    """Keep both facts current, pricing lines as of order time from the given dimensions."""
-    load = partial(merge.merge_orders_and_lines, history=history, promotions=promotions)
-    return write_batches(purchases, warehouse, "order_item_stream", load, every)
+    """Keep the order fact current, absorbing copies, resends and corrections.
 
-
-def keep_customer_dim(
-    purchases: DataFrame, warehouse: Warehouse, every: str | None = None
-) -> StreamingQuery:
-    """Keep the order fact and the customer dimension current."""
-    load = merge.merge_orders_and_customers
-    return write_batches(purchases, warehouse, "customer_stream", load, every)
+    `lines` and `customers` keep the line fact and the customer dimension in step, and have to be
+    chosen when the stream first starts. Lines are priced as of order time, from the item history
+    and the promotions that the warehouse holds when their batch comes in.
+    """
+    load = partial(merge_purchases, lines=lines, customers=customers)
+    return write_batches(purchases, warehouse, "order_stream", load, every)
 
 
 def keep_item_dimensions(
     item_logs: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep the item history and the current catalogue up to date."""
-    return write_batches(item_logs, warehouse, "item_stream", merge.merge_item_dimensions, every)
+    return write_batches(item_logs, warehouse, "item_stream", merge_item_dimensions, every)

@@ -10,6 +10,7 @@ from larder.sources.csv_files import (
     is_expected_header,
     judge_lines,
     loadable_records,
+    number_lines,
     rejected_lines,
 )
 from larder.sources.feeds import FILE_ARRIVAL, PURCHASE_LOGS
@@ -39,35 +40,40 @@ def land_purchase_files(
 ) -> StreamingQuery:
     """Append good lines to the raw table and bad ones to the rejects, with an audit row per file.
 
-    A file has to arrive whole: its header is looked for in the same micro-batch as its lines.
+    `lines` is a stream of numbered lines, or comes from `stream_csv_lines`. A file has to arrive
+    whole: its header is looked for in the same micro-batch as its lines.
     """
     return write_batches(lines, warehouse, "purchase_file_stream", _land_batch, every)
 
 
 def _land_batch(warehouse: Warehouse, lines: DataFrame, batch: Batch) -> None:
+    if "line_no" not in lines.columns:
+        lines = number_lines(lines)
     judged = judge_lines(lines, PURCHASE_LOGS)
     records = loadable_records(judged, PURCHASE_LOGS)
     rejects = rejected_lines(judged, PURCHASE_LOGS)
-    concurrently(
+    loaded, rejected = concurrently(
         warehouse.spark,
         lambda: warehouse.append(LANDED_PURCHASES, records, batch=batch),
         lambda: warehouse.append(REJECTED_PURCHASES, rejects, batch=batch),
     )
-    warehouse.append(LANDED_FILES, _audit_rows(lines, judged), batch=batch)
+    warehouse.append(LANDED_FILES, _audit_rows(lines, loaded, rejected), batch=batch)
 
 
-def _audit_rows(lines: DataFrame, judged: DataFrame) -> DataFrame:
-    headers = lines.where("line_no <= 1").select(
-        "file_name", is_expected_header(PURCHASE_LOGS).alias("accepted")
-    )
-    outcomes = judged.selectExpr("file_name", "reason IS NULL AS loaded", "total_basket_value")
-    return (
-        headers.unionByName(outcomes, allowMissingColumns=True)
-        .groupBy("file_name")
-        .agg(
-            F.expr("count_if(accepted) > 0 AS accepted"),
-            F.expr("count_if(loaded) AS loaded_rows"),
-            F.expr("count_if(NOT loaded) AS rejected_lines"),
-            total("if(loaded, total_basket_value, NULL)").alias("basket_value"),
+def _audit_rows(lines: DataFrame, loaded: DataFrame, rejected: DataFrame) -> DataFrame:
+    verdict = F.when(is_expected_header(PURCHASE_LOGS), "accepted").alias("outcome")
+    outcomes = (
+        lines.where("line_no <= 1")
+        .select("file_name", verdict)
+        .union(rejected.selectExpr("file_name", "'rejected'"))
+        .unionByName(
+            loaded.selectExpr("file_name", "'loaded' AS outcome", "total_basket_value"),
+            allowMissingColumns=True,
         )
     )
+    return outcomes.groupBy("file_name").agg(
+        F.expr("count_if(outcome = 'accepted') > 0 AS accepted"),
+        F.expr("count_if(outcome = 'loaded') AS loaded_rows"),
+        F.expr("count_if(outcome = 'rejected') AS rejected_lines"),
+        total("total_basket_value").alias("basket_value"),
+    )

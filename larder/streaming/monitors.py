@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from larder.functions.amounts import MONEY, total
+from larder.functions.evaluation import computed_once
 from larder.functions.json_fields import is_array, with_json
 from larder.functions.times import hour_start, read_time
 from larder.quality.rules import MAX_DISTANCE_METERS, breaks_any, broken_rules
-from larder.session import concurrently
 from larder.sources.feeds import PURCHASE_LOGS
 from larder.storage.table import Table
 from larder.storage.warehouse import Batch, Warehouse
@@ -56,17 +56,18 @@ def monitor_hourly_orders(
     An event is a distinct purchase, time and value, so copies and resends count once. A resend may
     come at any time, which is why there is no watermark and events are remembered for good.
     """
-    events = purchases.select(
-        "purchase_key", read_time("time_order_received_utc").alias("order_time"), "total_basket_value"
-    )
-    hours = (
+    order_time = read_time("time_order_received_utc").alias("order_time")
+    events = purchases.select("purchase_key", order_time, "total_basket_value")
+    # Unlike `dropDuplicates`, an aggregate collapses a flood of copies before the shuffle. In a
+    # stream the current time is that of the batch, and stays the same if the batch is replayed.
+    sightings = (
         events.where("order_time IS NOT NULL")
-        .dropDuplicates()
-        .groupBy(hour_start("order_time").alias("hour_start"))
-        .agg(F.expr("count(*) AS events"), total("total_basket_value").alias("basket_value"))
+        .withColumn("seen_at", F.current_timestamp())
+        .groupBy(*events.columns)
+        .agg(F.expr("min(seen_at) = max(seen_at) AS is_new"))
     )
     with _state_on_disk(purchases.sparkSession):
-        return write_batches(hours, warehouse, "hourly_order_stream", _store_hours, every)
+        return write_batches(sightings, warehouse, "hourly_order_stream", _count_events, every)
 
 
 def monitor_feed_quality(
@@ -76,33 +77,48 @@ def monitor_feed_quality(
     return write_batches(purchases, warehouse, "feed_quality_stream", _inspect_batch, every)
 
 
-def _store_hours(warehouse: Warehouse, changed_hours: DataFrame, batch: Batch) -> None:
-    # These are whole totals, so writing them twice does no harm. A replayed batch must not be
-    # skipped: Spark saves the state of a batch only when its rows are consumed.
-    warehouse.upsert(HOURLY_ORDERS, changed_hours)
+def _count_events(warehouse: Warehouse, sightings: DataFrame, batch: Batch) -> None:
+    if warehouse.holds(HOURLY_ORDERS, batch):
+        # Spark saves the state of a replayed batch only if its rows are consumed.
+        sightings.write.format("noop").mode("append").save()
+        return
+    hours = (
+        sightings.where("is_new")
+        .groupBy(hour_start("order_time").alias("hour_start"))
+        .agg(F.expr("count(*) AS events"), total("total_basket_value").alias("basket_value"))
+    )
+    _add_to(warehouse, HOURLY_ORDERS, hours, batch)
 
 
 def _inspect_batch(warehouse: Warehouse, purchases: DataFrame, batch: Batch) -> None:
-    inspected = with_json(purchases, "basket", "item_basket_description").withColumns(
-        {"order_time": read_time("time_order_received_utc"), "has_basket": is_array("basket", "$")}
-    )
-    faulty = inspected.where(breaks_any(PURCHASE_FAULTS)).select(
-        *PURCHASE_LOGS.columns, broken_rules(PURCHASE_FAULTS).alias("faults")
+    timed = purchases.withColumn("order_time", read_time("time_order_received_utc"))
+    faulty = (
+        with_json(timed, "basket", "item_basket_description")
+        .withColumn("has_basket", computed_once(is_array("basket", "$")))
+        .where(breaks_any(PURCHASE_FAULTS))
+        .select(*PURCHASE_LOGS.columns, broken_rules(PURCHASE_FAULTS).alias("faults"))
     )
-    days = inspected.groupBy(F.to_date("arrived_at").alias("arrival_date")).agg(
-        F.expr("count(*) AS row_count"),
-        *[F.expr(f"count_if({fault}) AS {name}") for name, fault in PURCHASE_FAULTS.items()],
-        F.count_if(breaks_any(PURCHASE_FAULTS)).alias("bad_rows"),
-        F.expr(f"count_if({LATE}) AS late_rows"),
+    quarantined = warehouse.append(QUARANTINED_PURCHASES, faulty, batch=batch)
+
+    # Faults are counted from the quarantine, so that no basket is parsed a second time.
+    day = F.to_date("arrived_at").alias("arrival_date")
+    faults = quarantined.groupBy(day).agg(
+        F.expr("count(*) AS bad_rows"),
+        *[F.count_if(F.array_contains("faults", name)).alias(name) for name in PURCHASE_FAULTS],
     )
-    if warehouse.exists(FEED_QUALITY):
-        sums = [F.expr(f"sum({name}) AS {name}") for name in _DAILY_COUNTS]
-        days = days.unionByName(warehouse.read(FEED_QUALITY)).groupBy("arrival_date").agg(*sums)
-    concurrently(
-        warehouse.spark,
-        lambda: warehouse.append(QUARANTINED_PURCHASES, faulty, batch=batch),
-        lambda: warehouse.replace(FEED_QUALITY, days, batch=batch),
+    arrivals = timed.groupBy(day).agg(
+        F.expr("count(*) AS row_count"), F.expr(f"count_if({LATE}) AS late_rows")
     )
+    _add_to(warehouse, FEED_QUALITY, arrivals.unionByName(faults, allowMissingColumns=True), batch)
+
+
+def _add_to(warehouse: Warehouse, table: Table, increments: DataFrame, batch: Batch) -> None:
+    """Add a batch's figures, exactly once, to a table with one row of totals per hour or day."""
+    if warehouse.exists(table):
+        increments = increments.unionByName(warehouse.read(table))
+    figures = {name: data_type for name, data_type in table.columns.items() if name != table.key}
+    sums = [total(name, data_type).alias(name) for name, data_type in figures.items()]
+    warehouse.replace(table, increments.groupBy(table.key).agg(*sums), batch=batch)
 
 
 @contextmanager

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from larder import tables
 from larder.models.star import Star
-from larder.session import materialize
+from larder.session import concurrently
 from larder.sources.csv_files import LINE_COLUMNS
 from larder.sources.feeds import ITEM_LOGS, PURCHASE_LOGS, stream_feed, stream_parquet
 from larder.storage.table import Table
@@ -25,7 +25,7 @@ def stream_csv_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_order_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order fact, kept from the stream of purchases."""
     purchases = stream_feed(spark, data_dir, PURCHASE_LOGS)
-    return _catch_up(core_tables.keep_order_fact, purchases, tables.ORDER_FACT)
+    return _catch_up(core_tables.keep_orders, purchases, tables.ORDER_FACT)
 
 
 def stream_item_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,16 +36,21 @@ def stream_item_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line fact, kept from the stream of purchases and the complete items and promotions."""
-    star = Star.in_folder(spark, data_dir)
-    history = materialize(star.item_history)
-    start = partial(core_tables.keep_order_items, history=history, promotions=star.promotion_dim)
-    return _catch_up(start, stream_feed(spark, data_dir, PURCHASE_LOGS), tables.ORDER_ITEM_FACT)
+    star, warehouse = Star.in_folder(spark, data_dir), Warehouse.scratch(spark)
+    concurrently(
+        spark,
+        lambda: warehouse.replace(tables.ITEM_HISTORY, star.item_history, enforce_key=False),
+        lambda: warehouse.replace(tables.PROMOTION_DIM, star.promotion_dim, enforce_key=False),
+    )
+    purchases = stream_feed(spark, data_dir, PURCHASE_LOGS)
+    core_tables.keep_orders(purchases, warehouse, lines=True).awaitTermination()
+    return warehouse.read(tables.ORDER_ITEM_FACT)
 
 
 def stream_customer_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension, kept from the stream of purchases."""
-    purchases = stream_feed(spark, data_dir, PURCHASE_LOGS)
-    return _catch_up(core_tables.keep_customer_dim, purchases, tables.CUSTOMER_DIM)
+    start = partial(core_tables.keep_orders, customers=True)
+    return _catch_up(start, stream_feed(spark, data_dir, PURCHASE_LOGS), tables.CUSTOMER_DIM)
 
 
 def stream_hourly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
