@@ -21,6 +21,8 @@ def spark() -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # Tests run many tiny jobs, so compiling quickly matters more than compiling well.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.codegen.cache.maxEntries": "4000",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving time, which no result may depend on.
@@ -79,3 +81,9 @@ def large_sample_dir() -> str:
 def messy_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Small feeds that are full of dirt and coincidences."""
     return MessyShop().write(tmp_path_factory.mktemp("messy"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Feeds without a single row."""
+    return MessyShop(orders=0).write(tmp_path_factory.mktemp("empty"))

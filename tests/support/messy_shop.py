@@ -37,11 +37,16 @@ BAD_JSON = [None, "", "null", "7", '"text"', "{}", "[]", '[{"item_key": "cut', "
 ODD_NUMBERS = [None, ABSENT, 0, -3, "4", "2.5", -2.5, 1.49, " 4", "1e2", "many", True, [1], 3 * 10**9]
 
 
-def write_table(path: Path, columns: dict[str, str], rows: list[tuple]) -> None:
-    """Write rows as one Parquet file with the given Spark column types."""
+def arrow_table(columns: dict[str, str], rows: list[tuple]) -> pa.Table:
+    """Rows as an Arrow table with the given Spark column types."""
     schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in columns.items()])
+    return pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], schema)
+
+
+def write_table(path: Path, columns: dict[str, str], rows: list[tuple]) -> None:
+    """Write rows as one Parquet file."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], schema), path)
+    pq.write_table(arrow_table(columns, rows), path)
 
 
 class MessyShop:
