@@ -72,7 +72,7 @@ def explode_array(
     The element's fields named in `texts` and `ints` become columns, which are null if it is no
     object. With `outer`, a row that has no elements stays, with a null position.
     """
-    layout = ", ".join([*(f"{name} binary" for name in texts), *(f"{name} variant" for name in ints)])
+    layout = ", ".join([f"{name} binary" for name in texts] + [f"{name} variant" for name in ints])
     elements = _get(document, path, f"array<struct<{layout}>>")
     generator = "posexplode_outer" if outer else "posexplode"
     fields = [f"string(_element.{name}) AS {name}" for name in texts]

@@ -43,7 +43,7 @@ def order_anomalies(order_fact: DataFrame, lines: DataFrame, threshold: float =
     Fees are judged among orders of like value or distance, so the tariff is learned and need not be
     known. Quartiles set the scale, because the faults being sought would inflate a standard
     deviation and hide in it. There is one signed `<signal>_z` column per signal, null where a
-    figure is missing. `main_signal` names the largest; `is_anomaly` tells if it reaches `threshold`.
+    figure is missing. `main_signal` names the largest, and from `threshold` on it `is_anomaly`.
     """
     readings = [
         f"struct({value} AS value, floor({BANDS_PER_UNIT} * asinh({peers_by})) AS band) AS {name}"
@@ -52,7 +52,7 @@ def order_anomalies(order_fact: DataFrame, lines: DataFrame, threshold: float =
     described = order_fact.join(order_line_totals(lines), "order_id", "left")
     signals = materialize(described.selectExpr("order_id", *readings))
     norms = _norms(signals)
-    compared = signals.selectExpr("*", *[f"{_norm(name, norms)} AS {name}_norm" for name in SIGNALS])
+    compared = signals.withColumns({f"{name}_norm": F.expr(_norm(name, norms)) for name in SIGNALS})
     deviations = [
         f"round(({name}.value - {name}_norm.median) / {name}_norm.spread, 3) AS {name}_z"
         for name in SIGNALS

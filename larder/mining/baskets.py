@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from larder.operators.components import with_component
 from larder.operators.cooccurrence import frequent_pairs
 from larder.operators.lookup import as_lookup
-from larder.session import materialize
+from larder.session import materialize, shuffle_partitions
 
 MIN_PAIR_BASKETS = 3
 
@@ -77,7 +77,7 @@ def frequent_itemsets(
     else:
         # Half a basket less keeps floating point from rounding the threshold up by one.
         support = (needed - 0.5) / baskets.count
-        partitions = int(baskets.sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(baskets.sets.sparkSession)
         miner = FPGrowth(itemsCol="members", minSupport=support, numPartitions=partitions)
         found = miner.fit(baskets.sets).freqItemsets
     return found.selectExpr(

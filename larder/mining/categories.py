@@ -40,7 +40,8 @@ def predict_categories(current_items: DataFrame, held_out: Column) -> DataFrame:
     training = items.where("NOT asked").selectExpr("item_category AS category", "traits")
     asked = items.where("asked")
     sizes = training.groupBy("category").agg(F.expr("count(*) AS size"))
-    examples, commonest = sizes.selectExpr("sum(size)", "min_by(category, (-size, category))").first()
+    overall = sizes.selectExpr("sum(size)", "min_by(category, (-size, category))")
+    examples, commonest = overall.first()
 
     # Smoothing towards the prior gives an unseen combination the weight zero, so it needs no row.
     prior = F.col("size") / (examples or 1)

@@ -19,7 +19,8 @@ def category_demand(lines: DataFrame, first_week: date, weeks: int = 8) -> DataF
     """
     weekly = (
         lines.where("item_category IS NOT NULL AND order_date IS NOT NULL")
-        .groupBy("item_category", F.expr(f"floor(datediff(order_date, DATE '{first_week}') / 7) AS week"))
+        .withColumn("week", F.expr(f"floor(datediff(order_date, DATE '{first_week}') / 7)"))
+        .groupBy("item_category", "week")
         .count()
     )
     # Past weeks are numbered -1, -2, ..., so the last n of them centre on -(n + 1) / 2.

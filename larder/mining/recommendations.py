@@ -42,12 +42,13 @@ def recommend(entries: DataFrame, as_of: date, count: int = 10) -> DataFrame:
     partners = as_lookup(_partners(Baskets(past)))
 
     popular = _leading_ranks(breadth, count).join(popularity, "rank")
+    paired = bought.join(partners, "item_key")
     leads = union_all(
-        rows.selectExpr("customer_id", f"{item} AS item_key", f"{chance} AS chance", f"{own} AS own")
-        for rows, item, chance, own in (
-            (bought.join(partners, "item_key"), "partner", "chance", False),
-            (popular, "item_key", 0, False),
-            (bought, "item_key", 0, True),
+        rows.toDF("customer_id", "item_key", "chance", "own")
+        for rows in (
+            paired.selectExpr("customer_id", "partner", "chance", "false"),
+            popular.selectExpr("customer_id", "item_key", "0", "false"),
+            bought.selectExpr("customer_id", "item_key", "0", "true"),
         )
     )
     scored = (
@@ -63,7 +64,7 @@ def recommend(entries: DataFrame, as_of: date, count: int = 10) -> DataFrame:
 
 
 def _popularity(past: DataFrame, as_of: date) -> DataFrame:
-    """Each item's `share` of purchases, recent ones weighing more, and its `rank` by that from 0."""
+    """Each item's `share` of purchases, recent ones weighing more, and its `rank` from 0."""
     age = f"datediff(DATE '{as_of}', order_timestamp)"
     weight = f"CAST(pow(0.5, {age} / {POPULARITY_HALF_LIFE_DAYS}) AS {_WEIGHT})"
     weights = materialize(past.groupBy("item_key").agg(F.expr(f"sum({weight}) AS weight")))

@@ -51,7 +51,7 @@ def repeat_purchase(order_fact: DataFrame, as_of: date, horizon_days: int = 90)
 
 
 def _outlooks(order_fact: DataFrame, dates: list[date], horizon_days: int) -> DataFrame:
-    """For each of the dates: every customer known by then, their past, and whether they returned."""
+    """For each date: every customer known by then, their past, and whether they returned."""
     return (
         order_fact.where(ATTRIBUTABLE)
         .withColumn("as_of", F.explode(F.lit(dates)))

@@ -95,7 +95,7 @@ def entry_versions(entries: DataFrame, history: DataFrame, slices: Slices) -> Da
 def closed_matches(
     entries: DataFrame, history: DataFrame, columns: Iterable[str], slices: Slices
 ) -> DataFrame:
-    """Each entry with a `version` struct of `columns`, once per version valid with both its ends."""
+    """Each entry with a `version` struct of `columns`, once per version whose ends enclose it."""
     timelines = {"version": version_timeline(history, *columns)}
     matched = asof_join(entries, timelines, slices=slices, closed="both", **ENTRY_POSITION)
     return matched.where("version IS NOT NULL")

@@ -10,6 +10,7 @@ from larder.tables import PROMOTION_DIM
 
 # A promotion that can apply on at least one day.
 RUNS = "item_key IS NOT NULL AND promo_start_date <= promo_end_date"
+PROMOTION_RANGE = {"key": "item_key", "start": "promo_start_date", "end": "promo_end_date"}
 
 
 def promotion_dim(promotions: DataFrame) -> DataFrame:
@@ -32,9 +33,7 @@ def best_promotions(promotions: DataFrame) -> Timeline:
     turning_days = running.selectExpr(
         "item_key", "explode(array(promo_start_date, date_add(promo_end_date, 1))) AS day"
     ).distinct()
-    contenders = interval_join(
-        turning_days, running, key="item_key", at="day", start="promo_start_date", end="promo_end_date"
-    )
+    contenders = interval_join(turning_days, running, at="day", **PROMOTION_RANGE)
     winners = contenders.groupBy("item_key", "day").agg(
         F.expr(
             """min(struct(discount_in_percentage IS NULL, -bigint(discount_in_percentage), promo_id,
@@ -56,15 +55,7 @@ def with_all_promotions(rows: DataFrame, promotions: DataFrame) -> DataFrame:
 
     Adds `had_promotion`, `promo_id` and `discount`. A row without any stays, with discount 0.
     """
-    joined = interval_join(
-        rows,
-        promotions,
-        key="item_key",
-        at="order_date",
-        start="promo_start_date",
-        end="promo_end_date",
-        how="left",
-    )
+    joined = interval_join(rows, promotions, at="order_date", how="left", **PROMOTION_RANGE)
     return joined.selectExpr(
         *rows.columns,
         "promo_id IS NOT NULL AS had_promotion",

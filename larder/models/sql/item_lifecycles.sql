@@ -5,7 +5,8 @@ WITH logs AS (
 )
 SELECT logs.item_key,
        min(try_cast(rtrim(created, 'Z') AS TIMESTAMP)) FILTER (regexp_full_match(created,
-           '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?Z?')) AS created_in_source,
+           '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?Z?'))
+           AS created_in_source,
        count(*) AS logs,
        min(log_time) AS first_log,
        max(log_time) AS last_log,

@@ -27,7 +27,8 @@ def with_component(vertices: DataFrame, vertex: str, edges: DataFrame) -> DataFr
         merges = as_lookup(_merges(remaining, step))
         labelled = _follow(labelled, "component", merges)
         contracted = _follow(_follow(remaining, "a", merges), "b", merges).where("a != b")
-        remaining = materialize(contracted.selectExpr("least(a, b) a", "greatest(a, b) b").distinct())
+        undirected = contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        remaining = materialize(undirected.distinct())
     return labelled
 
 

@@ -55,7 +55,9 @@ def with_period_start(ranges: DataFrame, *, key: str, start: str, end: str) -> D
     )
 
 
-def with_overlap_count(ranges: DataFrame, *, key: str, start: str, end: str, name: str) -> DataFrame:
+def with_overlap_count(
+    ranges: DataFrame, *, key: str, start: str, end: str, name: str
+) -> DataFrame:
     """Add column `name`: how many other ranges of the key share a day with the range.
 
     That is the number which start by its end, less those which end before its start, so no pairs

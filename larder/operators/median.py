@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
@@ -43,5 +44,5 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, weight: str)
         .withColumn("_last", F.col("_below") + last_place)
         .where("_half BETWEEN _last - _count AND _last")
         .groupBy(*keys)
-        .agg(F.avg(value).cast(f"decimal({digits.precision + 1},{digits.scale + 1})").alias("median"))
+        .agg(F.avg(value).cast(DecimalType(digits.precision + 1, digits.scale + 1)).alias("median"))
     )

@@ -81,7 +81,7 @@ def with_running(
     group = [key, "_slice"] if slices else [key]
     if keep_greatest:
         # One shuffle serves both windows, unless a pile of ties has to be thinned out before it.
-        together = sliced if slices.piled else sliced.repartition(*group)
+        together = sliced if slices.piled else slices.distribute(sliced, *group)
         sliced = latest_per_key(together, [*group, *order], [keep_greatest])
     one_slice = Window.partitionBy(*group).orderBy(*order)
     inside = sliced.withColumns({name: m.scan(m.value, one_slice) for name, m in measures.items()})

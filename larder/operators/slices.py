@@ -12,10 +12,13 @@ any set of cuts gives the same results.
 import json
 from collections.abc import Callable
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.session import shuffle_partitions
+
 SLICE_ROWS_SETTING = "spark.larder.minSliceRows"
 DEFAULT_SLICE_ROWS = 25_000
 SAMPLES_PER_SLICE = 20
@@ -30,11 +33,13 @@ class Slices:
     A *position* is a key followed by the columns that order its rows. Each cut is a position,
     held as a JSON object with the fields `c0`, `c1`, ..., so that one set of cuts serves tables
     whose columns are named differently. `piled` tells that a single position holds about a
-    slice's worth of rows or more, which no cut can divide.
+    slice's worth of rows or more, which no cut can divide. `tasks` is how many the rows can keep
+    busy.
     """
 
     cuts: frozenset[str] = frozenset()
     piled: bool = False
+    tasks: int | None = None
 
     def __bool__(self) -> bool:
         return bool(self.cuts)
@@ -42,6 +47,14 @@ class Slices:
     def __or__(self, other: "Slices") -> "Slices":
         return Slices(self.cuts | other.cuts, self.piled or other.piled)
 
+    def distribute(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Shuffle rows by the columns, to as many tasks as their number warrants.
+
+        Left to itself Spark goes by bytes, and next to a larger branch of a union that can put a
+        whole timeline into one task.
+        """
+        return rows.repartition(self.tasks, *columns) if self.tasks else rows.repartition(*columns)
+
     def is_cut(self, key: str) -> Column:
         """Whether the row's key has more than one slice."""
         keys = {json.loads(cut).get("c0") for cut in self.cuts}
@@ -88,13 +101,13 @@ def plan_slices(source: DataFrame, positions: Callable[[DataFrame], DataFrame])
     A slice holds a fraction of an average shuffle partition, but no fewer rows than the setting
     `spark.larder.minSliceRows`. The number of cuts therefore does not grow with the data.
     """
-    settings = source.sparkSession.conf
-    least_rows = int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    spark = source.sparkSession
+    least_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     row_count = source.count()
     if row_count <= least_rows:
         return Slices()
 
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(spark)
     slice_rows = max(least_rows, row_count // min(SLICES_PER_PARTITION * partitions, MAX_SLICES))
     spacing = min(SAMPLES_PER_SLICE, slice_rows)
     sample = positions(source.sample(spacing / slice_rows, seed=0))
@@ -108,4 +121,5 @@ def plan_slices(source: DataFrame, positions: Callable[[DataFrame], DataFrame])
         .collect()
     )
     cuts = frozenset(cut for (cut,) in found)
-    return Slices(cuts, piled=len(cuts) < len(found))
+    tasks = min(partitions, ceil(row_count / least_rows))
+    return Slices(cuts, piled=len(cuts) < len(found), tasks=tasks)

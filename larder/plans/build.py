@@ -4,7 +4,7 @@ Every table is replaced by one commit, so a build can be stopped anywhere and si
 """
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
@@ -71,40 +71,34 @@ def stage_item_logs(warehouse: Warehouse, logs: DataFrame) -> DataFrame:
 
 def build_warehouse(warehouse: Warehouse, feeds: Feeds, calendar: Calendar = Calendar()) -> None:
     """Build the raw, staging and core layers from the feeds."""
-    raw = Feeds(feeds.spark, lambda feed: land(warehouse, feed, feeds[feed]))
+    raw = Feeds.made_by(feeds.spark, lambda feed: land(warehouse, feed, feeds[feed]))
     build_from_raw(warehouse, raw, calendar)
 
 
 def build_from_raw(warehouse: Warehouse, raw: Feeds, calendar: Calendar = Calendar()) -> None:
     """Build the staging and core layers, and record the keys that are null or repeated."""
-    _build_core(
-        warehouse,
-        calendar,
-        versions=lambda: stage_item_logs(warehouse, raw.item_logs),
-        promos=lambda: stage_promotions(warehouse, raw.promos),
-        purchases=lambda: stage_orders(warehouse, raw.purchase_logs),
+    versions, promos, staged_orders = concurrently(
+        warehouse.spark,
+        lambda: stage_item_logs(warehouse, raw.item_logs),
+        lambda: stage_promotions(warehouse, raw.promos),
+        lambda: stage_orders(warehouse, raw.purchase_logs),
     )
+    _build_core(warehouse, versions, promos, staged_orders, calendar)
     report_key_violations(warehouse, tables.CORE_TABLES)
 
 
 def build_core_only(warehouse: Warehouse, feeds: Feeds, calendar: Calendar = Calendar()) -> None:
     """Build the core layer straight from the feeds, where no one needs the layers below it."""
     star = Star(feeds, calendar)
-    _build_core(
-        warehouse,
-        calendar,
-        versions=lambda: star.item_history,
-        promos=lambda: feeds.promos,
-        purchases=lambda: star.staged_orders,
-    )
+    _build_core(warehouse, star.item_history, feeds.promos, star.staged_orders, calendar)
 
 
 def report_key_violations(warehouse: Warehouse, checked: Iterable[Table]) -> DataFrame:
     """Store the null and repeated keys of the tables for inspection, and log how many there are."""
     found = union_all(table.key_violations(warehouse.read(table)) for table in checked)
     violations = warehouse.replace(tables.KEY_VIOLATIONS, found)
-    for table_name, count in violations.groupBy("table_name").count().collect():
-        log.warning("%s: %d null or repeated keys, see %s", table_name, count, tables.KEY_VIOLATIONS)
+    for name, count in violations.groupBy("table_name").count().collect():
+        log.warning("%s: %d null or repeated keys, see %s", name, count, tables.KEY_VIOLATIONS)
     return violations
 
 
@@ -123,37 +117,30 @@ def build_report(warehouse: Warehouse) -> DataFrame:
 
 def _build_core(
     warehouse: Warehouse,
+    versions: DataFrame,
+    promos: DataFrame,
+    staged_orders: DataFrame,
     calendar: Calendar,
-    versions: Callable[[], DataFrame],
-    promos: Callable[[], DataFrame],
-    purchases: Callable[[], DataFrame],
 ) -> None:
-    """Write the core tables in two waves. The three inputs are prepared side by side."""
+    """Write the core tables in two waves, the second reading what the first has stored."""
 
     def write(table: Table, rows: DataFrame) -> DataFrame:
         return warehouse.replace(table, table.project(rows), enforce_key=False)
 
-    history, promotion_dim, staged_orders, _ = concurrently(
+    winning = orders.orders(staged_orders)
+    history, promotion_dim, order_fact, by_orders = concurrently(
         warehouse.spark,
-        lambda: write(tables.ITEM_HISTORY, versions()),
-        lambda: write(tables.PROMOTION_DIM, promotions.promotion_dim(promos())),
-        purchases,
-        lambda: write(tables.CALENDAR_DIM, calendar.dimension(warehouse.spark)),
+        lambda: write(tables.ITEM_HISTORY, versions),
+        lambda: write(tables.PROMOTION_DIM, promotions.promotion_dim(promos)),
+        lambda: write(tables.ORDER_FACT, winning),
+        lambda: order_items.basket_slices(staged_orders),
     )
-    winning = orders.orders(staged_orders)
-
-    def write_orders_and_customers() -> None:
-        order_fact = write(tables.ORDER_FACT, winning)
-        write(tables.CUSTOMER_DIM, customers.customer_dim(order_fact))
-
-    def write_lines() -> None:
-        slices = items.version_slices(history) | order_items.basket_slices(staged_orders)
-        entries = orders.basket_lines(winning)
-        write(tables.ORDER_ITEM_FACT, order_items.priced_lines(entries, history, promotion_dim, slices))
-
+    slices = by_orders | items.version_slices(history)
+    lines = order_items.priced_lines(orders.basket_lines(winning), history, promotion_dim, slices)
     concurrently(
         warehouse.spark,
-        write_lines,
-        write_orders_and_customers,
+        lambda: write(tables.ORDER_ITEM_FACT, lines),
+        lambda: write(tables.CUSTOMER_DIM, customers.customer_dim(order_fact)),
         lambda: write(tables.CURRENT_ITEMS, items.current_items(history)),
+        lambda: write(tables.CALENDAR_DIM, calendar.dimension(warehouse.spark)),
     )

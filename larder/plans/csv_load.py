@@ -32,7 +32,11 @@ def build_from_csv(
     warehouse: Warehouse, lines_of: Callable[[Feed], DataFrame], calendar: Calendar = Calendar()
 ) -> None:
     """Load the lines that `lines_of` finds for each feed, and build all layers from them."""
-    raw = Feeds(warehouse.spark, lambda feed: _usable(feed, load_csv(warehouse, feed, lines_of(feed))))
+
+    def load(feed: Feed) -> DataFrame:
+        return _usable(feed, load_csv(warehouse, feed, lines_of(feed)))
+
+    raw = Feeds.made_by(warehouse.spark, load)
     build_from_raw(warehouse, raw, calendar)
 
 

@@ -115,7 +115,8 @@ class ScheduledRun:
         The versions that they supersede stay open. `history` is as in `load_order_item_fact`.
         """
         staged = tables.STAGED_ITEM_LOGS
-        self._load(staged, self._versions_of_changed_items if history is None else lambda _: history)
+        versions = self._versions_of_changed_items if history is None else lambda _: history
+        self._load(staged, versions)
         self._load(tables.ITEM_HISTORY, lambda _: self.warehouse.read(staged))
 
     def report(self) -> DataFrame:

@@ -32,7 +32,8 @@ def merge_delivery(
     merge_item_dimensions(warehouse, delivery.item_logs, batch)
     promotions = promotion_dim(delivery.promos)
     # Repricing looks at what the promotions were, so it has to come before they are replaced.
-    if warehouse.exists(tables.ORDER_ITEM_FACT) and not warehouse.holds(tables.PROMOTION_DIM, batch):
+    has_old_promotions = not warehouse.holds(tables.PROMOTION_DIM, batch)
+    if has_old_promotions and warehouse.exists(tables.ORDER_ITEM_FACT):
         altered = _promotion_changes(warehouse.read(tables.PROMOTION_DIM), promotions)
         changes = earliest_changes(delivery.item_logs).unionByName(altered)
         _reprice(warehouse, changes, promotions, Batch(f"{batch.job} repricing", batch.number))

@@ -30,17 +30,20 @@ def merge_purchases(
     """
     if warehouse.holds(MERGED_ORDER_FACT, batch):
         return
-    winners = _winning_orders(warehouse, purchases)
-    followers = []
+    staged = orders.stage_orders(purchases)
+    if not warehouse.exists(MERGED_ORDER_FACT):
+        _backfill(warehouse, staged, batch, lines, customers)
+        return
+
+    winners = _winning_orders(warehouse, staged)
+    winners = materialize(winners if lines else winners.drop("basket_items"))
     if lines:
-        followers.append(lambda: _replace_lines(warehouse, winners, batch))
+        _replace_lines(warehouse, winners, batch)
     if customers:
-        followers.append(lambda: _recompute_customers(warehouse, winners, batch))
-    if followers:
-        winners = materialize(winners if lines else winners.drop("basket_items"))
-        concurrently(warehouse.spark, *followers)
+        _recompute_customers(warehouse, winners, batch)
     # The orders are committed last: until then a repeated batch finds the same winners.
-    warehouse.upsert(MERGED_ORDER_FACT, MERGED_ORDER_FACT.project(winners), batch=batch)
+    rows = MERGED_ORDER_FACT.project(winners)
+    warehouse.upsert(MERGED_ORDER_FACT, rows, superseded=_replaced_orders(winners), batch=batch)
 
 
 def price_batch(entries: DataFrame, history: DataFrame, promotions: DataFrame) -> DataFrame:
@@ -70,23 +73,38 @@ def price_batch(entries: DataFrame, history: DataFrame, promotions: DataFrame) -
     return tables.ORDER_ITEM_FACT.project(priced)
 
 
-def _winning_orders(warehouse: Warehouse, purchases: DataFrame) -> DataFrame:
-    """The delivered orders that are new or beat the stored state, and whose that state was."""
-    delivered = orders.orders(orders.stage_orders(purchases))
-    if not warehouse.exists(MERGED_ORDER_FACT):
-        return delivered.selectExpr("*", "false AS was_stored", "string(NULL) AS stored_customer")
+def _backfill(
+    warehouse: Warehouse, staged: DataFrame, batch: Batch, lines: bool, customers: bool
+) -> None:
+    """Create the tables from a first batch, which has nothing to be compared with."""
+    winners = orders.orders(staged)
+    rows = MERGED_ORDER_FACT.project(winners)
+    if lines:
+        history, promotions = _dimensions(warehouse)
+        slices = order_items.basket_slices(staged) | items.version_slices(history)
+        priced = order_items.priced_lines(orders.basket_lines(winners), history, promotions, slices)
+        table = tables.ORDER_ITEM_FACT
+        warehouse.replace(table, table.project(priced), batch=batch)
+    if customers:
+        rows = materialize(rows)
+        warehouse.replace(tables.CUSTOMER_DIM, customer_dim(rows), batch=batch)
+    warehouse.replace(MERGED_ORDER_FACT, rows, batch=batch)
+
 
+def _winning_orders(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
+    """The delivered orders that are new or beat the stored state, and whose that state was."""
     stored = warehouse.read(MERGED_ORDER_FACT).selectExpr(
         "order_id",
         "customer_id AS stored_customer",
         "struct(order_timestamp, arrived_at) AS stored_recency",
     )
     # Picking out the delivered keys first keeps a small batch from shuffling the whole fact.
-    keys = purchases.selectExpr("purchase_key AS order_id")
+    keys = staged.selectExpr("purchase_key AS order_id")
     if fits_broadcast(keys):
         stored = stored.join(F.broadcast(keys), "order_id", "left_semi")
     return (
-        delivered.join(stored, "order_id", "left")
+        orders.orders(staged)
+        .join(stored, "order_id", "left")
         .withColumn("was_stored", F.isnotnull("stored_recency"))
         .where("NOT was_stored OR struct(order_timestamp, arrived_at) > stored_recency")
         .drop("stored_recency")
@@ -94,33 +112,28 @@ def _winning_orders(warehouse: Warehouse, purchases: DataFrame) -> DataFrame:
 
 
 def _replace_lines(warehouse: Warehouse, winners: DataFrame, batch: Batch) -> None:
-    table = tables.ORDER_ITEM_FACT
-    history, promotions = warehouse.read(tables.ITEM_HISTORY), warehouse.read(tables.PROMOTION_DIM)
-    entries = orders.basket_lines(winners)
-    if warehouse.exists(table):
-        lines = price_batch(entries, history, promotions)
-    else:
-        # A first batch is a backfill, which needs about all of both dimensions.
-        slices = order_items.basket_slices(winners) | items.version_slices(history)
-        lines = table.project(order_items.priced_lines(entries, history, promotions, slices))
-    warehouse.upsert(table, lines, superseded=_replaced_orders(winners), batch=batch)
+    if not warehouse.holds(tables.ORDER_ITEM_FACT, batch):
+        lines = price_batch(orders.basket_lines(winners), *_dimensions(warehouse))
+        replaced = _replaced_orders(winners)
+        warehouse.upsert(tables.ORDER_ITEM_FACT, lines, superseded=replaced, batch=batch)
 
 
 def _recompute_customers(warehouse: Warehouse, winners: DataFrame, batch: Batch) -> None:
     """Sums could be adjusted, but a first order date can't be taken back without the others."""
-    their_orders = MERGED_ORDER_FACT.project(winners)
     affected = winners.selectExpr("explode(array(customer_id, stored_customer)) AS customer_id")
-    affected = affected.dropna().distinct()
-    if warehouse.exists(MERGED_ORDER_FACT):
-        standing = (
-            warehouse.read(MERGED_ORDER_FACT)
-            .join(as_lookup(affected), "customer_id", "left_semi")
-            .join(sized(_replaced_orders(winners)), "order_id", "left_anti")
-        )
-        their_orders = their_orders.unionByName(standing)
-    rows = customer_dim(their_orders)
+    affected = materialize(affected.dropna().distinct())
+    standing = (
+        warehouse.read(MERGED_ORDER_FACT)
+        .join(sized(affected), "customer_id", "left_semi")
+        .join(sized(_replaced_orders(winners)), "order_id", "left_anti")
+    )
+    rows = customer_dim(standing.unionByName(MERGED_ORDER_FACT.project(winners)))
     warehouse.upsert(tables.CUSTOMER_DIM, rows, superseded=affected, batch=batch)
 
 
+def _dimensions(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    return warehouse.read(tables.ITEM_HISTORY), warehouse.read(tables.PROMOTION_DIM)
+
+
 def _replaced_orders(winners: DataFrame) -> DataFrame:
     return winners.where("was_stored").select("order_id")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.keys import is_identifier
 from larder.models.calendar import Calendar
-from larder.models.promotions import RUNS
+from larder.models.promotions import PROMOTION_RANGE, RUNS
 from larder.operators.intervals import with_overlap_count
 from larder.operators.stack import union_all
 from larder.quality.rules import CURRENCY, violations
@@ -76,9 +76,12 @@ def unaccepted_values(history: DataFrame, promotions: DataFrame) -> DataFrame:
             column: F.when(~F.col(column).isin(*ACCEPTED_VALUES[column]), F.col(column))
             for column in columns
         }
-        return rows.withColumns(unless_accepted).unpivot("item_key", columns, "column_name", "value")
+        marked = rows.withColumns(unless_accepted)
+        return marked.unpivot("item_key", columns, "column_name", "value")
 
-    found = outsiders(history, "currency", "item_category").union(outsiders(promotions, "promo_type"))
+    found = union_all(
+        [outsiders(history, "currency", "item_category"), outsiders(promotions, "promo_type")]
+    )
     return (
         found.where("value IS NOT NULL")
         .groupBy("column_name", "value")
@@ -122,7 +125,4 @@ def overlapping_promotions(promotions: DataFrame) -> DataFrame:
     Only one promotion applies to a line, so the others are advertised without effect on those days.
     """
     running = promotions.where(RUNS).distinct()
-    counted = with_overlap_count(
-        running, key="item_key", start="promo_start_date", end="promo_end_date", name="rivals"
-    )
-    return counted.where("rivals > 0")
+    return with_overlap_count(running, name="rivals", **PROMOTION_RANGE).where("rivals > 0")

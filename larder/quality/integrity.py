@@ -1,11 +1,11 @@
 """Whether the core tables keep their declarations and agree with each other."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder import tables
 from larder.functions.amounts import total
 from larder.functions.times import BEGINNING_OF_TIME, instant
 from larder.models.order_items import ENTRY_POSITION, version_timeline
@@ -17,6 +17,16 @@ from larder.quality.rules import REQUIRED_COLUMNS, not_null_rules, violations
 from larder.session import concurrently
 from larder.storage.table import Table, require_columns
 from larder.storage.warehouse import Warehouse
+from larder.tables import (
+    CALENDAR_DIM,
+    CORE_TABLES,
+    CURRENT_ITEMS,
+    CUSTOMER_DIM,
+    ITEM_HISTORY,
+    ORDER_FACT,
+    ORDER_ITEM_FACT,
+    PROMOTION_DIM,
+)
 
 
 class Relation(NamedTuple):
@@ -29,13 +39,13 @@ class Relation(NamedTuple):
 
 
 RELATIONS = {
-    "order_customer": Relation(tables.ORDER_FACT, "customer_id", tables.CUSTOMER_DIM, "customer_id"),
-    "order_calendar": Relation(tables.ORDER_FACT, "order_date", tables.CALENDAR_DIM, "calendar_date"),
-    "line_order": Relation(tables.ORDER_ITEM_FACT, "order_id", tables.ORDER_FACT, "order_id"),
-    "line_current_item": Relation(tables.ORDER_ITEM_FACT, "item_id", tables.CURRENT_ITEMS, "item_key"),
-    "line_item_history": Relation(tables.ORDER_ITEM_FACT, "item_id", tables.ITEM_HISTORY, "item_key"),
-    "line_promotion": Relation(tables.ORDER_ITEM_FACT, "promo_id", tables.PROMOTION_DIM, "promo_id"),
-    "promotion_item": Relation(tables.PROMOTION_DIM, "item_key", tables.CURRENT_ITEMS, "item_key"),
+    "order_customer": Relation(ORDER_FACT, "customer_id", CUSTOMER_DIM, "customer_id"),
+    "order_calendar": Relation(ORDER_FACT, "order_date", CALENDAR_DIM, "calendar_date"),
+    "line_order": Relation(ORDER_ITEM_FACT, "order_id", ORDER_FACT, "order_id"),
+    "line_current_item": Relation(ORDER_ITEM_FACT, "item_id", CURRENT_ITEMS, "item_key"),
+    "line_item_history": Relation(ORDER_ITEM_FACT, "item_id", ITEM_HISTORY, "item_key"),
+    "line_promotion": Relation(ORDER_ITEM_FACT, "promo_id", PROMOTION_DIM, "promo_id"),
+    "promotion_item": Relation(PROMOTION_DIM, "item_key", CURRENT_ITEMS, "item_key"),
 }
 
 
@@ -45,7 +55,7 @@ def missing_values(core: CoreTables) -> DataFrame:
         violations(core.read(table), not_null_rules(table.name)).selectExpr(
             f"'{table.name}' AS table_name", "rule AS column_name", f"{table.key} AS row_key"
         )
-        for table in tables.CORE_TABLES
+        for table in CORE_TABLES
         if table.name in REQUIRED_COLUMNS
     )
 
@@ -64,7 +74,7 @@ def primary_keys(core: CoreTables) -> DataFrame:
             f"count({table.key}) FILTER (WHERE count > 1) AS repeated_keys",
         )
 
-    summaries = union_all(summarise(table) for table in tables.CORE_TABLES)
+    summaries = union_all(summarise(table) for table in CORE_TABLES)
     return summaries.selectExpr("*", "null_keys = 0 AND repeated_keys = 0 AS passed")
 
 
@@ -74,7 +84,7 @@ def referential_integrity(core: CoreTables) -> DataFrame:
     Each table is scanned once for all its roles, and both ends of every relation meet in a single
     aggregation. Unlike anti-joins, that collapses a hot value before the shuffle.
     """
-    values = union_all(_relation_ends(core.read(table), table) for table in tables.CORE_TABLES)
+    values = union_all(_relation_ends(core.read(table), table) for table in CORE_TABLES)
     per_value = values.groupBy("relation", "value").agg(
         F.expr("count_if(is_child) AS children"), F.expr("every(is_child) AS orphaned")
     )
@@ -109,10 +119,11 @@ def column_profile(warehouse: Warehouse) -> DataFrame:
         filled = [f"count({name}) AS {name}" for name in table.columns]
         return stored.selectExpr("count(*) AS row_count", *filled).selectExpr(
             f"'{table.name}' AS table_name",
-            f"stack({len(filled)}, {per_column}) AS (column_name, data_type, row_count, null_count)",
+            f"stack({len(filled)}, {per_column})"
+            " AS (column_name, data_type, row_count, null_count)",
         )
 
-    jobs = [lambda table=table: profile(table) for table in tables.CORE_TABLES]
+    jobs = [partial(profile, table) for table in CORE_TABLES]
     return union_all(concurrently(warehouse.spark, *jobs))
 
 
@@ -129,7 +140,10 @@ def lines_without_version(entries: DataFrame, history: DataFrame, slices: Slices
         instant(BEGINNING_OF_TIME).alias("since"),
         instant(None).alias("until"),
     )
-    timelines = {"version": version_timeline(history), "life": Timeline(lifespans, "since", "until")}
+    timelines = {
+        "version": version_timeline(history),
+        "life": Timeline(lifespans, "since", "until"),
+    }
     matched = asof_join(ordered, timelines, slices=slices, **ENTRY_POSITION)
     return matched.where("version IS NULL").selectExpr(
         "order_id",

@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.functions.evaluation import computed_once
 from larder.functions.times import END_OF_TIME, instant, read_time
 from larder.models.items import version_slices
 from larder.operators.lookup import as_lookup
@@ -24,9 +25,8 @@ def skipped_purchases(staged_orders: DataFrame, cutoffs: Sequence[datetime]) ->
     with that time is always written. So the loads need not be replayed to know what they skip.
     `order_missing` tells that no other row of the purchase got in either.
     """
-    rows = staged_orders.selectExpr(
-        "purchase_key", "arrived_at", "time_order_received_utc AS order_time"
-    )
+    order_time = computed_once(F.col("time_order_received_utc")).alias("order_time")
+    rows = staged_orders.select("purchase_key", "arrived_at", order_time)
     seen_before = [F.col("arrived_at") < instant(cutoff) for cutoff in cutoffs]
     marks = rows.select([F.max(F.when(seen, F.col("order_time"))) for seen in seen_before]).first()
     run_no = sum(((~seen).cast("int") for seen in seen_before), start=F.lit(1))
@@ -40,7 +40,10 @@ def skipped_purchases(staged_orders: DataFrame, cutoffs: Sequence[datetime]) ->
     )
     affected = (
         judged.groupBy("purchase_key")
-        .agg(F.expr("count(reason) AS skipped"), F.expr("count(reason) = count(*) AS order_missing"))
+        .agg(
+            F.expr("count(reason) AS skipped"),
+            F.expr("count(reason) = count(*) AS order_missing"),
+        )
         .where("skipped > 0")
         .drop("skipped")
     )
@@ -65,7 +68,7 @@ def arrival_delays(feeds: Feeds, limits: Sequence[int] = DELAY_LIMITS_HOURS) ->
         )
         for feed, time in times
     )
-    band = " ".join(f"WHEN delay <= INTERVAL {hours} HOURS THEN {hours}" for hours in sorted(limits))
+    band = " ".join(f"WHEN delay <= INTERVAL {n} HOURS THEN {n}" for n in sorted(limits))
     whole_feed = Window.partitionBy("feed")
     so_far = F.sum("row_count").over(whole_feed.orderBy(F.asc_nulls_last("within_hours")))
     return (

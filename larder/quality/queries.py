@@ -58,14 +58,16 @@ def check_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored orders with a negative amount, an impossible distance or a load time yet to come."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.replace(tables.ORDER_FACT, Star.in_folder(spark, data_dir).order_fact, enforce_key=False)
+    orders = Star.in_folder(spark, data_dir).order_fact
+    warehouse.replace(tables.ORDER_FACT, orders, enforce_key=False)
     stored = warehouse.read(tables.ORDER_FACT, LOAD_TIME)
     return rules.violations(stored, rules.ORDER_RULES).select("order_id", "rule")
 
 
 def check_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines with an implausible count, price, weight, currency or discount."""
-    found = rules.violations(Star.in_folder(spark, data_dir).order_item_fact, rules.ORDER_ITEM_RULES)
+    lines = Star.in_folder(spark, data_dir).order_item_fact
+    found = rules.violations(lines, rules.ORDER_ITEM_RULES)
     return found.select("order_item_id", "order_id", "rule")
 
 
@@ -99,7 +101,8 @@ def check_lines_without_version(spark: SparkSession, data_dir: str) -> DataFrame
 def check_schema_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every CSV file, with the columns that its header lacks or adds."""
     return union_all(
-        feed_checks.header_changes(read_line_table(spark, data_dir, feed), feed) for feed in ALL_FEEDS
+        feed_checks.header_changes(read_line_table(spark, data_dir, feed), feed)
+        for feed in ALL_FEEDS
     )
 
 

@@ -1,7 +1,8 @@
 FROM (
     SELECT 'item_history' AS table_name,
            unnest([CASE WHEN item_key IS NULL THEN 'item_key' END,
-                   CASE WHEN record_valid_from IS NULL THEN 'record_valid_from' END]) AS column_name,
+                   CASE WHEN record_valid_from IS NULL THEN 'record_valid_from' END])
+               AS column_name,
            log_item_id AS row_key
     FROM $item_history
     UNION ALL

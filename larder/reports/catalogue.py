@@ -43,7 +43,7 @@ def month_snapshots(history: DataFrame, calendar: Calendar) -> DataFrame:
 
 
 def time_weighted_prices(history: DataFrame, calendar: Calendar) -> DataFrame:
-    """Each item's monthly price, averaged over how long each version was valid; gaps don't count."""
+    """Each item's monthly price, weighted by how long each version was valid; gaps don't count."""
     parts = _monthly_parts(history, calendar).withColumn(
         "micros", micros_between(F.col("part_start"), F.col("part_end"))
     )

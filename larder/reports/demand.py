@@ -20,14 +20,15 @@ UNKNOWN_BAND = -1
 
 
 def daily_sales(order_fact: DataFrame, calendar: Calendar) -> DataFrame:
-    """Orders, customers, value and fees for every calendar day, with the value of the last seven."""
+    """Orders, customers, value and fees for every calendar day, and the last seven days' value."""
     # With one row per customer and day, no customer has more rows than there are dates.
     customer_days = order_fact.groupBy("customer_id", "order_date").agg(
         F.expr("count(*) AS orders"),
         *[F.expr(f"sum({amount}) AS {name}") for name, amount in AMOUNTS.items()],
     )
+    first_day = F.min("order_date").over(Window.partitionBy("customer_id"))
     days = (
-        customer_days.withColumn("first_day", F.min("order_date").over(Window.partitionBy("customer_id")))
+        customer_days.withColumn("first_day", first_day)
         .groupBy(F.expr("order_date AS calendar_date"))
         .agg(
             F.expr("sum(orders) AS orders"),
@@ -58,7 +59,8 @@ def delivery_distance_fees(order_fact: DataFrame) -> DataFrame:
     band = f"if({meters} >= 0, int(least({meters} div 1000, {FARTHEST_BAND_KM})), {UNKNOWN_BAND})"
     bands = (
         order_fact.where("order_date IS NOT NULL")
-        .groupBy(F.expr("trunc(order_date, 'month') AS order_month"), F.expr(f"{band} AS distance_km"))
+        .withColumns({"order_month": F.trunc("order_date", "month"), "distance_km": F.expr(band)})
+        .groupBy("order_month", "distance_km")
         .agg(
             F.expr("count(*) AS orders"),
             *[total(amount).alias(name) for name, amount in AMOUNTS.items()],

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.amounts import total
-from larder.models.promotions import RUNS
+from larder.models.promotions import PROMOTION_RANGE, RUNS
 from larder.operators.intervals import interval_join, with_period_start
 
 
@@ -53,7 +53,7 @@ def periods(promotions: DataFrame) -> DataFrame:
         )
     )
     return (
-        with_period_start(by_start, key="item_key", start="promo_start_date", end="promo_end_date")
+        with_period_start(by_start, **PROMOTION_RANGE)
         .groupBy("item_key", "period_start")
         .agg(
             F.expr("max(promo_end_date) AS period_end"),

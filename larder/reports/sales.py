@@ -120,7 +120,7 @@ def basket_value_reconciliation(order_fact: DataFrame, lines: DataFrame) -> Data
 
 
 def order_line_totals(lines: DataFrame) -> DataFrame:
-    """Per order: its lines, their units, and their price after discounts if all of them have one."""
+    """Per order: its lines, their units, and their price after discounts if all have one."""
     paid = f"{PAID_QUANTITY} * product_price"
     return lines.groupBy("order_id").agg(
         F.expr("count(*) AS lines"),

@@ -1,5 +1,6 @@
 SELECT CASE grouping(order_month, item_category, brand_name)
-            WHEN 0 THEN 'brand' WHEN 1 THEN 'category' WHEN 3 THEN 'month' ELSE 'total' END AS level,
+            WHEN 0 THEN 'brand' WHEN 1 THEN 'category' WHEN 3 THEN 'month' ELSE 'total'
+       END AS level,
        order_month, item_category, brand_name,
        count(DISTINCT order_id) AS orders,
        coalesce(sum(item_count), 0)::BIGINT AS units,

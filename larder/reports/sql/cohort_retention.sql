@@ -1,6 +1,7 @@
 WITH placed AS (
     SELECT *,
-           date_trunc('month', min(order_date) OVER (PARTITION BY customer_id))::DATE AS cohort_month
+           date_trunc('month', min(order_date) OVER (PARTITION BY customer_id))::DATE
+               AS cohort_month
     FROM $order_fact
     WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
 ), cohorts AS (

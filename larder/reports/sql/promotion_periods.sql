@@ -6,7 +6,8 @@ WITH running AS (
     WHERE NOT EXISTS (
         FROM running AS other
         WHERE other.item_key = promotion.item_key
-          AND promotion.promo_start_date - 1 BETWEEN other.promo_start_date AND other.promo_end_date)
+          AND promotion.promo_start_date - 1
+              BETWEEN other.promo_start_date AND other.promo_end_date)
 )
 SELECT running.item_key, period_start,
        max(promo_end_date) AS period_end,

@@ -89,6 +89,13 @@ class Feeds:
         """The feeds given as DataFrames, by feed name."""
         return cls(spark, lambda feed: rows[feed.name])
 
+    @classmethod
+    def made_by(cls, spark: SparkSession, job: Callable[[Feed], DataFrame]) -> "Feeds":
+        """Run a job for each feed, side by side, and take the results as the new feeds."""
+        feeds = cls(spark, job)
+        feeds.open_all()
+        return feeds
+
     @cached_property
     def item_logs(self) -> DataFrame:
         return self._open(ITEM_LOGS)
@@ -125,7 +132,8 @@ class Feeds:
 def arrival_columns(rows: DataFrame) -> dict[str, str]:
     """The columns of `rows` that order them by arrival, most significant first."""
     present = set(rows.columns)
-    return {name: kind for name, kind in (EXTRACT_ARRIVAL | FILE_ARRIVAL).items() if name in present}
+    known = EXTRACT_ARRIVAL | FILE_ARRIVAL
+    return {name: data_type for name, data_type in known.items() if name in present}
 
 
 def read_parquet(spark: SparkSession, folder: str, name: str, columns: dict[str, str]) -> DataFrame:

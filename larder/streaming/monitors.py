@@ -41,7 +41,10 @@ FEED_QUALITY = Table(
     key="arrival_date",
 )
 QUARANTINED_PURCHASES = Table(
-    "audit", "quarantined_purchases", PURCHASE_LOGS.columns | {"faults": "array<string>"}, stamped=True
+    "audit",
+    "quarantined_purchases",
+    PURCHASE_LOGS.columns | {"faults": "array<string>"},
+    stamped=True,
 )
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"

@@ -169,7 +169,13 @@ UNPLACED_ITEM_LOGS = Table(
 REJECTED_LINES = Table(
     "audit",
     "rejected_lines",
-    {"source": "string", **FILE_ARRIVAL, "reason": "string", "bad_column": "string", "line": "string"},
+    {
+        "source": "string",
+        **FILE_ARRIVAL,
+        "reason": "string",
+        "bad_column": "string",
+        "line": "string",
+    },
     stamped=True,
 )
 

@@ -31,26 +31,32 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     """Require equal column names, types and rows, in any row order. Floats need only be close."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
-    for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        assert all(map(_close, found, wanted)), f"found {found}, expected {wanted}"
+    actual, expected = _sorted(actual), _sorted(expected)
+    differing = [name for name in actual.column_names if not actual[name].equals(expected[name])]
+    for name in differing:
+        for index, pair in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
+            assert _close(*pair), f"found {_row(actual, index)}, expected {_row(expected, index)}"
     assert len(actual) == len(expected), f"found {len(actual)} rows, expected {len(expected)}"
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The given columns, or all, as sorted tuples; nulls come first."""
-    return _sorted_rows((rows.select(*columns) if columns else rows).toArrow())
+    table = _sorted((rows.select(*columns) if columns else rows).toArrow())
+    return list(zip(*[column.to_pylist() for column in table.columns]))
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
-    def exact_values_first(row: tuple) -> list:
-        values = sorted(zip(table.schema.types, row), key=lambda pair: pa.types.is_floating(pair[0]))
-        return [(value is not None, value) for _, value in values]
+def _sorted(table: pa.Table) -> pa.Table:
+    """Sort by the exact columns first, so that rounding can't change the order."""
+    fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in fields], null_placement="at_start")
 
-    return sorted(zip(*[column.to_pylist() for column in table.columns]), key=exact_values_first)
+
+def _row(table: pa.Table, index: int) -> dict:
+    return table.slice(index, 1).to_pylist()[0]
 
 
 def _close(found, wanted) -> bool:

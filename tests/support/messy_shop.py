@@ -34,7 +34,10 @@ BAD_TIMES = [
 ]
 WRONG_CLOCKS = ["1970-01-01T00:00:00Z", "1969-12-31T23:59:59.5Z", "2019-12-20 08:00:00"]
 BAD_JSON = [None, "", "null", "7", '"text"', "{}", "[]", '[{"item_key": "cut', "[] []", "{} x"]
-ODD_NUMBERS = [None, ABSENT, 0, -3, "4", "2.5", -2.5, 1.49, " 4", "1e2", "many", True, [1], 3 * 10**9]
+ODD_NUMBERS = [
+    None, ABSENT, 0, -3, "4", "2.5", -2.5, 1.49, " 4", "1e2", "many", True, [1], 3 * 10**9,
+]
+ODD_FIELDS = [" 5", "+5", "007", "1.234", "2023-13-01", "3000000000"]
 
 
 def arrow_table(columns: dict[str, str], rows: list[tuple]) -> pa.Table:
@@ -57,7 +60,7 @@ class MessyShop:
         self._items = [_key("item", n) for n in range(12)] + ["OLD-Item ", " ", "grüße", "🍫", "ｚ"]
         self._customers = [_key("customer", n) for n in range(30)] + [" guest", "", None]
         midnights = [datetime(2023, 1, 1) + timedelta(days=73 * n) for n in range(11)]
-        offsets = [timedelta(), timedelta(hours=2.5), timedelta(days=11, hours=2.5, milliseconds=120)]
+        offsets = [timedelta(), timedelta(hours=2.5), timedelta(days=11, hours=2.5, seconds=0.12)]
         self._instants = [day + offset for day in midnights for offset in offsets]
         self.rows = {
             ITEM_LOGS.name: self._with_copies([self._log(n) for n in range(orders // 2)]),
@@ -123,14 +126,16 @@ class MessyShop:
     def _promotion(self) -> tuple:
         pick, mostly = self._random.choice, self._mostly
         start = pick(self._instants).date() - timedelta(days=pick([-1, 0, 0, 6, 7, 14]))
-        end = mostly(start + timedelta(days=pick([-1, 0, 6, 6, 80])), [None, date(2099, 12, 31)], 0.06)
+        length = timedelta(days=pick([-1, 0, 6, 6, 80]))
+        end = mostly(start + length, [None, date(2099, 12, 31)], 0.06)
         kind = mostly("discount", [None, "", "bundle"])
         discount = mostly(pick([5, 10, 30]), [None, None, 0, -5, 100, 150], 0.3)
         return mostly(start, [None], 0.03), end, self._item(), kind, discount
 
     def _deliveries(self, number: int) -> list[tuple]:
         """An order's rows: its first state, then perhaps resends and corrections."""
-        order = self._mostly(_key("order", number), [f"old-{number}-", _key("order", number).upper()])
+        key = _key("order", number)
+        order = self._mostly(key, [f"old-{number}-", key.upper()])
         moment = self._random.choice(self._instants)
         state, arrival = self._order_state(order, moment), self._arrival(moment)
         rows = [(*state, arrival)]
@@ -183,11 +188,12 @@ class MessyShop:
         fields = []
         for value in values:
             text = "" if value is None else str(value).replace("\n", " ")
-            text = self._mostly(text, [" 5", "+5", "007", "1.234", "2023-13-01", "3000000000"], 0.02)
+            text = self._mostly(text, ODD_FIELDS, 0.02)
             quoted = '"' + text.replace('"', '""') + '"'
             fields.append(quoted if '"' in text or "," in text else self._mostly(text, [quoted]))
         line = ",".join(fields)
-        return self._mostly(line, ["", line[: len(line) // 2], f"{line},", f'x"{line}', f'{line}"'], 0.1)
+        broken = ["", line[: len(line) // 2], f"{line},", f'x"{line}', f'{line}"']
+        return self._mostly(line, broken, 0.1)
 
 
 def _key(kind: str, number: int) -> str:

@@ -41,7 +41,8 @@ def test_quantiles_are_real_values_at_nearly_the_right_rank(spark, data_dir):
                 groups[order["order_date"].replace(day=1), measure].append(order[column])
 
     found = tuples(queries.approx_order_quantiles(spark, data_dir))
-    assert [row[:3] for row in found] == [(*key, pct) for key in sorted(groups) for pct in (50, 90, 99)]
+    keys = [(*group, percent) for group in sorted(groups) for percent in (50, 90, 99)]
+    assert [row[:3] for row in found] == keys
     for month, measure, percent, count, estimate in found:
         values = sorted(groups[month, measure])
         places = range(bisect_left(values, estimate) + 1, bisect_right(values, estimate) + 1)
@@ -66,7 +67,8 @@ def test_common_items_stand_out_from_a_tail_that_overflows_the_sketch(spark):
 
 
 def assert_top_items(found: list[tuple], truth: Counter, baskets: int) -> None:
-    assert {item for item, count in truth.items() if 100 * count >= baskets} <= {r[0] for r in found}
+    reported = {item for item, _, _ in found}
+    assert {item for item, count in truth.items() if 100 * count >= baskets} <= reported
     for item, estimate, total_baskets in found:
         assert total_baskets == baskets
         assert truth[item] >= 0.008 * baskets

@@ -102,7 +102,8 @@ def test_json_text_tells_null_from_missing(spark):
 
 def test_an_odd_element_or_field_spares_the_others(spark):
     text = '[{"k": "a", "n": "x"}, null, 7, [1], {"n": 1.5, "k": 3}]'
-    rows = json_fields.with_json(frame(spark, {"text": "string"}, [(text,), ("{}",)]), "doc", "text")
+    texts = frame(spark, {"text": "string"}, [(text,), ("{}",)])
+    rows = json_fields.with_json(texts, "doc", "text")
     elements = json_fields.explode_array(rows, "doc", "$", texts=["k"], ints=["n"])
     assert tuples(elements, "position", "k", "n") == [
         (1, "a", None),

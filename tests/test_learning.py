@@ -88,7 +88,8 @@ def test_return_probabilities_beat_the_best_constant(spark, data_dir):
 def test_recommendations_are_new_items_that_get_bought(spark, request, folder, least_lift):
     data_dir = request.getfixturevalue(folder)
     past, future = defaultdict(set), defaultdict(set)
-    entries = defined(data_dir, "basket_lines").select(["customer_id", "order_timestamp", "item_key"])
+    columns = ["customer_id", "order_timestamp", "item_key"]
+    entries = defined(data_dir, "basket_lines").select(columns)
     for customer, time, item in zip(*entries.drop_null().to_pydict().values()):
         (past if time.date() < queries.HOLDOUT_START else future)[customer].add(item)
     buyers = Counter(item for items in past.values() for item in items)
@@ -114,7 +115,8 @@ def test_the_forecast_keeps_up_with_the_recent_mean(spark, data_dir):
     first_week = queries.FIRST_FORECAST_WEEK
     lines = defined(data_dir, "order_item_fact").select(["item_category", "order_date"]).drop_null()
     demand = Counter(
-        (category, (day - first_week).days // 7) for category, day in zip(*lines.to_pydict().values())
+        (category, (day - first_week).days // 7)
+        for category, day in zip(*lines.to_pydict().values())
     )
     categories = sorted({category for category, week in demand if week < 0})
     recent = {name: sum(demand[name, week] for week in range(-8, 0)) / 8 for name in categories}

@@ -51,7 +51,7 @@ def test_prices_lose_their_sign_and_currencies_their_padding(spark):
 
 
 def test_the_english_name_counts_only_among_the_first_two(spark):
-    orders = {"first": "en fi", "second": "fi en", "third": "fi de en", "upper": "fi EN", "none": ""}
+    orders = dict(first="en fi", second="fi en", third="fi de en", upper="fi EN", none="")
     logs = [
         log(case, "A", JAN, name=[{"lang": lang, "value": lang} for lang in languages.split()])
         for case, languages in orders.items()
@@ -115,7 +115,8 @@ def test_the_best_promotion_of_the_day_applies(spark):
 
 def test_a_promotion_may_run_until_the_end_of_time(spark):
     promos = [promo("A", "0001-01-01", "9999-12-31")]
-    star = star_of(spark, logs=[log("1", "A", JAN)], promos=promos, purchases=[purchase("o", FEB, "A")])
+    purchases = [purchase("o", FEB, "A")]
+    star = star_of(spark, logs=[log("1", "A", JAN)], promos=promos, purchases=purchases)
     assert tuples(star.order_item_fact, "discount") == [(10,)]
 
 
@@ -123,7 +124,8 @@ def test_the_legacy_rules_pair_every_entry_with_every_product_of_its_order(spark
     logs = [log("1", "A", JAN), log("2", "B", JAN)]
     star = star_of(spark, logs=logs, purchases=[purchase("o", FEB, "AB")])
     columns = ("item_id", "product_name")
-    assert tuples(star.legacy_lines("order"), *columns) == [tuple(p) for p in ("AA", "AB", "BA", "BB")]
+    every_pair = [("A", "A"), ("A", "B"), ("B", "A"), ("B", "B")]
+    assert tuples(star.legacy_lines("order"), *columns) == every_pair
     assert tuples(star.legacy_lines("item"), *columns) == [("A", "A"), ("B", "B")]
 
 
@@ -142,4 +144,7 @@ def test_promotions_that_differ_only_in_end_or_discount_share_their_id(spark):
 def test_the_calendar_includes_both_ends_and_starts_its_week_on_sunday(spark):
     assert Calendar().dimension(spark).count() == 1826
     days = Calendar(date(2022, 12, 31), date(2023, 1, 1)).dimension(spark)
-    assert tuples(days) == [(date(2022, 12, 31), 2022, 12, 31, 6), (date(2023, 1, 1), 2023, 1, 1, 0)]
+    assert tuples(days) == [
+        (date(2022, 12, 31), 2022, 12, 31, 6),
+        (date(2023, 1, 1), 2023, 1, 1, 0),
+    ]

@@ -147,11 +147,14 @@ def test_interval_join_matches_both_ends_and_endless_ranges(spark, dice, date_ra
     points = [(dice.choice(KEYS), day(dice.randrange(200) + 1792 * (n % 2)), n) for n in range(300)]
     expected = []
     for key, when, number in points:
-        ids = [i for k, start, end, i in date_ranges if k and start and k == key and start <= when <= end]
+        of_key = [row[1:] for row in date_ranges if key and row[0] == key]
+        ids = [range_id for start, end, range_id in of_key if start and start <= when <= end]
         expected += [(number, i) for i in ids or [None]]
     point_rows = frame(spark, {"key": "string", "day": "date", "point": "int"}, points)
     ranges = range_frame(spark, date_ranges)
-    found = interval_join(point_rows, ranges, key="key", at="day", start="start", end="end", how="left")
+    found = interval_join(
+        point_rows, ranges, key="key", at="day", start="start", end="end", how="left"
+    )
     assert tuples(found, "point", "id") == sorted(expected)
 
 
@@ -170,7 +173,8 @@ def test_nested_and_adjacent_ranges_share_a_period(spark):
     spans = [(0, 10), (2, 3), (11, 12), (14, 14)]
     ranges = range_frame(spark, [("a", day(start), day(end), start) for start, end in spans])
     found = with_period_start(ranges, key="key", start="start", end="end")
-    assert tuples(found, "id", "period_start") == [(0, day(0)), (2, day(0)), (11, day(0)), (14, day(14))]
+    expected = {0: day(0), 2: day(0), 11: day(0), 14: day(14)}
+    assert dict(tuples(found, "id", "period_start")) == expected
 
 
 def test_median_is_exact(spark, dice):
@@ -183,7 +187,8 @@ def test_median_is_exact(spark, dice):
         groups[group] += [value] * weight
     columns = {"team": "int", "value": "decimal(10,2)", "weight": "int"}
     found = exact_median(frame(spark, columns, [*rows, (99, None, 1)]), ["team"], "value", "weight")
-    assert dict(found.collect()) == {team: statistics.median(values) for team, values in groups.items()}
+    expected = {team: statistics.median(values) for team, values in groups.items()}
+    assert dict(found.collect()) == expected
 
 
 @pytest.mark.parametrize("large_sizes", [[], [9, 10], [9, 25, 30, 40, 40]])
@@ -209,7 +214,8 @@ def test_components_follow_long_chains_and_hubs(spark, dice):
 
 
 def test_null_is_the_least_recent(spark):
-    rows = frame(spark, EVENT, [("a", None, 9), ("a", moment(0), 1), ("a", moment(0), 2), ("b", None, 3)])
+    events = [("a", None, 9), ("a", moment(0), 1), ("a", moment(0), 2), ("b", None, 3)]
+    rows = frame(spark, EVENT, events)
     assert tuples(latest_per_key(rows, ["key"], ["time", "id"]), "id") == [(2,), (3,)]
 
 
@@ -220,7 +226,8 @@ def test_row_changes_treat_nulls_as_equal_and_allow_a_tolerance(spark):
     old = table("(1, NULL), (2, 100), (3, 100), (4, 100), (5, NULL)")
     new = table("(1, NULL), (2, 100.5), (3, 102), (4, NULL), (6, NULL)")
     found = row_changes(old, new, "id", {"price": 0.01})
-    assert dict(tuples(found, "id", "action")) == {3: "update", 4: "update", 5: "delete", 6: "insert"}
+    expected = {3: "update", 4: "update", 5: "delete", 6: "insert"}
+    assert dict(tuples(found, "id", "action")) == expected
 
 
 def test_broadcasts_depend_on_measured_size(spark, setting):

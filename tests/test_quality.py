@@ -55,7 +55,8 @@ def test_rules_fire_for_future_loads_and_negative_or_missing_prices(sound):
 
 
 def test_broken_keys_references_and_types_are_found_in_storage(sound):
-    orders = sound.read(tables.ORDER_FACT).withColumn("order_id", F.explode(F.lit(["x", "x", None])))
+    ids = F.explode(F.lit(["x", "x", None]))
+    orders = sound.read(tables.ORDER_FACT).withColumn("order_id", ids)
     sound.replace(tables.ORDER_FACT, orders, enforce_key=False)
     failed = integrity.primary_keys(sound).where("NOT passed")
     assert tuples(failed) == [("order_fact", "order_id", 3, 1, 1, 1, False)]

@@ -99,7 +99,8 @@ def test_an_upsert_rewrites_only_the_files_that_lose_a_row(warehouse, rows):
 
     warehouse.upsert(STOCK, rows(("a", 3), ("d", 3)), batch=Batch("load", 3))
     stored = warehouse.read(STOCK, RUN_NO, LOAD_TIME)
-    assert tuples(stored, "item", "units", RUN_NO) == [("a", 3, 3), ("b", 1, 1), ("c", 2, 2), ("d", 3, 3)]
+    expected = [("a", 3, 3), ("b", 1, 1), ("c", 2, 2), ("d", 3, 3)]
+    assert tuples(stored, "item", "units", RUN_NO) == expected
     assert dict(tuples(stored, "item", LOAD_TIME))["b"] == loaded_at["b"]
     assert untouched < set(stored.inputFiles())
     assert set(first.inputFiles()).isdisjoint(stored.inputFiles())

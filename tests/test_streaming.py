@@ -11,7 +11,7 @@ from larder.models.star import Star
 from larder.sources.csv_files import stream_csv_lines
 from larder.sources.feeds import ITEM_LOGS, PURCHASE_LOGS, stream_feed
 from larder.streaming import core_tables, landing, monitors
-from tests.support.compare import assert_same_rows, defined, run_sql, tuples
+from tests.support.compare import assert_same_rows, defined, run_sql
 from tests.support.crashes import CrashingWarehouse
 from tests.support.messy_shop import MessyShop, write_table
 
@@ -70,7 +70,7 @@ def test_each_faulty_row_is_quarantined_once(warehouse, messy_dir, bumpy_run, af
     bumpy_run(monitors.monitor_feed_quality, PURCHASE_LOGS, monitors.FEED_QUALITY, after_commit)
     expected = defined(messy_dir, "stream_feed_quality")
     assert_same_rows(warehouse.read(monitors.FEED_QUALITY), expected)
-    faults = [found for (found,) in tuples(warehouse.read(monitors.QUARANTINED_PURCHASES), "faults")]
+    faults = [row.faults for row in warehouse.read(monitors.QUARANTINED_PURCHASES).collect()]
     assert len(faults) == sum(expected["bad_rows"].to_pylist())
     assert all(faults)
 
