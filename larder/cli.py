@@ -56,7 +56,7 @@ OPTIONS = {
     "--rows": {"type": int, "default": 40, "help": "how many rows to show"},
     "stream": {"choices": STREAMS},
     "query": {"choices": QUERIES, "metavar": "NAME", "help": "a name that `list` prints"},
-    "statement": {"help": "Spark SQL over the core tables"},
+    "statement": {"help": "Spark SQL over the stored tables"},
 }
 
 
@@ -107,18 +107,20 @@ def test(spark: SparkSession, args: Namespace) -> int:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the core tables into even files, and print the folders that are no longer used."""
+    """Rewrite all tables into even files, and print the folders that are no longer used."""
     warehouse = Warehouse(spark, args.warehouse)
-    for table in filter(warehouse.exists, tables.CORE_TABLES):
-        warehouse.compact(table)
+    declared = {str(table): table for table in tables.CORE_TABLES}
+    for table in warehouse.stored_tables():
+        warehouse.compact(declared.get(str(table), table))
         print(*warehouse.unused_folders(table), sep="\n")
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:
-    """Run a SQL statement, with the stored core tables as views."""
+    """Run a SQL statement. Core tables go by their names, and others by <layer>_<name>."""
     warehouse = Warehouse(spark, args.warehouse)
-    for table in filter(warehouse.exists, tables.CORE_TABLES):
-        warehouse.read(table).createOrReplaceTempView(table.name)
+    for table in warehouse.stored_tables():
+        view = table.name if table.layer == "core" else f"{table.layer}_{table.name}"
+        warehouse.read(table).createOrReplaceTempView(view)
     _deliver(spark.sql(args.statement), args)
 
 

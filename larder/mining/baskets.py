@@ -4,14 +4,14 @@ from fractions import Fraction
 from functools import cached_property
 from math import ceil
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.components import with_component
 from larder.operators.cooccurrence import frequent_pairs
+from larder.operators.itemsets import frequent_subsets
 from larder.operators.lookup import as_lookup
-from larder.session import materialize, shuffle_partitions
+from larder.session import materialize
 
 MIN_PAIR_BASKETS = 3
 
@@ -72,19 +72,11 @@ def frequent_itemsets(
 ) -> DataFrame:
     """Every set of items that at least `min_share` of the baskets, and `min_baskets`, hold."""
     needed = max(min_baskets, ceil(min_share * baskets.count))
-    if needed > baskets.count:
-        found = baskets.sets.selectExpr("members AS items", "0L AS freq").where("false")
-    else:
-        # Half a basket less keeps floating point from rounding the threshold up by one.
-        support = (needed - 0.5) / baskets.count
-        partitions = shuffle_partitions(baskets.sets.sparkSession)
-        miner = FPGrowth(itemsCol="members", minSupport=support, numPartitions=partitions)
-        found = miner.fit(baskets.sets).freqItemsets
-    return found.selectExpr(
-        "array_join(sort_array(items), '|') AS items",
-        "size(items) AS set_size",
-        "freq AS baskets",
-        f"try_divide(freq, {baskets.count}) AS support",
+    return frequent_subsets(baskets.sets, needed).selectExpr(
+        "array_join(subset, '|') AS items",
+        "size(subset) AS set_size",
+        "count AS baskets",
+        f"try_divide(count, {baskets.count}) AS support",
     )
 
 

@@ -67,15 +67,17 @@ def _popularity(past: DataFrame, as_of: date) -> DataFrame:
     """Each item's `share` of purchases, recent ones weighing more, and its `rank` from 0."""
     age = f"datediff(DATE '{as_of}', order_timestamp)"
     weight = f"CAST(pow(0.5, {age} / {POPULARITY_HALF_LIFE_DAYS}) AS {_WEIGHT})"
-    weights = materialize(past.groupBy("item_key").agg(F.expr(f"sum({weight}) AS weight")))
-    all_weight = float(weights.selectExpr("sum(weight)").first()[0] or 1)
     # The ranking is one long sequence, so it is cut into slices like any other oversized key.
-    items = weights.selectExpr("'all' AS ranking", "-double(weight) AS unpopularity", "item_key")
-    slices = plan_slices(items, lambda rows: rows)
-    ranked = with_running(
-        items, "ranking", ["unpopularity", "item_key"], slices, {"rank": sum_before(F.lit(1))}
+    position = ranking, *order = "ranking", "negated_weight", "item_key"
+    items = materialize(
+        past.groupBy(F.lit(0).alias(ranking), "item_key").agg(
+            F.expr(f"-sum({weight}) AS negated_weight")
+        )
     )
-    return ranked.select("item_key", "rank", (F.abs("unpopularity") / all_weight).alias("share"))
+    slices = plan_slices(items, lambda rows: rows.select(*position))
+    ranked = with_running(items, ranking, order, slices, {"rank": sum_before(F.lit(1))})
+    all_weight = float(items.selectExpr("-sum(negated_weight)").first()[0] or 1)
+    return ranked.select("item_key", "rank", (F.abs("negated_weight") / all_weight).alias("share"))
 
 
 def _partners(baskets: Baskets) -> DataFrame:

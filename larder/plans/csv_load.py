@@ -3,27 +3,30 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from larder.models.calendar import Calendar
 from larder.operators.latest import latest_per_key
 from larder.plans.build import build_from_raw, land
 from larder.session import concurrently
-from larder.sources.csv_files import judge_lines, loadable_records, rejected_lines
+from larder.sources.csv_files import judge_files, judge_lines, loadable_records, rejected_lines
 from larder.sources.feeds import FILE_ARRIVAL, ITEM_LOGS, PURCHASE_LOGS, Feed, Feeds
 from larder.storage.warehouse import Warehouse
-from larder.tables import rejected_table
+from larder.tables import refused_files_table, rejected_table
 
 
 def load_csv(warehouse: Warehouse, feed: Feed, lines: DataFrame) -> DataFrame:
     """Replace the feed's raw table with the good lines and return it.
 
-    Every other line after a header goes to the feed's table of rejected lines, with the reason.
+    Every other line after a header is kept in the audit layer with the reason, and so is every file
+    that was refused for its header.
     """
     judged = judge_lines(lines, feed)
-    loaded, _ = concurrently(
+    loaded, *_ = concurrently(
         warehouse.spark,
         lambda: land(warehouse, feed, loadable_records(judged, feed)),
         lambda: warehouse.replace(rejected_table(feed), rejected_lines(judged, feed)),
+        lambda: warehouse.replace(refused_files_table(feed), _refused_files(lines, feed)),
     )
     return loaded
 
@@ -40,6 +43,12 @@ def build_from_csv(
     build_from_raw(warehouse, raw, calendar)
 
 
+def _refused_files(lines: DataFrame, feed: Feed) -> DataFrame:
+    reason = "if(missing_columns = '' AND extra_columns = '', 'column_order', 'column_names')"
+    refused = judge_files(lines, feed).where("NOT accepted").withColumn("reason", F.expr(reason))
+    return refused_files_table(feed).project(refused)
+
+
 def _usable(feed: Feed, records: DataFrame) -> DataFrame:
     """Establish what extracts promise and exports don't: filled ids, and one state per log id."""
     if feed is ITEM_LOGS:

@@ -1,4 +1,4 @@
-"""Checks on what the feeds deliver: headers, identifiers, categories, repeats and clocks."""
+"""Checks on what the feeds deliver: identifiers, categories, repeats, clocks and overlaps."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from larder.models.promotions import PROMOTION_RANGE, RUNS
 from larder.operators.intervals import with_overlap_count
 from larder.operators.stack import union_all
 from larder.quality.rules import CURRENCY, violations
-from larder.sources.feeds import PURCHASE_LOGS, Feed, Feeds
+from larder.sources.feeds import PURCHASE_LOGS, Feeds
 
 # The values that each categorical column may hold.
 ACCEPTED_VALUES = {
@@ -28,24 +28,6 @@ ACCEPTED_VALUES = {
 }
 
 
-def header_changes(lines: DataFrame, feed: Feed) -> DataFrame:
-    """One row per CSV file: how its header differs from the feed's fields, and its length."""
-    expected = F.lit(list(feed.fields))
-    files = lines.groupBy("file_name").agg(
-        F.expr("coalesce(split(lower(max(if(line_no = 1, line, NULL))), ','), array()) AS found"),
-        F.expr("count_if(line_no > 1) AS data_lines"),
-    )
-    extra = F.filter("found", lambda name: ~F.array_contains(expected, name))
-    return files.select(
-        F.lit(feed.csv_name).alias("source"),
-        "file_name",
-        F.array_join(F.array_except(expected, "found"), ",").alias("missing_columns"),
-        F.array_join(extra, ",").alias("extra_columns"),
-        (F.col("found") == expected).alias("accepted"),
-        "data_lines",
-    )
-
-
 def malformed_identifiers(feeds: Feeds, basket_lines: DataFrame) -> DataFrame:
     """Each identifier that is not 32 lower-case hex digits, where it occurs and how often."""
 

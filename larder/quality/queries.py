@@ -14,7 +14,7 @@ from larder.plans.queries import DELIVERY_CUTOFFS, replay_loads
 from larder.quality import feed_checks, integrity, load_audits, rules
 from larder.quality.suite import run_suite
 from larder.session import concurrently
-from larder.sources.csv_files import judge_lines, read_line_table, rejected_lines
+from larder.sources.csv_files import judge_files, judge_lines, read_line_table, rejected_lines
 from larder.sources.feeds import ALL_FEEDS, Feed, Feeds
 from larder.storage.table import LOAD_TIME
 from larder.storage.warehouse import Warehouse
@@ -101,8 +101,7 @@ def check_lines_without_version(spark: SparkSession, data_dir: str) -> DataFrame
 def check_schema_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every CSV file, with the columns that its header lacks or adds."""
     return union_all(
-        feed_checks.header_changes(read_line_table(spark, data_dir, feed), feed)
-        for feed in ALL_FEEDS
+        judge_files(read_line_table(spark, data_dir, feed), feed) for feed in ALL_FEEDS
     )
 
 

@@ -67,6 +67,23 @@ def is_expected_header(feed: Feed) -> Column:
     return F.expr(f"line_no = 1 AND lower(line) = '{','.join(feed.fields)}'")
 
 
+def judge_files(lines: DataFrame, feed: Feed) -> DataFrame:
+    """One row per file: how its header differs from the feed's fields, and its length."""
+    # Taken apart, the counts need no text at all and the headers only that of the first lines.
+    lengths = lines.groupBy("file_name").agg(F.expr("count_if(line_no > 1) AS data_lines"))
+    headers = lines.where("line_no = 1").selectExpr("file_name", "split(lower(line), ',') AS names")
+    expected, found = F.lit(list(feed.fields)), F.coalesce("names", F.array())
+    extra = F.filter(found, lambda name: ~F.array_contains(expected, name))
+    return lengths.join(headers, "file_name", "left").select(
+        F.lit(feed.csv_name).alias("source"),
+        "file_name",
+        F.array_join(F.array_except(expected, found), ",").alias("missing_columns"),
+        F.array_join(extra, ",").alias("extra_columns"),
+        (found == expected).alias("accepted"),
+        "data_lines",
+    )
+
+
 def judge_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """Split and type every line after the headers, and say why it can't be loaded, if so.
 

@@ -62,6 +62,16 @@ class Warehouse:
         """A new, empty warehouse in the cluster's shared folder."""
         return cls(spark, scratch_path(spark))
 
+    def stored_tables(self) -> list[Table]:
+        """Every table under the root, with all the columns that it is stored with."""
+        named = [
+            Table(layer, name, {})
+            for layer in self._folder.names(".")
+            for name in self._folder.names(layer)
+        ]
+        tables = [table.with_columns(self._head(table).columns) for table in named]
+        return [table for table in tables if table.columns]
+
     def exists(self, table: Table) -> bool:
         return self._folder.last_name(f"{_home(table)}/commits") is not None
 

@@ -183,3 +183,9 @@ REJECTED_LINES = Table(
 def rejected_table(feed: Feed) -> Table:
     """The CSV lines that the load of one feed set aside."""
     return Table("audit", f"rejected_{feed.name}", REJECTED_LINES.columns, stamped=True)
+
+
+def refused_files_table(feed: Feed) -> Table:
+    """The CSV files that the load of one feed refused, and what is wrong with their headers."""
+    texts = dict.fromkeys(("file_name", "reason", "missing_columns", "extra_columns"), "string")
+    return Table("audit", f"refused_{feed.name}", texts | {"data_lines": "bigint"}, stamped=True)

@@ -36,10 +36,12 @@ def test_build_from_csv_files_then_test_compact_and_query(spark, larder, tmp_pat
     assert larder("build", "--csv", "--feeds", tmp_path, "--calendar", *year) == 0
     assert larder("test") == 0
     assert larder("compact") == 0
-    statement = """SELECT day_of_week, item_count * product_price, discount
-                   FROM order_item_fact JOIN calendar_dim ON order_date = calendar_date"""
+    statement = """SELECT day_of_week, item_count * product_price, discount, line_no
+                   FROM order_item_fact
+                   JOIN calendar_dim ON order_date = calendar_date
+                   JOIN raw_purchase_logs ON order_id = purchase_key"""
     assert larder("sql", statement, "--out", tmp_path / "result") == 0
-    assert tuples(spark.read.parquet(str(tmp_path / "result"))) == [(2, 5, 10)]
+    assert tuples(spark.read.parquet(str(tmp_path / "result"))) == [(2, 5, 10, 2)]
 
 
 def test_load_then_restate_and_fail_the_tests(larder, warehouse, messy_dir):

@@ -6,7 +6,7 @@ from datetime import date
 from larder.plans.csv_load import load_csv
 from larder.sources.csv_files import read_csv_lines
 from larder.sources.feeds import ITEM_LOGS, PROMOS
-from larder.tables import rejected_table
+from larder.tables import refused_files_table, rejected_table
 from tests.support.compare import tuples
 
 HEADER = ",".join(PROMOS.fields).upper()
@@ -55,6 +55,17 @@ def test_every_line_is_loaded_or_rejected_with_its_reason(spark, warehouse, tmp_
     ]
 
 
+def test_refused_files_are_recorded_even_if_they_hold_no_records(spark, warehouse, tmp_path):
+    (tmp_path / "promos_good.csv").write_text(HEADER.lower())
+    (tmp_path / "promos_renamed.csv").write_text(HEADER.replace("ITEM_KEY", "SKU"))
+    (tmp_path / "promos_swapped.csv").write_text(",".join(reversed(PROMOS.fields)))
+    load_csv(warehouse, PROMOS, read_csv_lines(spark, str(tmp_path), PROMOS))
+    assert tuples(warehouse.read(refused_files_table(PROMOS))) == [
+        ("promos_renamed.csv", "column_names", "item_key", "sku", 0),
+        ("promos_swapped.csv", "column_order", "", "", 0),
+    ]
+
+
 def test_a_huge_quoted_field_is_read_whole(spark, warehouse, tmp_path):
     payload = '"ü",' * 200_000
     quoted = payload.replace('"', '""')

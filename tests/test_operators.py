@@ -15,6 +15,7 @@ from larder.operators.changes import row_changes
 from larder.operators.components import with_component
 from larder.operators.cooccurrence import frequent_pairs
 from larder.operators.intervals import interval_join, with_overlap_count, with_period_start
+from larder.operators.itemsets import frequent_subsets
 from larder.operators.latest import latest_per_key
 from larder.operators.lookup import BROADCAST_SETTING, fits_broadcast
 from larder.operators.median import exact_median
@@ -202,6 +203,23 @@ def test_frequent_pairs_count_large_sets_in_full(spark, dice, large_sizes):
     assert tuples(frequent_pairs(rows, min_count=3, small_set=8)) == expected
 
 
+def test_frequent_subsets_of_every_size_are_found(spark, dice):
+    sets = [sorted(dice.sample(range(9), dice.randint(0, 7))) for _ in range(120)]
+    counts = Counter(
+        subset for members in sets for size in range(1, 8) for subset in combinations(members, size)
+    )
+    expected = {subset: count for subset, count in counts.items() if count >= 5}
+    assert max(map(len, expected)) >= 5
+    rows = spark.createDataFrame(enumerate(sets), "set_id int, members array<int>")
+    assert {tuple(subset): n for subset, n in frequent_subsets(rows, 5).collect()} == expected
+
+
+def test_one_set_may_hold_a_thousand_frequent_members(spark):
+    singles = spark.range(2000).selectExpr("array(id % 1000) AS members")
+    found = frequent_subsets(singles.union(spark.sql("SELECT sequence(0L, 20000L)")), 3)
+    assert tuples(found.selectExpr("size(subset)", "count")) == [(1, 3)] * 1000
+
+
 def test_components_follow_long_chains_and_hubs(spark, dice):
     chain = dice.sample(range(120), 120)
     edges = [*pairwise(chain), *[(200, spoke) for spoke in range(201, 240)], (300, 300), (201, 200)]
