@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from larder import tables
 from larder.models.calendar import Calendar
 from larder.models.star import Star
-from larder.plans.build import build_report, build_warehouse
+from larder.plans.build import build_report, build_warehouse, land_new_arrivals
 from larder.plans.csv_load import build_from_csv
 from larder.plans.incremental import ScheduledRun
 from larder.plans.merge import merge_delivery, restate_order_items
@@ -40,6 +40,7 @@ STREAMS = {
 OPTIONS = {
     "--feeds": {"required": True, "help": "folder that holds the feeds"},
     "--warehouse": {"required": True, "help": "root folder of the stored tables"},
+    "--data": {"required": True, "help": "folder of feeds, or root folder of a warehouse"},
     "--run": {"required": True, "type": int, "help": "rising number; repeat one to resume it"},
     "--since": {"type": datetime.fromisoformat, "help": "take rows that arrived from then on"},
     "--before": {"type": datetime.fromisoformat, "help": "take rows that arrived before then"},
@@ -50,7 +51,14 @@ OPTIONS = {
         "metavar": ("FIRST", "LAST"),
         "help": "first and last date of the calendar",
     },
-    "--csv": {"action": "store_true", "help": "read <feed name>*.csv instead of Parquet"},
+    "--csv": {"action": "store_true", "help": "read *<feed name>*.csv instead of Parquet"},
+    "--rename": {
+        "nargs": 2,
+        "action": "append",
+        "default": [],
+        "metavar": ("FOUND", "DECLARED"),
+        "help": "accept a CSV column under another name",
+    },
     "--every": {"help": "keep polling at an interval such as '5 minutes'"},
     "--out": {"help": "write the result to this new Parquet folder instead of showing it"},
     "--rows": {"type": int, "default": 40, "help": "how many rows to show"},
@@ -64,7 +72,8 @@ def build(spark: SparkSession, args: Namespace) -> None:
     """Build all layers in full, replacing what is there."""
     warehouse, calendar = Warehouse(spark, args.warehouse), Calendar(*args.calendar)
     if args.csv:
-        build_from_csv(warehouse, partial(read_csv_lines, spark, args.feeds), calendar)
+        lines_of = partial(read_csv_lines, spark, args.feeds, renames=dict(args.rename))
+        build_from_csv(warehouse, lines_of, calendar)
     else:
         build_warehouse(warehouse, Feeds.in_folder(spark, args.feeds), calendar)
     build_report(warehouse).show(truncate=False)
@@ -75,6 +84,7 @@ def load(spark: SparkSession, args: Namespace) -> None:
     seen = Feeds.in_folder(spark, args.feeds).arrived(before=args.before)
     run = ScheduledRun(Warehouse(spark, args.warehouse), seen, args.run, Calendar(*args.calendar))
     run.load_all()
+    land_new_arrivals(run.warehouse, seen)
     run.report().show(truncate=False)
 
 
@@ -83,11 +93,12 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     delivery = Feeds.in_folder(spark, args.feeds).arrived(args.since, args.before)
     warehouse = Warehouse(spark, args.warehouse)
     merge_delivery(warehouse, delivery, Batch("merge", args.run), Calendar(*args.calendar))
+    land_new_arrivals(warehouse, delivery)
 
 
 def restate(spark: SparkSession, args: Namespace) -> None:
     """Repair the line fact from the complete feeds, and count the changes."""
-    right_lines = Star.in_folder(spark, args.feeds).order_item_fact
+    right_lines = Star(Feeds.in_folder(spark, args.feeds)).order_item_fact
     changes = restate_order_items(Warehouse(spark, args.warehouse), right_lines)
     changes.groupBy("action").count().show()
 
@@ -125,12 +136,12 @@ def sql(spark: SparkSession, args: Namespace) -> None:
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
-    """Run a ready-made table, check, report or model straight from the feeds."""
-    _deliver(QUERIES[args.query](spark, args.feeds), args)
+    """Run a ready-made table, check, report or model."""
+    _deliver(QUERIES[args.query](spark, args.data), args)
 
 
 COMMANDS: dict[Callable[[SparkSession, Namespace], int | None], tuple[str, ...]] = {
-    build: ("--feeds", "--warehouse", "--csv", "--calendar"),
+    build: ("--feeds", "--warehouse", "--csv", "--rename", "--calendar"),
     load: ("--feeds", "--warehouse", "--run", "--before", "--calendar"),
     merge: ("--feeds", "--warehouse", "--run", "--since", "--before", "--calendar"),
     restate: ("--feeds", "--warehouse"),
@@ -138,7 +149,7 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], int | None], tuple[str, ...]]
     test: ("--warehouse",),
     compact: ("--warehouse",),
     sql: ("statement", "--warehouse", "--out", "--rows"),
-    query: ("query", "--feeds", "--out", "--rows"),
+    query: ("query", "--data", "--out", "--rows"),
 }
 
 

@@ -1,4 +1,4 @@
-"""The mining jobs and models, each run on the feeds in `data_dir`.
+"""The mining jobs and models, each run on the feeds or on the warehouse in `data_dir`.
 
 The models learn from what happened before a fixed date and are judged on what came after it.
 """

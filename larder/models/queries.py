@@ -1,36 +1,35 @@
-"""Views of the feeds on their way to the star schema. Each reads the feeds in `data_dir`."""
+"""Views of the feeds on their way to the star schema. `data_dir` holds feeds or a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.models import item_logs, items, order_items, orders, promotions
 from larder.models.star import Star
-from larder.sources.feeds import Feeds
 
 
 def parsed_item_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item log once, with its payload as typed columns."""
-    return item_logs.parse_logs(Feeds.in_folder(spark, data_dir).item_logs).distinct()
+    return item_logs.parse_logs(_item_logs(spark, data_dir)).distinct()
 
 
 def payload_json_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brand, category and currency of each item log as JSON text."""
-    return item_logs.payload_json_text(Feeds.in_folder(spark, data_dir).item_logs)
+    return item_logs.payload_json_text(_item_logs(spark, data_dir))
 
 
 def item_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every name in every item log, with its language."""
-    return item_logs.item_names(Feeds.in_folder(spark, data_dir).item_logs)
+    return item_logs.item_names(_item_logs(spark, data_dir))
 
 
 def item_version_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item version with its number, the price before it and the change."""
-    logs = Feeds.in_folder(spark, data_dir).item_logs
+    logs = _item_logs(spark, data_dir)
     return items.version_numbers(item_logs.log_instants(logs), items.log_slices(logs))
 
 
 def item_lifecycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's creation, first and last log, and whether it is still on sale."""
-    return items.lifecycles(item_logs.log_instants(Feeds.in_folder(spark, data_dir).item_logs))
+    return items.lifecycles(item_logs.log_instants(_item_logs(spark, data_dir)))
 
 
 def basket_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,3 +55,7 @@ def promotion_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
         "order_id", "position", "item_key", "to_date(order_timestamp) AS order_date"
     )
     return promotions.with_all_promotions(entries, star.promotion_dim)
+
+
+def _item_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Star.in_folder(spark, data_dir).feeds.item_logs

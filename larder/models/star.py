@@ -1,7 +1,6 @@
 """The star schema wired together, either derived from the feeds or read from a warehouse."""
 
 from functools import cached_property
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,17 +10,10 @@ from larder.models.legacy_lines import Scope, legacy_lines
 from larder.operators.lookup import as_lookup
 from larder.operators.slices import Slices
 from larder.session import concurrently
-from larder.sources.feeds import Feeds
-from larder.storage.table import Table
-from larder.tables import ORDER_FACT, ORDER_ITEM_FACT
-
-
-class CoreTables(Protocol):
-    """Anything that hands out the core tables: a `Star` or a built `Warehouse`."""
-
-    spark: SparkSession
-
-    def read(self, table: Table) -> DataFrame: ...
+from larder.sources.feeds import Feed, Feeds
+from larder.storage.table import LOAD_TIME, Table
+from larder.storage.warehouse import Warehouse
+from larder.tables import CORE_TABLES, ORDER_FACT, ORDER_ITEM_FACT, raw_table
 
 
 class Star:
@@ -36,15 +28,19 @@ class Star:
         self.feeds = feeds
         self.calendar = calendar
 
-    @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str) -> "Star":
-        return cls(Feeds.in_folder(spark, folder))
+    @staticmethod
+    def in_folder(spark: SparkSession, folder: str) -> "Star":
+        """The stored star if `folder` is the root of a warehouse, else that of the feeds in it."""
+        warehouse = warehouse_at(spark, folder)
+        return StoredStar(warehouse) if warehouse else Star(Feeds.in_folder(spark, folder))
 
     def read(self, table: Table) -> DataFrame:
+        """One of the core tables."""
         return getattr(self, table.name)
 
     @cached_property
     def log_slices(self) -> Slices:
+        """Cuts for the items that are oversized in logs."""
         return items.log_slices(self.feeds.item_logs)
 
     @cached_property
@@ -63,9 +59,7 @@ class Star:
 
     def history_of_items(self, wanted: DataFrame) -> DataFrame:
         """The history of just the items with an `item_key` in `wanted`. No other log is parsed."""
-        keys = as_lookup(wanted.select("item_key").distinct())
-        logs = self.feeds.item_logs.join(keys, "item_key", "left_semi")
-        return items.history_of_logs(logs, self.log_slices)
+        return items.history_of_logs(_of_items(self.feeds.item_logs, wanted), self.log_slices)
 
     @cached_property
     def current_items(self) -> DataFrame:
@@ -85,6 +79,7 @@ class Star:
 
     @cached_property
     def orders(self) -> DataFrame:
+        """The order fact's rows, still with their basket and arrival."""
         return orders.orders(self.staged_orders)
 
     @cached_property
@@ -101,6 +96,7 @@ class Star:
 
     @cached_property
     def priced_lines(self) -> DataFrame:
+        """The line fact's rows, still with their VAT rate."""
         slices = self.item_slices
         return order_items.priced_lines(
             self.basket_lines, self.item_history, self.promotion_dim, slices
@@ -111,5 +107,32 @@ class Star:
         return ORDER_ITEM_FACT.project(self.priced_lines)
 
     def legacy_lines(self, scope: Scope) -> DataFrame:
+        """The lines that the legacy rules would give."""
         slices = self.item_slices
         return legacy_lines(self.basket_lines, self.item_history, self.promotion_dim, slices, scope)
+
+
+class StoredStar(Star):
+    """The core tables as a warehouse holds them. Its raw layer stands in for the feeds."""
+
+    def __init__(self, warehouse: Warehouse):
+        def open_feed(feed: Feed) -> DataFrame:
+            return warehouse.read(warehouse.as_stored(raw_table(feed, {}))).drop(LOAD_TIME)
+
+        for table in CORE_TABLES:
+            setattr(self, table.name, warehouse.read(table))
+        span = self.calendar_dim.selectExpr("min(calendar_date)", "max(calendar_date)").first()
+        super().__init__(Feeds(warehouse.spark, open_feed), Calendar(*span))
+
+    def history_of_items(self, wanted: DataFrame) -> DataFrame:
+        return _of_items(self.item_history, wanted)
+
+
+def warehouse_at(spark: SparkSession, folder: str) -> Warehouse | None:
+    """The warehouse whose root is `folder`, if one has been built there."""
+    warehouse = Warehouse(spark, folder)
+    return warehouse if warehouse.exists(ORDER_FACT) else None
+
+
+def _of_items(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    return rows.join(as_lookup(wanted.select("item_key").distinct()), "item_key", "left_semi")

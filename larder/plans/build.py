@@ -7,8 +7,10 @@ import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from larder import tables
+from larder.functions.times import BEGINNING_OF_TIME, instant
 from larder.models import customers, item_logs, items, order_items, orders, promotions
 from larder.models.calendar import Calendar
 from larder.models.star import Star
@@ -43,6 +45,24 @@ def land(warehouse: Warehouse, feed: Feed, rows: DataFrame) -> DataFrame:
     return warehouse.replace(tables.raw_table(feed, arrival_columns(rows)), rows)
 
 
+def land_new_arrivals(warehouse: Warehouse, feeds: Feeds) -> None:
+    """Bring the raw layer up to date: add the extracts it lacks and replace the promotions."""
+
+    def add(feed: Feed) -> None:
+        table, rows = tables.raw_table(feed, feed.arrival), feeds[feed]
+        if warehouse.exists(table):
+            [latest] = warehouse.read(table).selectExpr("max(arrived_at)").first()
+            rows = rows.where(F.col("arrived_at") > instant(latest or BEGINNING_OF_TIME))
+        warehouse.append(table, rows)
+
+    concurrently(
+        warehouse.spark,
+        lambda: add(ITEM_LOGS),
+        lambda: add(PURCHASE_LOGS),
+        lambda: land(warehouse, PROMOS, feeds.promos),
+    )
+
+
 def stage_orders(warehouse: Warehouse, purchase_logs: DataFrame) -> DataFrame:
     """Replace the staged orders. They keep their arrival, which settles ties between states."""
     table = tables.STAGED_ORDERS.with_columns(arrival_columns(purchase_logs))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from larder.functions.amounts import total
 from larder.functions.times import BEGINNING_OF_TIME, instant
 from larder.models.order_items import ENTRY_POSITION, version_timeline
-from larder.models.star import CoreTables
+from larder.models.star import Star
 from larder.operators.asof import Timeline, asof_join
 from larder.operators.slices import Slices
 from larder.operators.stack import union_all
@@ -49,10 +49,10 @@ RELATIONS = {
 }
 
 
-def missing_values(core: CoreTables) -> DataFrame:
+def missing_values(star: Star) -> DataFrame:
     """One row per null in a required column, with the key of the row that holds it."""
     return union_all(
-        violations(core.read(table), not_null_rules(table.name)).selectExpr(
+        violations(star.read(table), not_null_rules(table.name)).selectExpr(
             f"'{table.name}' AS table_name", "rule AS column_name", f"{table.key} AS row_key"
         )
         for table in CORE_TABLES
@@ -60,11 +60,11 @@ def missing_values(core: CoreTables) -> DataFrame:
     )
 
 
-def primary_keys(core: CoreTables) -> DataFrame:
+def primary_keys(star: Star) -> DataFrame:
     """One row per core table: whether its key is filled and unique, with the counts behind that."""
 
     def summarise(table: Table) -> DataFrame:
-        per_value = core.read(table).groupBy(table.key).count()
+        per_value = star.read(table).groupBy(table.key).count()
         return per_value.selectExpr(
             f"'{table.name}' AS table_name",
             f"'{table.key}' AS key_column",
@@ -78,18 +78,18 @@ def primary_keys(core: CoreTables) -> DataFrame:
     return summaries.selectExpr("*", "null_keys = 0 AND repeated_keys = 0 AS passed")
 
 
-def referential_integrity(core: CoreTables) -> DataFrame:
+def referential_integrity(star: Star) -> DataFrame:
     """One row per relation: how many child rows refer to a value that the parent lacks.
 
     Each table is scanned once for all its roles, and both ends of every relation meet in a single
     aggregation. Unlike anti-joins, that collapses a hot value before the shuffle.
     """
-    values = union_all(_relation_ends(core.read(table), table) for table in CORE_TABLES)
+    values = union_all(_relation_ends(star.read(table), table) for table in CORE_TABLES)
     per_value = values.groupBy("relation", "value").agg(
         F.expr("count_if(is_child) AS children"), F.expr("every(is_child) AS orphaned")
     )
     # An empty entry for each relation, so that it is reported even if both its tables are empty.
-    blanks = core.spark.range(1, numPartitions=1).select(
+    blanks = star.spark.range(1, numPartitions=1).select(
         F.explode(F.lit(list(RELATIONS))).alias("relation")
     )
     return (

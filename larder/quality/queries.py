@@ -1,4 +1,7 @@
-"""The checks, each run on the feeds in `data_dir` and the tables that follow from them."""
+"""The checks, each run on the feeds or on the warehouse in `data_dir`.
+
+Given feeds, a check of stored tables first builds those in a scratch warehouse.
+"""
 
 import logging
 from functools import partial
@@ -6,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from larder import tables
-from larder.models.star import Star
+from larder.models.star import Star, warehouse_at
 from larder.operators.stack import union_all
 from larder.plans.build import build_core_only
 from larder.plans.incremental import ScheduledRun
@@ -23,7 +26,7 @@ log = logging.getLogger(__name__)
 
 
 def warehouse_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the core tables, run the sixteen data tests on them and log the overall verdict."""
+    """The results of the sixteen data tests on the stored core tables; the verdict is logged."""
     outcome = run_suite(_built_core(spark, data_dir))
     if outcome.passed:
         log.info("all data tests passed")
@@ -57,9 +60,10 @@ def check_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored orders with a negative amount, an impossible distance or a load time yet to come."""
-    warehouse = Warehouse.scratch(spark)
-    orders = Star.in_folder(spark, data_dir).order_fact
-    warehouse.replace(tables.ORDER_FACT, orders, enforce_key=False)
+    warehouse = warehouse_at(spark, data_dir)
+    if warehouse is None:
+        warehouse, orders = Warehouse.scratch(spark), Star.in_folder(spark, data_dir).order_fact
+        warehouse.replace(tables.ORDER_FACT, orders, enforce_key=False)
     stored = warehouse.read(tables.ORDER_FACT, LOAD_TIME)
     return rules.violations(stored, rules.ORDER_RULES).select("order_id", "rule")
 
@@ -124,12 +128,12 @@ def check_identifier_format(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Currencies, item categories and promotion types that are not on their lists."""
     star = Star.in_folder(spark, data_dir)
-    return feed_checks.unaccepted_values(star.item_history, star.feeds.promos)
+    return feed_checks.unaccepted_values(star.item_history, star.promotion_dim)
 
 
 def check_order_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases that came more than once, as copies, resends or corrections."""
-    return feed_checks.repeated_purchases(Feeds.in_folder(spark, data_dir).purchase_logs)
+    return feed_checks.repeated_purchases(Star.in_folder(spark, data_dir).feeds.purchase_logs)
 
 
 def check_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +150,7 @@ def check_late_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """What share of the item logs and purchases arrives within an hour, a day, a week and so on."""
-    return load_audits.arrival_delays(Feeds.in_folder(spark, data_dir))
+    return load_audits.arrival_delays(Star.in_folder(spark, data_dir).feeds)
 
 
 def check_promotion_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,12 +159,15 @@ def check_promotion_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_scd_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Items whose versions overlap after the three scheduled loads of the history."""
-    warehouse = replay_loads(Feeds.in_folder(spark, data_dir), ScheduledRun.load_item_history)
+    """Items whose stored versions overlap, as scheduled loads of the history leave them."""
+    feeds, load = Feeds.in_folder(spark, data_dir), ScheduledRun.load_item_history
+    warehouse = warehouse_at(spark, data_dir) or replay_loads(feeds, load)
     return load_audits.overlapping_versions(warehouse.read(tables.ITEM_HISTORY))
 
 
 def _built_core(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = Warehouse.scratch(spark)
-    build_core_only(warehouse, Feeds.in_folder(spark, data_dir))
+    warehouse = warehouse_at(spark, data_dir)
+    if warehouse is None:
+        warehouse = Warehouse.scratch(spark)
+        build_core_only(warehouse, Feeds.in_folder(spark, data_dir))
     return warehouse

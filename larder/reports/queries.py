@@ -1,4 +1,4 @@
-"""The reports, each computed straight from the feeds in `data_dir`."""
+"""The reports, each computed from the feeds or from the warehouse in `data_dir`."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,7 +7,6 @@ from larder.models.orders import order_states
 from larder.models.star import Star
 from larder.reports import catalogue, customers, demand, migration, promotions, sales
 from larder.session import materialize
-from larder.sources.feeds import Feeds
 
 
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,12 +89,12 @@ def migration_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 def promotion_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales during each promotion against the four weeks before it."""
     star = Star.in_folder(spark, data_dir)
-    return promotions.performance(star.feeds.promos, star.basket_lines)
+    return promotions.performance(star.promotion_dim, star.basket_lines)
 
 
 def promotion_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken periods in which each item was on promotion."""
-    return promotions.periods(Feeds.in_folder(spark, data_dir).promos)
+    return promotions.periods(Star.in_folder(spark, data_dir).promotion_dim)
 
 
 def customer_promotion_use(spark: SparkSession, data_dir: str) -> DataFrame:

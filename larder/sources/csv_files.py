@@ -6,6 +6,8 @@ and split with a regular expression. Records hold no line breaks, so a large fil
 many tasks at once.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,14 +37,23 @@ def read_line_table(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     return read_parquet(spark, folder, feed.csv_name, LINE_COLUMNS)
 
 
-def read_csv_lines(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """The numbered lines of the files `<folder>/<feed name>*.csv`, which may be compressed."""
-    return number_lines(spark.read.text(f"{folder}/{feed.name}*.csv*").selectExpr(*_LINE_ORIGIN))
+def read_csv_lines(
+    spark: SparkSession, folder: str, feed: Feed, renames: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The numbered lines of the files `<folder>/*<feed name>*.csv`, which may be compressed.
+
+    `renames` maps column names that the headers use to the declared ones.
+    """
+    lines = number_lines(spark.read.text(_pattern(folder, feed)).selectExpr(*_LINE_ORIGIN))
+    header = F.col("line")
+    for found, declared in (renames or {}).items():
+        header = F.regexp_replace(header, rf"(?i)(?<=^|,)\Q{found}\E(?=,|$)", declared)
+    return lines.withColumn("line", F.when(F.col("line_no") == 1, header).otherwise(F.col("line")))
 
 
 def stream_csv_lines(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """The same files as a stream. Its lines can be numbered only batch by batch."""
-    return spark.readStream.text(f"{folder}/{feed.name}*.csv*").selectExpr(*_LINE_ORIGIN)
+    return spark.readStream.text(_pattern(folder, feed)).selectExpr(*_LINE_ORIGIN)
 
 
 def number_lines(unnumbered: DataFrame) -> DataFrame:
@@ -135,6 +146,10 @@ def rejected_lines(judged: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def _pattern(folder: str, feed: Feed) -> str:
+    return f"{folder}/*{feed.name}*.csv*"
+
+
 def _unquoted(index: int) -> str:
     """The text of a field without its quoting. Cutting bytes spares counting its characters."""
     field = f"get(fields, {index})"

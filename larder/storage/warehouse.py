@@ -64,13 +64,16 @@ class Warehouse:
 
     def stored_tables(self) -> list[Table]:
         """Every table under the root, with all the columns that it is stored with."""
-        named = [
-            Table(layer, name, {})
+        found = [
+            self.as_stored(Table(layer, name, {}))
             for layer in self._folder.names(".")
             for name in self._folder.names(layer)
         ]
-        tables = [table.with_columns(self._head(table).columns) for table in named]
-        return [table for table in tables if table.columns]
+        return [table for table in found if table.columns]
+
+    def as_stored(self, table: Table) -> Table:
+        """The table of that name, declared with whatever columns it was last written with."""
+        return Table(table.layer, table.name, self._head(table).columns)
 
     def exists(self, table: Table) -> bool:
         return self._folder.last_name(f"{_home(table)}/commits") is not None
@@ -174,7 +177,6 @@ class Warehouse:
         a table when many small loads have scattered it, or to let filters skip most of its files.
         """
         head = self._existing_head(table)
-        as_stored = Table(table.layer, table.name, head.columns)
         rows = self._scan(table, head.paths, head.columns)
         if table.cluster_by:
             # The key lets a range end inside a value that has too many rows for one file.
@@ -182,7 +184,7 @@ class Warehouse:
             rows = ranges.sortWithinPartitions(table.cluster_by)
         else:
             rows = rows.hint("rebalance")
-        self._commit(as_stored, head, [self._write(table, rows)], None)
+        self._commit(self.as_stored(table), head, [self._write(table, rows)], None)
 
     def unused_folders(self, table: Table) -> list[str]:
         """Data folders that the table no longer needs, to remove once no job is using them."""

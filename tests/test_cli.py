@@ -12,7 +12,7 @@ EXPORTS = {
     "item_logs.csv": """LOG_ITEM_ID,ITEM_KEY,TIME_LOG_CREATED_UTC,PAYLOAD
 1,nuts,2025-01-01T00:00:00Z,"{""price_attributes"":[{""product_base_price"":2.5}]}"
 """,
-    "promos.csv": """PROMO_START_DATE,PROMO_END_DATE,ITEM_KEY,PROMO_TYPE,DISCOUNT_IN_PERCENTAGE
+    "shop_promos.csv": """PROMO_START_DATE,PROMO_END_DATE,SKU,PROMO_TYPE,DISCOUNT_IN_PERCENTAGE
 2025-01-06,2025-01-12,nuts,discount,10
 """,
     "purchase_logs.csv": """TIME_ORDER_RECEIVED_UTC,PURCHASE_KEY,CUSTOMER_KEY,\
@@ -32,8 +32,8 @@ def larder(spark, warehouse):
 def test_build_from_csv_files_then_test_compact_and_query(spark, larder, tmp_path):
     for name, text in EXPORTS.items():
         (tmp_path / name).write_text(text)
-    year = ("2025-01-01", "2025-12-31")
-    assert larder("build", "--csv", "--feeds", tmp_path, "--calendar", *year) == 0
+    options = "--csv --rename sku item_key --calendar 2025-01-01 2025-12-31"
+    assert larder("build", "--feeds", tmp_path, *options.split()) == 0
     assert larder("test") == 0
     assert larder("compact") == 0
     statement = """SELECT day_of_week, item_count * product_price, discount, line_no
@@ -62,5 +62,5 @@ def test_merge_then_carry_on_with_streams(larder, warehouse, messy_dir):
 def test_queries_are_listed_and_run_by_name(spark, messy_dir, capsys):
     assert main(["list"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
-    assert main(["query", "check_promotions", "--feeds", messy_dir], spark) == 0
+    assert main(["query", "check_promotions", "--data", messy_dir], spark) == 0
     assert "end_before_start" in capsys.readouterr().out

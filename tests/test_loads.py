@@ -6,11 +6,11 @@ import pytest
 
 from larder import tables
 from larder.models.star import Star
-from larder.plans.build import build_report, build_warehouse
+from larder.plans.build import build_report, build_warehouse, land_new_arrivals
 from larder.plans.incremental import ScheduledRun
 from larder.plans.merge import merge_delivery, restate_order_items
 from larder.plans.merge_items import merge_item_history
-from larder.sources.feeds import Feeds
+from larder.sources.feeds import ALL_FEEDS, Feeds
 from larder.storage.table import LOAD_TIME, RUN_NO, SchemaMismatch
 from larder.storage.warehouse import Batch
 from tests.support.compare import assert_same_rows, defined, tuples
@@ -35,6 +35,15 @@ def test_a_stopped_build_is_finished_by_building_again(spark, warehouse, messy_d
     assert not warehouse.read(tables.UNPLACED_ITEM_LOGS).isEmpty()
 
 
+def test_each_extract_is_landed_once(spark, warehouse, messy_dir):
+    feeds = Feeds.in_folder(spark, messy_dir)
+    for cutoff in (datetime(2000, 1, 1), datetime(2024, 1, 1), None, None):
+        land_new_arrivals(warehouse, feeds.arrived(before=cutoff))
+    for feed in ALL_FEEDS:
+        landed = warehouse.read(tables.raw_table(feed, feed.arrival))
+        assert_same_rows(landed.select(*feed.columns), feeds[feed])
+
+
 @pytest.mark.parametrize(
     ("lookback", "expected"),
     [

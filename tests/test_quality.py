@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder import tables
+from larder.models.star import StoredStar
 from larder.plans.build import build_core_only
 from larder.quality import integrity, rules
 from larder.quality.suite import run_suite
@@ -58,9 +59,9 @@ def test_broken_keys_references_and_types_are_found_in_storage(sound):
     ids = F.explode(F.lit(["x", "x", None]))
     orders = sound.read(tables.ORDER_FACT).withColumn("order_id", ids)
     sound.replace(tables.ORDER_FACT, orders, enforce_key=False)
-    failed = integrity.primary_keys(sound).where("NOT passed")
+    failed = integrity.primary_keys(StoredStar(sound)).where("NOT passed")
     assert tuples(failed) == [("order_fact", "order_id", 3, 1, 1, 1, False)]
-    orphans = integrity.referential_integrity(sound).where("orphan_rows > 0")
+    orphans = integrity.referential_integrity(StoredStar(sound)).where("orphan_rows > 0")
     assert tuples(orphans) == [("line_order", 1, 1, 1)]
 
     narrow = sound.read(tables.CALENDAR_DIM).withColumn("year", F.expr("int(year)"))
