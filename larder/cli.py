@@ -21,6 +21,7 @@ from larder.queries import QUERIES
 from larder.session import get_session
 from larder.sources.csv_files import read_csv_lines, stream_csv_lines
 from larder.sources.feeds import ITEM_LOGS, PURCHASE_LOGS, Feeds, stream_feed
+from larder.storage.table import KeyViolation, SchemaMismatch
 from larder.storage.warehouse import Batch, Warehouse
 from larder.streaming import core_tables, landing, monitors
 
@@ -154,14 +155,18 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], int | None], tuple[str, ...]]
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command and return its exit status."""
+    """Run one command. The exit status is 1 for failed data tests and 2 for a refused job."""
     args = _parser().parse_args(argv)
     if args.command is None:
         for name, function in QUERIES.items():
             print(f"{name:30} {function.__doc__.splitlines()[0]}")
         return 0
     logging.basicConfig(format="%(levelname)s %(message)s")
-    return args.command(spark or get_session(), args) or 0
+    try:
+        return args.command(spark or get_session(), args) or 0
+    except (FileNotFoundError, KeyViolation, SchemaMismatch) as refusal:
+        logging.error("%s", refusal)
+        return 2
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.mining.baskets import Baskets, strong_pairs
 from larder.operators.latest import top_per_key
-from larder.operators.lookup import as_lookup
+from larder.operators.lookup import as_lookup, regroupable
 from larder.operators.running import sum_before, with_running
 from larder.operators.slices import plan_slices
 from larder.operators.stack import union_all
@@ -57,6 +57,7 @@ def recommend(entries: DataFrame, as_of: date, count: int = 10) -> DataFrame:
         .where("NOT own")
         .join(popularity, "item_key")
         .join(as_lookup(breadth), "customer_id")
+        .transform(regroupable, "customer_id")
         .selectExpr("customer_id", "item_key", "share + double(chances) / own_items AS score")
     )
     best = top_per_key(scored, ["customer_id"], [F.desc("score"), "item_key"], count, "item_rank")

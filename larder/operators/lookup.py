@@ -1,19 +1,27 @@
 """Joining a large, possibly skewed table to a derived table of unknown size."""
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.functions.evaluation import computed_once
 from larder.session import materialize
 
-BROADCAST_SETTING = "spark.larder.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 32 << 20
+BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session allows a broadcast to have; negative if it allows none."""
+    setting = spark.conf.get(BROADCAST_SETTING).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure `rows`, as JSON text, against the setting `spark.larder.broadcastBytes`."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    """Measure `rows`, as JSON text, against the session's limit. Spark itself only estimates."""
     [(size,)] = rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").collect()
-    return size <= limit
+    return size <= broadcast_limit(rows.sparkSession)
 
 
 def sized(rows: DataFrame) -> DataFrame:
@@ -32,3 +40,12 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     shuffles, which an aggregate on the join key would prevent.
     """
     return sized(materialize(rows))
+
+
+def regroupable(joined: DataFrame, key: str) -> DataFrame:
+    """The rows of a join on `key`, readied for a window or an aggregate on that same key.
+
+    Spark would reuse the join's partitions for it, and so leave a hot key in one task. Given a copy
+    of the key it splits the join, and reduces the rows before it shuffles them again.
+    """
+    return joined.withColumn(key, computed_once(F.col(key)))

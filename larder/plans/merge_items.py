@@ -8,7 +8,7 @@ from larder.functions.times import read_time
 from larder.models import item_logs, items
 from larder.operators.changes import row_changes
 from larder.operators.latest import top_per_key
-from larder.operators.lookup import as_lookup
+from larder.operators.lookup import as_lookup, regroupable
 from larder.operators.slices import plan_slices
 from larder.storage.warehouse import Batch, Warehouse
 
@@ -69,7 +69,7 @@ def _affected_stretches(history: DataFrame, changes: DataFrame) -> DataFrame:
     may have borrowed its net price from the one before it, so reading starts one version earlier.
     """
     earlier = (
-        history.join(as_lookup(changes), "item_key")
+        regroupable(history.join(as_lookup(changes), "item_key"), "item_key")
         .where("record_valid_from < since")
         .selectExpr("item_key", "record_valid_from AS since")
     )

@@ -39,7 +39,6 @@ def strained_spark(spark: SparkSession) -> SparkSession:
     session = spark.newSession()
     session.conf.set(SLICE_ROWS_SETTING, "5")
     session.conf.set(BROADCAST_SETTING, "-1")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
 
 

@@ -5,7 +5,9 @@ import pytest
 from larder import tables
 from larder.cli import main
 from larder.queries import QUERIES
+from larder.sources.feeds import PROMOS
 from tests.support.compare import assert_same_rows, defined, tuples
+from tests.support.messy_shop import MessyShop, write_table
 
 # Made-up exports of a shop with one item and one order.
 EXPORTS = {
@@ -59,6 +61,16 @@ def test_merge_then_carry_on_with_streams(larder, warehouse, messy_dir):
         assert_same_rows(warehouse.read(table), defined(messy_dir, table.name))
 
 
+def test_a_missing_table_or_retyped_feed_is_refused_with_a_message(larder, tmp_path, caplog):
+    assert larder("test") == 2
+    assert "has not been built" in caplog.text
+
+    MessyShop(orders=4).write(tmp_path)
+    write_table(tmp_path / "promos.parquet", PROMOS.columns | {"item_key": "int"}, [])
+    assert larder("load", "--feeds", tmp_path, "--run", 1) == 2
+    assert "item_key is int, not string" in caplog.text
+
+
 def test_queries_are_listed_and_run_by_name(spark, messy_dir, capsys):
     assert main(["list"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)

@@ -248,7 +248,8 @@ def test_row_changes_treat_nulls_as_equal_and_allow_a_tolerance(spark):
     assert dict(tuples(found, "id", "action")) == expected
 
 
-def test_broadcasts_depend_on_measured_size(spark, setting):
-    setting(BROADCAST_SETTING, 10_000)
+@pytest.mark.parametrize("limit", ["10000", "10000b", "10k", "10KB"])
+def test_broadcasts_depend_on_measured_size(spark, setting, limit):
+    setting(BROADCAST_SETTING, limit)
     assert fits_broadcast(spark.range(100))
     assert not fits_broadcast(spark.range(2).selectExpr("repeat('x', 6000) AS wide"))
