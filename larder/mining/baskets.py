@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from larder.operators.components import with_component
 from larder.operators.cooccurrence import frequent_pairs
 from larder.operators.itemsets import frequent_subsets
-from larder.operators.lookup import as_lookup
+from larder.operators.lookup import Lookup, as_lookup
 from larder.session import materialize
 
 MIN_PAIR_BASKETS = 3
@@ -96,6 +96,5 @@ def affinity_groups(baskets: Baskets, min_overlap_percent: int = 5) -> DataFrame
     families = members.groupBy("component").agg(
         F.expr("min(item_key) AS group_key"), F.expr("count(*) AS group_size")
     )
-    return members.join(as_lookup(families), "component").select(
-        "item_key", "group_key", "group_size", "links"
-    )
+    named = Lookup(families, "component").joined_to(members)
+    return named.select("item_key", "group_key", "group_size", "links")

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from larder.mining.baskets import Baskets, strong_pairs
 from larder.operators.latest import top_per_key
-from larder.operators.lookup import as_lookup, regroupable
+from larder.operators.lookup import Lookup, as_lookup
 from larder.operators.running import sum_before, with_running
 from larder.operators.slices import plan_slices
 from larder.operators.stack import union_all
-from larder.session import materialize
+from larder.session import concurrently, materialize
 
 POPULARITY_HALF_LIFE_DAYS = 90
 MIN_OVERLAP_PERCENT = 2
@@ -37,28 +37,31 @@ def recommend(entries: DataFrame, as_of: date, count: int = 10) -> DataFrame:
         .distinct()
     ).where("item_key IS NOT NULL")
     bought = materialize(past.select("customer_id", "item_key").distinct())
-    breadth = bought.groupBy("customer_id").agg(F.expr("count(*) AS own_items"))
-    popularity = as_lookup(_popularity(past, as_of))
-    partners = as_lookup(_partners(Baskets(past)))
+    own_items = bought.groupBy("customer_id").agg(F.expr("count(*) AS own_items"))
+    breadth, popularity, partners = concurrently(
+        entries.sparkSession,
+        lambda: Lookup(own_items, "customer_id"),
+        lambda: as_lookup(_popularity(past, as_of)),
+        lambda: as_lookup(_partners(Baskets(past))),
+    )
 
-    popular = _leading_ranks(breadth, count).join(popularity, "rank")
-    paired = bought.join(partners, "item_key")
+    popular = _leading_ranks(breadth.rows, count).join(popularity, "rank")
+    paired = breadth.joined_to(bought).join(partners, "item_key")
+    mean_chance = f"CAST(chance / own_items AS {_WEIGHT})"
     leads = union_all(
         rows.toDF("customer_id", "item_key", "chance", "own")
         for rows in (
-            paired.selectExpr("customer_id", "partner", "chance", "false"),
-            popular.selectExpr("customer_id", "item_key", "0", "false"),
-            bought.selectExpr("customer_id", "item_key", "0", "true"),
+            paired.selectExpr("customer_id", "partner", mean_chance, "false"),
+            popular.selectExpr("customer_id", "item_key", f"CAST(0 AS {_WEIGHT})", "false"),
+            bought.selectExpr("customer_id", "item_key", "NULL", "true"),
         )
     )
     scored = (
         leads.groupBy("customer_id", "item_key")
-        .agg(F.expr("sum(chance) AS chances"), F.expr("any(own) AS own"))
+        .agg(F.expr("sum(chance) AS chance"), F.expr("any(own) AS own"))
         .where("NOT own")
         .join(popularity, "item_key")
-        .join(as_lookup(breadth), "customer_id")
-        .transform(regroupable, "customer_id")
-        .selectExpr("customer_id", "item_key", "share + double(chances) / own_items AS score")
+        .selectExpr("customer_id", "item_key", "share + double(chance) AS score")
     )
     best = top_per_key(scored, ["customer_id"], [F.desc("score"), "item_key"], count, "item_rank")
     return best.select("customer_id", "item_rank", "item_key", "score")
@@ -83,11 +86,10 @@ def _popularity(past: DataFrame, as_of: date) -> DataFrame:
 
 def _partners(baskets: Baskets) -> DataFrame:
     """For both items of each strong pair, the `chance` that its basket also holds the `partner`."""
-    directed = strong_pairs(baskets, MIN_OVERLAP_PERCENT).selectExpr(
+    return strong_pairs(baskets, MIN_OVERLAP_PERCENT).selectExpr(
         """stack(2, item_a, item_b, baskets_both / baskets_a,
                     item_b, item_a, baskets_both / baskets_b) AS (item_key, partner, chance)"""
     )
-    return directed.withColumn("chance", F.col("chance").cast(_WEIGHT))
 
 
 def _leading_ranks(breadth: DataFrame, count: int) -> DataFrame:

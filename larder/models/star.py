@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.models import customers, items, order_items, orders, promotions
 from larder.models.calendar import Calendar
 from larder.models.legacy_lines import Scope, legacy_lines
-from larder.operators.lookup import as_lookup
+from larder.operators.lookup import Lookup
 from larder.operators.slices import Slices
 from larder.session import concurrently
 from larder.sources.feeds import Feed, Feeds
@@ -135,4 +135,5 @@ def warehouse_at(spark: SparkSession, folder: str) -> Warehouse | None:
 
 
 def _of_items(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    return rows.join(as_lookup(wanted.select("item_key").distinct()), "item_key", "left_semi")
+    keys = Lookup(wanted.select("item_key").distinct(), "item_key")
+    return keys.joined_to(rows).select(*rows.columns)

@@ -1,11 +1,12 @@
 """Joining a large, possibly skewed table to a derived table of unknown size."""
 
 import re
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.evaluation import computed_once
+from larder.operators.slices import is_among, oversized_keys
 from larder.session import materialize
 
 BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
@@ -42,10 +43,25 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return sized(materialize(rows))
 
 
-def regroupable(joined: DataFrame, key: str) -> DataFrame:
-    """The rows of a join on `key`, readied for a window or an aggregate on that same key.
+class Lookup:
+    """Derived rows, one per key, for joining to stored tables in which some keys are hot.
 
-    Spark would reuse the join's partitions for it, and so leave a hot key in one task. Given a copy
-    of the key it splits the join, and reduces the rows before it shuffles them again.
+    If the rows are too many to broadcast, only those of the table's hot keys are, whose number is
+    bounded. The table's rows with these keys stay where they lie, and the others are shuffled.
     """
-    return joined.withColumn(key, computed_once(F.col(key)))
+
+    def __init__(self, rows: DataFrame, key: str):
+        self.rows = materialize(rows)
+        self._key = key
+        self._is_small = fits_broadcast(self.rows)
+
+    def joined_to(self, table: DataFrame, how: Literal["inner", "left"] = "inner") -> DataFrame:
+        """The rows of `table`, which has to be cheap to read again, with the lookup's columns."""
+        if self._is_small:
+            return table.join(F.broadcast(self.rows), self._key, how)
+        hot_keys = oversized_keys(table, self._key)
+        if not hot_keys:
+            return table.join(self.rows.hint("merge"), self._key, how)
+        is_hot = is_among(self._key, hot_keys)
+        hot = table.where(is_hot).join(F.broadcast(self.rows.where(is_hot)), self._key, how)
+        return hot.union(table.where(~is_hot).join(self.rows.hint("merge"), self._key, how))

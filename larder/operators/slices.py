@@ -13,6 +13,7 @@ import json
 from collections.abc import Callable
 from dataclasses import dataclass
 from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,9 +58,7 @@ class Slices:
 
     def is_cut(self, key: str) -> Column:
         """Whether the row's key has more than one slice."""
-        keys = {json.loads(cut).get("c0") for cut in self.cuts}
-        named = F.col(key).isin(sorted(keys - {None}))
-        return named | F.isnull(key) if None in keys else named
+        return is_among(key, {json.loads(cut).get("c0") for cut in self.cuts})
 
     def number(self, rows: DataFrame, *position: str) -> Column:
         """The slice of each row. Within a key it never falls as the position rises."""
@@ -101,25 +100,55 @@ def plan_slices(source: DataFrame, positions: Callable[[DataFrame], DataFrame])
     A slice holds a fraction of an average shuffle partition, but no fewer rows than the setting
     `spark.larder.minSliceRows`. The number of cuts therefore does not grow with the data.
     """
-    spark = source.sparkSession
-    least_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    row_count = source.count()
-    if row_count <= least_rows:
+    sample = _draw_sample(source)
+    if sample is None:
         return Slices()
 
-    partitions = shuffle_partitions(spark)
-    slice_rows = max(least_rows, row_count // min(SLICES_PER_PARTITION * partitions, MAX_SLICES))
-    spacing = min(SAMPLES_PER_SLICE, slice_rows)
-    sample = positions(source.sample(spacing / slice_rows, seed=0))
-    key, *order = fields = [f"c{index}" for index in range(len(sample.columns))]
+    sampled = positions(sample.rows)
+    key, *order = fields = [f"c{index}" for index in range(len(sampled.columns))]
     as_text = F.to_json(F.struct(*fields), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
     found = (
-        sample.toDF(*fields)
+        sampled.toDF(*fields)
         .withColumn("place", F.row_number().over(Window.partitionBy(key).orderBy(*order)))
-        .where(f"place % {spacing} = 0")
+        .where(f"place % {sample.per_slice} = 0")
         .select(as_text)
         .collect()
     )
     cuts = frozenset(cut for (cut,) in found)
+    return Slices(cuts, piled=len(cuts) < len(found), tasks=sample.tasks)
+
+
+def oversized_keys(source: DataFrame, key: str) -> set:
+    """The keys that have about a slice's worth of rows or more. There are only so many slices."""
+    sample = _draw_sample(source)
+    if sample is None:
+        return set()
+    frequent = sample.rows.groupBy(key).count().where(F.col("count") >= sample.per_slice)
+    return {value for value, _ in frequent.collect()}
+
+
+def is_among(key: str, values: set) -> Column:
+    """Whether a column holds one of the values, which may include None. It is never null."""
+    named = F.col(key).isin(sorted(values - {None}))
+    return F.isnull(key) | named if None in values else F.isnotnull(key) & named
+
+
+class _Sample(NamedTuple):
+    rows: DataFrame
+    per_slice: int
+    tasks: int
+
+
+def _draw_sample(source: DataFrame) -> _Sample | None:
+    """A few rows for each slice's worth of `source`; None if all of it fits into one slice."""
+    spark = source.sparkSession
+    least_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    row_count = source.count()
+    if row_count <= least_rows:
+        return None
+
+    partitions = shuffle_partitions(spark)
+    slice_rows = max(least_rows, row_count // min(SLICES_PER_PARTITION * partitions, MAX_SLICES))
+    per_slice = min(SAMPLES_PER_SLICE, slice_rows)
     tasks = min(partitions, ceil(row_count / least_rows))
-    return Slices(cuts, piled=len(cuts) < len(found), tasks=tasks)
+    return _Sample(source.sample(per_slice / slice_rows, seed=0), per_slice, tasks)

@@ -12,9 +12,10 @@ from larder import tables
 from larder.models.calendar import Calendar
 from larder.models.promotions import RUNS, promotion_dim
 from larder.operators.changes import row_changes
-from larder.operators.lookup import as_lookup
+from larder.operators.lookup import Lookup
 from larder.plans.merge_items import earliest_changes, merge_item_dimensions
 from larder.plans.merge_orders import merge_purchases, price_batch
+from larder.session import materialize
 from larder.sources.feeds import Feeds
 from larder.storage.warehouse import Batch, Warehouse
 
@@ -73,9 +74,9 @@ def _promotion_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 def _reprice(warehouse: Warehouse, changes: DataFrame, promotions: DataFrame, batch: Batch) -> None:
     """Price the stored lines of each changed item again, from its earliest change on."""
     table = tables.ORDER_ITEM_FACT
-    earliest = as_lookup(changes.groupBy("item_key").agg(F.min("since").alias("since")))
-    reached = F.expr("item_id = item_key AND order_timestamp >= since")
-    stored = warehouse.read(table).join(earliest, reached, "left_semi")
+    earliest = changes.groupBy(F.expr("item_key AS item_id")).agg(F.expr("min(since) AS since"))
+    of_changed_items = Lookup(earliest, "item_id").joined_to(warehouse.read(table))
+    stored = materialize(table.project(of_changed_items.where("order_timestamp >= since")))
     entries = stored.selectExpr(
         "order_id", "customer_id", "order_timestamp", "item_id AS item_key", "item_count"
     )

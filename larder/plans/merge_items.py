@@ -8,8 +8,9 @@ from larder.functions.times import read_time
 from larder.models import item_logs, items
 from larder.operators.changes import row_changes
 from larder.operators.latest import top_per_key
-from larder.operators.lookup import as_lookup, regroupable
+from larder.operators.lookup import Lookup, as_lookup
 from larder.operators.slices import plan_slices
+from larder.session import concurrently, materialize
 from larder.storage.warehouse import Batch, Warehouse
 
 
@@ -29,20 +30,23 @@ def merge_item_history(warehouse: Warehouse, logs: DataFrame, batch: Batch) -> N
     parsed = item_logs.parse_logs(logs).where(items.PLACED)
     warehouse.append(tables.PARSED_ITEM_LOGS, parsed, batch=batch)
     known = warehouse.read(tables.PARSED_ITEM_LOGS)
-    slices = plan_slices(known, lambda rows: rows.select("item_key", "log_time"))
     if not has_history:
-        warehouse.replace(tables.ITEM_HISTORY, items.item_history(known, slices), batch=batch)
+        warehouse.replace(tables.ITEM_HISTORY, _versions(known), batch=batch)
         return
 
     history = warehouse.read(tables.ITEM_HISTORY)
-    stretches = as_lookup(_affected_stretches(history, earliest_changes(logs)))
-
-    def within(rows: DataFrame, bound: str) -> DataFrame:
-        return rows.join(stretches, F.expr(f"item_key = changed_item AND {bound}"), "left_semi")
-
-    rebuilt = items.item_history(within(known, "log_time >= read_from"), slices)
-    revisable = "record_valid_from >= revise_from"
-    changes = row_changes(within(history, revisable), within(rebuilt, revisable), "log_item_id")
+    stretches = Lookup(_affected_stretches(history, earliest_changes(logs)), "item_key")
+    stored, their_logs = concurrently(
+        warehouse.spark,
+        lambda: materialize(stretches.joined_to(history).where("record_valid_from >= read_from")),
+        lambda: materialize(stretches.joined_to(known).where("log_time >= read_from")),
+    )
+    only_read = stored.where("record_valid_from < revise_from")
+    changes = row_changes(
+        tables.ITEM_HISTORY.project(stored.where("record_valid_from >= revise_from")),
+        _versions(their_logs).join(only_read.hint("merge"), "log_item_id", "left_anti"),
+        "log_item_id",
+    )
     warehouse.apply(tables.ITEM_HISTORY, changes, batch=batch)
 
 
@@ -62,21 +66,27 @@ def earliest_changes(logs: DataFrame) -> DataFrame:
     return timed.where(items.PLACED).groupBy("item_key").agg(F.min("log_time").alias("since"))
 
 
+def _versions(parsed_logs: DataFrame) -> DataFrame:
+    slices = plan_slices(parsed_logs, lambda rows: rows.select("item_key", "log_time"))
+    return items.item_history(parsed_logs, slices)
+
+
 def _affected_stretches(history: DataFrame, changes: DataFrame) -> DataFrame:
     """Per changed item, from when its logs have to be read and its versions revised.
 
     The last version before the change may get a new end, so revising starts there. That version
     may have borrowed its net price from the one before it, so reading starts one version earlier.
     """
+    changed = Lookup(changes, "item_key")
     earlier = (
-        regroupable(history.join(as_lookup(changes), "item_key"), "item_key")
+        changed.joined_to(history)
         .where("record_valid_from < since")
         .selectExpr("item_key", "record_valid_from AS since")
     )
     last_two = top_per_key(earlier, ["item_key"], [F.desc("since")], 2, "steps_back")
     return (
-        last_two.unionByName(changes.withColumn("steps_back", F.lit(0)))
-        .groupBy(F.expr("item_key AS changed_item"))
+        last_two.unionByName(changed.rows.withColumn("steps_back", F.lit(0)))
+        .groupBy("item_key")
         .agg(
             F.expr("min(since) AS read_from"),
             F.expr("min(since) FILTER (WHERE steps_back < 2) AS revise_from"),

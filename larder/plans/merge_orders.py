@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from larder import tables
 from larder.models import items, order_items, orders
 from larder.models.customers import customer_dim
-from larder.operators.lookup import as_lookup, fits_broadcast, sized
+from larder.operators.lookup import Lookup, fits_broadcast, sized
 from larder.session import concurrently, materialize
 from larder.sources.feeds import EXTRACT_ARRIVAL
 from larder.storage.warehouse import Batch, Warehouse
@@ -47,27 +47,22 @@ def merge_purchases(
 
 
 def price_batch(entries: DataFrame, history: DataFrame, promotions: DataFrame) -> DataFrame:
-    """The line fact's rows for basket entries that may be few beside the dimensions.
+    """The line fact's rows for checkpointed basket entries that may be few beside the dimensions.
 
     Versions and promotions are first narrowed to the items ordered, and to those that had not
     ended before the item's earliest order. The rest is scanned but never shuffled.
     """
-    entries = materialize(entries)
-    needs = entries.groupBy(F.expr("item_key AS ordered")).agg(F.expr("min(order_timestamp) since"))
-    needs, by_orders, by_versions = concurrently(
+    earliest = entries.groupBy("item_key").agg(F.expr("min(order_timestamp) AS since"))
+    ordered, by_orders, by_versions = concurrently(
         entries.sparkSession,
-        lambda: as_lookup(needs),
+        lambda: Lookup(earliest, "item_key"),
         lambda: order_items.entry_slices(entries),
         lambda: items.version_slices(history),
     )
-
-    def needed(rows: DataFrame, lasting: str) -> DataFrame:
-        return rows.join(needs, F.expr(f"item_key = ordered AND ({lasting})"), "left_semi")
-
     priced = order_items.priced_lines(
         entries,
-        needed(history, "record_valid_to IS NULL OR record_valid_to > since"),
-        needed(promotions, "promo_end_date >= to_date(since)"),
+        ordered.joined_to(history).where("record_valid_to IS NULL OR record_valid_to > since"),
+        ordered.joined_to(promotions).where("promo_end_date >= to_date(since)"),
         by_orders | by_versions,
     )
     return tables.ORDER_ITEM_FACT.project(priced)
@@ -113,22 +108,19 @@ def _winning_orders(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
 
 def _replace_lines(warehouse: Warehouse, winners: DataFrame, batch: Batch) -> None:
     if not warehouse.holds(tables.ORDER_ITEM_FACT, batch):
-        lines = price_batch(orders.basket_lines(winners), *_dimensions(warehouse))
+        lines = price_batch(materialize(orders.basket_lines(winners)), *_dimensions(warehouse))
         replaced = _replaced_orders(winners)
         warehouse.upsert(tables.ORDER_ITEM_FACT, lines, superseded=replaced, batch=batch)
 
 
 def _recompute_customers(warehouse: Warehouse, winners: DataFrame, batch: Batch) -> None:
     """Sums could be adjusted, but a first order date can't be taken back without the others."""
-    affected = winners.selectExpr("explode(array(customer_id, stored_customer)) AS customer_id")
-    affected = materialize(affected.dropna().distinct())
-    standing = (
-        warehouse.read(MERGED_ORDER_FACT)
-        .join(sized(affected), "customer_id", "left_semi")
-        .join(sized(_replaced_orders(winners)), "order_id", "left_anti")
-    )
+    involved = winners.selectExpr("explode(array(customer_id, stored_customer)) AS customer_id")
+    affected = Lookup(involved.dropna().distinct(), "customer_id")
+    their_orders = affected.joined_to(warehouse.read(MERGED_ORDER_FACT))
+    standing = their_orders.join(sized(_replaced_orders(winners)), "order_id", "left_anti")
     rows = customer_dim(standing.unionByName(MERGED_ORDER_FACT.project(winners)))
-    warehouse.upsert(tables.CUSTOMER_DIM, rows, superseded=affected, batch=batch)
+    warehouse.upsert(tables.CUSTOMER_DIM, rows, superseded=affected.rows, batch=batch)
 
 
 def _dimensions(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:

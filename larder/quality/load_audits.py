@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from larder.functions.evaluation import computed_once
 from larder.functions.times import END_OF_TIME, instant, read_time
 from larder.models.items import version_slices
-from larder.operators.lookup import as_lookup
+from larder.operators.lookup import Lookup
 from larder.operators.running import greatest_before, with_running
 from larder.operators.stack import union_all
+from larder.session import materialize
 from larder.sources.feeds import ITEM_LOGS, PURCHASE_LOGS, Feeds
 
 # At once, an hour, six hours, a day, a week, thirty days and ninety days.
@@ -47,12 +48,12 @@ def skipped_purchases(staged_orders: DataFrame, cutoffs: Sequence[datetime]) ->
         .where("skipped > 0")
         .drop("skipped")
     )
-    return (
+    skipped = materialize(
         judged.where("reason IS NOT NULL")
         .select("purchase_key", "arrived_at", "run_no", "high_water_mark", "order_time", "reason")
         .distinct()
-        .join(as_lookup(affected), "purchase_key")
     )
+    return Lookup(affected, "purchase_key").joined_to(skipped)
 
 
 def arrival_delays(feeds: Feeds, limits: Sequence[int] = DELAY_LIMITS_HOURS) -> DataFrame:

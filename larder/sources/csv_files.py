@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.evaluation import computed_once
-from larder.operators.lookup import as_lookup
+from larder.operators.lookup import Lookup, as_lookup
 from larder.session import materialize
 from larder.sources.feeds import FILE_ARRIVAL, Feed, read_parquet
 
@@ -104,9 +104,11 @@ def judge_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """
     accepted = lines.where(is_expected_header(feed)).selectExpr("file_name", "true AS accepted")
     fields = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(FIELD))
-    split = lines.where("line_no > 1").withColumn("fields", fields)
+    flagged = Lookup(accepted, "file_name").joined_to(lines, "left")
+    split = flagged.where("line_no > 1").withColumn("fields", fields)
     texts = split.selectExpr(
         *LINE_COLUMNS,
+        "accepted",
         f"size(fields) = {len(feed.fields)} AND array_join(fields, ',') = line AS in_shape",
         *[f"{_unquoted(index)} AS {name}_text" for index, name in enumerate(feed.fields)],
     )
@@ -126,7 +128,6 @@ def judge_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     )
     return (
         typed.withColumn("misfit", first_misfit)
-        .join(as_lookup(accepted), "file_name", "left")
         .withColumn("reason", computed_once(reason))
         .selectExpr(
             *LINE_COLUMNS, *feed.fields, "reason", "if(reason = 'type', misfit, NULL) AS bad_column"

@@ -52,4 +52,4 @@ def test_a_csv_line_is_split_once(spark, sample_dir, plan_of):
 
 def test_best_sellers_are_picked_from_the_logs_before_those_are_parsed(spark, sample_dir, plan_of):
     plan = plan_of(QUERIES["top_items_per_month"](spark, sample_dir))
-    assert plan.index("Join type: LeftSemi") < plan.index("parseJson")
+    assert plan.index("Join type: Inner") < plan.index("parseJson")

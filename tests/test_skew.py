@@ -6,26 +6,24 @@ from pyspark.sql import functions as F
 
 from larder.models.orders import order_states
 from larder.models.star import Star
-from larder.operators.latest import top_per_key
-from larder.operators.lookup import BROADCAST_SETTING, as_lookup, regroupable
+from larder.operators.lookup import BROADCAST_SETTING, Lookup
 from larder.operators.slices import SLICE_ROWS_SETTING
 from larder.reports.customers import customer_slices, order_sequence
 from larder.session import materialize
 from larder.sources.feeds import Feeds
+from tests.support.compare import assert_same_rows
 
 
 @pytest.fixture(scope="module")
 def cluster(spark) -> SparkSession:
-    """A session with many partitions, which it doesn't merge however small they are."""
+    """A session with many partitions, which it neither merges nor splits by itself."""
     session = spark.newSession()
     for name, value in {
         SLICE_ROWS_SETTING: 20,
         BROADCAST_SETTING: -1,
         "spark.sql.shuffle.partitions": 32,
         "spark.sql.adaptive.coalescePartitions.enabled": False,
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1000,
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1000,
+        "spark.sql.adaptive.skewJoin.enabled": False,
     }.items():
         session.conf.set(name, value)
     return session
@@ -71,12 +69,11 @@ def test_a_hot_customer_is_spread_over_tasks(star):
     assert largest_share(rows, F.spark_partition_id()) < 1 / 4
 
 
-def test_a_shuffled_lookup_splits_a_hot_key_even_before_a_window_on_it(cluster, capsys):
-    rows = cluster.range(20_000, numPartitions=8).selectExpr("id % 2 * id AS key", "id")
-    joined = rows.join(as_lookup(rows.groupBy("key").count()), "key")
-    best = top_per_key(regroupable(joined, "key"), ["key"], ["id"], 1, "rank")
-    assert len(best.collect()) == 10_001
-    best.explain()
-    plan = capsys.readouterr().out
-    assert "skew=true" in plan
-    assert "row_number(), 1, Partial" in plan
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_lookup_too_large_to_broadcast_leaves_hot_keys_where_they_lie(cluster, how):
+    key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key"
+    rows = cluster.range(9000, numPartitions=8).selectExpr(key, "id")
+    counts = rows.where("id < 5000").groupBy("key").count()
+    joined = materialize(Lookup(counts, "key").joined_to(rows, how))
+    assert_same_rows(joined, rows.join(counts, "key", how))
+    assert largest_share(joined, F.spark_partition_id()) < 1 / 4
