@@ -11,6 +11,7 @@ from larder.operators.latest import top_per_key
 from larder.operators.lookup import Lookup, as_lookup
 from larder.operators.slices import plan_slices
 from larder.session import concurrently, materialize
+from larder.storage.table import SchemaMismatch
 from larder.storage.warehouse import Batch, Warehouse
 
 
@@ -23,19 +24,19 @@ def merge_item_history(warehouse: Warehouse, logs: DataFrame, batch: Batch) -> N
     """
     if warehouse.holds(tables.ITEM_HISTORY, batch):
         return
-    has_history = warehouse.exists(tables.ITEM_HISTORY)
-    if has_history and not warehouse.exists(tables.PARSED_ITEM_LOGS):
-        raise ValueError(f"{tables.ITEM_HISTORY} was not built by merging, so its logs are unknown")
-
-    parsed = item_logs.parse_logs(logs).where(items.PLACED)
-    warehouse.append(tables.PARSED_ITEM_LOGS, parsed, batch=batch)
-    known = warehouse.read(tables.PARSED_ITEM_LOGS)
-    if not has_history:
+    if not warehouse.exists(tables.ITEM_HISTORY):
+        known = _keep_logs(warehouse, logs, batch)
         warehouse.replace(tables.ITEM_HISTORY, _versions(known), batch=batch)
         return
+    if not warehouse.exists(tables.PARSED_ITEM_LOGS):
+        raise SchemaMismatch(f"{tables.ITEM_HISTORY} was not built by merging and lacks its logs")
 
     history = warehouse.read(tables.ITEM_HISTORY)
-    stretches = Lookup(_affected_stretches(history, earliest_changes(logs)), "item_key")
+    known, stretches = concurrently(
+        warehouse.spark,
+        lambda: _keep_logs(warehouse, logs, batch),
+        lambda: Lookup(_affected_stretches(history, earliest_changes(logs)), "item_key"),
+    )
     stored, their_logs = concurrently(
         warehouse.spark,
         lambda: materialize(stretches.joined_to(history).where("record_valid_from >= read_from")),
@@ -66,6 +67,13 @@ def earliest_changes(logs: DataFrame) -> DataFrame:
     return timed.where(items.PLACED).groupBy("item_key").agg(F.min("log_time").alias("since"))
 
 
+def _keep_logs(warehouse: Warehouse, logs: DataFrame, batch: Batch) -> DataFrame:
+    """Add the batch to the parsed logs, and return all of them."""
+    parsed = item_logs.parse_logs(logs).where(items.PLACED)
+    warehouse.append(tables.PARSED_ITEM_LOGS, parsed, batch=batch)
+    return warehouse.read(tables.PARSED_ITEM_LOGS)
+
+
 def _versions(parsed_logs: DataFrame) -> DataFrame:
     slices = plan_slices(parsed_logs, lambda rows: rows.select("item_key", "log_time"))
     return items.item_history(parsed_logs, slices)

@@ -17,8 +17,9 @@ from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from larder.operators.lookup import sized
+from larder.operators.lookup import fits_broadcast, sized
 from larder.session import concurrently, materialize, scratch_path
 from larder.storage.files import Folder
 from larder.storage.table import (
@@ -143,7 +144,7 @@ class Warehouse:
         """Insert `rows` in place of the stored rows with their keys, creating the table if need be.
 
         If `superseded` is given, the stored rows that match it in all its columns go instead. That
-        is how rows are deleted, or replaced group by group. It is read twice, so it should be
+        is how rows are deleted, or replaced group by group. It is read repeatedly, so it should be
         cheap to compute. Only the files that lose a row are rewritten.
         """
         head = self._unchanged_head(table)
@@ -199,8 +200,14 @@ class Warehouse:
         located = self._scan(table, paths, table.stored_columns).selectExpr(
             *gone.columns, "substring_index(_metadata.file_path, '/', -2) AS _file"
         )
-        # Most of a load is new, so the rows that really go are far fewer than the keys in `gone`.
-        going = materialize(located.join(sized(gone), gone.columns, "left_semi"))
+        if fits_broadcast(gone):
+            gone = F.broadcast(gone)
+            going = located.join(gone, gone.columns, "left_semi")
+        else:
+            # Most of a large load is new. Keeping only the keys that are really stored usually
+            # spares shuffling the whole rows of the files to rewrite.
+            going = materialize(located.join(gone.hint("merge"), gone.columns, "left_semi"))
+            gone = sized(going.drop("_file"))
         files = {file for (file,) in going.select("_file").distinct().collect()}
         if not files:
             return paths
@@ -211,7 +218,7 @@ class Warehouse:
             names = self._folder.names(f"{_home(table)}/data/{folder}")
             candidates.update(f"{folder}/{name}" for name in names)
         affected = self._scan(table, sorted(files), table.stored_columns)
-        survivors = affected.join(sized(going.drop("_file")), gone.columns, "left_anti")
+        survivors = affected.join(gone, gone.columns, "left_anti")
         return [*sorted(candidates - files), self._write(table, survivors)]
 
     def _write(self, table: Table, rows: DataFrame) -> str:

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from larder.operators.lookup import BROADCAST_SETTING
 from larder.session import shared_folder
 from larder.storage.files import Folder
 from larder.storage.table import LOAD_TIME, RUN_NO, KeyViolation, SchemaMismatch, Table
@@ -106,7 +107,9 @@ def test_an_upsert_rewrites_only_the_files_that_lose_a_row(warehouse, rows):
     assert set(first.inputFiles()).isdisjoint(stored.inputFiles())
 
 
-def test_superseded_rows_are_deleted(warehouse, rows):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_superseded_rows_are_deleted(warehouse, rows, setting, broadcast_limit):
+    setting(BROADCAST_SETTING, broadcast_limit)
     warehouse.replace(STOCK, rows(("a", 0), ("b", 0), ("c", 5)))
     warehouse.upsert(STOCK, rows(("a", 1)), superseded=rows((None, 0)).select("units"))
     assert tuples(warehouse.read(STOCK)) == [("a", 1), ("c", 5)]
