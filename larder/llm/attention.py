@@ -123,18 +123,28 @@ class Pass:
 
 
 class Trainer:
-    """Adagrad on a copy of the weights. It touches only the embeddings that a batch uses."""
+    """Adagrad, touching only the embeddings that a batch uses.
 
-    def __init__(self, weights: Weights, classes: np.ndarray):
-        self.weights = {name: values.copy() for name, values in weights.items()}
-        self._squares = {name: np.ones_like(values) for name, values in weights.items()}
-        self._classes = classes
+    `state` is one vector of all weights and then their summed squared slopes, so that the work of
+    several trainers can be averaged. `like` gives the weights' shapes, and their values by default.
+    """
+
+    def __init__(self, like: Weights, classes: np.ndarray, state: np.ndarray | None = None):
+        if state is None:
+            start = np.concatenate(list(like.values()), axis=None)
+            state = np.concatenate([start, np.ones_like(start)])
+        self.state, self.classes = state.astype(np.float32), classes
+        borders = offsets_of([values.size for values in like.values()])[1:-1]
+        self.weights, self._squares = (
+            {name: part.reshape(like[name].shape) for name, part in zip(like, parts)}
+            for parts in (np.split(half, borders) for half in self.state.reshape(2, -1))
+        )
         self._random = np.random.default_rng(0)
 
     def learn(self, windows: np.ndarray) -> None:
         """One pass over the windows in random order."""
         for batch in in_batches(self._random.permutation(windows)):
-            for name, rows, slope in list(Pass(self.weights, self._classes, batch).gradients()):
+            for name, rows, slope in list(Pass(self.weights, self.classes, batch).gradients()):
                 self._squares[name][rows] += slope**2
                 self.weights[name][rows] += LEARNING_RATE * slope / self._squares[name][rows] ** 0.5
 

@@ -21,6 +21,11 @@ def document_key(*contents: str) -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), digest.alias("digest"))
 
 
+def valid_text() -> Column:
+    """The `text`, with U+FFFD for any bytes that are no UTF-8. Spark lets those pass."""
+    return F.make_valid_utf8("text").alias("text")
+
+
 def draw(*columns: Column | str) -> Column:
     """A number from 0 up to 1 that looks random but depends only on the columns."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(2**53)

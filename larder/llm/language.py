@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.frames import sample_per_group, text_function, with_fields
+from larder.llm.frames import sample_per_group, text_function, valid_text, with_fields
 from larder.llm.words import chunks, numbers_at_each_byte, to_bytes
 
 UNDETERMINED = "und"
@@ -58,8 +58,8 @@ def fit_languages(
     rejection distances come from all texts. A text is accepted down to a cosine of `tolerance`
     times the mean of its language and length.
     """
-    known = documents.select("doc_id", "text", "lang").where("lang IS NOT NULL")
-    known = known.where(F.col("text").rlike(r"\p{L}"))
+    known = documents.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+    known = known.select("doc_id", valid_text(), "lang")
     counts = dict(known.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
@@ -100,7 +100,7 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
         return [languages.tolist(), cosine * has_letter, too_far | ~has_letter]
 
     identify = text_function(compute, "lang_pred string, score double, rejected boolean", **CHUNK)
-    return with_fields(documents, identify("text"))
+    return with_fields(documents, identify(valid_text()))
 
 
 def _gram_counts(texts: pa.Array) -> np.ndarray:

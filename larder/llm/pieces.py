@@ -1,103 +1,54 @@
-"""SentencePiece BPE encoding by a table of last tokens, and decoding.
+"""Encoding texts as the ids of a SentencePiece BPE model, and decoding them again."""
 
-A sequence of pieces is the BPE encoding of its text exactly if every two neighbours are
-compatible, that is, would be encoded as themselves. So each prefix of a text has one last piece:
-the vocabulary match ending there that is compatible with the last piece of what precedes it. An
-Aho-Corasick automaton lists the matches, and the ids are read off the table from the end.
-"""
-
-import math
 import re
-from array import array
-from functools import cached_property, lru_cache
+from functools import lru_cache
 from itertools import pairwise
-from typing import NamedTuple
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.frames import text_function, with_fields
+from larder.llm.frames import text_function, valid_text, with_fields
+from larder.llm.last_pieces import NO_PIECE, PieceTables
 from larder.llm.words import from_bytes, lists, offsets_of, to_bytes
 
 BLANK_MARK = "▁"
-CHUNK_BYTES = 2 << 20
-CACHED_WORDS = 1 << 18
-CACHED_PAIRS = 1 << 17
-
-
-class Vocabulary(NamedTuple):
-    """What a model file says, with plain blanks in its pieces. Its size is that of the file."""
-
-    ids: dict[str, int]
-    scores: dict[str, float]
-    byte_ids: list[int]
-    surfaces: list[bytes]
-    begin_id: int
-    end_id: int
+CHUNK_BYTES = 3 << 20
 
 
-def read_vocabulary(model_path: str) -> Vocabulary:
-    """Read a BPE model with byte fallback that marks blanks and otherwise leaves text as it is."""
-    model = sentencepiece.SentencePieceProcessor(model_file=model_path)
-    ids, scores, byte_ids, surfaces = {}, {}, [], []
-    for number in range(len(model)):
-        piece = model.id_to_piece(number).replace(BLANK_MARK, " ")
-        if model.is_byte(number):
-            byte_ids.append(number)
-            surfaces.append(bytes.fromhex(piece[3:5]))
-        elif model.is_control(number) or model.is_unknown(number):
-            surfaces.append(model.decode([number]).encode())
-        else:
-            ids[piece], scores[piece] = number, model.get_score(number)
-            surfaces.append(piece.encode())
-    probe = " A\tﬁ  Ａ "
-    if model.normalize(probe).replace(BLANK_MARK, " ") != f" {probe}" or len(byte_ids) != 256:
-        raise ValueError(f"{model_path} normalises text or lacks byte fallback")
-    if any(" " in piece.lstrip(" ") for piece in ids):
-        raise ValueError(f"{model_path} has pieces that span words")
-    return Vocabulary(ids, scores, byte_ids, surfaces, model.bos_id(), model.eos_id())
-
+class Vocabulary:
+    """A BPE model with byte fallback that marks blanks and otherwise leaves text as it is.
 
-def with_piece_ids(documents: DataFrame, vocabulary: Vocabulary, decode: bool = False) -> DataFrame:
-    """Add `ids`, the encoding of the whole text without begin or end ids, and their `n_tokens`.
-
-    With `decode`, also add `decoded`, the text that the ids decode to. Null and empty texts have
-    no ids. Rows are encoded where they lie, each on its own, so repeated rows stay repeated and no
-    other column matters. Columns named like the results are replaced; no rows give no rows.
+    The sentencepiece library only reads the file. Every task gets a copy of this object, whose
+    size depends on the file alone.
     """
-    encoder, decoder = Encoder(vocabulary), Decoder(vocabulary)
-
-    def compute(texts: pa.Array) -> list:
-        ids, offsets = encoder.encode(texts)
-        decoded = [decoder.decode(ids, offsets)] if decode else []
-        return [np.diff(offsets), lists(offsets, ids), *decoded]
-
-    schema = "n_tokens long, ids array<int>" + (", decoded string" if decode else "")
-    return with_fields(documents, text_function(compute, schema, max_bytes=CHUNK_BYTES)("text"))
-
-
-def with_decoded_text(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add or replace `decoded`, the text of each row's `ids`. Null lists and ids give nothing."""
-    decoder = Decoder(vocabulary)
-
-    @F.arrow_udf("string")
-    def decoded(ids: pa.Array) -> pa.Array:
-        offsets = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
-        return pa.array(decoder.decode(ids.flatten().to_numpy(), offsets), pa.string())
-
-    return rows.withColumn("decoded", decoded(F.array_compact("ids")))
-
-
-class Encoder:
-    """Encodes the texts of one task, remembering a bounded number of words and piece pairs."""
 
-    def __init__(self, vocabulary: Vocabulary):
-        self._vocabulary = vocabulary
-        self._histories = {}
+    def __init__(self, model: sentencepiece.SentencePieceProcessor):
+        ids, scores, byte_ids, self.surfaces = {}, {}, [], []
+        for number in range(len(model)):
+            piece = model.id_to_piece(number).replace(BLANK_MARK, " ")
+            if model.is_byte(number):
+                byte_ids.append(number)
+                self.surfaces.append(bytes.fromhex(piece[3:5]))
+            elif model.is_control(number) or model.is_unknown(number):
+                self.surfaces.append(model.decode([number]).encode())
+            else:
+                ids[piece], scores[piece] = number, model.get_score(number)
+                self.surfaces.append(piece.encode())
+        probe = " A\tﬁ  Ａ "
+        if model.normalize(probe).replace(BLANK_MARK, " ") != f" {probe}" or len(byte_ids) != 256:
+            raise ValueError("the model normalises text or lacks byte fallback")
+        if any(" " in piece.lstrip(" ") for piece in ids):
+            raise ValueError("the model has pieces that span words")
+        self.begin_id, self.end_id = model.bos_id(), model.eos_id()
+        self._tables, self._byte_ids = PieceTables(ids, scores), np.array(byte_ids)
+        self._surfaces = pa.array(self.surfaces, pa.binary())
+        self._is_control = np.array([not surface for surface in self.surfaces])
+        self._opens_word = np.zeros(len(model), bool)
+        self._opens_word[list(ids.values())] = [piece[0] == " " for piece in ids]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets of each text's ids."""
@@ -113,96 +64,25 @@ class Encoder:
         of_empty_text = np.zeros(len(words), bool)
         of_empty_text[first_words[:-1]] = np.diff(offsets) == 1
         indices = pa.array(words.indices.to_numpy(), mask=of_empty_text)
-        ids, word_offsets = self.encode_words(words.dictionary.to_pylist(), indices)
+        ids, word_offsets = self.encode_words(words.dictionary, indices)
         return ids, word_offsets[first_words]
 
-    def encode_words(self, words: list[bytes], indices: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode_words(self, words: pa.Array, indices: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids and offsets of the words at `indices`. Each word brings its leading blanks."""
-        packed = pa.array(list(map(self._packed_ids, words)), pa.binary())
-        data, offsets = to_bytes(packed.take(indices))
-        return data.view(np.int32), offsets // 4
-
-    @cached_property
-    def _packed_ids(self):
-        """The function from a word to its ids as 32-bit numbers, set up on first use in a task."""
-        ids, byte_ids = self._vocabulary.ids, self._vocabulary.byte_ids
-        compatible = lru_cache(CACHED_PAIRS)(self._compatible)
-        automaton = ahocorasick.Automaton()
-        for piece in ids:
-            if len(piece) > 1:
-                automaton.add_word(piece, (piece, len(piece)))
-        automaton.make_automaton()
-
-        @lru_cache(CACHED_WORDS)
-        def packed_ids(word: bytes) -> bytes:
-            text = word.decode(errors="replace").replace(BLANK_MARK, " ")
-            # A prefix that no longer piece can end ends in its last character. Entry -1 stands for
-            # the empty prefix.
-            last, settled = [*text, ""], -1
-            for end, (piece, length) in automaton.iter(text):
-                if end != settled and compatible(last[end - length], piece):
-                    last[end], settled = piece, end
-            backwards, end = array("i"), len(text) - 1
-            while end >= 0:
-                piece = last[end]
-                if piece in ids:
-                    backwards.append(ids[piece])
-                else:
-                    backwards.extend(byte_ids[byte] for byte in reversed(piece.encode()))
-                end -= len(piece)
-            backwards.reverse()
-            return backwards.tobytes()
-
-        return packed_ids
-
-    def _compatible(self, left: str, right: str) -> bool:
-        """Whether both pieces complete their own merges before any merge across their border.
-
-        The best score merges first, and the leftmost among equal scores.
-        """
-        right_steps = self._history(right)
-        if right_steps[-1][1] != right or not left:
-            return right_steps[-1][1] == right
-        left_steps, scores = self._history(left), self._vocabulary.scores
-        at_left = at_right = 0
-        while True:
-            left_next, _, left_edge = left_steps[at_left]
-            right_next, right_edge, _ = right_steps[at_right]
-            across = scores.get(left_edge + right_edge, -math.inf)
-            if across > left_next and across >= right_next:
-                return False
-            if left_next == right_next == -math.inf:
-                return True
-            if left_next >= right_next:
-                at_left += 1
-            else:
-                at_right += 1
-
-    def _history(self, piece: str) -> list[tuple[float, str, str]]:
-        """How a piece forms: at each step the next merge's score and the first and last symbol."""
-        if piece not in self._histories:
-            scores, symbols, steps, best = self._vocabulary.scores, list(piece), [], math.inf
-            while best > -math.inf:
-                merges = [scores.get(a + b, -math.inf) for a, b in pairwise(symbols)]
-                best = max(merges, default=-math.inf)
-                steps.append((best, symbols[0], symbols[-1]))
-                if merges:
-                    at = merges.index(best)
-                    symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-            self._histories[piece] = steps
-        return self._histories[piece]
-
-
-class Decoder:
-    """Turns ids back into text. Control ids give nothing, and stray bytes U+FFFD each."""
-
-    def __init__(self, vocabulary: Vocabulary):
-        self._surfaces = pa.array(vocabulary.surfaces, pa.binary())
-        self._is_control = np.array([not surface for surface in vocabulary.surfaces])
-        self._opens_word = np.array([surface[:1] == b" " for surface in vocabulary.surfaces])
-        self._opens_word &= np.isin(np.arange(len(self._surfaces)), list(vocabulary.ids.values()))
+        data, offsets = to_bytes(pc.replace_substring(words, BLANK_MARK, " "))
+        is_lead = data >> 6 != 2
+        characters = offsets_of(is_lead)
+        code_points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.int32)
+        ending = self._tables.pieces_ending(code_points, characters[offsets])[characters[1:] - 1]
+        is_unknown = ending == self._tables.unknown
+        emitting = np.flatnonzero(is_unknown | is_lead & (ending != NO_PIECE))
+        ids = np.where(is_unknown[emitting], self._byte_ids[data[emitting]], ending[emitting])
+        by_word = from_bytes(ids.astype(np.int32), 4 * np.searchsorted(emitting, offsets))
+        packed, packed_offsets = to_bytes(by_word.take(indices))
+        return packed.view(np.int32), packed_offsets // 4
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
+        """The text of each run of ids. Control ids give nothing, and stray bytes U+FFFD each."""
         data, byte_offsets = to_bytes(self._surfaces.take(ids))
         is_control, texts = self._is_control[ids], []
         for start, stop in pairwise(offsets.tolist()):
@@ -214,6 +94,40 @@ class Decoder:
         return texts
 
 
+@lru_cache(4)
+def read_vocabulary(model_path: str) -> Vocabulary:
+    return Vocabulary(sentencepiece.SentencePieceProcessor(model_file=model_path))
+
+
+def with_piece_ids(documents: DataFrame, vocabulary: Vocabulary, decode: bool = False) -> DataFrame:
+    """Add `ids`, the encoding of the whole text without begin or end ids, and their `n_tokens`.
+
+    With `decode`, also add `decoded`, the text that the ids decode to. Null and empty texts have
+    no ids. Rows are encoded where they lie, each on its own, so repeated rows stay repeated and no
+    other column matters. Columns named like the results are replaced; no rows give no rows.
+    """
+
+    def compute(texts: pa.Array) -> list:
+        ids, offsets = vocabulary.encode(texts)
+        decoded = [vocabulary.decode(ids, offsets)] if decode else []
+        return [np.diff(offsets), lists(offsets, ids), *decoded]
+
+    schema = "n_tokens long, ids array<int>" + (", decoded string" if decode else "")
+    encode = text_function(compute, schema, max_bytes=CHUNK_BYTES)
+    return with_fields(documents, encode(valid_text()))
+
+
+def with_decoded_text(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add or replace `decoded`, the text of each row's `ids`. Null lists and ids give nothing."""
+
+    @F.arrow_udf("string")
+    def decoded(ids: pa.Array) -> pa.Array:
+        offsets = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
+        return pa.array(vocabulary.decode(ids.flatten().to_numpy(), offsets), pa.string())
+
+    return rows.withColumn("decoded", decoded(F.array_compact("ids")))
+
+
 def _text_of(data: bytes) -> str:
     try:
         return data.decode()

@@ -9,9 +9,8 @@ Training starts on a bounded sample. Each task then continues on its own documen
 averages what the tasks learned.
 """
 
-import copy
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -32,8 +31,16 @@ from larder.llm.attention import (
     initial_weights,
     windows_of,
 )
-from larder.llm.frames import draw, rows_from_texts, stored, text_function, unused_name, with_found
-from larder.llm.pieces import CHUNK_BYTES, Encoder, Vocabulary
+from larder.llm.frames import (
+    draw,
+    rows_from_texts,
+    stored,
+    text_function,
+    unused_name,
+    valid_text,
+    with_found,
+)
+from larder.llm.pieces import CHUNK_BYTES, Vocabulary
 from larder.llm.words import Words, chunks, lists, offsets_of, unrolled
 
 # The end token is counted as the empty word, which no text can hold.
@@ -76,8 +83,8 @@ def count_words(documents: DataFrame, max_common_words: int = 1 << 18) -> WordCo
         words, counts = Words.of(batch["text"], lower=True).to_arrow().value_counts().flatten()
         return [pa.concat_arrays([words, pa.array([END])]), np.append(counts, len(batch))]
 
-    schema = "word binary, count long"
-    partial = rows_from_texts(documents.select("text"), counted, schema, max_bytes=4 * CHUNK_BYTES)
+    texts = documents.select(valid_text())
+    partial = rows_from_texts(texts, counted, "word binary, count long", max_bytes=8 << 20)
     table = stored(partial.groupBy("word").agg(F.sum("count").alias("count")))
     rank = F.floor(4 * F.log2("count"))
     ends = F.sum(F.when(F.col("word") == END, F.col("count")).otherwise(0))
@@ -108,11 +115,19 @@ def fit_attention(
     by_class = np.bincount(classes, frequencies, CLASSES)
     trainer = Trainer(initial_weights(len(classes), by_class / by_class.sum()), classes)
 
-    texts = documents.select("text", draw("doc_id", "text").alias("draw"))
+    def sampled(batch: pa.RecordBatch) -> list[np.ndarray]:
+        return [batch["ids"].flatten().to_numpy().reshape(-1, WINDOW + 1)]
+
+    def excerpts(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for chunk in chunks(batch["text"], CHUNK_BYTES):
+            yield _training_windows(batch[chunk], vocabulary, parts)
+
+    texts = documents.select(valid_text(), draw("doc_id", "text").alias("draw"))
     share = warm_up_windows * STRIDE / max(counts.tokens + STRIDE * counts.texts, 1)
-    trainer.learn(_first_windows(texts.where(F.col("draw") < share), vocabulary, warm_up_windows))
-    weights = _averaged_over_tasks(texts, trainer, vocabulary, parts)
-    return AttentionModel(vocabulary, classes, np.log(frequencies / by_class[classes]), weights)
+    sample = _first_windows(texts.where(F.col("draw") < share), vocabulary, warm_up_windows)
+    trainer = _trained(_trained(trainer, sample, sampled), texts, excerpts)
+    log_shares = np.log(frequencies / by_class[classes])
+    return AttentionModel(vocabulary, classes, log_shares, trainer.weights)
 
 
 def scored(documents: DataFrame, counts: WordCounts, model: AttentionModel) -> DataFrame:
@@ -125,13 +140,13 @@ def scored(documents: DataFrame, counts: WordCounts, model: AttentionModel) -> D
     texts tie and repeated rows stay repeated. After training on no rows, every token is unknown
     and `base_score` is 0. Columns named like the results are replaced; no rows give no rows.
     """
-    common, encoder = counts.common, Encoder(model.vocabulary)
-    end_count, log_total = counts.texts, math.log10(counts.tokens + counts.distinct + 1)
+    common, end_count = counts.common, counts.texts
+    log_total = math.log10(counts.tokens + counts.distinct + 1)
 
     def compute(texts: pa.Array) -> list:
         words = Words.of(texts, lower=True)
         coded = words.to_arrow().dictionary_encode()
-        ids, offsets = _piece_ids(encoder, coded, words.offsets)
+        ids, offsets = _piece_ids(model.vocabulary, coded, words.offsets)
         listed = common["count"].take(pc.index_in(coded.dictionary, value_set=common["word"]))
         logs = np.log10(listed.fill_null(0).to_numpy() + 1.0)[coded.indices.to_numpy()]
         rare = np.flatnonzero(logs == 0)
@@ -145,7 +160,7 @@ def scored(documents: DataFrame, counts: WordCounts, model: AttentionModel) -> D
 
     schema = "n_tokens long, n_pieces long, score double, logs double, rare array<binary>"
     row, own = unused_name(documents, "_row"), unused_name(documents, "_own")
-    computed = text_function(compute, schema, max_bytes=CHUNK_BYTES)("text")
+    computed = text_function(compute, schema, max_bytes=CHUNK_BYTES)(valid_text())
     # The checkpoint fixes the row numbers, so they hold even if tasks are run again.
     numbered = documents.withColumns({own: computed, row: F.monotonically_increasing_id()})
     partly = stored(numbered.drop("text"))
@@ -168,10 +183,10 @@ def scored(documents: DataFrame, counts: WordCounts, model: AttentionModel) -> D
     return with_found(partly, F.col(row), sums, completed).drop(row, own)
 
 
-def _piece_ids(encoder: Encoder, words: pa.DictionaryArray, offsets: np.ndarray) -> tuple:
+def _piece_ids(vocabulary: Vocabulary, words: pa.DictionaryArray, offsets: np.ndarray) -> tuple:
     """The subword ids of the words, and the offsets of the runs of words translated to ids."""
-    spaced = pc.binary_join_element_wise(b" ", words.dictionary, b"").to_pylist()
-    ids, word_offsets = encoder.encode_words(spaced, words.indices)
+    spaced = pc.binary_join_element_wise(b" ", words.dictionary, b"")
+    ids, word_offsets = vocabulary.encode_words(spaced, words.indices)
     return ids, word_offsets[offsets]
 
 
@@ -192,13 +207,13 @@ def _sparse(vector: np.ndarray) -> pa.RecordBatch:
 
 def _piece_counts(counts: WordCounts, vocabulary: Vocabulary) -> np.ndarray:
     """How often each piece occurs in training, from encoding every distinct word once."""
-    encoder, size = Encoder(vocabulary), len(vocabulary.surfaces)
+    size = len(vocabulary.surfaces)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(size)
         for batch in batches:
             each = np.arange(len(batch) + 1)
-            ids, offsets = _piece_ids(encoder, batch["word"].dictionary_encode(), each)
+            ids, offsets = _piece_ids(vocabulary, batch["word"].dictionary_encode(), each)
             found += np.bincount(ids, np.repeat(batch["count"].to_numpy(), np.diff(offsets)), size)
         yield _sparse(found)
 
@@ -219,9 +234,7 @@ def _equal_shares(masses: np.ndarray, groups: int) -> np.ndarray:
     return np.array(numbers)
 
 
-def _training_windows(
-    batch: pa.RecordBatch, encoder: Encoder, vocabulary: Vocabulary, parts: int
-) -> np.ndarray:
+def _training_windows(batch: pa.RecordBatch, vocabulary: Vocabulary, parts: int) -> np.ndarray:
     """The windows of one part of each text. Parts are no shorter than a window's worth of words."""
     words = Words.of(batch["text"], lower=True)
     choices = (words.counts // WINDOW).clip(1, parts)
@@ -229,45 +242,34 @@ def _training_windows(
     starts, stops = words.counts * part // choices, words.counts * (part + 1) // choices
     text, place = unrolled(stops - starts)
     chosen = words.to_arrow().take((words.offsets[:-1] + starts)[text] + place)
-    ids, offsets = _piece_ids(encoder, chosen.dictionary_encode(), offsets_of(stops - starts))
+    ids, offsets = _piece_ids(vocabulary, chosen.dictionary_encode(), offsets_of(stops - starts))
     windows, counts = _windows(vocabulary, ids, offsets)
     goes_on = np.repeat(stops < words.counts, counts)[:, None]
     return np.where(goes_on & (windows == vocabulary.end_id), NO_TOKEN, windows)
 
 
-def _first_windows(texts: DataFrame, vocabulary: Vocabulary, limit: int) -> np.ndarray:
-    """At most `limit` windows of the texts, chosen by their hash."""
-    encoder = Encoder(vocabulary)
+def _first_windows(texts: DataFrame, vocabulary: Vocabulary, limit: int) -> DataFrame:
+    """At most `limit` windows of the texts, chosen by their hash, in one partition."""
 
     def cut(batch: pa.RecordBatch) -> list:
-        windows = _training_windows(batch, encoder, vocabulary, parts=1)
+        windows = _training_windows(batch, vocabulary, parts=1)
         return [lists(np.arange(len(windows) + 1) * (WINDOW + 1), windows.ravel())]
 
     windows = rows_from_texts(texts, cut, "ids array<int>")
-    table = windows.withColumn("hash", F.xxhash64("ids")).orderBy("hash").limit(limit).toArrow()
-    return pc.list_flatten(table["ids"]).to_numpy().reshape(-1, WINDOW + 1)
+    return windows.withColumn("hash", F.xxhash64("ids")).orderBy("hash").limit(limit)
 
 
-def _averaged_over_tasks(
-    texts: DataFrame, start: Trainer, vocabulary: Vocabulary, parts: int
-) -> Weights:
+def _trained(start: Trainer, rows: DataFrame, windows_in: Callable) -> Trainer:
     """Train a copy in every task, and average the changes by the number of windows behind them."""
-    encoder = Encoder(vocabulary)
+    like, classes, state = start.weights, start.classes, start.state
 
     def learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trainer, seen = copy.deepcopy(start), 0
+        trainer, seen = Trainer(like, classes, state), 0
         for batch in batches:
-            for chunk in chunks(batch["text"], CHUNK_BYTES):
-                windows = _training_windows(batch[chunk], encoder, vocabulary, parts)
+            for windows in windows_in(batch):
                 trainer.learn(windows)
                 seen += len(windows)
-        changes = [trainer.weights[name] - before for name, before in start.weights.items()]
-        yield _sparse(seen * np.concatenate([[1.0], *changes], axis=None))
-
-    borders = offsets_of([1, *(values.size for values in start.weights.values())])
-    total = _summed(texts.mapInArrow(learned, "index long, value double"), borders[-1])
-    _, *changes = np.split(total / max(total[0], 1), borders[1:-1])
-    return {
-        name: before + change.reshape(before.shape).astype(np.float32)
-        for (name, before), change in zip(start.weights.items(), changes)
-    }
+        yield _sparse(seen * np.append(trainer.state - state, 1.0))
+
+    total = _summed(rows.mapInArrow(learned, "index long, value double"), len(state) + 1)
+    return Trainer(like, classes, state + total[:-1] / max(total[-1], 1))

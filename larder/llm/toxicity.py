@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.boosting import Classifier, fit_classifier
-from larder.llm.frames import draw, rows_from_texts, stored, text_function, with_fields
+from larder.llm.frames import draw, rows_from_texts, stored, text_function, valid_text, with_fields
 from larder.llm.words import Words, lists, to_bytes
 
 FOLDS = 4
@@ -104,7 +104,7 @@ def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     def compute(texts: pa.Array) -> list:
         return [model.classifier.probabilities(features(texts, model.lexicon))]
 
-    return with_fields(documents, text_function(compute, "score double")("text"))
+    return with_fields(documents, text_function(compute, "score double")(valid_text()))
 
 
 def features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
@@ -172,7 +172,7 @@ def _labelled_sample(documents: DataFrame, labels: DataFrame, size: int) -> Data
     marks = stored(marks.dropna())
     thinned = marks.where(draw("doc_id") * marks.count() < 1.25 * size)
     chosen = F.broadcast(thinned.orderBy(draw("doc_id")).limit(size))
-    texts = documents.select(F.col("doc_id").cast("long"), "text").join(chosen, "doc_id")
+    texts = documents.select(F.col("doc_id").cast("long"), valid_text()).join(chosen, "doc_id")
     sample = texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
     return sample.withColumn("fold", F.pmod(F.hash("text"), F.lit(FOLDS)))
 
