@@ -13,20 +13,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PLAIN_DECIMAL = r"\A-?\d+(?:\.\d+)?\z"
+from larder.functions.json_limits import within_parser_limits
 
-_END_MARK = "larder:end"
+PLAIN_DECIMAL = r"\A-?\d+(?:\.\d+)?\z"
+REPEATED_NAMES_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
 
 def with_json(rows: DataFrame, document: str, text: str) -> DataFrame:
     """Parse column `text` into column `document`, for the other functions here to read from.
 
-    Spark's parser stops after the first value and overlooks whatever follows it. Parsing the text
-    as the first of two array elements exposes such a tail, because it displaces the second.
+    Of repeated names the last counts. Spark allows that only by a setting, which this turns on for
+    the session. Text that the parser refuses gets a second try without its oversized values.
+
+    The parser stops after the first value and overlooks whatever follows it. So the text is parsed
+    as an array's first element, with its own hash as the second, which any tail displaces.
     """
-    framed = f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))"""
-    whole = f"if(try_variant_get({document}, '$[1]', 'string') = '{_END_MARK}', {document}, NULL)"
-    return rows.withColumn(document, F.expr(framed)).withColumn(document, F.expr(whole))
+    rows.sparkSession.conf.set(REPEATED_NAMES_SETTING, "true")
+    seal = f"xxhash64({text})"
+    bodies = text, within_parser_limits(text)
+    attempts = [F.expr(f"try_parse_json(concat('[', {body}, ',', {seal}, ']'))") for body in bodies]
+    whole = f"if(try_variant_get({document}, '$[1]', 'bigint') = {seal}, {document}, NULL)"
+    return rows.withColumn(document, F.coalesce(*attempts)).withColumn(document, F.expr(whole))
 
 
 def text_field(document: str, path: str) -> Column:

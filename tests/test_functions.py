@@ -63,6 +63,8 @@ def test_text_fields_take_only_json_strings_from_whole_documents(spark):
         '{"a": "x"} tail': None,
         '{"a": "x"}, 1': None,
         '{"a": "x"}]': None,
+        '{"a": "x"},"larder:end"': None,
+        '{"a": "x"}, 0] tail': None,
         '{"a": "x",}': None,
         "{'a': 'x'}": None,
         '{"a": "x", "b": NaN}': None,
@@ -71,6 +73,32 @@ def test_text_fields_take_only_json_strings_from_whole_documents(spark):
     assert readings(spark, expected, json_fields.text_field("document", "$.a")) == expected
 
 
+def test_an_oversized_or_repeated_field_spares_the_others(spark, setting):
+    # These documents, and the broken variants of them, are made up for the test.
+    setting(json_fields.REPEATED_NAMES_SETTING, False)
+    deep = '[{"]": ' * 1100 + "1" + "}]" * 1100
+    valid = [
+        '"x": 1, "x": {"y": 1, "y": 2}',
+        f'"x": {"9" * 1100}',
+        f'"x": {deep}, "y": [{deep}, {deep}]',
+        f'"x": "{"s" * 20_100_000}"',
+        f'"{"n" * 60_000}": 1',
+    ]
+    broken = [
+        f'"x": {deep.replace("1", "1,")}',
+        f'"x": {deep[:-1]}',
+        f'"x": 0{"9" * 1100}',
+        f'"{"n" * 60_000}\\q": 1',
+    ]
+    texts = [(f'[{{"k": "[7", {odd}, "n": 2.4{"9" * 20}}}, {{"n": 3}}]',) for odd in valid + broken]
+    texts.append((f'[{{"k": "a", "k": "[7", "n": {"9" * 1100}}}, {{"n": 3.{"1" * 1100}}}]',))
+    rows = frame(spark, {"case": "int", "text": "string"}, [(n, *t) for n, t in enumerate(texts)])
+    parsed = json_fields.with_json(rows, "doc", "text")
+    elements = json_fields.explode_array(parsed, "doc", "$", texts=["k"], ints=["n"])
+    expected = [(case, *entry) for case in range(len(valid)) for entry in ((None, 3), ("[7", 2))]
+    assert tuples(elements, "case", "k", "n") == [*expected, (9, None, 3), (9, "[7", None)]
+
+
 def test_decimals_round_half_away_from_zero(spark):
     expected = {
         "2.345": Decimal("2.35"),
