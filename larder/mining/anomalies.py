@@ -29,7 +29,8 @@ SIGNALS = {
 
 # Peers differ by about an eighth at most. Ten digits then make fewer than 400 peer groups.
 BANDS_PER_UNIT = 8
-MIN_PEERS = 30
+# The norm of all orders weighs as much in a peer group's norm as this many of its own orders.
+PRIOR_PEERS = 10
 
 # The distance between the quartiles of a normal distribution, in standard deviations.
 NORMAL_QUARTILE_RANGE = 1.349
@@ -72,7 +73,7 @@ def order_anomalies(order_fact: DataFrame, lines: DataFrame, threshold: float =
 
 
 def _norms(signals: DataFrame) -> list[Row]:
-    """Each signal's median and spread in every large enough band, and overall under a null band."""
+    """Each signal's median and spread in every band, and overall under a null band."""
     scopes = [f"'{name}', bigint(NULL), {name}.value" for name in SIGNALS]
     scopes += [f"'{name}', {name}.band, nvl2({name}.band, {name}.value, NULL)" for name in SIGNALS]
     return (
@@ -83,10 +84,10 @@ def _norms(signals: DataFrame) -> list[Row]:
             F.expr("count(*) AS peers"),
             F.expr("percentile_approx(value, array(0.25, 0.5, 0.75), 500) AS q"),
         )
-        .where(f"band IS NULL OR peers >= {MIN_PEERS}")
         .selectExpr(
             "signal",
             "band",
+            "peers",
             "q[1] AS median",
             f"greatest((q[2] - q[0]) / {NORMAL_QUARTILE_RANGE}, {MIN_SPREAD}) AS spread",
         )
@@ -95,14 +96,17 @@ def _norms(signals: DataFrame) -> list[Row]:
 
 
 def _norm(signal: str, norms: list[Row]) -> str:
-    """SQL for the norm of an order's peers, or for that of all orders if it has too few."""
-    by_band = {
-        norm.band: f"struct({norm.median}D AS median, {norm.spread}D AS spread)"
-        for norm in norms
-        if norm.signal == signal
-    }
-    overall = by_band.pop(None, "struct(0D AS median, 1D AS spread)")
+    """SQL for the norm of an order's peers, drawn towards that of all orders the fewer they are."""
+    by_band = {norm.band: norm for norm in norms if norm.signal == signal}
+    overall = by_band.pop(None, Row(peers=0, median=0.0, spread=1.0))
+
+    def shrunk(norm: Row) -> str:
+        weight = norm.peers / (norm.peers + PRIOR_PEERS)
+        median = weight * norm.median + (1 - weight) * overall.median
+        spread = weight * norm.spread + (1 - weight) * overall.spread
+        return f"struct({median}D AS median, {spread}D AS spread)"
+
     if not by_band:
-        return overall
-    entries = ", ".join(f"{band}L, {norm}" for band, norm in by_band.items())
-    return f"coalesce(try_element_at(map({entries}), {signal}.band), {overall})"
+        return shrunk(overall)
+    entries = ", ".join(f"{band}L, {shrunk(norm)}" for band, norm in by_band.items())
+    return f"coalesce(try_element_at(map({entries}), {signal}.band), {shrunk(overall)})"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from larder.operators.components import with_component
 from larder.operators.cooccurrence import frequent_pairs
 from larder.operators.itemsets import frequent_subsets
-from larder.operators.lookup import Lookup, as_lookup
+from larder.operators.lookup import Lookup
 from larder.session import materialize
 
 MIN_PAIR_BASKETS = 3
@@ -40,21 +40,13 @@ class Baskets:
 
 def item_pairs(baskets: Baskets, min_baskets: int = MIN_PAIR_BASKETS) -> DataFrame:
     """The pairs in at least `min_baskets` baskets. `lift` is how much more often than by chance."""
-    items = as_lookup(baskets.items)
-    return (
-        frequent_pairs(baskets.sets, min_baskets)
-        .toDF("item_a", "item_b", "baskets_both")
-        .join(items.toDF("item_a", "baskets_a"), "item_a")
-        .join(items.toDF("item_b", "baskets_b"), "item_b")
-        .selectExpr(
-            "item_a",
-            "item_b",
-            "baskets_both",
-            "baskets_a",
-            "baskets_b",
-            f"double(baskets_both) * {baskets.count} / (double(baskets_a) * baskets_b) AS lift",
-        )
-    )
+    items = Lookup(baskets.items, "item_key")
+    pairs = frequent_pairs(baskets.sets, min_baskets).toDF("item_a", "item_b", "baskets_both")
+    for side in "ab":
+        counted = items.joined_to_derived(pairs.withColumn("item_key", F.col(f"item_{side}")))
+        pairs = counted.withColumnRenamed("baskets", f"baskets_{side}").drop("item_key")
+    lift = f"double(baskets_both) * {baskets.count} / (double(baskets_a) * baskets_b) AS lift"
+    return pairs.selectExpr("*", lift)
 
 
 def strong_pairs(baskets: Baskets, min_overlap_percent: int) -> DataFrame:

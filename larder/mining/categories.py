@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.lookup import as_lookup
+from larder.operators.lookup import Lookup
 from larder.session import materialize
 
 # How many items' worth of belief in the overall mix of categories a trait has to outweigh.
@@ -45,21 +45,17 @@ def predict_categories(current_items: DataFrame, held_out: Column) -> DataFrame:
 
     # Smoothing towards the prior gives an unseen combination the weight zero, so it needs no row.
     prior = F.col("size") / (examples or 1)
-    model = (
-        training.selectExpr("category", "explode(traits) AS trait")
-        .groupBy("category", "trait")
-        .count()
-        .join(as_lookup(sizes), "category")
-        .select(
-            "category",
-            "trait",
-            F.log(prior).alias("log_prior"),
-            F.log1p(F.col("count") / (SMOOTHING * prior)).alias("evidence"),
-        )
+    seen = training.selectExpr("category", "explode(traits) AS trait")
+    counts = Lookup(sizes, "category").joined_to_derived(seen.groupBy("category", "trait").count())
+    model = counts.select(
+        "category",
+        "trait",
+        F.log(prior).alias("log_prior"),
+        F.log1p(F.col("count") / (SMOOTHING * prior)).alias("evidence"),
     )
     likeliest = (
-        asked.selectExpr("item_key", "explode(traits) AS trait")
-        .join(as_lookup(model), "trait")
+        Lookup(model, "trait")
+        .joined_to(asked.selectExpr("item_key", "explode(traits) AS trait"))
         .groupBy("item_key", "category")
         .agg(F.expr("round(max(log_prior) + sum(evidence), 9) AS score"))
         .groupBy("item_key")

@@ -49,7 +49,7 @@ def approx_order_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The items in at least 1% of all baskets, with estimated counts."""
+    """The items in at least 1% of all baskets, with their counts."""
     return sketches.top_items(Star.in_folder(spark, data_dir).basket_lines)
 
 

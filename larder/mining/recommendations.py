@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.mining.baskets import Baskets, strong_pairs
 from larder.operators.latest import top_per_key
-from larder.operators.lookup import Lookup, as_lookup
+from larder.operators.lookup import Lookup
 from larder.operators.running import sum_before, with_running
 from larder.operators.slices import plan_slices
 from larder.operators.stack import union_all
@@ -41,12 +41,12 @@ def recommend(entries: DataFrame, as_of: date, count: int = 10) -> DataFrame:
     breadth, popularity, partners = concurrently(
         entries.sparkSession,
         lambda: Lookup(own_items, "customer_id"),
-        lambda: as_lookup(_popularity(past, as_of)),
-        lambda: as_lookup(_partners(Baskets(past))),
+        lambda: Lookup(_popularity(past, as_of), "item_key"),
+        lambda: Lookup(_partners(Baskets(past)), "item_key"),
     )
 
-    popular = _leading_ranks(breadth.rows, count).join(popularity, "rank")
-    paired = breadth.joined_to(bought).join(partners, "item_key")
+    popular = Lookup(popularity.rows, "rank").joined_to_derived(_leading_ranks(breadth.rows, count))
+    paired = partners.joined_to_derived(breadth.joined_to(bought))
     mean_chance = f"CAST(chance / own_items AS {_WEIGHT})"
     leads = union_all(
         rows.toDF("customer_id", "item_key", "chance", "own")
@@ -56,12 +56,13 @@ def recommend(entries: DataFrame, as_of: date, count: int = 10) -> DataFrame:
             bought.selectExpr("customer_id", "item_key", "NULL", "true"),
         )
     )
-    scored = (
+    unbought = (
         leads.groupBy("customer_id", "item_key")
         .agg(F.expr("sum(chance) AS chance"), F.expr("any(own) AS own"))
         .where("NOT own")
-        .join(popularity, "item_key")
-        .selectExpr("customer_id", "item_key", "share + double(chance) AS score")
+    )
+    scored = popularity.joined_to_derived(unbought).selectExpr(
+        "customer_id", "item_key", "share + double(chance) AS score"
     )
     best = top_per_key(scored, ["customer_id"], [F.desc("score"), "item_key"], count, "item_rank")
     return best.select("customer_id", "item_rank", "item_key", "score")

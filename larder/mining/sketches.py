@@ -15,10 +15,6 @@ REGISTER_BITS = 15
 QUANTILE_ACCURACY = 2_000
 PERCENTS = (50, 90, 99)
 
-# A frequent-items sketch miscounts by less than 4 / TRACKED_ITEMS of all entries.
-TRACKED_ITEMS = 20_000
-SKETCHES_PER_MERGE = 100
-
 DAILY_CUSTOMER_SKETCHES = Table(
     "summaries",
     "daily_customer_sketches",
@@ -83,38 +79,19 @@ def order_quantiles(order_fact: DataFrame) -> DataFrame:
     )
 
 
-def top_items(entries: DataFrame, min_percent: int = 1, tracked: int = TRACKED_ITEMS) -> DataFrame:
-    """The items in at least `min_percent` of all baskets, with estimates of how many.
+def top_items(entries: DataFrame, min_percent: int = 1) -> DataFrame:
+    """The items in at least `min_percent` of all baskets, and in how many.
 
-    No such item is missed, and no count is off by more than a tenth of that share. Sketches spare
-    shuffling the long tail of items. Their error grows with the length of the baskets, so if those
-    turn out too long for the promise, the items are counted exactly instead.
+    This one needs no sketch. Each task sums its own baskets per item before the shuffle, which
+    collapses the best sellers and leaves no error at any size.
     """
-    baskets = (
+    counts = materialize(
         entries.groupBy("order_id")
         .agg(F.expr("collect_set(item_key) AS items"))
         .selectExpr("posexplode(items) AS (index, item_key)")
+        .groupBy("item_key")
+        .agg(F.expr("count(*) AS baskets"), F.expr("count_if(index = 0) AS first_in_basket"))
     )
-    # Each task sketches its own rows, and no task has to merge more than a few of the sketches.
-    sketches = materialize(
-        baskets.withColumn("team", F.expr(f"spark_partition_id() div {SKETCHES_PER_MERGE}"))
-        .groupBy("team")
-        .agg(
-            F.expr("count(*) AS entries"),
-            F.expr("count_if(index = 0) AS baskets"),
-            F.expr(f"approx_top_k(item_key, {tracked}, {tracked}) AS leaders"),
-        )
-    )
-    totals = sketches.select(total("entries", "bigint"), total("baskets", "bigint"))
-    entry_count, total_baskets = totals.first()
-    needed = total_baskets * min_percent / 100
-    error = 4 * entry_count // tracked
-    if error <= needed / 10:
-        counts = sketches.selectExpr("inline(leaders)").groupBy("item").sum("count")
-    else:
-        counts, error = baskets.groupBy("item_key").count(), 0
-    return (
-        counts.toDF("item_key", "baskets")
-        .where(F.col("baskets") >= needed - error)
-        .selectExpr("*", f"{total_baskets}L AS total_baskets")
-    )
+    [total_baskets] = counts.select(total("first_in_basket", "bigint")).first()
+    common = counts.where(F.col("baskets") * 100 >= total_baskets * min_percent)
+    return common.selectExpr("item_key", "baskets", f"{total_baskets}L AS total_baskets")

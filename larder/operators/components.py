@@ -10,7 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.lookup import as_lookup
+from larder.operators.lookup import Lookup
 from larder.session import materialize
 
 
@@ -24,7 +24,7 @@ def with_component(vertices: DataFrame, vertex: str, edges: DataFrame) -> DataFr
     for step in count():
         if remaining.isEmpty():
             break
-        merges = as_lookup(_merges(remaining, step))
+        merges = Lookup(_merges(remaining, step), "_vertex")
         labelled = _follow(labelled, "component", merges)
         contracted = _follow(_follow(remaining, "a", merges), "b", merges).where("a != b")
         undirected = contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
@@ -39,9 +39,9 @@ def _merges(edges: DataFrame, step: int) -> DataFrame:
     return neighbours.groupBy("_vertex").agg(F.expr(f"{first} AS _merged_into"))
 
 
-def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+def _follow(rows: DataFrame, column: str, merges: Lookup) -> DataFrame:
     return (
-        rows.join(merges, F.expr(f"{column} = _vertex"), "left")
+        merges.joined_to_derived(rows.withColumn("_vertex", F.col(column)), "left")
         .withColumn(column, F.coalesce("_merged_into", column))
-        .drop(*merges.columns)
+        .drop(*merges.rows.columns)
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.operators.lookup import as_lookup
+from larder.operators.slices import Slices
 
 WEEKS_IN_CYCLE = 256
 
@@ -19,12 +20,16 @@ def interval_join(
     start: str,
     end: str,
     how: Literal["inner", "left"] = "inner",
+    slices: Slices = Slices(),
 ) -> DataFrame:
     """Join each point to every range of its key with `start <= at <= end`.
 
     The week is made part of the join key, so a point meets only the ranges near it and a hot key
     spreads over many tasks. Weeks are numbered in a cycle of about five years, which bounds the
     copies of a range that ends in the far future. The dates themselves decide the match.
+
+    A week of a best seller can still be too much for one task. So the points of a key that is cut
+    in `slices` are dealt into that many groups, each with its own copy of the key's ranges.
     """
     first, last = _week(start), _week(end)
     weeks = f"sequence({first}, least({last}, {first} + {WEEKS_IN_CYCLE - 1}))"
@@ -38,7 +43,12 @@ def interval_join(
         f" AND pmod({_week(at)}, {WEEKS_IN_CYCLE}) = pmod(_week, {WEEKS_IN_CYCLE})"
         f" AND {at} >= {start} AND {at} <= {end}"
     )
-    return points.join(spread, matches, how).drop("_range_key", "_week")
+    if slices:
+        points = points.withColumn("_group", F.pmod(F.hash(*points.columns), slices.count(key)))
+        groups = F.sequence(F.lit(0), slices.count("_range_key") - 1)
+        spread = spread.withColumn("_range_group", F.explode(groups))
+        matches &= F.expr("_group = _range_group")
+    return points.join(spread, matches, how).drop("_range_key", "_week", "_group", "_range_group")
 
 
 def with_period_start(ranges: DataFrame, *, key: str, start: str, end: str) -> DataFrame:

@@ -13,6 +13,9 @@ from larder.operators.lookup import sized
 from larder.operators.stack import union_all
 from larder.session import materialize
 
+# A long set is continued from this many of its members in one task.
+STARTS_PER_ROW = 64
+
 
 def frequent_subsets(sets: DataFrame, min_count: int) -> DataFrame:
     """Every non-empty `subset` that at least `min_count` sets hold, sorted, with that `count`.
@@ -53,7 +56,12 @@ def _extend(rows: DataFrame, extensions: DataFrame) -> DataFrame:
     return (
         rows.join(sized(extensions.selectExpr("prefix", "extensions.member AS frequent")), "prefix")
         .withColumn("rest", computed_once(F.array_intersect("frequent", "rest")))
-        .selectExpr("prefix", "weight", "rest", "posexplode(rest) AS (index, member)")
+        .where("size(rest) > 1")
+        .withColumn("first", F.expr(f"explode(sequence(0, size(rest) - 2, {STARTS_PER_ROW}))"))
+        .groupBy("prefix", "rest", "first")
+        .agg(F.sum("weight").alias("weight"))
+        .selectExpr("*", f"posexplode(slice(rest, first + 1, {STARTS_PER_ROW})) AS (step, member)")
+        .withColumn("index", F.expr("first + step"))
         .where("index + 1 < size(rest)")
         .groupBy(
             F.expr("array_append(prefix, member) AS prefix"),

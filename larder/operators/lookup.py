@@ -11,6 +11,8 @@ from larder.session import materialize
 
 BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 
+JoinType = Literal["inner", "left"]
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that the session allows a broadcast to have; negative if it allows none."""
@@ -21,8 +23,11 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure `rows`, as JSON text, against the session's limit. Spark itself only estimates."""
+    limit = broadcast_limit(rows.sparkSession)
+    if limit < 0:
+        return False
     [(size,)] = rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").collect()
-    return size <= broadcast_limit(rows.sparkSession)
+    return size <= limit
 
 
 def sized(rows: DataFrame) -> DataFrame:
@@ -44,7 +49,7 @@ def as_lookup(rows: DataFrame) -> DataFrame:
 
 
 class Lookup:
-    """Derived rows, one per key, for joining to stored tables in which some keys are hot.
+    """Derived rows, few per key, for joining to stored tables in which some keys are hot.
 
     If the rows are too many to broadcast, only those of the table's hot keys are, whose number is
     bounded. The table's rows with these keys stay where they lie, and the others are shuffled.
@@ -55,7 +60,7 @@ class Lookup:
         self._key = key
         self._is_small = fits_broadcast(self.rows)
 
-    def joined_to(self, table: DataFrame, how: Literal["inner", "left"] = "inner") -> DataFrame:
+    def joined_to(self, table: DataFrame, how: JoinType = "inner") -> DataFrame:
         """The rows of `table`, which has to be cheap to read again, with the lookup's columns."""
         if self._is_small:
             return table.join(F.broadcast(self.rows), self._key, how)
@@ -65,3 +70,7 @@ class Lookup:
         is_hot = is_among(self._key, hot_keys)
         hot = table.where(is_hot).join(F.broadcast(self.rows.where(is_hot)), self._key, how)
         return hot.union(table.where(~is_hot).join(self.rows.hint("merge"), self._key, how))
+
+    def joined_to_derived(self, rows: DataFrame, how: JoinType = "inner") -> DataFrame:
+        """Like `joined_to`, for rows that take work. They are checkpointed if read repeatedly."""
+        return self.joined_to(rows if self._is_small else materialize(rows), how)

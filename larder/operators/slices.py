@@ -10,6 +10,7 @@ any set of cuts gives the same results.
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 from math import ceil
@@ -60,6 +61,15 @@ class Slices:
         """Whether the row's key has more than one slice."""
         return is_among(key, {json.loads(cut).get("c0") for cut in self.cuts})
 
+    def count(self, key: str) -> Column:
+        """How many slices the row's key has."""
+        cuts = Counter(json.loads(cut).get("c0") for cut in self.cuts)
+        found = F.when(F.isnull(key), cuts.pop(None, 0))
+        if cuts:
+            by_key = F.create_map(*[F.lit(part) for entry in cuts.items() for part in entry])
+            found = found.when(self.is_cut(key), by_key[F.col(key)])
+        return found.otherwise(0) + 1
+
     def number(self, rows: DataFrame, *position: str) -> Column:
         """The slice of each row. Within a key it never falls as the position rises."""
         return self._cuts_below(rows, position, or_at=True)

@@ -2,7 +2,6 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from math import ceil
 
 import pytest
 
@@ -50,14 +49,13 @@ def test_quantiles_are_real_values_at_nearly_the_right_rank(spark, data_dir):
         assert any(abs(place - count * percent / 100) <= 0.002 * count + 1 for place in places)
 
 
-@pytest.mark.parametrize("tracked", [sketches.TRACKED_ITEMS, 8])
-def test_no_common_item_is_missed_even_if_the_sketch_is_too_small(spark, data_dir, tracked):
+def test_no_common_item_is_missed(spark, data_dir):
     orders, items = defined(data_dir, "basket_items").to_pydict().values()
-    found = sketches.top_items(Star.in_folder(spark, data_dir).basket_lines, tracked=tracked)
+    found = sketches.top_items(Star.in_folder(spark, data_dir).basket_lines)
     assert_top_items(tuples(found), Counter(items), len(set(orders)))
 
 
-def test_common_items_stand_out_from_a_tail_that_overflows_the_sketch(spark):
+def test_common_items_stand_out_from_a_long_tail(spark):
     baskets = 200_000
     entries = spark.range(baskets).selectExpr(
         "id AS order_id", "if(id % 100 < 3, concat('common ', id % 100), string(id)) AS item_key"
@@ -67,9 +65,5 @@ def test_common_items_stand_out_from_a_tail_that_overflows_the_sketch(spark):
 
 
 def assert_top_items(found: list[tuple], truth: Counter, baskets: int) -> None:
-    reported = {item for item, _, _ in found}
-    assert {item for item, count in truth.items() if 100 * count >= baskets} <= reported
-    for item, estimate, total_baskets in found:
-        assert total_baskets == baskets
-        assert truth[item] >= 0.008 * baskets
-        assert abs(estimate - truth[item]) <= ceil(0.002 * baskets)
+    common = [(item, count, baskets) for item, count in truth.items() if 100 * count >= baskets]
+    assert found == sorted(common)

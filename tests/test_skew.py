@@ -1,13 +1,19 @@
 """With about half of all rows under one key, no task gets even a quarter of them."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.mining.categories import predict_categories
+from larder.mining.recommendations import recommend
 from larder.models.orders import order_states
 from larder.models.star import Star
+from larder.operators.components import with_component
+from larder.operators.intervals import interval_join
 from larder.operators.lookup import BROADCAST_SETTING, Lookup
-from larder.operators.slices import SLICE_ROWS_SETTING
+from larder.operators.slices import SLICE_ROWS_SETTING, plan_slices
 from larder.reports.customers import customer_slices, order_sequence
 from larder.session import materialize
 from larder.sources.feeds import Feeds
@@ -77,3 +83,50 @@ def test_a_lookup_too_large_to_broadcast_leaves_hot_keys_where_they_lie(cluster,
     joined = materialize(Lookup(counts, "key").joined_to(rows, how))
     assert_same_rows(joined, rows.join(counts, "key", how))
     assert largest_share(joined, F.spark_partition_id()) < 1 / 4
+
+
+def test_a_hot_week_of_a_hot_item_is_spread_in_the_interval_join(cluster):
+    day = "DATE '2024-01-03'"
+    points = cluster.range(3000).selectExpr("if(id % 2 = 0, 0, id) AS key", f"{day} AS day", "id")
+    ranges = cluster.range(3000).selectExpr("id AS key", f"{day} AS first", f"{day} + 9 AS last")
+    slices = plan_slices(points, lambda rows: rows)
+    joined = materialize(
+        interval_join(points, ranges, key="key", at="day", start="first", end="last", slices=slices)
+    )
+    assert_same_rows(joined.select(*points.columns), points)
+    assert largest_share(joined, F.spark_partition_id()) < 1 / 4
+
+
+def categories_of_one_brand(rows: DataFrame) -> DataFrame:
+    alike = [f"1 AS {name}" for name in ("brand_name", "vat_rate", "item_category")]
+    unknown = [f"int(NULL) AS {name}" for name in ("weight_in_grams", "product_base_price")]
+    items = rows.selectExpr("id AS item_key", "'' AS product_name", *alike, *unknown)
+    return predict_categories(items, F.expr("item_key % 2 = 0"))
+
+
+def recommendations_of_two_items(rows: DataFrame) -> DataFrame:
+    time = "TIMESTAMP_NTZ '2024-01-01' AS order_timestamp"
+    entries = rows.selectExpr("id AS order_id", "id AS customer_id", "id % 2 AS item_key", time)
+    return recommend(entries, date(2024, 2, 1), count=1)
+
+
+def components_of_a_star(rows: DataFrame) -> DataFrame:
+    return with_component(rows, "id", rows.selectExpr("0L", "id"))
+
+
+@pytest.mark.parametrize(
+    "job", [categories_of_one_brand, recommendations_of_two_items, components_of_a_star]
+)
+def test_no_lookup_of_a_mining_job_piles_a_hot_key_into_one_task(cluster, monkeypatch, job):
+    shares, join = [], Lookup.joined_to
+
+    def measured(lookup: Lookup, *arguments) -> DataFrame:
+        joined = materialize(join(lookup, *arguments))
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+        if sum(sizes) >= 500:
+            shares.append(max(sizes) / sum(sizes))
+        return joined
+
+    monkeypatch.setattr(Lookup, "joined_to", measured)
+    job(cluster.range(1000, numPartitions=8))
+    assert 0 < max(shares) < 1 / 4
