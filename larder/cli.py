@@ -13,29 +13,32 @@ from larder import tables
 from larder.models.calendar import Calendar
 from larder.models.star import Star
 from larder.plans.build import build_report, build_warehouse, land_new_arrivals
-from larder.plans.csv_load import build_from_csv
-from larder.plans.incremental import ScheduledRun
+from larder.plans.csv_load import build_from_csv, load_from_csv
+from larder.plans.incremental import ScheduledRun, mark_figure
 from larder.plans.merge import merge_delivery, restate_order_items
-from larder.quality.suite import run_suite
+from larder.plans.strict import build_strictly
+from larder.quality.gate import run_gate
+from larder.quality.suite import SuiteOutcome, run_suite
 from larder.queries import QUERIES
 from larder.session import get_session
-from larder.sources.csv_files import read_csv_lines, stream_csv_lines
+from larder.sources.csv_files import list_csv_files, read_csv_lines, stream_csv_lines
 from larder.sources.feeds import ITEM_LOGS, PURCHASE_LOGS, Feeds, stream_feed
 from larder.storage.table import KeyViolation, SchemaMismatch
 from larder.storage.warehouse import Batch, Warehouse
 from larder.streaming import core_tables, landing, monitors
 
-# For each stream: how it is read, from which feed, and the job that consumes it.
+# For each stream: how it is read, from which feeds, and the job that consumes it.
 STREAMS = {
-    "items": (stream_feed, ITEM_LOGS, core_tables.keep_item_dimensions),
+    "warehouse": (stream_feed, [ITEM_LOGS, PURCHASE_LOGS], core_tables.keep_warehouse),
+    "items": (stream_feed, [ITEM_LOGS], core_tables.keep_item_dimensions),
     "orders": (
         stream_feed,
-        PURCHASE_LOGS,
+        [PURCHASE_LOGS],
         partial(core_tables.keep_orders, lines=True, customers=True),
     ),
-    "hourly": (stream_feed, PURCHASE_LOGS, monitors.monitor_hourly_orders),
-    "quality": (stream_feed, PURCHASE_LOGS, monitors.monitor_feed_quality),
-    "csv": (stream_csv_lines, PURCHASE_LOGS, landing.land_purchase_files),
+    "hourly": (stream_feed, [PURCHASE_LOGS], monitors.monitor_hourly_orders),
+    "quality": (stream_feed, [PURCHASE_LOGS], monitors.monitor_feed_quality),
+    "csv": (stream_csv_lines, [PURCHASE_LOGS], landing.land_purchase_files),
 }
 
 OPTIONS = {
@@ -60,6 +63,8 @@ OPTIONS = {
         "metavar": ("FOUND", "DECLARED"),
         "help": "accept a CSV column under another name",
     },
+    "--strict": {"action": "store_true", "help": "publish only the tables that pass their tests"},
+    "--keep": {"type": int, "default": 2, "help": "how many commits of each table stay readable"},
     "--every": {"help": "keep polling at an interval such as '5 minutes'"},
     "--out": {"help": "write the result to this new Parquet folder instead of showing it"},
     "--rows": {"type": int, "default": 40, "help": "how many rows to show"},
@@ -69,62 +74,81 @@ OPTIONS = {
 }
 
 
-def build(spark: SparkSession, args: Namespace) -> None:
+def build(spark: SparkSession, args: Namespace) -> int:
     """Build all layers in full, replacing what is there."""
     warehouse, calendar = Warehouse(spark, args.warehouse), Calendar(*args.calendar)
     if args.csv:
         lines_of = partial(read_csv_lines, spark, args.feeds, renames=dict(args.rename))
-        build_from_csv(warehouse, lines_of, calendar)
+        job = partial(build_from_csv, lines_of=lines_of, calendar=calendar)
     else:
-        build_warehouse(warehouse, Feeds.in_folder(spark, args.feeds), calendar)
+        job = partial(build_warehouse, feeds=Feeds.in_folder(spark, args.feeds), calendar=calendar)
+    if args.strict:
+        return _verdict(build_strictly(warehouse, job))
+    job(warehouse)
     build_report(warehouse).show(truncate=False)
+    return 0
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Load what lies above each table's high-water mark."""
-    seen = Feeds.in_folder(spark, args.feeds).arrived(before=args.before)
-    run = ScheduledRun(Warehouse(spark, args.warehouse), seen, args.run, Calendar(*args.calendar))
-    run.load_all()
-    land_new_arrivals(run.warehouse, seen)
-    run.report().show(truncate=False)
+    warehouse, calendar = Warehouse(spark, args.warehouse), Calendar(*args.calendar)
+    if args.csv:
+        files_of = partial(list_csv_files, spark, args.feeds)
+        lines_of = partial(read_csv_lines, spark, args.feeds, renames=dict(args.rename))
+        load_from_csv(warehouse, files_of, lines_of, args.run, calendar)
+    else:
+        seen = Feeds.in_folder(spark, args.feeds).arrived(before=args.before)
+        ScheduledRun(warehouse, seen, args.run, calendar).load_all()
+        land_new_arrivals(warehouse, seen)
+    build_report(warehouse, mark_figure).show(truncate=False)
 
 
 def merge(spark: SparkSession, args: Namespace) -> None:
-    """Merge a delivery, late rows included, so that the core tables equal a full rebuild."""
+    """Merge a delivery, late rows included, so that all tables equal a full rebuild."""
     delivery = Feeds.in_folder(spark, args.feeds).arrived(args.since, args.before)
     warehouse = Warehouse(spark, args.warehouse)
     merge_delivery(warehouse, delivery, Batch("merge", args.run), Calendar(*args.calendar))
-    land_new_arrivals(warehouse, delivery)
 
 
 def restate(spark: SparkSession, args: Namespace) -> None:
     """Repair the line fact from the complete feeds, and count the changes."""
-    right_lines = Star(Feeds.in_folder(spark, args.feeds)).order_item_fact
+    right_lines = Star(Feeds.in_folder(spark, args.feeds)).priced_lines
     changes = restate_order_items(Warehouse(spark, args.warehouse), right_lines)
     changes.groupBy("action").count().show()
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a stream over the files that have arrived, resuming from its checkpoint."""
-    read, feed, start = STREAMS[args.stream]
-    rows = read(spark, args.feeds, feed)
-    start(rows, Warehouse(spark, args.warehouse), args.every).awaitTermination()
+    read, feeds, start = STREAMS[args.stream]
+    live = Feeds(spark, partial(read, spark, args.feeds)).arrived(args.since)
+    streams = [live[feed] for feed in feeds]
+    start(*streams, Warehouse(spark, args.warehouse), args.every).awaitTermination()
 
 
 def test(spark: SparkSession, args: Namespace) -> int:
-    """Run the data tests on the stored tables. The exit status is 1 if any fails."""
-    outcome = run_suite(Warehouse(spark, args.warehouse))
-    outcome.results.show(truncate=False)
-    return 0 if outcome.passed else 1
+    """Run the sixteen row tests on the stored tables. The exit status is 1 if any fails."""
+    return _verdict(run_suite(Warehouse(spark, args.warehouse)))
+
+
+def gate(spark: SparkSession, args: Namespace) -> int:
+    """Run those and the tests of keys, references, formats, versions, grain and columns."""
+    return _verdict(run_gate(Warehouse(spark, args.warehouse)))
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite all tables into even files, and print the folders that are no longer used."""
+    """Rewrite all tables into even files."""
     warehouse = Warehouse(spark, args.warehouse)
-    declared = {str(table): table for table in tables.CORE_TABLES}
+    declared = {str(table): table for table in (*tables.CORE_TABLES, tables.STAGED_ITEM_LOGS)}
     for table in warehouse.stored_tables():
         warehouse.compact(declared.get(str(table), table))
-        print(*warehouse.unused_folders(table), sep="\n")
+
+
+def expired(spark: SparkSession, args: Namespace) -> None:
+    """Print the old commits and data files that can be removed while no job is running."""
+    warehouse = Warehouse(spark, args.warehouse)
+    for table in warehouse.stored_tables():
+        for path in warehouse.expired_paths(table, args.keep):
+            print(path)
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:
@@ -142,13 +166,15 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 
 COMMANDS: dict[Callable[[SparkSession, Namespace], int | None], tuple[str, ...]] = {
-    build: ("--feeds", "--warehouse", "--csv", "--rename", "--calendar"),
-    load: ("--feeds", "--warehouse", "--run", "--before", "--calendar"),
+    build: ("--feeds", "--warehouse", "--csv", "--rename", "--calendar", "--strict"),
+    load: ("--feeds", "--warehouse", "--run", "--before", "--csv", "--rename", "--calendar"),
     merge: ("--feeds", "--warehouse", "--run", "--since", "--before", "--calendar"),
     restate: ("--feeds", "--warehouse"),
-    stream: ("stream", "--feeds", "--warehouse", "--every"),
+    stream: ("stream", "--feeds", "--warehouse", "--since", "--every"),
     test: ("--warehouse",),
+    gate: ("--warehouse",),
     compact: ("--warehouse",),
+    expired: ("--warehouse", "--keep"),
     sql: ("statement", "--warehouse", "--out", "--rows"),
     query: ("query", "--data", "--out", "--rows"),
 }
@@ -182,6 +208,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _verdict(outcome: SuiteOutcome) -> int:
+    outcome.results.show(100, truncate=False)
+    return 0 if outcome.passed else 1
+
+
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.out:
         result.write.parquet(args.out)

@@ -18,17 +18,23 @@ def log_slices(item_logs: DataFrame) -> Slices:
     return plan_slices(item_logs, lambda logs: logs.select("item_key", log_time).where(PLACED))
 
 
+def parsed_log_slices(parsed_logs: DataFrame) -> Slices:
+    """Like `log_slices`, for logs that are stored parsed."""
+    return plan_slices(parsed_logs, lambda logs: logs.select("item_key", "log_time"))
+
+
 def version_slices(history: DataFrame) -> Slices:
     """Like `log_slices`, for a history that is already stored."""
     return plan_slices(history, lambda versions: versions.select("item_key", "record_valid_from"))
 
 
-def item_history(parsed_logs: DataFrame, slices: Slices) -> DataFrame:
+def item_history(parsed_logs: DataFrame, slices: Slices, *extras: str) -> DataFrame:
     """One row per version: a priced log, valid from its time until the item's next log.
 
     Of logs at the same instant the greatest id prevails. A log without a price is no version, but
     it still ends the one before it: the item is off sale until its next priced log. A version
-    without a net price borrows the one logged with the version before it.
+    without a net price borrows the one logged with the version before it. `extras` names further
+    columns of the logs to keep.
     """
     # The struct lets a version hand on a net price of null, which stops the search further back.
     handed_on = F.expr("if(product_base_price IS NULL, NULL, struct(product_base_price_ex_vat))")
@@ -48,7 +54,7 @@ def item_history(parsed_logs: DataFrame, slices: Slices) -> DataFrame:
             ),
         }
     )
-    return ITEM_HISTORY.project(versions)
+    return versions.selectExpr(*ITEM_HISTORY.columns, *extras)
 
 
 def history_of_logs(item_logs: DataFrame, slices: Slices) -> DataFrame:

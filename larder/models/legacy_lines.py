@@ -4,7 +4,6 @@ Those rules read only the first entries of a basket, count both ends of a versio
 row for every promotion, and leave orders without a customer unpriced. Line ids therefore repeat.
 """
 
-from dataclasses import replace
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -13,32 +12,44 @@ from pyspark.sql import functions as F
 from larder.models.order_items import FROM_VERSION, PRODUCT_COLUMNS, closed_matches, with_line_keys
 from larder.models.promotions import with_all_promotions
 from larder.operators.slices import Slices
+from larder.session import materialize
+from larder.storage.table import Table
 from larder.tables import ORDER_ITEM_FACT
 
 Scope = Literal["order", "item"]
 
-BASKET_ENTRIES = 9
+# How many entries of a basket the legacy model reads.
+LEGACY_BASKET_ENTRIES = 9
 PAIRING_KEYS = {"order": ["order_id"], "item": ["order_id", "item_key"]}
 
-LEGACY_LINES = replace(ORDER_ITEM_FACT, layer="audit", name="legacy_order_lines").with_columns(
-    {"item_count": "int"}
+LEGACY_LINES = Table(
+    "audit",
+    "legacy_order_lines",
+    ORDER_ITEM_FACT.columns | {"item_count": "int"},
+    key="order_item_id",
+    stamped=True,
 )
 
 
 def legacy_lines(
-    entries: DataFrame, history: DataFrame, promotions: DataFrame, slices: Slices, scope: Scope
+    entries: DataFrame,
+    history: DataFrame,
+    promotions: DataFrame,
+    slices: Slices,
+    scope: Scope,
+    max_entries: int | None = None,
 ) -> DataFrame:
     """The distinct lines that result when entries are paired with products within `scope`.
 
     The legacy model pairs by `order` alone, so each entry also appears with the names and prices
-    of the order's other items. Pairing by `item` removes just that defect.
+    of the order's other items. Pairing by `item` removes that defect. Baskets are read whole,
+    unless `max_entries` cuts them short as that model does.
     """
     keys = PAIRING_KEYS[scope]
-    considered = (
-        entries.where(f"position <= {BASKET_ENTRIES}")
-        .withColumn("order_date", F.to_date("order_timestamp"))
-        .drop("position")
-    )
+    if max_entries is not None:
+        entries = entries.where(F.col("position") <= max_entries)
+    dated = entries.withColumn("order_date", F.to_date("order_timestamp"))
+    considered = materialize(dated.drop("position"))
     matches = closed_matches(
         considered.where("customer_id IS NOT NULL"), history, PRODUCT_COLUMNS.values(), slices
     )
@@ -46,7 +57,7 @@ def legacy_lines(
     distinct_promotions = promotions.groupBy(
         "item_key", "promo_id", "promo_start_date", "discount_in_percentage"
     ).agg(F.max("promo_end_date").alias("promo_end_date"))
-    products = with_all_promotions(matches, distinct_promotions).selectExpr(
+    products = with_all_promotions(matches, distinct_promotions, slices).selectExpr(
         *keys, *FROM_VERSION, "promo_id", "discount"
     )
     # Both sides are distinct before they multiply, so the larger result needs no further shuffle.

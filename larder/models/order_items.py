@@ -51,10 +51,12 @@ def priced_lines(
 ) -> DataFrame:
     """One row per order and item, with the columns of the order-line fact and the VAT rate.
 
-    Entries for the same item add up. A line for which no version was valid stays, without product
-    columns and without a promotion. The discount is reported and not taken off the prices.
+    Entries for the same item add up. An empty item key counts as none, since the line id could not
+    tell the two apart. A line for which no version was valid stays, without product columns and
+    without a promotion. The discount is reported and not taken off the prices.
     """
-    lines = entries.groupBy("order_id", "customer_id", "order_timestamp", "item_key").agg(
+    item = F.expr("nullif(item_key, '') AS item_key")
+    lines = entries.groupBy("order_id", "customer_id", "order_timestamp", item).agg(
         F.expr("sum(item_count) AS item_count")
     )
     timelines = {
@@ -71,7 +73,7 @@ def priced_lines(
         f"if({applies}, promotion.promo_id, NULL) AS promo_id",
         f"if({applies}, promotion.discount, 0) AS discount",
     )
-    return with_line_keys(described).selectExpr(*ORDER_ITEM_FACT.columns, "vat_rate")
+    return ORDER_ITEM_FACT.storable(with_line_keys(described))
 
 
 def entry_versions(entries: DataFrame, history: DataFrame, slices: Slices) -> DataFrame:

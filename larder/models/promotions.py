@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from larder.functions.keys import surrogate_key
 from larder.operators.asof import Timeline
 from larder.operators.intervals import interval_join
+from larder.operators.slices import Slices
 from larder.tables import PROMOTION_DIM
 
 # A promotion that can apply on at least one day.
@@ -50,12 +51,14 @@ def best_promotions(promotions: DataFrame) -> Timeline:
     return Timeline(ranges, "applies_from", "expires_at")
 
 
-def with_all_promotions(rows: DataFrame, promotions: DataFrame) -> DataFrame:
+def with_all_promotions(rows: DataFrame, promotions: DataFrame, slices: Slices) -> DataFrame:
     """Repeat each row for every promotion of its `item_key` that runs on its `order_date`.
 
     Adds `had_promotion`, `promo_id` and `discount`. A row without any stays, with discount 0.
     """
-    joined = interval_join(rows, promotions, at="order_date", how="left", **PROMOTION_RANGE)
+    joined = interval_join(
+        rows, promotions, at="order_date", how="left", slices=slices, **PROMOTION_RANGE
+    )
     return joined.selectExpr(
         *rows.columns,
         "promo_id IS NOT NULL AS had_promotion",

@@ -54,7 +54,7 @@ def promotion_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = star.basket_lines.selectExpr(
         "order_id", "position", "item_key", "to_date(order_timestamp) AS order_date"
     )
-    return promotions.with_all_promotions(entries, star.promotion_dim)
+    return promotions.with_all_promotions(entries, star.promotion_dim, star.basket_slices)
 
 
 def _item_logs(spark: SparkSession, data_dir: str) -> DataFrame:

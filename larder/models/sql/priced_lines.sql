@@ -1,7 +1,8 @@
 -- The order-line fact, with the VAT rate of the version that priced each line.
 WITH lines AS (
-    SELECT customer_id, order_id, item_key AS item_id, order_timestamp::DATE AS order_date,
-           order_timestamp, sum(item_count)::BIGINT AS item_count
+    SELECT customer_id, order_id, nullif(item_key, '') AS item_id,
+           order_timestamp::DATE AS order_date, order_timestamp,
+           sum(item_count)::BIGINT AS item_count
     FROM $basket_lines
     GROUP BY ALL
 )

@@ -1,5 +1,6 @@
 """The star schema wired together, either derived from the feeds or read from a warehouse."""
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from larder.models.calendar import Calendar
 from larder.models.legacy_lines import Scope, legacy_lines
 from larder.operators.lookup import Lookup
 from larder.operators.slices import Slices
-from larder.session import concurrently
+from larder.session import concurrently, materialize
 from larder.sources.feeds import Feed, Feeds
 from larder.storage.table import LOAD_TIME, Table
 from larder.storage.warehouse import Warehouse
@@ -38,18 +39,28 @@ class Star:
         """One of the core tables."""
         return getattr(self, table.name)
 
+    def sharing_inputs(self) -> "Star":
+        """Compute the winning orders and the history now, for a job that reads many tables."""
+        self.orders, self.item_history = concurrently(
+            self.spark, lambda: materialize(self.orders), lambda: materialize(self.item_history)
+        )
+        return self
+
     @cached_property
     def log_slices(self) -> Slices:
         """Cuts for the items that are oversized in logs."""
         return items.log_slices(self.feeds.item_logs)
 
+    @cached_property
+    def basket_slices(self) -> Slices:
+        """Cuts for the items that are oversized in orders."""
+        return order_items.basket_slices(self.staged_orders)
+
     @cached_property
     def item_slices(self) -> Slices:
         """Cuts for the items that are oversized in logs, in orders or in both."""
         by_logs, by_orders = concurrently(
-            self.spark,
-            lambda: self.log_slices,
-            lambda: order_items.basket_slices(self.staged_orders),
+            self.spark, lambda: self.log_slices, lambda: self.basket_slices
         )
         return by_logs | by_orders
 
@@ -106,24 +117,33 @@ class Star:
     def order_item_fact(self) -> DataFrame:
         return ORDER_ITEM_FACT.project(self.priced_lines)
 
-    def legacy_lines(self, scope: Scope) -> DataFrame:
+    def legacy_lines(self, scope: Scope, max_entries: int | None = None) -> DataFrame:
         """The lines that the legacy rules would give."""
         slices = self.item_slices
-        return legacy_lines(self.basket_lines, self.item_history, self.promotion_dim, slices, scope)
+        sources = self.basket_lines, self.item_history, self.promotion_dim
+        return legacy_lines(*sources, slices, scope, max_entries)
 
 
 class StoredStar(Star):
     """The core tables as a warehouse holds them. Its raw layer stands in for the feeds."""
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, read: Callable[[Table], DataFrame] | None = None):
         def open_feed(feed: Feed) -> DataFrame:
             return warehouse.read(warehouse.as_stored(raw_table(feed, {}))).drop(LOAD_TIME)
 
+        self._warehouse = warehouse
         for table in CORE_TABLES:
-            setattr(self, table.name, warehouse.read(table))
+            setattr(self, table.name, (read or warehouse.read)(table))
         span = self.calendar_dim.selectExpr("min(calendar_date)", "max(calendar_date)").first()
         super().__init__(Feeds(warehouse.spark, open_feed), Calendar(*span))
 
+    @cached_property
+    def priced_lines(self) -> DataFrame:
+        return self._warehouse.read(ORDER_ITEM_FACT, *ORDER_ITEM_FACT.carried)
+
+    def sharing_inputs(self) -> "Star":
+        return self
+
     def history_of_items(self, wanted: DataFrame) -> DataFrame:
         return _of_items(self.item_history, wanted)
 

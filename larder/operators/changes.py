@@ -1,6 +1,6 @@
 """The difference between two states of a keyed table."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -13,13 +13,11 @@ def row_changes(
     The structs `old` and `new` hold the two rows. Nulls are equal, and a column named in
     `tolerances` may differ by that fraction of its size.
     """
-    tolerances = tolerances or {}
     whole_row = f"struct({', '.join(old.columns)})"
-    unchanged = " AND ".join(_same(column, tolerances.get(column)) for column in old.columns)
     return (
         old.selectExpr(key, f"{whole_row} AS old")
         .join(new.selectExpr(key, f"{whole_row} AS new"), key, "full")
-        .where(f"NOT ({unchanged})")
+        .where(differs_in(old.columns, tolerances or {}))
         .selectExpr(
             key,
             """CASE WHEN old IS NULL THEN 'insert'
@@ -31,6 +29,11 @@ def row_changes(
     )
 
 
+def differs_in(columns: Iterable[str], tolerances: Mapping[str, float]) -> str:
+    """SQL for whether the structs `old` and `new` differ in any of the columns."""
+    return f"NOT ({' AND '.join(_same(column, tolerances.get(column)) for column in columns)})"
+
+
 def _same(column: str, tolerance: float | None) -> str:
     before, after = f"old.{column}", f"new.{column}"
     if tolerance is None:

@@ -4,18 +4,18 @@ Every table is replaced by one commit, so a build can be stopped anywhere and si
 """
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from larder import tables
-from larder.functions.times import BEGINNING_OF_TIME, instant
 from larder.models import customers, item_logs, items, order_items, orders, promotions
 from larder.models.calendar import Calendar
 from larder.models.star import Star
+from larder.operators.lookup import Lookup
+from larder.operators.slices import Slices
 from larder.operators.stack import union_all
-from larder.session import concurrently
+from larder.session import concurrently, materialize
 from larder.sources.feeds import ITEM_LOGS, PROMOS, PURCHASE_LOGS, Feed, Feeds, arrival_columns
 from larder.storage.table import Table
 from larder.storage.warehouse import Warehouse
@@ -40,19 +40,32 @@ CONTROL_TOTALS = (
 )
 
 
+def require_unchanged_layers(warehouse: Warehouse, arrival: dict[str, str]) -> None:
+    """Raise `SchemaMismatch` unless rows with these arrival columns can go into every table."""
+    raw = [tables.raw_table(feed, arrival) for feed in (ITEM_LOGS, PURCHASE_LOGS)]
+    staged_orders = tables.STAGED_ORDERS.with_columns(arrival)
+    staging = tables.STAGED_ITEM_LOGS, tables.STAGED_PROMOTIONS, staged_orders
+    for table in (*raw, *staging, *tables.CORE_TABLES):
+        warehouse.require_unchanged(table)
+
+
 def land(warehouse: Warehouse, feed: Feed, rows: DataFrame) -> DataFrame:
     """Replace the feed's raw table, stamping the rows with their load time."""
     return warehouse.replace(tables.raw_table(feed, arrival_columns(rows)), rows)
 
 
 def land_new_arrivals(warehouse: Warehouse, feeds: Feeds) -> None:
-    """Bring the raw layer up to date: add the extracts it lacks and replace the promotions."""
+    """Bring the raw layer up to date: add the extracts it lacks and replace the promotions.
+
+    An extract is known by its arrival time, so extracts may be offered repeatedly and in any order.
+    """
 
     def add(feed: Feed) -> None:
         table, rows = tables.raw_table(feed, feed.arrival), feeds[feed]
         if warehouse.exists(table):
-            [latest] = warehouse.read(table).selectExpr("max(arrived_at)").first()
-            rows = rows.where(F.col("arrived_at") > instant(latest or BEGINNING_OF_TIME))
+            landed = warehouse.read(table).selectExpr("arrived_at", "true AS landed").distinct()
+            known = Lookup(landed, "arrived_at").joined_to(rows, "left")
+            rows = known.where("landed IS NULL").drop("landed")
         warehouse.append(table, rows)
 
     concurrently(
@@ -74,19 +87,20 @@ def stage_promotions(warehouse: Warehouse, promos: DataFrame) -> DataFrame:
     return warehouse.replace(tables.STAGED_PROMOTIONS, tables.STAGED_PROMOTIONS.project(promos))
 
 
-def stage_item_logs(warehouse: Warehouse, logs: DataFrame) -> DataFrame:
-    """Replace the staged item versions, and set aside the logs that lack an item or a time."""
-
-    def write_versions() -> DataFrame:
-        versions = items.history_of_logs(logs, items.log_slices(logs))
-        return warehouse.replace(tables.STAGED_ITEM_LOGS, versions, enforce_key=False)
+def stage_item_logs(warehouse: Warehouse, logs: DataFrame) -> tuple[DataFrame, Slices]:
+    """Replace the staged item versions, and return them with the cuts of their oversized items.
 
-    staged, _ = concurrently(
+    The parsed logs are kept for later merges, and those that lack an item or a time are set aside.
+    """
+    placed = item_logs.parse_logs(logs).where(items.PLACED)
+    parsed, _, slices = concurrently(
         warehouse.spark,
-        write_versions,
+        lambda: warehouse.replace(tables.PARSED_ITEM_LOGS, placed),
         lambda: warehouse.replace(tables.UNPLACED_ITEM_LOGS, item_logs.unplaced_logs(logs)),
+        lambda: items.log_slices(logs),
     )
-    return staged
+    versions = items.item_history(parsed, slices)
+    return warehouse.replace(tables.STAGED_ITEM_LOGS, versions, enforce_key=False), slices
 
 
 def build_warehouse(warehouse: Warehouse, feeds: Feeds, calendar: Calendar = Calendar()) -> None:
@@ -97,20 +111,20 @@ def build_warehouse(warehouse: Warehouse, feeds: Feeds, calendar: Calendar = Cal
 
 def build_from_raw(warehouse: Warehouse, raw: Feeds, calendar: Calendar = Calendar()) -> None:
     """Build the staging and core layers, and record the keys that are null or repeated."""
-    versions, promos, staged_orders = concurrently(
+    (versions, by_logs), promos, (winning, by_orders) = concurrently(
         warehouse.spark,
         lambda: stage_item_logs(warehouse, raw.item_logs),
         lambda: stage_promotions(warehouse, raw.promos),
-        lambda: stage_orders(warehouse, raw.purchase_logs),
+        lambda: _winning_orders(stage_orders(warehouse, raw.purchase_logs)),
     )
-    _build_core(warehouse, versions, promos, staged_orders, calendar)
+    _build_core(warehouse, versions, promos, winning, by_logs | by_orders, calendar)
     report_key_violations(warehouse, tables.CORE_TABLES)
 
 
 def build_core_only(warehouse: Warehouse, feeds: Feeds, calendar: Calendar = Calendar()) -> None:
     """Build the core layer straight from the feeds, where no one needs the layers below it."""
-    star = Star(feeds, calendar)
-    _build_core(warehouse, star.item_history, feeds.promos, star.staged_orders, calendar)
+    star = Star(feeds, calendar).sharing_inputs()
+    _build_core(warehouse, star.item_history, feeds.promos, star.orders, star.item_slices, calendar)
 
 
 def report_key_violations(warehouse: Warehouse, checked: Iterable[Table]) -> DataFrame:
@@ -122,45 +136,54 @@ def report_key_violations(warehouse: Warehouse, checked: Iterable[Table]) -> Dat
     return violations
 
 
-def build_report(warehouse: Warehouse) -> DataFrame:
-    """The row count and control total of each built table, as read back from storage."""
+def build_report(warehouse: Warehouse, *figures: Callable[[Table], str]) -> DataFrame:
+    """The row count and control total of each built table, as read back from storage.
+
+    Each of `figures` gives the SQL of one more aggregate for a table.
+    """
     return union_all(
         warehouse.read(table).selectExpr(
             f"'{table.layer}' AS layer",
             f"'{table.name}' AS table_name",
             "count(*) AS row_count",
             f"CAST(coalesce(sum({amount}), 0) AS decimal(38,4)) AS control_total",
+            *[figure(table) for figure in figures],
         )
         for table, amount in CONTROL_TOTALS
     )
 
 
+def _winning_orders(staged_orders: DataFrame) -> tuple[DataFrame, Slices]:
+    """The orders, chosen once for both facts, and the cuts of the items they name most."""
+    return concurrently(
+        staged_orders.sparkSession,
+        lambda: materialize(orders.orders(staged_orders)),
+        lambda: order_items.basket_slices(staged_orders),
+    )
+
+
 def _build_core(
     warehouse: Warehouse,
     versions: DataFrame,
     promos: DataFrame,
-    staged_orders: DataFrame,
+    winning: DataFrame,
+    slices: Slices,
     calendar: Calendar,
 ) -> None:
-    """Write the core tables in two waves, the second reading what the first has stored."""
+    """Write all core tables at once, from versions and orders that are stored or checkpointed."""
 
-    def write(table: Table, rows: DataFrame) -> DataFrame:
-        return warehouse.replace(table, table.project(rows), enforce_key=False)
+    def write(table: Table, rows: DataFrame) -> None:
+        warehouse.replace(table, table.storable(rows), enforce_key=False)
 
-    winning = orders.orders(staged_orders)
-    history, promotion_dim, order_fact, by_orders = concurrently(
+    promotion_dim = promotions.promotion_dim(promos)
+    sources = orders.basket_lines(winning), versions, promotion_dim
+    concurrently(
         warehouse.spark,
+        lambda: write(tables.ORDER_ITEM_FACT, order_items.priced_lines(*sources, slices)),
         lambda: write(tables.ITEM_HISTORY, versions),
-        lambda: write(tables.PROMOTION_DIM, promotions.promotion_dim(promos)),
+        lambda: write(tables.PROMOTION_DIM, promotion_dim),
         lambda: write(tables.ORDER_FACT, winning),
-        lambda: order_items.basket_slices(staged_orders),
-    )
-    slices = by_orders | items.version_slices(history)
-    lines = order_items.priced_lines(orders.basket_lines(winning), history, promotion_dim, slices)
-    concurrently(
-        warehouse.spark,
-        lambda: write(tables.ORDER_ITEM_FACT, lines),
-        lambda: write(tables.CUSTOMER_DIM, customers.customer_dim(order_fact)),
-        lambda: write(tables.CURRENT_ITEMS, items.current_items(history)),
+        lambda: write(tables.CUSTOMER_DIM, customers.customer_dim(winning)),
+        lambda: write(tables.CURRENT_ITEMS, items.current_items(versions)),
         lambda: write(tables.CALENDAR_DIM, calendar.dimension(warehouse.spark)),
     )

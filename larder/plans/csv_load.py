@@ -1,4 +1,4 @@
-"""Loading CSV exports into the raw layer, and building the warehouse from them."""
+"""Loading CSV exports into the raw layer, and building or updating the warehouse from them."""
 
 from collections.abc import Callable
 
@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from larder.models.calendar import Calendar
 from larder.operators.latest import latest_per_key
-from larder.plans.build import build_from_raw, land
-from larder.session import concurrently
-from larder.sources.csv_files import judge_files, judge_lines, loadable_records, rejected_lines
-from larder.sources.feeds import FILE_ARRIVAL, ITEM_LOGS, PURCHASE_LOGS, Feed, Feeds
-from larder.storage.warehouse import Warehouse
-from larder.tables import refused_files_table, rejected_table
+from larder.plans.build import build_from_raw, land, require_unchanged_layers
+from larder.plans.incremental import JOB, ScheduledRun
+from larder.session import concurrently, materialize
+from larder.sources.csv_files import judge_files, records_and_rejects
+from larder.sources.feeds import ALL_FEEDS, FILE_ARRIVAL, ITEM_LOGS, PURCHASE_LOGS, Feed, Feeds
+from larder.storage.table import RUN_NO
+from larder.storage.warehouse import Batch, Warehouse
+from larder.tables import raw_table, refused_files_table, rejected_table, seen_files_table
 
 
 def load_csv(warehouse: Warehouse, feed: Feed, lines: DataFrame) -> DataFrame:
@@ -21,11 +23,11 @@ def load_csv(warehouse: Warehouse, feed: Feed, lines: DataFrame) -> DataFrame:
     Every other line after a header is kept in the audit layer with the reason, and so is every file
     that was refused for its header.
     """
-    judged = judge_lines(lines, feed)
+    records, rejects = records_and_rejects(lines, feed)
     loaded, *_ = concurrently(
         warehouse.spark,
-        lambda: land(warehouse, feed, loadable_records(judged, feed)),
-        lambda: warehouse.replace(rejected_table(feed), rejected_lines(judged, feed)),
+        lambda: land(warehouse, feed, records),
+        lambda: warehouse.replace(rejected_table(feed), rejects),
         lambda: warehouse.replace(refused_files_table(feed), _refused_files(lines, feed)),
     )
     return loaded
@@ -37,12 +39,60 @@ def build_from_csv(
     """Load the lines that `lines_of` finds for each feed, and build all layers from them."""
 
     def load(feed: Feed) -> DataFrame:
-        return _usable(feed, load_csv(warehouse, feed, lines_of(feed)))
+        lines = lines_of(feed)
+        loaded = load_csv(warehouse, feed, lines)
+        warehouse.replace(seen_files_table(feed), lines.select("file_name").distinct())
+        return _usable(feed, loaded)
 
     raw = Feeds.made_by(warehouse.spark, load)
     build_from_raw(warehouse, raw, calendar)
 
 
+def load_from_csv(
+    warehouse: Warehouse,
+    files_of: Callable[[Feed], DataFrame],
+    lines_of: Callable[[Feed, DataFrame], DataFrame],
+    number: int,
+    calendar: Calendar = Calendar(),
+) -> None:
+    """Land the files that are new, then make scheduled run `number` over the whole raw layer.
+
+    `files_of` lists a feed's files by `file_name`, and `lines_of` reads those that it is given. A
+    file is known by its name, and must not change once it has been landed.
+    """
+    require_unchanged_layers(warehouse, FILE_ARRIVAL)
+    for feed in ALL_FEEDS:
+        warehouse.require_unchanged(raw_table(feed, FILE_ARRIVAL))
+
+    def land_new_files(feed: Feed) -> DataFrame:
+        # Files are given to a run before they are read, so a resumed run lands the same ones.
+        raw, seen, files = raw_table(feed, FILE_ARRIVAL), seen_files_table(feed), files_of(feed)
+        if warehouse.exists(seen):
+            files = files.subtract(warehouse.read(seen))
+        warehouse.append(seen, files, batch=Batch(JOB, number))
+        pending = warehouse.read(seen, RUN_NO).where(F.col(RUN_NO) > warehouse.last_batch(raw, JOB))
+        [runs] = pending.select(F.collect_set(RUN_NO)).first()
+        for run in sorted(runs if warehouse.exists(raw) else {*runs, number}):
+            own = pending.where(F.col(RUN_NO) == run).select("file_name")
+            _append_csv(warehouse, feed, lines_of(feed, own), Batch(JOB, run))
+        return _usable(feed, warehouse.read(raw))
+
+    feeds = Feeds.made_by(warehouse.spark, land_new_files)
+    ScheduledRun(warehouse, feeds, number, calendar).load_all()
+
+
+def _append_csv(warehouse: Warehouse, feed: Feed, lines: DataFrame, batch: Batch) -> None:
+    """Like `load_csv`, but adding to the tables. The raw table comes last, and marks the end."""
+    records, rejects = records_and_rejects(lines, feed)
+    refused = _refused_files(lines, feed)
+    concurrently(
+        warehouse.spark,
+        lambda: warehouse.append(rejected_table(feed), rejects, batch=batch),
+        lambda: warehouse.append(refused_files_table(feed), refused, batch=batch),
+    )
+    warehouse.append(raw_table(feed, FILE_ARRIVAL), records, batch=batch)
+
+
 def _refused_files(lines: DataFrame, feed: Feed) -> DataFrame:
     reason = "if(missing_columns = '' AND extra_columns = '', 'column_order', 'column_names')"
     refused = judge_files(lines, feed).where("NOT accepted").withColumn("reason", F.expr(reason))
@@ -53,7 +103,7 @@ def _usable(feed: Feed, records: DataFrame) -> DataFrame:
     """Establish what extracts promise and exports don't: filled ids, and one state per log id."""
     if feed is ITEM_LOGS:
         identified = records.where("log_item_id IS NOT NULL")
-        return latest_per_key(identified, ["log_item_id"], list(FILE_ARRIVAL))
+        return materialize(latest_per_key(identified, ["log_item_id"], list(FILE_ARRIVAL)))
     if feed is PURCHASE_LOGS:
         return records.where("purchase_key IS NOT NULL")
     return records

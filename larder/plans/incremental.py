@@ -18,25 +18,14 @@ from larder.models.calendar import Calendar
 from larder.models.promotions import promotion_dim
 from larder.models.star import Star
 from larder.operators.stack import union_all
-from larder.plans.build import stage_promotions
+from larder.plans.build import require_unchanged_layers, stage_promotions
 from larder.session import concurrently, materialize
-from larder.sources.feeds import EXTRACT_ARRIVAL, Feeds
+from larder.sources.feeds import Feeds, arrival_columns
 from larder.storage.table import Table
 from larder.storage.warehouse import Batch, Warehouse
 
 JOB = "incremental"
-
-APPENDED_ORDERS = tables.STAGED_ORDERS.with_columns(EXTRACT_ARRIVAL)
-REPORTED_TABLES = (APPENDED_ORDERS, *tables.CORE_TABLES)
-
-# The column whose greatest value is the mark, for each table that loads incrementally.
-MARK_COLUMNS = {
-    tables.STAGED_ORDERS.name: "time_order_received_utc",
-    tables.STAGED_ITEM_LOGS.name: "record_valid_from",
-    tables.ITEM_HISTORY.name: "record_valid_from",
-    tables.ORDER_FACT.name: "order_timestamp",
-    tables.ORDER_ITEM_FACT.name: "order_timestamp",
-}
+REPORTED_TABLES = (tables.STAGED_ORDERS, *tables.CORE_TABLES)
 
 
 class ScheduledRun:
@@ -58,8 +47,7 @@ class ScheduledRun:
     def load_all(self) -> None:
         """Bring the staging and core layers up to date. A changed schema stops it unwritten."""
         self._feeds.open_all()
-        for table in (*REPORTED_TABLES, tables.STAGED_ITEM_LOGS):
-            self.warehouse.require_unchanged(table)
+        require_unchanged_layers(self.warehouse, arrival_columns(self._feeds.purchase_logs))
         concurrently(
             self.warehouse.spark,
             self._load_items_and_lines,
@@ -70,7 +58,8 @@ class ScheduledRun:
 
     def load_staged_orders(self) -> None:
         """Append the purchase rows above the mark."""
-        self._load(APPENDED_ORDERS, self._staged_after)
+        table = tables.STAGED_ORDERS.with_columns(arrival_columns(self._feeds.purchase_logs))
+        self._load(table, self._staged_after)
 
     def load_order_fact(self, lookback: timedelta = timedelta(0)) -> None:
         """Upsert the orders above the mark.
@@ -80,7 +69,7 @@ class ScheduledRun:
         """
 
         def winners(mark: datetime | None) -> DataFrame:
-            return tables.ORDER_FACT.project(orders.orders(self._staged_after(mark)))
+            return tables.ORDER_FACT.storable(orders.orders(self._staged_after(mark)))
 
         self._load(tables.ORDER_FACT, winners, lookback)
 
@@ -104,8 +93,7 @@ class ScheduledRun:
                 versions = versions.where(lasting)
                 promotions = promotions.where(F.col("promo_end_date") >= mark.date())
             entries = orders.basket_lines(orders.orders(staged))
-            priced = order_items.priced_lines(entries, versions, promotions, by_logs | by_orders)
-            return tables.ORDER_ITEM_FACT.project(priced)
+            return order_items.priced_lines(entries, versions, promotions, by_logs | by_orders)
 
         self._load(tables.ORDER_ITEM_FACT, lines)
 
@@ -117,18 +105,23 @@ class ScheduledRun:
         staged = tables.STAGED_ITEM_LOGS
         versions = self._versions_of_changed_items if history is None else lambda _: history
         self._load(staged, versions)
-        self._load(tables.ITEM_HISTORY, lambda _: self.warehouse.read(staged))
+
+        def not_ended_by(mark: datetime | None) -> DataFrame:
+            first = mark.isoformat()[:7] if mark else ""
+            months = [month for month in self.warehouse.months(staged) if month >= first]
+            return self.warehouse.read(staged, months=months)
+
+        self._load(tables.ITEM_HISTORY, not_ended_by)
 
     def report(self) -> DataFrame:
         """The row count of each table as it is now, and the mark that the next run will use."""
 
         def describe(table: Table) -> DataFrame:
-            mark = f"max({MARK_COLUMNS.get(table.name, 'NULL')})"
             return self.warehouse.read(table).selectExpr(
                 f"{self.number} AS run_no",
                 f"'{table.name}' AS table_name",
                 "count(*) AS row_count",
-                f"CAST({mark} AS timestamp_ntz) AS high_water_mark",
+                mark_figure(table),
             )
 
         return union_all(describe(table) for table in REPORTED_TABLES)
@@ -168,12 +161,12 @@ class ScheduledRun:
         """Write the candidates above the table's mark. Without a mark they become the table."""
         if self.warehouse.holds(table, self._batch):
             return
-        mark = high_water_mark(self.warehouse, table)
+        mark = self.warehouse.high_water_mark(table)
         if mark is None:
             self._rebuild(table, candidates(None))
             return
         mark -= lookback
-        newer = candidates(mark).where(F.col(MARK_COLUMNS[table.name]) > instant(mark))
+        newer = candidates(mark).where(F.col(table.mark) > instant(mark))
         write = self.warehouse.upsert if table.key else self.warehouse.append
         write(table, newer, batch=self._batch)
 
@@ -198,11 +191,9 @@ class ScheduledRun:
         return self._star.history_of_items(newer)
 
 
-def high_water_mark(warehouse: Warehouse, table: Table) -> datetime | None:
-    """The latest time in the stored table; None if there is no table or no time in it."""
-    if not warehouse.exists(table):
-        return None
-    return warehouse.read(table).selectExpr(f"max({MARK_COLUMNS[table.name]})").first()[0]
+def mark_figure(table: Table) -> str:
+    """SQL that reads a table's `high_water_mark` back from its rows, for a report."""
+    return f"CAST(max({table.mark or 'NULL'}) AS timestamp_ntz) AS high_water_mark"
 
 
 def _text_after(time_text: str, mark: datetime) -> Column:

@@ -9,16 +9,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder import tables
+from larder.models import item_logs, orders
 from larder.models.calendar import Calendar
 from larder.models.promotions import RUNS, promotion_dim
-from larder.operators.changes import row_changes
+from larder.operators.changes import differs_in, row_changes
 from larder.operators.lookup import Lookup
-from larder.plans.merge_items import earliest_changes, merge_item_dimensions
+from larder.operators.stack import union_all
+from larder.plans.build import require_unchanged_layers
+from larder.plans.merge_items import merge_item_dimensions
 from larder.plans.merge_orders import merge_purchases, price_batch
-from larder.session import materialize
-from larder.sources.feeds import Feeds
+from larder.session import concurrently, materialize
+from larder.sources.feeds import EXTRACT_ARRIVAL, ITEM_LOGS, PROMOS, PURCHASE_LOGS, Feeds
+from larder.storage.table import month_name
 from larder.storage.warehouse import Batch, Warehouse
 
+RAW_ITEM_LOGS = tables.raw_table(ITEM_LOGS, EXTRACT_ARRIVAL)
+RAW_PURCHASES = tables.raw_table(PURCHASE_LOGS, EXTRACT_ARRIVAL)
+
 # Net prices are floating point, and count as equal within this fraction.
 LINE_TOLERANCES = {"product_price_ex_vat": 1e-9}
 
@@ -26,28 +33,105 @@ LINE_TOLERANCES = {"product_price_ex_vat": 1e-9}
 def merge_delivery(
     warehouse: Warehouse, delivery: Feeds, batch: Batch, calendar: Calendar = Calendar()
 ) -> None:
-    """Merge new item logs and purchases, and the full list of promotions, into all core tables.
+    """Merge new item logs and purchases, and the full list of promotions, into all layers.
 
     Stored lines are repriced where a late item log or a changed promotion reaches back to them.
+    Deliveries may come in any order. Rows that two of them hold count as copies.
     """
+    delivery.open_all()
+    require_unchanged_layers(warehouse, EXTRACT_ARRIVAL)
     merge_item_dimensions(warehouse, delivery.item_logs, batch)
+    if not warehouse.exists(tables.STAGED_ITEM_LOGS):
+        warehouse.replace(tables.STAGED_ITEM_LOGS, warehouse.read(tables.ITEM_HISTORY), batch=batch)
     promotions = promotion_dim(delivery.promos)
     # Repricing looks at what the promotions were, so it has to come before they are replaced.
-    has_old_promotions = not warehouse.holds(tables.PROMOTION_DIM, batch)
-    if has_old_promotions and warehouse.exists(tables.ORDER_ITEM_FACT):
-        altered = _promotion_changes(warehouse.read(tables.PROMOTION_DIM), promotions)
-        changes = earliest_changes(delivery.item_logs).unionByName(altered)
-        _reprice(warehouse, changes, promotions, Batch(f"{batch.job} repricing", batch.number))
+    if not warehouse.holds(tables.PROMOTION_DIM, batch):
+        reprice(warehouse, batch, promotions)
     warehouse.replace(tables.PROMOTION_DIM, promotions, enforce_key=False, batch=batch)
-    warehouse.replace(tables.CALENDAR_DIM, calendar.dimension(warehouse.spark), batch=batch)
-    merge_purchases(warehouse, delivery.purchase_logs, batch, lines=True, customers=True)
+    purchases, dates = delivery.purchase_logs, calendar.dimension(warehouse.spark)
+    concurrently(
+        warehouse.spark,
+        lambda: merge_purchases(warehouse, purchases, batch, lines=True, customers=True),
+        lambda: land_purchases(warehouse, purchases, batch),
+        lambda: land_item_logs(warehouse, delivery.item_logs, batch),
+        lambda: warehouse.replace(tables.raw_table(PROMOS, {}), delivery.promos, batch=batch),
+        lambda: warehouse.replace(tables.STAGED_PROMOTIONS, delivery.promos, batch=batch),
+        lambda: warehouse.replace(tables.CALENDAR_DIM, dates, enforce_key=False, batch=batch),
+    )
+
+
+def land_item_logs(warehouse: Warehouse, logs: DataFrame, batch: Batch) -> DataFrame:
+    """Add a batch to the raw item logs and return it. Logs without item or time are set aside."""
+    landed = warehouse.append(RAW_ITEM_LOGS, logs, batch=batch)
+    warehouse.append(tables.UNPLACED_ITEM_LOGS, item_logs.unplaced_logs(landed), batch=batch)
+    return landed
+
+
+def land_purchases(warehouse: Warehouse, purchases: DataFrame, batch: Batch) -> DataFrame:
+    """Add a batch to the raw and the staged purchases, and return it."""
+    landed = warehouse.append(RAW_PURCHASES, purchases, batch=batch)
+    staged = tables.STAGED_ORDERS.with_columns(EXTRACT_ARRIVAL)
+    warehouse.append(staged, orders.stage_orders(landed), batch=batch)
+    return landed
+
+
+def reprice(warehouse: Warehouse, batch: Batch, promotions: DataFrame | None = None) -> None:
+    """Price again the stored lines that the batch's merged item logs, or new promotions, reach."""
+    table, repricing = tables.ORDER_ITEM_FACT, Batch(f"{batch.job} repricing", batch.number)
+    if not warehouse.exists(table) or warehouse.holds(table, repricing):
+        return
+    revised, periods = tables.revised_periods_table(batch.job), []
+    if warehouse.holds(revised, batch):
+        periods.append(warehouse.read(revised))
+    if promotions is None:
+        promotions = warehouse.read(tables.PROMOTION_DIM)
+    else:
+        periods.append(_promotion_changes(warehouse.read(tables.PROMOTION_DIM), promotions))
+    if not periods or (stored := materialize(lines_in(warehouse, union_all(periods)))).isEmpty():
+        return
+    entries = stored.selectExpr(
+        "order_id", "customer_id", "order_timestamp", "item_id AS item_key", "item_count"
+    )
+    repriced = price_batch(entries, warehouse.read(tables.ITEM_HISTORY), promotions)
+    changes = materialize(row_changes(stored, repriced, table.key, LINE_TOLERANCES))
+    warehouse.apply(table, changes, batch=repricing)
+
+
+def lines_in(warehouse: Warehouse, periods: DataFrame) -> DataFrame:
+    """The stored lines in periods of (`item_key`, `since`, `until`). Other months are not opened.
+
+    Several periods of an item within one month count as one, from the first to the last.
+    """
+    table = tables.ORDER_ITEM_FACT
+    stored_months = F.lit(warehouse.months(table)).cast("array<string>")
+    reached = F.filter(stored_months, lambda at: at.between(*map(month_name, ("since", "until"))))
+    by_month = (
+        periods.withColumn("month", F.explode(reached))
+        .groupBy("month", F.concat("month", "item_key").alias("item_month"))
+        .agg(
+            F.expr("min(since) AS since"),
+            F.expr("if(count(until) = count(*), max(until), NULL) AS until"),
+        )
+    )
+    wanted = Lookup(by_month, "item_month")
+    [months] = wanted.rows.select(F.collect_set("month")).first()
+    lines = warehouse.read(table, *table.carried, months=months)
+    lines = lines.withColumn("item_month", F.concat(month_name(table.month_of), "item_id"))
+    inside = "order_timestamp >= since AND (until IS NULL OR order_timestamp < until)"
+    return table.storable(wanted.joined_to(lines).where(inside))
 
 
 def restate_order_items(warehouse: Warehouse, right_lines: DataFrame) -> DataFrame:
-    """Make the stored line fact equal `right_lines` in one commit, and list what that changed."""
+    """Make the stored line fact equal `right_lines` in one commit, and list what that changed.
+
+    `right_lines` are `priced_lines`. A line that differs only in its VAT rate is put right too,
+    but not listed.
+    """
     table = tables.ORDER_ITEM_FACT
-    changes = row_changes(warehouse.read(table), right_lines, table.key, LINE_TOLERANCES)
-    return warehouse.apply(table, changes).selectExpr(
+    stored = warehouse.read(table, *table.carried)
+    changes = materialize(row_changes(stored, right_lines, table.key, LINE_TOLERANCES))
+    warehouse.apply(table, changes)
+    return changes.where(differs_in(table.columns, LINE_TOLERANCES)).selectExpr(
         "order_item_id",
         "action",
         "coalesce(new.order_id, old.order_id) AS order_id",
@@ -60,25 +144,16 @@ def restate_order_items(warehouse: Warehouse, right_lines: DataFrame) -> DataFra
 
 
 def _promotion_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The `item_key` of each promotion that only one side has, and `since` when it runs."""
+    """The `item_key` of each promotion that only one side has, and the period in which it runs."""
     both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
     return (
         both.where(RUNS)
         .groupBy(*old.columns)
         .agg(F.expr("min(is_new) = max(is_new) AS one_sided"))
         .where("one_sided")
-        .selectExpr("item_key", "CAST(promo_start_date AS timestamp_ntz) AS since")
+        .selectExpr(
+            "item_key",
+            "CAST(promo_start_date AS timestamp_ntz) AS since",
+            "CAST(nullif(promo_end_date, DATE '9999-12-31') + 1 AS timestamp_ntz) AS until",
+        )
     )
-
-
-def _reprice(warehouse: Warehouse, changes: DataFrame, promotions: DataFrame, batch: Batch) -> None:
-    """Price the stored lines of each changed item again, from its earliest change on."""
-    table = tables.ORDER_ITEM_FACT
-    earliest = changes.groupBy(F.expr("item_key AS item_id")).agg(F.expr("min(since) AS since"))
-    of_changed_items = Lookup(earliest, "item_id").joined_to(warehouse.read(table))
-    stored = materialize(table.project(of_changed_items.where("order_timestamp >= since")))
-    entries = stored.selectExpr(
-        "order_id", "customer_id", "order_timestamp", "item_id AS item_key", "item_count"
-    )
-    repriced = price_batch(entries, warehouse.read(tables.ITEM_HISTORY), promotions)
-    warehouse.apply(table, row_changes(stored, repriced, table.key, LINE_TOLERANCES), batch=batch)

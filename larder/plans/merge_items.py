@@ -1,5 +1,7 @@
 """Folding item logs of any age into the stored item dimensions."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,8 +10,9 @@ from larder.functions.times import read_time
 from larder.models import item_logs, items
 from larder.operators.changes import row_changes
 from larder.operators.latest import top_per_key
-from larder.operators.lookup import Lookup, as_lookup
-from larder.operators.slices import plan_slices
+from larder.operators.lookup import Lookup
+from larder.operators.slices import Slices
+from larder.plans import incremental
 from larder.session import concurrently, materialize
 from larder.storage.table import SchemaMismatch
 from larder.storage.warehouse import Batch, Warehouse
@@ -21,82 +24,107 @@ def merge_item_history(warehouse: Warehouse, logs: DataFrame, batch: Batch) -> N
     The versions alone can't tell where an unpriced log lies or which id held an instant, so the
     parsed logs are kept as well. Only the stretch of a timeline that the new logs can affect is
     recomputed, and only the versions that come out differently are written.
+
+    Staged versions and the catalogue are kept in step if the warehouse has them. If it has lines,
+    the revised periods are stored for repricing those.
     """
     if warehouse.holds(tables.ITEM_HISTORY, batch):
         return
     if not warehouse.exists(tables.ITEM_HISTORY):
-        known = _keep_logs(warehouse, logs, batch)
-        warehouse.replace(tables.ITEM_HISTORY, _versions(known), batch=batch)
+        versions = items.item_history(*_keep_logs(warehouse, logs, batch))
+        warehouse.replace(tables.ITEM_HISTORY, versions, batch=batch)
         return
-    if not warehouse.exists(tables.PARSED_ITEM_LOGS):
-        raise SchemaMismatch(f"{tables.ITEM_HISTORY} was not built by merging and lacks its logs")
+    was_loaded = warehouse.last_batch(tables.ITEM_HISTORY, incremental.JOB) >= 0
+    if was_loaded or not warehouse.exists(tables.PARSED_ITEM_LOGS):
+        raise SchemaMismatch(f"{tables.ITEM_HISTORY} was not built by merging or in full")
 
     history = warehouse.read(tables.ITEM_HISTORY)
-    known, stretches = concurrently(
+    (known, slices), stretches = concurrently(
         warehouse.spark,
         lambda: _keep_logs(warehouse, logs, batch),
-        lambda: Lookup(_affected_stretches(history, earliest_changes(logs)), "item_key"),
+        lambda: Lookup(affected_stretches(history, logs), "item_key"),
     )
-    stored, their_logs = concurrently(
-        warehouse.spark,
-        lambda: materialize(stretches.joined_to(history).where("record_valid_from >= read_from")),
-        lambda: materialize(stretches.joined_to(known).where("log_time >= read_from")),
-    )
-    only_read = stored.where("record_valid_from < revise_from")
-    changes = row_changes(
-        tables.ITEM_HISTORY.project(stored.where("record_valid_from >= revise_from")),
-        _versions(their_logs).join(only_read.hint("merge"), "log_item_id", "left_anti"),
-        "log_item_id",
+    read = stretches.joined_to(known).where("log_time BETWEEN read_from AND nvl(read_to, log_time)")
+    recomputed = items.item_history(read, slices, "revise_from", "read_to")
+    revised = "record_valid_from >= revise_from AND nvl(record_valid_from < read_to, true)"
+    old, new = (rows.where(revised) for rows in (stretches.joined_to(history), recomputed))
+    changes = materialize(row_changes(tables.ITEM_HISTORY.project(old), new, "log_item_id"))
+
+    followers = (
+        (tables.STAGED_ITEM_LOGS, partial(warehouse.apply, tables.STAGED_ITEM_LOGS)),
+        (tables.CURRENT_ITEMS, partial(_update_catalogue, warehouse)),
+        (tables.ORDER_ITEM_FACT, partial(_store_revised_periods, warehouse)),
     )
+    jobs = [partial(job, changes, batch=batch) for of, job in followers if warehouse.exists(of)]
+    concurrently(warehouse.spark, *jobs)
+    # The history is committed last: until then a repeated batch finds the same changes.
     warehouse.apply(tables.ITEM_HISTORY, changes, batch=batch)
 
 
 def merge_item_dimensions(warehouse: Warehouse, logs: DataFrame, batch: Batch) -> None:
-    """Merge the logs into the history, and bring the touched items' catalogue rows into step."""
+    """Like `merge_item_history`, but also start the catalogue if there is none yet."""
     merge_item_history(warehouse, logs, batch)
-    current = items.current_items(warehouse.read(tables.ITEM_HISTORY))
-    touched = logs.select("item_key").distinct()
-    if warehouse.exists(tables.CURRENT_ITEMS):
-        current = current.join(as_lookup(touched), "item_key", "left_semi")
-    warehouse.upsert(tables.CURRENT_ITEMS, current, superseded=touched, batch=batch)
+    if not warehouse.exists(tables.CURRENT_ITEMS):
+        current = items.current_items(warehouse.read(tables.ITEM_HISTORY))
+        warehouse.replace(tables.CURRENT_ITEMS, current, batch=batch)
+
 
+def affected_stretches(history: DataFrame, logs: DataFrame) -> DataFrame:
+    """Per item of the new logs, the times between which logs are read and versions revised.
 
-def earliest_changes(logs: DataFrame) -> DataFrame:
-    """Each `item_key` of the logs, with the time `since` which they can alter its versions."""
+    The last version before the new logs may get a new end, so `revise_from` is its start. It may
+    have borrowed its net price, so `read_from` is one version earlier. The first version after
+    them may borrow another net price, so `read_to` is its end. Nothing later can change.
+    """
     timed = logs.select("item_key", read_time("time_log_created_utc").alias("log_time"))
-    return timed.where(items.PLACED).groupBy("item_key").agg(F.min("log_time").alias("since"))
+    span = F.min("log_time").alias("since"), F.max("log_time").alias("until")
+    spans = Lookup(timed.where(items.PLACED).groupBy("item_key").agg(*span), "item_key")
+    outside = spans.joined_to(history).where("record_valid_from NOT BETWEEN since AND until")
+    sides = outside.selectExpr(
+        "item_key",
+        "record_valid_from AS start",
+        "record_valid_to AS end",
+        "record_valid_from > until AS is_later",
+        "abs(record_valid_from - since) AS distance",
+    )
+    nearest = top_per_key(sides, ["item_key", "is_later"], ["distance"], 2, "steps")
+    own = spans.rows.selectExpr("item_key", "since AS start", "0 AS steps")
+    return (
+        nearest.unionByName(own, allowMissingColumns=True)
+        .groupBy("item_key")
+        .agg(
+            F.expr("min(start) AS read_from"),
+            F.expr("min(start) FILTER (WHERE steps < 2) AS revise_from"),
+            F.expr("min(end) FILTER (WHERE is_later AND steps = 1) AS read_to"),
+        )
+    )
 
 
-def _keep_logs(warehouse: Warehouse, logs: DataFrame, batch: Batch) -> DataFrame:
-    """Add the batch to the parsed logs, and return all of them."""
+def _keep_logs(warehouse: Warehouse, logs: DataFrame, batch: Batch) -> tuple[DataFrame, Slices]:
+    """Add the batch to the parsed logs, and return all of them with their cuts."""
     parsed = item_logs.parse_logs(logs).where(items.PLACED)
     warehouse.append(tables.PARSED_ITEM_LOGS, parsed, batch=batch)
-    return warehouse.read(tables.PARSED_ITEM_LOGS)
-
-
-def _versions(parsed_logs: DataFrame) -> DataFrame:
-    slices = plan_slices(parsed_logs, lambda rows: rows.select("item_key", "log_time"))
-    return items.item_history(parsed_logs, slices)
-
+    known = warehouse.read(tables.PARSED_ITEM_LOGS)
+    return known, items.parsed_log_slices(known)
 
-def _affected_stretches(history: DataFrame, changes: DataFrame) -> DataFrame:
-    """Per changed item, from when its logs have to be read and its versions revised.
 
-    The last version before the change may get a new end, so revising starts there. That version
-    may have borrowed its net price from the one before it, so reading starts one version earlier.
-    """
-    changed = Lookup(changes, "item_key")
-    earlier = (
-        changed.joined_to(history)
-        .where("record_valid_from < since")
-        .selectExpr("item_key", "record_valid_from AS since")
+def _update_catalogue(warehouse: Warehouse, changes: DataFrame, batch: Batch) -> None:
+    old, new = (
+        items.current_items(changes.where(f"{side} IS NOT NULL").select(f"{side}.*"))
+        for side in ("old", "new")
     )
-    last_two = top_per_key(earlier, ["item_key"], [F.desc("since")], 2, "steps_back")
-    return (
-        last_two.unionByName(changed.rows.withColumn("steps_back", F.lit(0)))
-        .groupBy("item_key")
-        .agg(
-            F.expr("min(since) AS read_from"),
-            F.expr("min(since) FILTER (WHERE steps_back < 2) AS revise_from"),
-        )
+    warehouse.upsert(tables.CURRENT_ITEMS, new, superseded=old.select("item_key"), batch=batch)
+
+
+def _store_revised_periods(warehouse: Warehouse, changes: DataFrame, batch: Batch) -> None:
+    """A version that only got another end is revised just between its two ends."""
+    same_net_price = "old.product_base_price_ex_vat <=> new.product_base_price_ex_vat"
+    ends = "old.record_valid_to, new.record_valid_to"
+    is_open = "exists(array_compact(array(old, new)), version -> version.record_valid_to IS NULL)"
+    periods = changes.selectExpr(
+        "coalesce(old, new).item_key AS item_key",
+        f"""if(action = 'update' AND {same_net_price}, least({ends}),
+               coalesce(old, new).record_valid_from) AS since""",
+        f"if({is_open}, NULL, greatest({ends})) AS until",
     )
+    warehouse.replace(tables.revised_periods_table(batch.job), periods, batch=batch)

@@ -8,12 +8,8 @@ from larder.models import items, order_items, orders
 from larder.models.customers import customer_dim
 from larder.operators.lookup import Lookup, fits_broadcast, sized
 from larder.session import concurrently, materialize
-from larder.sources.feeds import EXTRACT_ARRIVAL
 from larder.storage.warehouse import Batch, Warehouse
 
-# A merged order fact keeps the arrival of each winning row, to weigh it against later deliveries.
-MERGED_ORDER_FACT = tables.ORDER_FACT.with_columns(EXTRACT_ARRIVAL)
-
 
 def merge_purchases(
     warehouse: Warehouse,
@@ -27,45 +23,52 @@ def merge_purchases(
 
     With `lines`, every order that changed gets new lines, priced from the warehouse's item history
     and promotions. With `customers`, everyone who gained, lost or changed an order is recomputed.
+    Either table is also kept in step without being asked for, if the warehouse has it.
     """
-    if warehouse.holds(MERGED_ORDER_FACT, batch):
+    if warehouse.holds(tables.ORDER_FACT, batch):
         return
+    lines = lines or warehouse.exists(tables.ORDER_ITEM_FACT)
+    customers = customers or warehouse.exists(tables.CUSTOMER_DIM)
     staged = orders.stage_orders(purchases)
-    if not warehouse.exists(MERGED_ORDER_FACT):
+    if not warehouse.exists(tables.ORDER_FACT):
         _backfill(warehouse, staged, batch, lines, customers)
         return
 
     winners = _winning_orders(warehouse, staged)
     winners = materialize(winners if lines else winners.drop("basket_items"))
-    if lines:
-        _replace_lines(warehouse, winners, batch)
-    if customers:
-        _recompute_customers(warehouse, winners, batch)
+    concurrently(
+        warehouse.spark,
+        lambda: lines and _replace_lines(warehouse, winners, batch),
+        lambda: customers and _recompute_customers(warehouse, winners, batch),
+    )
     # The orders are committed last: until then a repeated batch finds the same winners.
-    rows = MERGED_ORDER_FACT.project(winners)
-    warehouse.upsert(MERGED_ORDER_FACT, rows, superseded=_replaced_orders(winners), batch=batch)
+    rows = tables.ORDER_FACT.storable(winners)
+    warehouse.upsert(tables.ORDER_FACT, rows, superseded=_replaced_orders(winners), batch=batch)
 
 
 def price_batch(entries: DataFrame, history: DataFrame, promotions: DataFrame) -> DataFrame:
     """The line fact's rows for checkpointed basket entries that may be few beside the dimensions.
 
-    Versions and promotions are first narrowed to the items ordered, and to those that had not
-    ended before the item's earliest order. The rest is scanned but never shuffled.
+    Versions and promotions are first narrowed to the items ordered, and to the time between each
+    item's earliest and latest order. The rest is scanned but never shuffled.
     """
-    earliest = entries.groupBy("item_key").agg(F.expr("min(order_timestamp) AS since"))
+    spans = entries.groupBy("item_key").agg(
+        F.expr("min(order_timestamp) AS since"), F.expr("max(order_timestamp) AS until")
+    )
     ordered, by_orders, by_versions = concurrently(
         entries.sparkSession,
-        lambda: Lookup(earliest, "item_key"),
+        lambda: Lookup(spans, "item_key"),
         lambda: order_items.entry_slices(entries),
         lambda: items.version_slices(history),
     )
-    priced = order_items.priced_lines(
+    in_force = "record_valid_from <= until AND (record_valid_to IS NULL OR record_valid_to > since)"
+    running = "promo_start_date <= to_date(until) AND promo_end_date >= to_date(since)"
+    return order_items.priced_lines(
         entries,
-        ordered.joined_to(history).where("record_valid_to IS NULL OR record_valid_to > since"),
-        ordered.joined_to(promotions).where("promo_end_date >= to_date(since)"),
+        ordered.joined_to(history).where(in_force),
+        ordered.joined_to(promotions).where(running),
         by_orders | by_versions,
     )
-    return tables.ORDER_ITEM_FACT.project(priced)
 
 
 def _backfill(
@@ -73,22 +76,24 @@ def _backfill(
 ) -> None:
     """Create the tables from a first batch, which has nothing to be compared with."""
     winners = orders.orders(staged)
-    rows = MERGED_ORDER_FACT.project(winners)
+    if lines or customers:
+        winners = materialize(winners if lines else winners.drop("basket_items"))
     if lines:
         history, promotions = _dimensions(warehouse)
         slices = order_items.basket_slices(staged) | items.version_slices(history)
         priced = order_items.priced_lines(orders.basket_lines(winners), history, promotions, slices)
-        table = tables.ORDER_ITEM_FACT
-        warehouse.replace(table, table.project(priced), batch=batch)
+        warehouse.replace(tables.ORDER_ITEM_FACT, priced, batch=batch)
     if customers:
-        rows = materialize(rows)
-        warehouse.replace(tables.CUSTOMER_DIM, customer_dim(rows), batch=batch)
-    warehouse.replace(MERGED_ORDER_FACT, rows, batch=batch)
+        warehouse.replace(tables.CUSTOMER_DIM, customer_dim(winners), batch=batch)
+    warehouse.replace(tables.ORDER_FACT, tables.ORDER_FACT.storable(winners), batch=batch)
 
 
 def _winning_orders(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
-    """The delivered orders that are new or beat the stored state, and whose that state was."""
-    stored = warehouse.read(MERGED_ORDER_FACT).selectExpr(
+    """The delivered orders that are new or beat the stored state, and whose and when that was.
+
+    This is the one search through all months. It tells every later step which months to open.
+    """
+    stored = warehouse.read(tables.ORDER_FACT, "arrived_at").selectExpr(
         "order_id",
         "customer_id AS stored_customer",
         "struct(order_timestamp, arrived_at) AS stored_recency",
@@ -100,9 +105,7 @@ def _winning_orders(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     return (
         orders.orders(staged)
         .join(stored, "order_id", "left")
-        .withColumn("was_stored", F.isnotnull("stored_recency"))
-        .where("NOT was_stored OR struct(order_timestamp, arrived_at) > stored_recency")
-        .drop("stored_recency")
+        .where("stored_recency IS NULL OR struct(order_timestamp, arrived_at) > stored_recency")
     )
 
 
@@ -117,9 +120,9 @@ def _recompute_customers(warehouse: Warehouse, winners: DataFrame, batch: Batch)
     """Sums could be adjusted, but a first order date can't be taken back without the others."""
     involved = winners.selectExpr("explode(array(customer_id, stored_customer)) AS customer_id")
     affected = Lookup(involved.dropna().distinct(), "customer_id")
-    their_orders = affected.joined_to(warehouse.read(MERGED_ORDER_FACT))
+    their_orders = affected.joined_to(warehouse.read(tables.ORDER_FACT))
     standing = their_orders.join(sized(_replaced_orders(winners)), "order_id", "left_anti")
-    rows = customer_dim(standing.unionByName(MERGED_ORDER_FACT.project(winners)))
+    rows = customer_dim(standing.unionByName(tables.ORDER_FACT.project(winners)))
     warehouse.upsert(tables.CUSTOMER_DIM, rows, superseded=affected.rows, batch=batch)
 
 
@@ -128,4 +131,6 @@ def _dimensions(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
 
 
 def _replaced_orders(winners: DataFrame) -> DataFrame:
-    return winners.where("was_stored").select("order_id")
+    """The id and the stored time of each order that a winner replaces."""
+    replacing = winners.where("stored_recency IS NOT NULL")
+    return replacing.select("order_id", "stored_recency.order_timestamp")

@@ -10,16 +10,21 @@ from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder import tables
-from larder.models.legacy_lines import LEGACY_LINES
+from larder.functions.times import instant, read_time
+from larder.models.legacy_lines import LEGACY_BASKET_ENTRIES, LEGACY_LINES
 from larder.models.star import Star
+from larder.operators.lookup import Lookup
 from larder.operators.stack import union_all
 from larder.plans import build, csv_load, merge
-from larder.plans.incremental import ScheduledRun
+from larder.plans.incremental import ScheduledRun, mark_figure
 from larder.plans.merge_items import merge_item_history
 from larder.plans.merge_orders import merge_purchases
-from larder.sources.csv_files import read_line_table
+from larder.plans.strict import build_strictly
+from larder.session import materialize
+from larder.sources.csv_files import judge_lines, loadable_records, read_line_table
 from larder.sources.feeds import ITEM_LOGS, PROMOS, PURCHASE_LOGS, Feed, Feeds
 from larder.storage.table import RUN_NO, Table
 from larder.storage.warehouse import Batch, Warehouse
@@ -59,7 +64,7 @@ def staged_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every item, with the time from and until which it was valid."""
     warehouse = Warehouse.scratch(spark)
-    staged = build.stage_item_logs(warehouse, Feeds.in_folder(spark, data_dir).item_logs)
+    staged, _ = build.stage_item_logs(warehouse, Feeds.in_folder(spark, data_dir).item_logs)
     return warehouse.replace(tables.ITEM_HISTORY, staged)
 
 
@@ -76,22 +81,24 @@ def promotion_dim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order once, in its latest state."""
-    return _build_table(spark, data_dir, tables.ORDER_FACT)
+    orders = tables.ORDER_FACT.storable(Star.in_folder(spark, data_dir).orders)
+    return Warehouse.scratch(spark).replace(tables.ORDER_FACT, orders)
 
 
 def order_item_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item of each order, with the version and the promotion in force at order time."""
-    return _build_table(spark, data_dir, tables.ORDER_ITEM_FACT)
+    lines = Star.in_folder(spark, data_dir).priced_lines
+    return Warehouse.scratch(spark).replace(tables.ORDER_ITEM_FACT, lines)
 
 
 def order_item_fact_order_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line fact by the legacy rules, whose repeated line ids are reported."""
-    rows = Star.in_folder(spark, data_dir).legacy_lines("order")
+    rows = Star.in_folder(spark, data_dir).legacy_lines("order", LEGACY_BASKET_ENTRIES)
     return _store_reporting_keys(spark, LEGACY_LINES, rows)
 
 
 def order_item_fact_item_scope(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The line fact by the legacy rules, but with each entry paired only with its own item."""
+    """The line fact by the legacy rules, but from whole baskets and with no foreign products."""
     rows = Star.in_folder(spark, data_dir).legacy_lines("item")
     return _store_reporting_keys(spark, LEGACY_LINES, rows)
 
@@ -115,6 +122,13 @@ def warehouse_build_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.build_report(warehouse)
 
 
+def warehouse_build_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which tables a guarded rebuild publishes over those of the first delivery, and why not."""
+    warehouse, feeds = Warehouse.scratch(spark), Feeds.in_folder(spark, data_dir)
+    build.build_warehouse(warehouse, feeds.arrived(before=DELIVERY_CUTOFFS[0]))
+    return build_strictly(warehouse, partial(build.build_warehouse, feeds=feeds)).results
+
+
 def staged_orders_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged orders after three loads that append what lies above the high-water mark."""
     warehouse = replay_loads(Feeds.in_folder(spark, data_dir), ScheduledRun.load_staged_orders)
@@ -160,6 +174,29 @@ def warehouse_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(reports)
 
 
+def warehouse_incremental_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts, control totals and marks after each of three scheduled loads of CSV exports.
+
+    A file belongs to the delivery of its last readable time, or to the first if it has none.
+    """
+    warehouse, reports = Warehouse.scratch(spark), []
+    exports = Feeds(spark, partial(read_line_table, spark, data_dir))
+    dated = Feeds.made_by(spark, lambda feed: materialize(_dated_files(exports[feed], feed)))
+
+    def files_before(cutoff: datetime | None, feed: Feed) -> DataFrame:
+        is_there = F.coalesce(F.col("dated") < instant(cutoff), F.lit(True))
+        return dated[feed].where(is_there).select("file_name")
+
+    def lines_of(feed: Feed, files: DataFrame) -> DataFrame:
+        return Lookup(files, "file_name").joined_to(exports[feed])
+
+    for number, cutoff in enumerate((*DELIVERY_CUTOFFS, None), start=1):
+        csv_load.load_from_csv(warehouse, partial(files_before, cutoff), lines_of, number)
+        report = build.build_report(warehouse, mark_figure)
+        reports.append(report.selectExpr(f"{number} AS run_no", "*"))
+    return union_all(reports)
+
+
 def item_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item history after merging three deliveries, late logs included."""
     warehouse = Warehouse.scratch(spark)
@@ -188,7 +225,7 @@ def order_item_fact_restate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes that repair the incrementally loaded line fact."""
     feeds = Feeds.in_folder(spark, data_dir)
     warehouse = replay_loads(feeds, ScheduledRun.load_order_item_fact)
-    return merge.restate_order_items(warehouse, Star(feeds).order_item_fact)
+    return merge.restate_order_items(warehouse, Star(feeds).priced_lines)
 
 
 def replay_loads(feeds: Feeds, load: Callable[[ScheduledRun], None]) -> Warehouse:
@@ -211,6 +248,17 @@ def _deliveries(feeds: Feeds) -> Iterator[tuple[Batch, Feeds]]:
         yield Batch("merge", run_no), feeds.arrived(*period)
 
 
+def _dated_files(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Each file, `dated` by the last readable time among its loadable records."""
+    files = lines.select("file_name").distinct()
+    if feed.time is None:
+        return files.withColumn("dated", instant(None))
+    records = loadable_records(judge_lines(lines, feed), feed)
+    timed = records.withColumn("time", read_time(feed.time))
+    last = F.expr("max_by(time, nvl2(time, line_no, NULL)) AS dated")
+    return files.join(timed.groupBy("file_name").agg(last), "file_name", "left")
+
+
 def _load_csv(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return csv_load.load_csv(Warehouse.scratch(spark), feed, read_line_table(spark, data_dir, feed))
 

@@ -15,4 +15,3 @@ LEFT JOIN $item_history AS version
 LEFT JOIN $promotion_dim AS promotion
        ON promotion.item_key = version.item_key
       AND order_timestamp::DATE BETWEEN promo_start_date AND promo_end_date
-WHERE position <= 9

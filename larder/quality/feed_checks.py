@@ -9,7 +9,7 @@ from larder.models.promotions import PROMOTION_RANGE, RUNS
 from larder.operators.intervals import with_overlap_count
 from larder.operators.stack import union_all
 from larder.quality.rules import CURRENCY, violations
-from larder.sources.feeds import PURCHASE_LOGS, Feeds
+from larder.sources.feeds import PURCHASE_LOGS, Feeds, state_digest
 
 # The values that each categorical column may hold.
 ACCEPTED_VALUES = {
@@ -26,23 +26,24 @@ ACCEPTED_VALUES = {
     ),
     "promo_type": ("discount",),
 }
+# The identifiers in each feed and in the baskets.
+IDENTIFIERS = {
+    "item_logs": ("log_item_id", "item_key"),
+    "promos": ("item_key",),
+    "purchase_logs": ("purchase_key", "customer_key"),
+    "basket_lines": ("item_key",),
+}
 
 
 def malformed_identifiers(feeds: Feeds, basket_lines: DataFrame) -> DataFrame:
     """Each identifier that is not 32 lower-case hex digits, where it occurs and how often."""
 
-    def identifiers(name: str, rows: DataFrame, *columns: str) -> DataFrame:
+    def identifiers(name: str, columns: tuple[str, ...]) -> DataFrame:
+        rows = basket_lines if name == "basket_lines" else getattr(feeds, name)
         pairs = ", ".join(f"'{name}.{column}', {column}" for column in columns)
         return rows.selectExpr(f"stack({len(columns)}, {pairs}) AS (source, identifier)")
 
-    found = union_all(
-        [
-            identifiers("item_logs", feeds.item_logs, "log_item_id", "item_key"),
-            identifiers("promos", feeds.promos, "item_key"),
-            identifiers("purchase_logs", feeds.purchase_logs, "purchase_key", "customer_key"),
-            identifiers("basket_lines", basket_lines, "item_key"),
-        ]
-    )
+    found = union_all(identifiers(name, columns) for name, columns in IDENTIFIERS.items())
     return (
         found.where(~is_identifier("identifier"))
         .groupBy("source", "identifier")
@@ -73,9 +74,8 @@ def unaccepted_values(history: DataFrame, promotions: DataFrame) -> DataFrame:
 
 def repeated_purchases(purchase_logs: DataFrame) -> DataFrame:
     """Each purchase with several rows, classed as `corrected`, `resent` or merely `copied`."""
-    # States are compared by their SHA-256, so that the baskets themselves are not shuffled.
-    state = F.unhex(F.sha2(F.to_json(F.struct(*PURCHASE_LOGS.fields)), 256))
-    deliveries = purchase_logs.groupBy("purchase_key", "arrived_at", state.alias("state")).count()
+    state = state_digest(PURCHASE_LOGS).alias("state")
+    deliveries = purchase_logs.groupBy("purchase_key", "arrived_at", state).count()
     purchases = deliveries.groupBy("purchase_key").agg(
         F.expr("sum(count) AS row_count"),
         F.expr("count(*) AS deliveries"),

@@ -13,7 +13,7 @@ from larder.operators.lookup import Lookup
 from larder.operators.running import greatest_before, with_running
 from larder.operators.stack import union_all
 from larder.session import materialize
-from larder.sources.feeds import ITEM_LOGS, PURCHASE_LOGS, Feeds
+from larder.sources.feeds import ITEM_LOGS, PURCHASE_LOGS, Feeds, state_digest
 
 # At once, an hour, six hours, a day, a week, thirty days and ninety days.
 DELAY_LIMITS_HOURS = (0, 1, 6, 24, 168, 720, 2160)
@@ -57,26 +57,30 @@ def skipped_purchases(staged_orders: DataFrame, cutoffs: Sequence[datetime]) ->
 
 
 def arrival_delays(feeds: Feeds, limits: Sequence[int] = DELAY_LIMITS_HOURS) -> DataFrame:
-    """How long after their own time the rows of each feed arrive, to choose a lookback by.
+    """How long after their own time the states of each feed first arrive, to choose a lookback by.
 
-    A row counts under the first of the `limits` that it keeps, or under null if it keeps none.
-    `share_arrived` is the share of all rows with a readable time that are in by then.
+    Copies and unchanged resends need no lookback, so each state counts once, under the first of the
+    `limits` that it keeps or under null if it keeps none. `share_arrived` is the share that is in
+    by then. States dated after their own arrival have a wrong clock and no delay. They get a row
+    of their own, marked `dated_ahead`, and states without a readable time get none.
     """
-    times = ((ITEM_LOGS, "time_log_created_utc"), (PURCHASE_LOGS, "time_order_received_utc"))
     delays = union_all(
-        feeds[feed].select(
-            F.lit(feed.name).alias("feed"), (F.col("arrived_at") - read_time(time)).alias("delay")
-        )
-        for feed, time in times
+        feeds[feed]
+        .groupBy(F.lit(feed.name).alias("feed"), state_digest(feed).alias("state"))
+        .agg(F.min(F.col("arrived_at") - read_time(feed.time)).alias("delay"))
+        for feed in (ITEM_LOGS, PURCHASE_LOGS)
     )
     band = " ".join(f"WHEN delay <= INTERVAL {n} HOURS THEN {n}" for n in sorted(limits))
-    whole_feed = Window.partitionBy("feed")
-    so_far = F.sum("row_count").over(whole_feed.orderBy(F.asc_nulls_last("within_hours")))
+    alike = Window.partitionBy("feed", "dated_ahead")
+    so_far = F.sum("states").over(alike.orderBy(F.asc_nulls_last("within_hours")))
+    share = F.when(~F.col("dated_ahead"), so_far / F.sum("states").over(alike))
     return (
         delays.where("delay IS NOT NULL")
-        .groupBy("feed", F.expr(f"CASE {band} END AS within_hours"))
-        .agg(F.expr("count(*) AS row_count"))
-        .withColumn("share_arrived", so_far / F.sum("row_count").over(whole_feed))
+        .withColumn("dated_ahead", F.expr("delay < INTERVAL 0 HOURS"))
+        .withColumn("within_hours", F.expr(f"CASE WHEN dated_ahead THEN NULL {band} END"))
+        .groupBy("feed", "dated_ahead", "within_hours")
+        .agg(F.expr("count(*) AS states"))
+        .withColumn("share_arrived", share)
     )
 
 

@@ -3,7 +3,6 @@
 Given feeds, a check of stored tables first builds those in a scratch warehouse.
 """
 
-import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from larder import tables
 from larder.models.star import Star, warehouse_at
 from larder.operators.stack import union_all
-from larder.plans.build import build_core_only
+from larder.plans.build import build_core_only, build_warehouse
 from larder.plans.incremental import ScheduledRun
 from larder.plans.queries import DELIVERY_CUTOFFS, replay_loads
 from larder.quality import feed_checks, integrity, load_audits, rules
+from larder.quality.gate import run_gate
 from larder.quality.suite import run_suite
 from larder.session import concurrently
 from larder.sources.csv_files import judge_files, judge_lines, read_line_table, rejected_lines
@@ -22,17 +22,19 @@ from larder.sources.feeds import ALL_FEEDS, Feed, Feeds
 from larder.storage.table import LOAD_TIME
 from larder.storage.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 
 def warehouse_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results of the sixteen data tests on the stored core tables; the verdict is logged."""
-    outcome = run_suite(_built_core(spark, data_dir))
-    if outcome.passed:
-        log.info("all data tests passed")
-    else:
-        log.warning("data tests failed: %s", ", ".join(outcome.failed))
-    return outcome.results
+    return run_suite(_built_core(spark, data_dir)).results
+
+
+def warehouse_test_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failures of every declared test on a fully built warehouse; the verdict is logged."""
+    warehouse = warehouse_at(spark, data_dir)
+    if warehouse is None:
+        warehouse = Warehouse.scratch(spark)
+        build_warehouse(warehouse, Feeds.in_folder(spark, data_dir))
+    return run_gate(warehouse).results
 
 
 def check_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +84,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the key of each core table is filled and unique."""
-    return integrity.primary_keys(Star.in_folder(spark, data_dir))
+    return integrity.primary_keys(Star.in_folder(spark, data_dir).sharing_inputs())
 
 
 def check_table_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +94,7 @@ def check_table_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of the facts and promotions refer to nothing in their dimension."""
-    return integrity.referential_integrity(Star.in_folder(spark, data_dir))
+    return integrity.referential_integrity(Star.in_folder(spark, data_dir).sharing_inputs())
 
 
 def check_lines_without_version(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from larder.functions.amounts import total
 from larder.functions.times import micros_between, months_apart
 from larder.models.calendar import Calendar
+from larder.models.items import PLACED
 from larder.models.order_items import ENTRY_POSITION
 from larder.operators.asof import Timeline, asof_join
 from larder.operators.running import following, preceding, with_running
@@ -73,16 +74,24 @@ def attribute_changes(history: DataFrame, slices: Slices) -> DataFrame:
     return attributes.where("NOT old_value <=> new_value")
 
 
-def sale_gaps(history: DataFrame, entries: DataFrame, slices: Slices) -> DataFrame:
-    """Each period in which an item had lost its price, with what was ordered of it nonetheless.
+def sale_gaps(instants: DataFrame, entries: DataFrame, slices: Slices) -> DataFrame:
+    """Each period in which an item's logs gave it no price, with what was ordered nonetheless.
 
-    `back_on_sale` is null if the item has had no price since.
+    `instants` are the rows of `item_logs.log_instants`. A period starts with an unpriced log, which
+    may be the item's first. `back_on_sale` is null if the item has had no price since.
     """
-    measures = {"back_on_sale": following(F.col("record_valid_from"))}
+    states = materialize(
+        instants.where(PLACED).selectExpr(
+            "item_key", "log_time", "product_base_price IS NOT NULL AS on_sale"
+        )
+    )
+    along = {"key": "item_key", "order": ["log_time"], "slices": slices}
+    linked = with_running(states, measures={"was_on_sale": preceding(F.col("on_sale"))}, **along)
+    turns = materialize(linked.where("NOT on_sale <=> was_on_sale"))
     gaps = materialize(
-        with_running(history, "item_key", ["record_valid_from"], slices, measures)
-        .where("record_valid_to IS NOT NULL AND NOT back_on_sale <=> record_valid_to")
-        .selectExpr("item_key", "record_valid_to AS off_sale_from", "back_on_sale")
+        with_running(turns, measures={"back_on_sale": following(F.col("log_time"))}, **along)
+        .where("NOT on_sale")
+        .selectExpr("item_key", "log_time AS off_sale_from", "back_on_sale")
     )
     lines = entries.groupBy(*ENTRY_POSITION.values()).agg(F.sum("item_count").alias("units"))
     timelines = {"gap": Timeline(gaps, "off_sale_from", "back_on_sale")}

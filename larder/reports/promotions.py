@@ -62,3 +62,51 @@ def periods(promotions: DataFrame) -> DataFrame:
             F.expr("max(max_discount) AS max_discount"),
         )
     )
+
+
+def prior_prices(promotions: DataFrame, history: DataFrame, days: int = 30) -> DataFrame:
+    """Each distinct promotion with its item's lowest price in the `days` before it.
+
+    `price_raised` tells that the price at the start is above that one, and `real_saving` is what
+    the discounted price saves against it. Versions are first reduced to one row per item and day,
+    so an item's window fits one task however often its price changes.
+    """
+    price, started = "product_base_price", "record_valid_from"
+    at_midnight = f"{started} = CAST(to_date({started}) AS timestamp_ntz)"
+    versions = history.selectExpr("*", f"to_date({started}) AS promo_start_date")
+    starts = promotions.select("item_key", "promo_start_date").dropna()
+    item_days = (
+        versions.unionByName(starts, allowMissingColumns=True)
+        .groupBy("item_key", "promo_start_date")
+        .agg(
+            F.expr(f"min({price}) AS lowest"),
+            F.expr(f"min({price}) FILTER (WHERE {at_midnight}) AS opening"),
+            F.expr(f"max_by(struct({price}, record_valid_to), {started}) AS closing"),
+        )
+    )
+
+    def earlier(first: int | str, last: int) -> str:
+        frame = f"RANGE BETWEEN {first} PRECEDING AND {last} PRECEDING"
+        return f"OVER (PARTITION BY item_key ORDER BY promo_start_date {frame})"
+
+    def carried_into(days_before: int) -> str:
+        """The price of a version from an earlier day that is still valid when this day begins."""
+        version = f"(last(closing, true) {earlier('UNBOUNDED', days_before + 1)})"
+        midnight = f"CAST(date_sub(promo_start_date, {days_before}) AS timestamp_ntz)"
+        return f"if({version}.record_valid_to <= {midnight}, NULL, {version}.{price})"
+
+    prices = item_days.selectExpr(
+        *starts.columns,
+        f"least(min(lowest) {earlier(days, 1)}, {carried_into(days)}) AS prior_price",
+        f"coalesce(opening, {carried_into(0)}) AS start_price",
+    )
+    promo_price = "start_price * (100L - discount_in_percentage) * 0.01"
+    priced = promotions.distinct().join(prices.hint("merge"), starts.columns, "left")
+    return priced.selectExpr(
+        *promotions.columns,
+        "prior_price",
+        "start_price",
+        "start_price > prior_price AS price_raised",
+        f"CAST({promo_price} AS decimal(38,6)) AS promo_price",
+        f"CAST(prior_price - {promo_price} AS decimal(38,6)) AS real_saving",
+    )

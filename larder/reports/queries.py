@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.models.item_logs import log_instants
 from larder.models.items import current_items
+from larder.models.legacy_lines import LEGACY_BASKET_ENTRIES
 from larder.models.orders import order_states
 from larder.models.star import Star
 from larder.reports import catalogue, customers, demand, migration, promotions, sales
@@ -76,14 +78,14 @@ def item_sale_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which items had no price, and what was ordered of them meanwhile."""
     star = Star.in_folder(spark, data_dir)
     slices = star.item_slices
-    periods = star.item_history.select("item_key", "record_valid_from", "record_valid_to")
-    return catalogue.sale_gaps(materialize(periods), star.basket_lines, slices)
+    return catalogue.sale_gaps(log_instants(star.feeds.item_logs), star.basket_lines, slices)
 
 
 def migration_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly lines, units and value by the legacy line rules, beside the true ones."""
-    star = Star.in_folder(spark, data_dir)
-    return migration.monthly_differences(star.legacy_lines("order"), star.order_item_fact)
+    star = Star.in_folder(spark, data_dir).sharing_inputs()
+    legacy_lines = star.legacy_lines("order", LEGACY_BASKET_ENTRIES)
+    return migration.monthly_differences(legacy_lines, star.order_item_fact)
 
 
 def promotion_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +99,12 @@ def promotion_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return promotions.periods(Star.in_folder(spark, data_dir).promotion_dim)
 
 
+def promotion_prior_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each promotion's price against the item's lowest price in the 30 days before it."""
+    star = Star.in_folder(spark, data_dir)
+    return promotions.prior_prices(star.promotion_dim, star.item_history)
+
+
 def customer_promotion_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each customer bought on promotion and saved by it."""
     star = Star.in_folder(spark, data_dir)

@@ -1,9 +1,15 @@
-WITH gaps AS (
-    SELECT item_key, record_valid_to AS off_sale_from,
-           lead(record_valid_from) OVER (PARTITION BY item_key ORDER BY record_valid_from)
-               AS back_on_sale
-    FROM $item_history
-    QUALIFY off_sale_from < coalesce(back_on_sale, 'infinity')
+WITH prevailing AS (
+    SELECT item_key, log_time, arg_max(product_base_price IS NOT NULL, log_item_id) AS on_sale
+    FROM $parsed_item_logs
+    WHERE item_key IS NOT NULL AND log_time IS NOT NULL
+    GROUP BY ALL
+), gaps AS (
+    SELECT unpriced.item_key, min(unpriced.log_time) AS off_sale_from,
+           priced.log_time AS back_on_sale
+    FROM (FROM prevailing WHERE NOT on_sale) AS unpriced
+    ASOF LEFT JOIN (FROM prevailing WHERE on_sale) AS priced
+                ON priced.item_key = unpriced.item_key AND priced.log_time > unpriced.log_time
+    GROUP BY ALL
 )
 SELECT gaps.item_key, off_sale_from, back_on_sale,
        count(DISTINCT order_id) AS orders,

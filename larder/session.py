@@ -17,6 +17,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A table has a folder for each month, too few to be worth a job of their own to list.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -72,6 +74,6 @@ def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     the others finish before its error is raised.
     """
     inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+    with ThreadPoolExecutor(max_workers=len(jobs) or 1) as pool:
         futures = [pool.submit(inherit(job)) for job in jobs]
     return [future.result() for future in futures]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from larder.functions.evaluation import computed_once
 from larder.operators.lookup import Lookup, as_lookup
 from larder.session import materialize
-from larder.sources.feeds import FILE_ARRIVAL, Feed, read_parquet
+from larder.sources.feeds import BATCH_BYTES, FILE_ARRIVAL, Feed, read_parquet
 
 LINE_COLUMNS = FILE_ARRIVAL | {"line": "string"}
 
@@ -37,23 +37,40 @@ def read_line_table(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     return read_parquet(spark, folder, feed.csv_name, LINE_COLUMNS)
 
 
+def list_csv_files(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+    """The `file_name` of each of a feed's exports in the folder. No file is opened."""
+    files = spark.read.format("binaryFile").load(_pattern(folder, feed))
+    return files.select("_metadata.file_name")
+
+
 def read_csv_lines(
-    spark: SparkSession, folder: str, feed: Feed, renames: Mapping[str, str] | None = None
+    spark: SparkSession,
+    folder: str,
+    feed: Feed,
+    files: DataFrame | None = None,
+    renames: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """The numbered lines of the files `<folder>/*<feed name>*.csv`, which may be compressed.
 
-    `renames` maps column names that the headers use to the declared ones.
+    `files` picks some of them by `file_name`, and the others are not opened. `renames` maps column
+    names that the headers use to the declared ones.
     """
-    lines = number_lines(spark.read.text(_pattern(folder, feed)).selectExpr(*_LINE_ORIGIN))
+    texts = spark.read.text(_pattern(folder, feed)).selectExpr(*_LINE_ORIGIN)
+    if files is not None:
+        texts = texts.where(F.col("file_name").isin([file.file_name for file in files.collect()]))
+    lines = number_lines(texts)
     header = F.col("line")
     for found, declared in (renames or {}).items():
         header = F.regexp_replace(header, rf"(?i)(?<=^|,)\Q{found}\E(?=,|$)", declared)
     return lines.withColumn("line", F.when(F.col("line_no") == 1, header).otherwise(F.col("line")))
 
 
-def stream_csv_lines(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+def stream_csv_lines(
+    spark: SparkSession, folder: str, feed: Feed, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """The same files as a stream. Its lines can be numbered only batch by batch."""
-    return spark.readStream.text(_pattern(folder, feed)).selectExpr(*_LINE_ORIGIN)
+    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+    return reader.text(_pattern(folder, feed)).selectExpr(*_LINE_ORIGIN)
 
 
 def number_lines(unnumbered: DataFrame) -> DataFrame:
@@ -135,6 +152,13 @@ def judge_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def records_and_rejects(lines: DataFrame, feed: Feed) -> tuple[DataFrame, DataFrame]:
+    """Both outcomes of `judge_lines` from a single pass. Each line is kept in one form only."""
+    judged = judge_lines(lines, feed).withColumn("line", F.expr("nvl2(reason, line, NULL)"))
+    judged = materialize(judged)
+    return loadable_records(judged, feed), rejected_lines(judged, feed)
+
+
 def loadable_records(judged: DataFrame, feed: Feed) -> DataFrame:
     """The typed records of the good lines, each with its file and line number."""
     return judged.where("reason IS NULL").selectExpr(*FILE_ARRIVAL, *feed.fields)

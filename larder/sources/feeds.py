@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.times import instant
@@ -16,15 +16,19 @@ from larder.storage.table import require_columns, schema_text
 EXTRACT_ARRIVAL = {"arrived_at": "timestamp_ntz"}
 FILE_ARRIVAL = {"file_name": "string", "line_no": "bigint"}
 
+# A stream works off a backlog in micro-batches of about this many bytes of files.
+BATCH_BYTES = 1 << 40
+
 
 @dataclass(frozen=True)
 class Feed:
-    """A feed's record layout, and the names under which it is delivered."""
+    """A feed's record layout, the names under which it is delivered, and its field of time text."""
 
     name: str
     csv_name: str
     fields: dict[str, str]
     arrival: dict[str, str]
+    time: str | None = None
 
     @property
     def columns(self) -> dict[str, str]:
@@ -41,6 +45,7 @@ ITEM_LOGS = Feed(
         "payload": "string",
     },
     EXTRACT_ARRIVAL,
+    time="time_log_created_utc",
 )
 PROMOS = Feed(
     "promos",
@@ -68,6 +73,7 @@ PURCHASE_LOGS = Feed(
         "item_basket_description": "string",
     },
     EXTRACT_ARRIVAL,
+    time="time_order_received_utc",
 )
 ALL_FEEDS = (ITEM_LOGS, PROMOS, PURCHASE_LOGS)
 
@@ -136,6 +142,11 @@ def arrival_columns(rows: DataFrame) -> dict[str, str]:
     return {name: data_type for name, data_type in known.items() if name in present}
 
 
+def state_digest(feed: Feed) -> Column:
+    """The SHA-256 of a row's fields, to compare states without shuffling their JSON."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*feed.fields)), 256))
+
+
 def read_parquet(spark: SparkSession, folder: str, name: str, columns: dict[str, str]) -> DataFrame:
     """Read the declared columns of `<folder>/<name>.parquet`, failing if one is gone or retyped.
 
@@ -148,17 +159,20 @@ def read_parquet(spark: SparkSession, folder: str, name: str, columns: dict[str,
 
 
 def stream_parquet(
-    spark: SparkSession, folder: str, name: str, columns: dict[str, str], **options: str
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    columns: dict[str, str],
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Stream the files of `<folder>/<name>.parquet`, with the options of Spark's file source."""
+    """Stream the files of `<folder>/<name>.parquet`, in micro-batches of about `batch_bytes`."""
+    reader = spark.readStream.schema(schema_text(columns)).option("maxBytesPerTrigger", batch_bytes)
     # The source refuses a single file unless its path is a pattern; a folder matches it as well.
-    pattern = f"{folder}/{{{name}.parquet}}"
-    return spark.readStream.schema(schema_text(columns)).options(**options).parquet(pattern)
+    return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
 def stream_feed(
-    spark: SparkSession, folder: str, feed: Feed, batch_bytes: int = 1 << 40
+    spark: SparkSession, folder: str, feed: Feed, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """Stream a feed's files, working off a backlog in micro-batches of about `batch_bytes`."""
-    limit = str(batch_bytes)
-    return stream_parquet(spark, folder, feed.name, feed.columns, maxBytesPerTrigger=limit)
+    """Stream a feed's files with its declared columns."""
+    return stream_parquet(spark, folder, feed.name, feed.columns, batch_bytes)

@@ -1,8 +1,9 @@
 """What a table promises: its columns, their types and its key."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # Bookkeeping columns, which the warehouse fills in.
 LOAD_TIME = "loaded_timestamp"
@@ -22,8 +23,12 @@ class Table:
     """The declaration of a stored table.
 
     `columns` maps names to Spark SQL types. A `stamped` table also stores when each row was
-    loaded, and an `incremental` one the number of the load that wrote it. Compaction orders a
-    keyed table by its `cluster_by` column.
+    loaded, and an `incremental` one the number of the load that wrote it. `carried` columns are
+    stored for the jobs that ask for them, and are null if the rows came without.
+
+    The rows lie in a folder for each month of the time column `month_of`. With `key_fixes_month`,
+    rows of one key always fall in one month. Every commit records the greatest value of the `mark`
+    column. Compaction orders a keyed table by its month, or else by its `cluster_by` column.
     """
 
     layer: str
@@ -32,6 +37,10 @@ class Table:
     key: str | None = None
     stamped: bool = False
     incremental: bool = False
+    carried: dict[str, str] = field(default_factory=dict)
+    month_of: str | None = None
+    key_fixes_month: bool = False
+    mark: str | None = None
     cluster_by: str | None = None
 
     def __str__(self) -> str:
@@ -41,7 +50,7 @@ class Table:
     def stored_columns(self) -> dict[str, str]:
         load_time = {LOAD_TIME: "timestamp"} if self.stamped else {}
         run_no = {RUN_NO: "int"} if self.incremental else {}
-        return self.columns | load_time | run_no
+        return self.columns | self.carried | load_time | run_no
 
     def with_columns(self, columns: dict[str, str]) -> "Table":
         """The same table with further columns, such as when a row arrived."""
@@ -51,6 +60,10 @@ class Table:
         """Keep just the declared columns of `rows`, in the declared order."""
         return rows.selectExpr(*self.columns)
 
+    def storable(self, rows: DataFrame) -> DataFrame:
+        """Like `project`, but also keep the carried columns that `rows` has."""
+        return rows.selectExpr(*self.columns, *self.carried.keys() & set(rows.columns))
+
     def key_violations(self, rows: DataFrame) -> DataFrame:
         """The key values of `rows` that are null or repeated, with the number of rows of each."""
         return (
@@ -65,6 +78,11 @@ class Table:
         )
 
 
+def month_name(time: str) -> Column:
+    """The month of a time as in `2024-01`. For null it is `none`, which sorts after all months."""
+    return F.expr(f"coalesce(left(string(to_date({time})), 7), 'none')")
+
+
 def schema_text(columns: dict[str, str]) -> str:
     """Columns in the DDL form that Spark's readers take."""
     return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())

@@ -4,33 +4,41 @@ Spark cannot overwrite a folder that it is reading, and a stopped overwrite lose
 every write goes to a new folder, and a small numbered commit file then lists the folders and files
 that make up the table:
 
-    <root>/<layer>/<table>/data/<write id>/part-*.parquet
-    <root>/<layer>/<table>/commits/<number>.json
+    <root>/<layer>/<table>/data/<write id>/[month=<month>/]part-*.parquet
+    <root>/<layer>/<table>/commits/<thousands>/<number>.json
 
 Readers follow the highest commit. Nothing is changed in place and nothing is deleted. Each table
 is meant to have one writer at a time.
 """
 
 import json
+import re
 import uuid
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import asdict, dataclass, field
+from datetime import datetime
+from pathlib import PurePosixPath
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.operators.lookup import fits_broadcast, sized
-from larder.session import concurrently, materialize, scratch_path
+from larder.operators.lookup import sized
+from larder.session import concurrently, scratch_path
 from larder.storage.files import Folder
 from larder.storage.table import (
     LOAD_TIME,
     RUN_NO,
     KeyViolation,
     Table,
+    month_name,
     require_columns,
     schema_text,
 )
 
+# The folders and files of a table, each with the greatest value that it has in the mark column.
+Paths = dict[str, str | None]
+
 
 class Batch(NamedTuple):
     """One of the numbered, rising loads of a job. A table takes each of them only once."""
@@ -43,12 +51,19 @@ class Batch(NamedTuple):
 class _Commit:
     number: int = 0
     columns: dict[str, str] = field(default_factory=dict)
-    paths: list[str] = field(default_factory=list)
+    month_of: str | None = None
+    mark: str | None = None
+    paths: Paths = field(default_factory=dict)
     last_batches: dict[str, int] = field(default_factory=dict)
 
     def holds(self, batch: Batch | None) -> bool:
         return batch is not None and batch.number <= self.last_batches.get(batch.job, -1)
 
+    def followed_by(self, table: Table, paths: Paths, batch: Batch | None) -> "_Commit":
+        last_batches = self.last_batches | ({batch.job: batch.number} if batch else {})
+        layout = table.stored_columns, table.month_of, table.mark
+        return _Commit(self.number + 1, *layout, paths, last_batches)
+
 
 class Warehouse:
     """The tables under one root folder."""
@@ -74,34 +89,50 @@ class Warehouse:
 
     def as_stored(self, table: Table) -> Table:
         """The table of that name, declared with whatever columns it was last written with."""
-        return Table(table.layer, table.name, self._head(table).columns)
+        head = self._head(table)
+        return Table(table.layer, table.name, head.columns, month_of=head.month_of, mark=head.mark)
 
     def exists(self, table: Table) -> bool:
-        return self._folder.last_name(f"{_home(table)}/commits") is not None
+        return self._head(table).number > 0
 
     def holds(self, table: Table, batch: Batch) -> bool:
         """Whether `batch` has been committed to the table."""
         return self._head(table).holds(batch)
 
+    def last_batch(self, table: Table, job: str) -> int:
+        """The number of the job's last batch in the table; -1 if it has none."""
+        return self._head(table).last_batches.get(job, -1)
+
     def require_unchanged(self, table: Table) -> None:
         """Raise `SchemaMismatch` if the table is stored with other columns than are declared."""
         self._unchanged_head(table)
 
-    def read(self, table: Table, *bookkeeping: str) -> DataFrame:
-        """The table's declared columns, and the bookkeeping columns asked for.
+    def high_water_mark(self, table: Table) -> datetime | None:
+        """The greatest time in the table's mark column, from its commit; None if there is none."""
+        marks = filter(None, self._head(table).paths.values())
+        return max(map(datetime.fromisoformat, marks), default=None)
+
+    def months(self, table: Table) -> list[str]:
+        """The months in which a table that is stored by month has rows."""
+        return sorted({_month(path) for path in self._head(table).paths})
 
-        The result is the table as it is now. Later commits don't affect it.
+    def read(self, table: Table, *extras: str, months: Collection[str] | None = None) -> DataFrame:
+        """The table's declared columns, and the carried and bookkeeping columns asked for.
+
+        With `months`, no file of any other month is opened. The result is the table as it is now.
+        Later commits don't affect it.
         """
         head = self._existing_head(table)
-        wanted = table.columns | {name: table.stored_columns[name] for name in bookkeeping}
+        wanted = table.columns | {name: table.stored_columns[name] for name in extras}
         found = {name: head.columns[name] for name in wanted if name in head.columns}
         require_columns(f"stored table {table}", found, wanted)
-        return self._scan(table, head.paths, wanted)
+        return self._scan(table, _in_months(head.paths, months), wanted)
 
     def read_as_found(self, table: Table) -> DataFrame:
         """The table with the columns that its files really have, whatever is declared."""
         paths = [self._data_path(table, path) for path in self._existing_head(table).paths]
-        return self.spark.read.option("mergeSchema", "true").parquet(*paths)
+        reader = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
+        return reader.parquet(*paths) if paths else self.read(self.as_stored(table))
 
     def replace(
         self, table: Table, rows: DataFrame, *, enforce_key: bool = True, batch: Batch | None = None
@@ -114,12 +145,9 @@ class Warehouse:
         head = self._unchanged_head(table) if batch else _Commit(self._head(table).number)
         if head.holds(batch):
             return self.read(table)
-        written = self._write(table, _conform(table, rows, batch))
-        stored = self._scan(table, [written], table.columns)
-        if enforce_key:
-            _require_key(table, stored)
-        self._commit(table, head, [written], batch)
-        return stored
+        paths = self._inspect(table, self._write(table, _conform(table, rows, batch)), enforce_key)
+        self._commit(table, head, paths, batch)
+        return self._scan(table, paths, table.columns)
 
     def append(self, table: Table, rows: DataFrame, *, batch: Batch | None = None) -> DataFrame:
         """Add `rows` to a table without a key, creating it if need be, and return them.
@@ -129,9 +157,9 @@ class Warehouse:
         head = self._unchanged_head(table)
         if head.holds(batch):
             return rows
-        written = self._write(table, _conform(table, rows, batch))
-        self._commit(table, head, [*head.paths, written], batch)
-        return self._scan(table, [written], table.columns)
+        paths = self._inspect(table, self._write(table, _conform(table, rows, batch)))
+        self._commit(table, head, head.paths | paths, batch)
+        return self._scan(table, paths, table.columns)
 
     def upsert(
         self,
@@ -145,113 +173,176 @@ class Warehouse:
 
         If `superseded` is given, the stored rows that match it in all its columns go instead. That
         is how rows are deleted, or replaced group by group. It is read repeatedly, so it should be
-        cheap to compute. Only the files that lose a row are rewritten.
+        cheap to compute. If it has the table's month column, that tells where the stored rows lie,
+        and no other month is searched. Only the files that lose a row are rewritten.
         """
         head = self._unchanged_head(table)
         if head.holds(batch):
             return
         written = self._write(table, _conform(table, rows, batch))
         inserted = self._scan(table, [written], table.columns)
-        gone = inserted.select(table.key) if superseded is None else superseded
-        _, kept = concurrently(
+        if superseded is None:
+            place = [table.key, table.month_of] if table.key_fixes_month else [table.key]
+            superseded = inserted.select(*place)
+        added, kept = concurrently(
             self.spark,
-            lambda: _require_key(table, inserted),
-            lambda: self._paths_without(table, head.paths, gone),
+            lambda: self._inspect(table, written, enforce_key=True),
+            lambda: self._paths_without(table, head.paths, superseded),
         )
-        self._commit(table, head, [*kept, written], batch)
+        self._commit(table, head, kept | added, batch)
 
-    def apply(self, table: Table, changes: DataFrame, *, batch: Batch | None = None) -> DataFrame:
-        """Carry out the result of `row_changes` in one commit, and return it checkpointed."""
-        changes = materialize(changes)
+    def apply(self, table: Table, changes: DataFrame, *, batch: Batch | None = None) -> None:
+        """Carry out the checkpointed result of `row_changes` in one commit."""
+        places = [f"old.{name}" for name in (table.key, table.month_of) if name]
         self.upsert(
             table,
             changes.where("action != 'delete'").select("new.*"),
-            superseded=changes.where("action != 'insert'").select(table.key),
+            superseded=changes.where("action != 'insert'").select(*places),
             batch=batch,
         )
-        return changes
 
     def compact(self, table: Table) -> None:
-        """Rewrite a table into files of even size, each holding a range of its `cluster_by` column.
+        """Rewrite a table into files of even size, each holding a range of its ordering column.
 
-        Loads write rows as they leave their last shuffle, which spares them another one. Compact
-        a table when many small loads have scattered it, or to let filters skip most of its files.
+        Compact a table when many small loads have scattered it, or to let filters skip most files.
         """
-        head = self._existing_head(table)
+        head, stored = self._existing_head(table), self.as_stored(table)
         rows = self._scan(table, head.paths, head.columns)
-        if table.cluster_by:
+        if order := stored.month_of or table.cluster_by:
             # The key lets a range end inside a value that has too many rows for one file.
-            ranges = rows.repartitionByRange(table.cluster_by, table.key)
-            rows = ranges.sortWithinPartitions(table.cluster_by)
+            rows = rows.repartitionByRange(order, table.key or order).sortWithinPartitions(order)
         else:
             rows = rows.hint("rebalance")
-        self._commit(self.as_stored(table), head, [self._write(table, rows)], None)
+        written = self._write(stored, rows, arranged=True)
+        self._commit(stored, head, self._inspect(stored, written), None)
+
+    def expired_paths(self, table: Table, kept_commits: int = 1) -> list[str]:
+        """The commits before the last few, and the folders and files that only those commits use.
 
-    def unused_folders(self, table: Table) -> list[str]:
-        """Data folders that the table no longer needs, to remove once no job is using them."""
-        used = {path.split("/")[0] for path in self._head(table).paths}
-        found = self._folder.names(f"{_home(table)}/data")
-        return [self._data_path(table, name) for name in found if name not in used]
+        They can be removed while no job writes the table or reads one of the expired states.
+        """
+        home, newest = _home(table), self._head(table).number
+        numbers = [
+            int(name.removesuffix(".json"))
+            for folder in self._folder.names(f"{home}/commits")
+            for name in self._folder.names(f"{home}/commits/{folder}")
+        ]
+        kept = {number for number in numbers if number > newest - max(kept_commits, 1)}
+        used = {path for number in kept for path in self._read_commit(table, number).paths}
+        partly_used = {str(parent) for path in used for parent in PurePosixPath(path).parents}
+
+        def unused_in(folder: PurePosixPath) -> Iterator[str]:
+            for name in self._folder.names(str(f"{home}/data" / folder)):
+                if str(folder / name) in partly_used:
+                    yield from unused_in(folder / name)
+                elif str(folder / name) not in used:
+                    yield self._data_path(table, str(folder / name))
 
-    def _paths_without(self, table: Table, paths: list[str], gone: DataFrame) -> list[str]:
+        commits = [f"{self.root}/{_commit_file(table, n)}" for n in numbers if n not in kept]
+        return [*commits, *unused_in(PurePosixPath())]
+
+    def _paths_without(self, table: Table, paths: Paths, gone: DataFrame) -> Paths:
         """Return paths that hold the rows of `paths` except those matching `gone`."""
-        if not paths:
-            return []
-        located = self._scan(table, paths, table.stored_columns).selectExpr(
-            *gone.columns, "substring_index(_metadata.file_path, '/', -2) AS _file"
+        months = None
+        if paths and table.month_of in gone.columns:
+            [months] = gone.select(F.collect_set(month_name(table.month_of))).first()
+            gone = gone.drop(table.month_of)
+        searched = _in_months(paths, months)
+        if not searched:
+            return paths
+        gone = sized(gone)
+        files = (
+            self._located(table, searched)
+            .join(gone.withColumn("_gone", F.lit(True)), gone.columns, "left")
+            .groupBy("_folder", "_file")
+            .agg(F.expr("string(max(_mark)) AS mark"), F.expr("any(_gone) AS loses_rows"))
+            .collect()
         )
-        if fits_broadcast(gone):
-            gone = F.broadcast(gone)
-            going = located.join(gone, gone.columns, "left_semi")
-        else:
-            # Most of a large load is new. Keeping only the keys that are really stored usually
-            # spares shuffling the whole rows of the files to rewrite.
-            going = materialize(located.join(gone.hint("merge"), gone.columns, "left_semi"))
-            gone = sized(going.drop("_file"))
-        files = {file for (file,) in going.select("_file").distinct().collect()}
-        if not files:
+        hit = {file["_file"]: file["_folder"] for file in files if file.loses_rows}
+        if not hit:
             return paths
-
-        broken_up = {file.split("/")[0] for file in files}.intersection(paths)
-        candidates = set(paths) - broken_up
-        for folder in broken_up:
-            names = self._folder.names(f"{_home(table)}/data/{folder}")
-            candidates.update(f"{folder}/{name}" for name in names)
-        affected = self._scan(table, sorted(files), table.stored_columns)
-        survivors = affected.join(gone, gone.columns, "left_anti")
-        return [*sorted(candidates - files), self._write(table, survivors)]
-
-    def _write(self, table: Table, rows: DataFrame) -> str:
+        replaced = {*hit, *hit.values()}
+        beside = {file["_file"]: file.mark for file in files if file["_folder"] in replaced}
+        kept = {path: mark for path, mark in (paths | beside).items() if path not in replaced}
+        survivors = self._scan(table, hit, table.stored_columns).join(gone, gone.columns, "anti")
+        return kept | self._inspect(table, self._write(table, survivors))
+
+    def _write(self, table: Table, rows: DataFrame, arranged: bool = False) -> str:
+        """Write a new folder. Spark gives a small month one file, and splits a large one evenly."""
         name = uuid.uuid4().hex
-        rows.write.parquet(self._data_path(table, name))
+        writer = rows.write
+        if table.month_of:
+            rows = rows.withColumn("month", month_name(table.month_of))
+            rows = rows if arranged else rows.hint("rebalance", "month")
+            writer = rows.sortWithinPartitions("month", table.month_of).write.partitionBy("month")
+        writer.parquet(self._data_path(table, name))
         return name
 
-    def _scan(self, table: Table, paths: list[str], columns: dict[str, str]) -> DataFrame:
-        reader = self.spark.read.schema(schema_text(columns))
+    def _inspect(self, table: Table, written: str, enforce_key: bool = False) -> Paths:
+        """Find a write's folders and marks, and check its key, in one pass over two columns."""
+        key = table.key if enforce_key else None
+        if not (key or table.month_of or table.mark):
+            return {written: None}
+        rows = self._located(table, [written]).selectExpr(
+            f"string({key or 'NULL'}) AS key", "_mark", f"{table.month_of or '_mark'} AS time"
+        )
+        if key:
+            latest = F.max("_mark").alias("_mark"), F.max("time").alias("time")
+            rows = rows.groupBy("key").agg(*latest, F.expr("count(key) != 1 AS is_bad"))
+        is_bad = "is_bad" if key else "false"
+        months = rows.groupBy(month_name("time").alias("name")).agg(
+            F.expr("string(max(_mark)) AS mark"),
+            F.expr(f"count_if({is_bad}) AS bad_keys"),
+            F.expr(f"min(key) FILTER (WHERE {is_bad}) AS example"),
+        )
+        months = sorted(months.collect())
+        if bad := [month for month in months if month.bad_keys]:
+            raise KeyViolation(
+                f"{table}: {sum(month.bad_keys for month in bad)} values of {key} are null or"
+                f" repeated, such as {bad[0].example!r}"
+            )
+        if table.month_of:
+            return {f"{written}/month={month.name}": month.mark for month in months}
+        return {written: max((month.mark for month in months if month.mark), default=None)}
+
+    def _located(self, table: Table, paths: Iterable[str]) -> DataFrame:
+        """The stored rows with their `_mark`, and `_file` and `_folder` as commits name them."""
+        depth = 2 if table.month_of else 1
+        file = f"substring_index(_metadata.file_path, '/', {-depth - 1})"
+        return self._scan(table, paths, table.stored_columns).selectExpr(
+            "*",
+            f"CAST({table.mark or 'NULL'} AS timestamp_ntz) AS _mark",
+            f"{file} AS _file",
+            f"substring_index({file}, '/', {depth}) AS _folder",
+        )
+
+    def _scan(self, table: Table, paths: Iterable[str], columns: dict[str, str]) -> DataFrame:
+        reader = self.spark.read.schema(schema_text(columns)).option("recursiveFileLookup", True)
         return reader.parquet(*[self._data_path(table, path) for path in paths])
 
-    def _commit(self, table: Table, head: _Commit, paths: list[str], batch: Batch | None) -> None:
-        last_batches = head.last_batches | ({batch.job: batch.number} if batch else {})
-        commit = _Commit(head.number + 1, table.stored_columns, paths, last_batches)
-        file = f"{_home(table)}/commits/{commit.number:012}.json"
-        self._folder.publish_text(file, json.dumps(asdict(commit)))
+    def _commit(self, table: Table, head: _Commit, paths: Paths, batch: Batch | None) -> None:
+        commit = head.followed_by(table, paths, batch)
+        self._folder.publish_text(_commit_file(table, commit.number), json.dumps(asdict(commit)))
+
+    def _read_commit(self, table: Table, number: int) -> _Commit:
+        return _Commit(**json.loads(self._folder.read_text(_commit_file(table, number))))
 
     def _head(self, table: Table) -> _Commit:
-        name = self._folder.last_name(f"{_home(table)}/commits")
-        if name is None:
-            return _Commit()
-        return _Commit(**json.loads(self._folder.read_text(f"{_home(table)}/commits/{name}")))
+        for folder in reversed(self._folder.names(f"{_home(table)}/commits")):
+            if name := self._folder.last_name(f"{_home(table)}/commits/{folder}"):
+                return self._read_commit(table, int(name.removesuffix(".json")))
+        return _Commit()
 
     def _existing_head(self, table: Table) -> _Commit:
         head = self._head(table)
-        if not head.paths:
+        if not head.number:
             raise FileNotFoundError(f"{table} has not been built in {self.root}")
         return head
 
     def _unchanged_head(self, table: Table) -> _Commit:
         """The current commit, provided that the declaration still is what was stored."""
         head = self._head(table)
-        if head.paths:
+        if head.number:
             require_columns(f"stored table {table}", head.columns, table.stored_columns)
         return head
 
@@ -259,26 +350,51 @@ class Warehouse:
         return f"{self.root}/{_home(table)}/data/{path}"
 
 
+class DraftWarehouse(Warehouse):
+    """Tables written beside those of a warehouse, whose readers see none until it is published."""
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse.spark, warehouse.root)
+        self._target = warehouse
+        self._drafts: dict[str, _Commit] = {}
+
+    def publish(self, table: Table) -> None:
+        """Replace the warehouse's table by the draft in one commit, without moving any data."""
+        blank = _Commit(self._target._head(table).number)
+        self._target._commit(self.as_stored(table), blank, self._existing_head(table).paths, None)
+
+    def _commit(self, table: Table, head: _Commit, paths: Paths, batch: Batch | None) -> None:
+        self._drafts[str(table)] = head.followed_by(table, paths, batch)
+
+    def _head(self, table: Table) -> _Commit:
+        return self._drafts.get(str(table), _Commit())
+
+
 def _home(table: Table) -> str:
     return f"{table.layer}/{table.name}"
 
 
+def _commit_file(table: Table, number: int) -> str:
+    """Commits are filed by thousands, so that finding the newest never lists them all."""
+    return f"{_home(table)}/commits/{number // 1000:09}/{number:012}.json"
+
+
+def _month(path: str) -> str:
+    return re.search("month=([^/]+)", path)[1]
+
+
+def _in_months(paths: Paths, months: Collection[str] | None) -> list[str]:
+    return [path for path in paths if months is None or _month(path) in months]
+
+
 def _conform(table: Table, rows: DataFrame, batch: Batch | None) -> DataFrame:
     """Insist on the declared columns and add the bookkeeping ones."""
-    require_columns(f"rows for {table}", dict(rows.dtypes), table.columns)
-    columns = list(table.columns)
+    absent = {name: kind for name, kind in table.carried.items() if name not in rows.columns}
+    declared = table.columns | table.carried
+    require_columns(f"rows for {table}", dict(rows.dtypes) | absent, declared)
+    columns = [f"CAST(NULL AS {absent[n]}) AS {n}" if n in absent else n for n in declared]
     if table.stamped:
         columns.append(f"current_timestamp() AS {LOAD_TIME}")
     if table.incremental:
         columns.append(f"int({batch.number if batch else 'NULL'}) AS {RUN_NO}")
     return rows.selectExpr(*columns)
-
-
-def _require_key(table: Table, rows: DataFrame) -> None:
-    if table.key is None:
-        return
-    count, example = table.key_violations(rows).selectExpr("count(*)", "min(key_value)").first()
-    if count:
-        raise KeyViolation(
-            f"{table}: {count} values of {table.key} are null or repeated, such as {example!r}"
-        )

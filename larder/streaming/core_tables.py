@@ -2,6 +2,7 @@
 
 A correction may come months late and none may be dropped, so no watermark could ever clear the
 state. The state is therefore the stored tables themselves, and each batch is merged into them.
+A stream that continues a built or merged warehouse also lands each batch in its raw layer.
 """
 
 from functools import partial
@@ -9,12 +10,34 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from larder.plans import merge
 from larder.plans.merge_items import merge_item_dimensions
 from larder.plans.merge_orders import merge_purchases
-from larder.storage.warehouse import Warehouse
+from larder.storage.warehouse import Batch, Warehouse
 from larder.streaming.sink import write_batches
 
 
+def keep_warehouse(
+    item_logs: DataFrame, purchases: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
+    """Keep all tables current from both feeds. The promotions are those in the warehouse.
+
+    Both feeds change the line fact, which takes one writer at a time, so they share one stream.
+    """
+
+    def load(warehouse: Warehouse, rows: DataFrame, batch: Batch) -> None:
+        for feed, take in (("log", _take_item_logs), ("purchase", _take_purchases)):
+            own = rows.where(f"feed = '{feed}'").select(f"{feed}.*")
+            if not own.isEmpty():
+                take(warehouse, own, batch)
+
+    both = item_logs.selectExpr("'log' AS feed", "struct(*) AS log").unionByName(
+        purchases.selectExpr("'purchase' AS feed", "struct(*) AS purchase"),
+        allowMissingColumns=True,
+    )
+    return write_batches(both, warehouse, "warehouse_stream", load, every)
+
+
 def keep_orders(
     purchases: DataFrame,
     warehouse: Warehouse,
@@ -25,16 +48,29 @@ def keep_orders(
 ) -> StreamingQuery:
     """Keep the order fact current, absorbing copies, resends and corrections.
 
-    `lines` and `customers` keep the line fact and the customer dimension in step, and have to be
-    chosen when the stream first starts. Lines are priced as of order time, from the item history
-    and the promotions that the warehouse holds when their batch comes in.
+    The line fact and the customer dimension are kept in step if the warehouse has them. On an empty
+    one, `lines` and `customers` start them. Lines are priced as of order time, from the item
+    history and the promotions that the warehouse holds when their batch comes in.
     """
-    load = partial(merge_purchases, lines=lines, customers=customers)
+    load = partial(_take_purchases, lines=lines, customers=customers)
     return write_batches(purchases, warehouse, "order_stream", load, every)
 
 
 def keep_item_dimensions(
     item_logs: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the item history and the current catalogue up to date."""
-    return write_batches(item_logs, warehouse, "item_stream", merge_item_dimensions, every)
+    """Keep the item history and the current catalogue up to date, and reprice stored lines."""
+    return write_batches(item_logs, warehouse, "item_stream", _take_item_logs, every)
+
+
+def _take_item_logs(warehouse: Warehouse, logs: DataFrame, batch: Batch) -> None:
+    if warehouse.exists(merge.RAW_ITEM_LOGS):
+        logs = merge.land_item_logs(warehouse, logs, batch)
+    merge_item_dimensions(warehouse, logs, batch)
+    merge.reprice(warehouse, batch)
+
+
+def _take_purchases(warehouse: Warehouse, purchases: DataFrame, batch: Batch, **wanted) -> None:
+    if warehouse.exists(merge.RAW_PURCHASES):
+        purchases = merge.land_purchases(warehouse, purchases, batch)
+    merge_purchases(warehouse, purchases, batch, **wanted)

@@ -6,13 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from larder.functions.amounts import MONEY, total
 from larder.session import concurrently
-from larder.sources.csv_files import (
-    is_expected_header,
-    judge_lines,
-    loadable_records,
-    number_lines,
-    rejected_lines,
-)
+from larder.sources.csv_files import is_expected_header, number_lines, records_and_rejects
 from larder.sources.feeds import FILE_ARRIVAL, PURCHASE_LOGS
 from larder.storage.table import Table
 from larder.storage.warehouse import Batch, Warehouse
@@ -49,9 +43,7 @@ def land_purchase_files(
 def _land_batch(warehouse: Warehouse, lines: DataFrame, batch: Batch) -> None:
     if "line_no" not in lines.columns:
         lines = number_lines(lines)
-    judged = judge_lines(lines, PURCHASE_LOGS)
-    records = loadable_records(judged, PURCHASE_LOGS)
-    rejects = rejected_lines(judged, PURCHASE_LOGS)
+    records, rejects = records_and_rejects(lines, PURCHASE_LOGS)
     loaded, rejected = concurrently(
         warehouse.spark,
         lambda: warehouse.append(LANDED_PURCHASES, records, batch=batch),

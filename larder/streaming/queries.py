@@ -8,11 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from larder import tables
 from larder.models.star import Star
+from larder.operators.stack import union_all
+from larder.plans.build import build_report, build_warehouse
+from larder.plans.merge import merge_delivery
+from larder.plans.queries import DELIVERY_CUTOFFS
 from larder.session import concurrently
 from larder.sources.csv_files import LINE_COLUMNS
-from larder.sources.feeds import ITEM_LOGS, PURCHASE_LOGS, stream_feed, stream_parquet
+from larder.sources.feeds import ITEM_LOGS, PURCHASE_LOGS, Feeds, stream_feed, stream_parquet
 from larder.storage.table import Table
-from larder.storage.warehouse import Warehouse
+from larder.storage.warehouse import Batch, Warehouse
 from larder.streaming import core_tables, landing, monitors
 
 
@@ -53,6 +57,23 @@ def stream_customer_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     return _catch_up(start, stream_feed(spark, data_dir, PURCHASE_LOGS), tables.CUSTOMER_DIM)
 
 
+def stream_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One warehouse's control totals after a full build, then a merge, then live streams."""
+    warehouse, feeds = Warehouse.scratch(spark), Feeds.in_folder(spark, data_dir)
+    built_until, merged_until = DELIVERY_CUTOFFS
+
+    def report(phase: str) -> DataFrame:
+        return build_report(warehouse, _paid_value).selectExpr(f"'{phase}' AS phase", "*")
+
+    build_warehouse(warehouse, feeds.arrived(before=built_until))
+    built = report("build")
+    merge_delivery(warehouse, feeds.arrived(built_until, merged_until), Batch("merge", 1))
+    merged = report("merge")
+    live = Feeds(spark, partial(stream_feed, spark, data_dir)).arrived(since=merged_until)
+    core_tables.keep_warehouse(live.item_logs, live.purchase_logs, warehouse).awaitTermination()
+    return union_all([built, merged, report("stream")])
+
+
 def stream_hourly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order events and their value per hour, counting repeated deliveries once."""
     purchases = stream_feed(spark, data_dir, PURCHASE_LOGS)
@@ -71,3 +92,9 @@ def _catch_up(
     warehouse = Warehouse.scratch(stream.sparkSession)
     start(stream, warehouse).awaitTermination()
     return warehouse.read(result)
+
+
+def _paid_value(table: Table) -> str:
+    paid = "coalesce(sum(item_count * (100L - discount) * 0.01 * product_price), 0)"
+    is_lines = table is tables.ORDER_ITEM_FACT
+    return f"CAST({paid if is_lines else 'NULL'} AS decimal(38,6)) AS paid_value"

@@ -4,7 +4,7 @@
 `audit` holds what was set aside or found wrong on the way.
 """
 
-from larder.sources.feeds import FILE_ARRIVAL, PROMOS, Feed
+from larder.sources.feeds import EXTRACT_ARRIVAL, FILE_ARRIVAL, PROMOS, Feed
 from larder.storage.table import Table
 
 _ORDER_AMOUNTS = {
@@ -31,6 +31,13 @@ _ITEM_VERSION = {
     "record_valid_from": "timestamp_ntz",
     "record_valid_to": "timestamp_ntz",
 }
+# Versions are filed by their end. New logs mostly close open versions, which then lie together.
+_VERSION_LAYOUT = {
+    "key": "log_item_id",
+    "incremental": True,
+    "month_of": "record_valid_to",
+    "mark": "record_valid_from",
+}
 
 
 def raw_table(feed: Feed, arrival: dict[str, str]) -> Table:
@@ -44,9 +51,7 @@ PARSED_ITEM_LOGS = Table(
     {"log_item_id": "string", "item_key": "string", "log_time": "timestamp_ntz", **_ITEM_STATE},
     incremental=True,
 )
-STAGED_ITEM_LOGS = Table(
-    "staging", "staged_item_logs", _ITEM_VERSION, key="log_item_id", incremental=True
-)
+STAGED_ITEM_LOGS = Table("staging", "staged_item_logs", _ITEM_VERSION, **_VERSION_LAYOUT)
 STAGED_PROMOTIONS = Table("staging", "staged_promotions", PROMOS.fields, stamped=True)
 STAGED_ORDERS = Table(
     "staging",
@@ -60,9 +65,10 @@ STAGED_ORDERS = Table(
     },
     stamped=True,
     incremental=True,
+    mark="time_order_received_utc",
 )
 
-ITEM_HISTORY = Table("core", "item_history", _ITEM_VERSION, key="log_item_id", incremental=True)
+ITEM_HISTORY = Table("core", "item_history", _ITEM_VERSION, **_VERSION_LAYOUT)
 CURRENT_ITEMS = Table(
     "core",
     "current_items",
@@ -109,7 +115,10 @@ ORDER_FACT = Table(
     key="order_id",
     stamped=True,
     incremental=True,
-    cluster_by="order_date",
+    # A merge weighs the arrival of the winning row against those of later deliveries.
+    carried=EXTRACT_ARRIVAL,
+    month_of="order_timestamp",
+    mark="order_timestamp",
 )
 ORDER_ITEM_FACT = Table(
     "core",
@@ -136,7 +145,10 @@ ORDER_ITEM_FACT = Table(
     key="order_item_id",
     stamped=True,
     incremental=True,
-    cluster_by="order_date",
+    carried={"vat_rate": "decimal(10,2)"},
+    month_of="order_timestamp",
+    key_fixes_month=True,
+    mark="order_timestamp",
 )
 CORE_TABLES = (
     ITEM_HISTORY,
@@ -189,3 +201,14 @@ def refused_files_table(feed: Feed) -> Table:
     """The CSV files that the load of one feed refused, and what is wrong with their headers."""
     texts = dict.fromkeys(("file_name", "reason", "missing_columns", "extra_columns"), "string")
     return Table("audit", f"refused_{feed.name}", texts | {"data_lines": "bigint"}, stamped=True)
+
+
+def seen_files_table(feed: Feed) -> Table:
+    """Every CSV file of one feed that a build or load has taken on, with the number of that load."""
+    return Table("audit", f"seen_{feed.name}", {"file_name": "string"}, incremental=True)
+
+
+def revised_periods_table(job: str) -> Table:
+    """When the job's last batch of item logs changed each item's version. A null end is open."""
+    columns = {"item_key": "string", "since": "timestamp_ntz", "until": "timestamp_ntz"}
+    return Table("staging", f"revised_by_{job}", columns)

@@ -151,7 +151,7 @@ class MessyShop:
         entries = [
             _object(
                 item_count=mostly(self._random.randint(1, 4), [*ODD_NUMBERS, 1001]),
-                item_key=mostly(self._item(), ["unknown", ABSENT, 17], 0.06),
+                item_key=mostly(self._item(), ["unknown", "", ABSENT, 17], 0.06),
             )
             for _ in range(pick([1, 2, 3, 4, 12]))
         ]

@@ -4,8 +4,10 @@ import pytest
 
 from larder import tables
 from larder.cli import main
+from larder.quality.gate import GATE_RESULTS
 from larder.queries import QUERIES
-from larder.sources.feeds import PROMOS
+from larder.sources.feeds import PROMOS, PURCHASE_LOGS
+from larder.storage.table import Table
 from tests.support.compare import assert_same_rows, defined, tuples
 from tests.support.messy_shop import MessyShop, write_table
 
@@ -38,6 +40,7 @@ def test_build_from_csv_files_then_test_compact_and_query(spark, larder, tmp_pat
     assert larder("build", "--feeds", tmp_path, *options.split()) == 0
     assert larder("test") == 0
     assert larder("compact") == 0
+    assert larder("expired", "--keep", 1) == 0
     statement = """SELECT day_of_week, item_count * product_price, discount, line_no
                    FROM order_item_fact
                    JOIN calendar_dim ON order_date = calendar_date
@@ -46,6 +49,45 @@ def test_build_from_csv_files_then_test_compact_and_query(spark, larder, tmp_pat
     assert tuples(spark.read.parquet(str(tmp_path / "result"))) == [(2, 5, 10, 2)]
 
 
+def test_a_strict_build_then_csv_loads_and_a_refused_rebuild(larder, warehouse, tmp_path):
+    for name, text in EXPORTS.items():
+        (tmp_path / name).write_text(text)
+    exports = ["--feeds", tmp_path, "--csv", "--rename", "sku", "item_key"]
+    assert larder("build", *exports, "--strict") == 0
+
+    next_day = EXPORTS["purchase_logs.csv"].replace("07T12:00:00Z,o,ann,", "08T12:00:00Z,p,bob,-")
+    (tmp_path / "purchase_logs_2.csv").write_text(f"{next_day}cut off")
+    assert larder("build", *exports, "--strict") == 1
+    assert tuples(warehouse.read(tables.CUSTOMER_DIM), "customer_id") == [("ann",)]
+
+    (tmp_path / "purchase_logs_3.csv").write_text(next_day.replace(",p,", ",q,"))
+    for run in (1, 1):
+        assert larder("load", *exports, "--run", run) == 0
+    assert tuples(warehouse.read(tables.ORDER_ITEM_FACT), "order_id") == [("o",), ("p",), ("q",)]
+    assert warehouse.read(tables.raw_table(PURCHASE_LOGS, {})).count() == 3
+    assert tuples(warehouse.read(tables.rejected_table(PURCHASE_LOGS)), "line") == [("cut off",)]
+
+
+def test_the_gate_passes_a_sound_warehouse_and_survives_wrong_columns(larder, warehouse, tmp_path):
+    identifiers = {"nuts": "a" * 32, ",o,": f",{'b' * 32},", "ann": "c" * 32, "\n1,": f"\n{0:032},"}
+    for name, text in EXPORTS.items():
+        for short, well_formed in identifiers.items():
+            text = text.replace(short, well_formed)
+        (tmp_path / name).write_text(text)
+    options = "--csv --rename sku item_key --calendar 2025-01-01 2025-12-31"
+    assert larder("build", "--feeds", tmp_path, *options.split()) == 0
+    assert larder("gate") == 0
+
+    narrow = Table("core", "customer_dim", {"customer_id": "string", "shoe_size": "int"})
+    customers = warehouse.read(tables.CUSTOMER_DIM)
+    warehouse.replace(narrow, customers.selectExpr("customer_id", "38 AS shoe_size"))
+    assert larder("gate") == 1
+    assert tuples(warehouse.read(GATE_RESULTS).where("NOT passed")) == [
+        ("check_table_contracts", "customer_dim", 5, False),
+        ("warehouse_test_suite", "check_customers", 1, False),
+    ]
+
+
 def test_load_then_restate_and_fail_the_tests(larder, warehouse, messy_dir):
     assert larder("load", "--feeds", messy_dir, "--run", 1, "--before", "2024-01-01") == 0
     assert larder("restate", "--feeds", messy_dir) == 0
@@ -55,9 +97,9 @@ def test_load_then_restate_and_fail_the_tests(larder, warehouse, messy_dir):
 
 def test_merge_then_carry_on_with_streams(larder, warehouse, messy_dir):
     assert larder("merge", "--feeds", messy_dir, "--run", 1, "--before", "2024-01-01") == 0
-    assert larder("stream", "items", "--feeds", messy_dir) == 0
-    assert larder("stream", "orders", "--feeds", messy_dir) == 0
-    for table in (tables.ITEM_HISTORY, tables.ORDER_FACT, tables.CUSTOMER_DIM):
+    for stream in ("orders", "items"):
+        assert larder("stream", stream, "--feeds", messy_dir, "--since", "2024-01-01") == 0
+    for table in tables.CORE_TABLES:
         assert_same_rows(warehouse.read(table), defined(messy_dir, table.name))
 
 

@@ -8,8 +8,8 @@ from larder import tables
 from larder.models.star import Star
 from larder.plans.build import build_report, build_warehouse, land_new_arrivals
 from larder.plans.incremental import ScheduledRun
-from larder.plans.merge import merge_delivery, restate_order_items
-from larder.plans.merge_items import merge_item_history
+from larder.plans.merge import lines_in, merge_delivery, restate_order_items
+from larder.plans.merge_items import affected_stretches, merge_item_history
 from larder.sources.feeds import ALL_FEEDS, Feeds
 from larder.storage.table import LOAD_TIME, RUN_NO, SchemaMismatch
 from larder.storage.warehouse import Batch
@@ -35,8 +35,9 @@ def test_a_stopped_build_is_finished_by_building_again(spark, warehouse, messy_d
     assert not warehouse.read(tables.UNPLACED_ITEM_LOGS).isEmpty()
 
 
-def test_each_extract_is_landed_once(spark, warehouse, messy_dir):
+def test_each_extract_is_landed_once_in_any_order(spark, warehouse, messy_dir):
     feeds = Feeds.in_folder(spark, messy_dir)
+    land_new_arrivals(warehouse, feeds.arrived(since=datetime(2024, 7, 1)))
     for cutoff in (datetime(2000, 1, 1), datetime(2024, 1, 1), None, None):
         land_new_arrivals(warehouse, feeds.arrived(before=cutoff))
     for feed in ALL_FEEDS:
@@ -150,10 +151,30 @@ def test_late_logs_and_changed_promotions_reprice_stored_lines(spark, warehouse)
     ]
 
 
+def test_a_late_log_reaches_only_its_neighbouring_versions_and_their_lines(spark, warehouse):
+    months = [f"2024-{month:02}" for month in range(1, 13)]
+    logs = [log(month, "A", f"{month}-01", vat=None if "07" in month else 25) for month in months]
+    purchases = [purchase(f"{m}-{day}", f"{m}-{day}", "A") for m in months for day in (10, 20)]
+    build_warehouse(warehouse, feeds_of(spark, logs=logs, purchases=purchases))
+    late = feeds_of(spark, logs=[log("late", "A", "2024-06-15", price=5)])
+    stretch = affected_stretches(warehouse.read(tables.ITEM_HISTORY), late.item_logs)
+    assert tuples(stretch) == [("A", at(MAY), at("2024-06-01"), at("2024-08-01"))]
+
+    merge_delivery(warehouse, late, Batch("merge", 1))
+    repriced = lines_in(warehouse, warehouse.read(tables.revised_periods_table("merge")))
+    assert tuples(repriced, "order_id", "product_price", "product_price_ex_vat") == [
+        ("2024-06-20", 5, 4.0),
+        ("2024-07-10", 2, 4.0),
+        ("2024-07-20", 2, 4.0),
+    ]
+    assert all("month=2024-06" in file or "month=2024-07" in file for file in repriced.inputFiles())
+
+
 def test_a_merge_stopped_at_every_table_still_equals_a_rebuild(spark, warehouse, messy_dir):
     feeds, cutoff = Feeds.in_folder(spark, messy_dir), datetime(2024, 1, 1)
-    merge_delivery(warehouse, feeds.arrived(before=cutoff), Batch("merge", 1))
-    rest, batch = feeds.arrived(since=cutoff), Batch("merge", 2)
+    # The later delivery comes first, so every row of the second is older than the stored ones.
+    merge_delivery(warehouse, feeds.arrived(since=cutoff), Batch("merge", 1))
+    rest, batch = feeds.arrived(before=cutoff), Batch("merge", 2)
     for fatal_table in (
         tables.ITEM_HISTORY,
         tables.CURRENT_ITEMS,
@@ -166,6 +187,7 @@ def test_a_merge_stopped_at_every_table_still_equals_a_rebuild(spark, warehouse,
             merge_delivery(CrashingWarehouse(warehouse, fatal_table), rest, batch)
     merge_delivery(warehouse, rest, batch)
     merge_delivery(warehouse, rest, batch)
+    assert_same_rows(build_report(warehouse), defined(messy_dir, "warehouse_build"))
     for table in tables.CORE_TABLES:
         assert_same_rows(warehouse.read(table), defined(messy_dir, table.name))
 
@@ -173,7 +195,7 @@ def test_a_merge_stopped_at_every_table_still_equals_a_rebuild(spark, warehouse,
 def test_restating_repairs_the_line_fact_for_good(spark, warehouse, messy_dir):
     feeds = Feeds.in_folder(spark, messy_dir)
     ScheduledRun(warehouse, feeds.arrived(before=datetime(2024, 1, 1)), 1).load_order_item_fact()
-    right_lines = Star(feeds).order_item_fact
+    right_lines = Star(feeds).priced_lines
     actions = tuples(restate_order_items(warehouse, right_lines).select("action").distinct())
     assert actions == [("delete",), ("insert",), ("update",)]
     assert_same_rows(warehouse.read(tables.ORDER_ITEM_FACT), defined(messy_dir, "order_item_fact"))

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from larder.models.calendar import Calendar
 from larder.models.item_logs import parse_logs, unplaced_logs
+from larder.models.legacy_lines import LEGACY_BASKET_ENTRIES
 from larder.models.order_items import entry_versions
 from larder.models.star import Star
 from tests.support.compare import tuples
@@ -132,7 +133,14 @@ def test_the_legacy_rules_pair_every_entry_with_every_product_of_its_order(spark
 def test_only_the_legacy_rules_cut_a_basket_short(spark):
     star = star_of(spark, purchases=[purchase("o", FEB, "ABCDEFGHIJKL")])
     assert star.order_item_fact.count() == 12
-    assert tuples(star.legacy_lines("order"), "had_promotion", "discount") == [(False, 0)] * 9
+    assert star.legacy_lines("item").count() == 12
+    cut = star.legacy_lines("order", LEGACY_BASKET_ENTRIES)
+    assert tuples(cut, "had_promotion", "discount") == [(False, 0)] * 9
+
+
+def test_an_empty_item_key_shares_the_line_of_a_missing_one(spark):
+    star = star_of(spark, logs=[log("1", "", JAN)], purchases=[purchase("o", FEB, ["", None])])
+    assert tuples(star.order_item_fact, "item_id", "item_count", "currency") == [(None, 2, None)]
 
 
 def test_promotions_that_differ_only_in_end_or_discount_share_their_id(spark):

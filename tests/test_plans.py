@@ -3,11 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from larder.models.star import Star
+from larder.plans.build import build_core_only, build_warehouse
 from larder.queries import QUERIES
-from larder.sources.csv_files import judge_lines, loadable_records, read_line_table
-from larder.sources.feeds import PURCHASE_LOGS
+from larder.sources.csv_files import (
+    judge_lines,
+    loadable_records,
+    read_line_table,
+    records_and_rejects,
+)
+from larder.sources.feeds import PURCHASE_LOGS, Feeds
 
 
 @pytest.fixture
@@ -35,7 +42,9 @@ def test_the_order_fact_reads_no_basket_and_thins_out_copies_before_its_shuffle(
 
 def test_the_item_history_parses_shuffles_and_sorts_once(spark, sample_dir, plan_of):
     plan = plan_of(Star.in_folder(spark, sample_dir).item_history)
-    assert plan.count("parseJson") == steps(plan, "Exchange") == steps(plan, "Sort") == 1
+    # The second parse is the retry of refused text, which `coalesce` skips for all other rows.
+    assert plan.count("parseJson") == 2 * len(re.findall(r"coalesce\([^,]*parseJson", plan)) == 2
+    assert steps(plan, "Exchange") == steps(plan, "Sort") == 1
 
 
 def test_the_line_fact_reads_and_parses_the_purchases_once(strained_spark, sample_dir, plan_of):
@@ -53,3 +62,40 @@ def test_a_csv_line_is_split_once(spark, sample_dir, plan_of):
 def test_best_sellers_are_picked_from_the_logs_before_those_are_parsed(spark, sample_dir, plan_of):
     plan = plan_of(QUERIES["top_items_per_month"](spark, sample_dir))
     assert plan.index("Join type: Inner") < plan.index("parseJson")
+
+
+def test_records_and_rejects_come_from_one_split(spark, sample_dir, plan_of):
+    lines = read_line_table(spark, sample_dir, PURCHASE_LOGS)
+    for outcome in records_and_rejects(lines, PURCHASE_LOGS):
+        assert "regexp_extract_all" not in plan_of(outcome)
+
+
+@pytest.mark.parametrize("build", [build_warehouse, build_core_only])
+def test_a_whole_build_chooses_orders_and_parses_each_feed_once(
+    spark, warehouse, messy_dir, plan_of, monkeypatch, build
+):
+    computed = []
+
+    def recording(owner: type, name: str, rows_of) -> None:
+        action = getattr(owner, name)
+
+        def record(self, *arguments):
+            computed.append(rows_of(self).select("*"))
+            return action(self, *arguments)
+
+        monkeypatch.setattr(owner, name, record)
+
+    recording(type(spark.range(0)), "checkpoint", lambda rows: rows)
+    recording(DataFrameWriter, "parquet", lambda writer: writer._df)
+    build(warehouse, Feeds.in_folder(spark, messy_dir))
+    plans = "".join(map(plan_of, computed))
+    assert len(re.findall(r"\[order_id#\d+\], .*row_number\(\), 1, Final", plans)) == 1
+    assert plans.count("parseJson(concat([, payload") == 1
+    assert plans.count("parseJson(concat([, basket_items") == 1
+
+
+@pytest.mark.parametrize(
+    "name", ["check_primary_keys", "check_referential_integrity", "migration_differences"]
+)
+def test_checks_of_many_tables_do_not_derive_them_again(spark, messy_dir, plan_of, name):
+    assert not re.search("purchase_key|payload", plan_of(QUERIES[name](spark, messy_dir)))

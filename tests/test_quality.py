@@ -1,5 +1,6 @@
 """Faults that the build itself never produces, and that the checks have to find all the same."""
 
+import json
 from decimal import Decimal
 
 import pytest
@@ -10,10 +11,10 @@ from larder.models.star import StoredStar
 from larder.plans.build import build_core_only
 from larder.quality import integrity, rules
 from larder.quality.suite import run_suite
-from larder.storage.table import LOAD_TIME, SchemaMismatch
+from larder.storage.table import LOAD_TIME, SchemaMismatch, schema_text
 from larder.storage.warehouse import Warehouse
 from tests.support.compare import tuples
-from tests.support.rows import feeds_of, log, promo, purchase
+from tests.support.rows import feeds_of, frame, log, promo, purchase
 
 
 @pytest.fixture
@@ -68,3 +69,56 @@ def test_broken_keys_references_and_types_are_found_in_storage(sound):
     sound.replace(tables.CALENDAR_DIM.with_columns({"year": "int"}), narrow)
     with pytest.raises(SchemaMismatch, match="year is int, not bigint"):
         integrity.column_profile(sound)
+
+
+# A column, its last allowed value, its first refused one, and the rule that refuses it.
+ITEM_LIMITS = [
+    ("product_base_price", 0.0001, 0, "price_zero"),
+    ("product_base_price", 1000, 1000.0001, "price_high"),
+    ("product_base_price_ex_vat", 4.999999, 5, "ex_vat_not_below_price"),
+    ("weight_in_grams", 1, 0, "weight_low"),
+    ("weight_in_grams", 10_000, 10_001, "weight_high"),
+    ("vat_rate", 0, -0.01, "vat_negative"),
+    ("vat_rate", 50, 50.01, "vat_high"),
+    ("currency", "EUR", "eur", "currency"),
+]
+ORDER_LIMITS = [
+    ("total_basket_value", 0, -0.01, "basket_value_negative"),
+    ("service_fee", 0, -0.01, "service_fee_negative"),
+    ("courier_base_fee", 0, -0.01, "courier_fee_negative"),
+    ("delivery_distance_line_meters", 0, -1, "distance_negative"),
+    ("delivery_distance_line_meters", 250_000, 250_001, "distance_high"),
+]
+LINE_LIMITS = [
+    ("item_count", 0, -1, "count_negative"),
+    ("item_count", 1000, 1001, "count_high"),
+    ("product_price", 0, -0.0001, "price_negative"),
+    ("product_price", 10_000, 10_000.0001, "price_high"),
+    ("product_price_ex_vat", 5, 5.000001, "ex_vat_above_price"),
+    ("weight_in_grams", 0, -1, "weight_negative"),
+    ("weight_in_grams", 10_000, 10_001, "weight_high"),
+    ("currency", "EUR", "USD", "currency"),
+    ("discount", 0, -1, "discount_negative"),
+    ("discount", 100, 101, "discount_high"),
+]
+
+
+@pytest.mark.parametrize(
+    ("table", "checks", "limits"),
+    [
+        (tables.CURRENT_ITEMS, rules.CURRENT_ITEM_RULES, ITEM_LIMITS),
+        (tables.ORDER_FACT, rules.ORDER_RULES, ORDER_LIMITS),
+        (tables.ORDER_ITEM_FACT, rules.ORDER_ITEM_RULES, LINE_LIMITS),
+    ],
+)
+def test_each_rule_fires_just_beyond_its_limit_and_not_on_it(spark, table, checks, limits):
+    def case(column: str, value, expected: str | None) -> tuple:
+        """A row of nulls but for this value. A net price also gets a gross price of 5."""
+        return json.dumps({column.removesuffix("_ex_vat"): 5} | {column: value}), expected
+
+    cases = [case(column, allowed, None) for column, allowed, _, _ in limits]
+    cases += [case(column, refused, rule) for column, _, refused, rule in limits]
+    texts = frame(spark, {"text": "string", "expected": "string"}, cases)
+    rows = texts.withColumn("row", F.from_json("text", schema_text(table.stored_columns)))
+    found = rules.violations(rows.select("expected", "row.*"), checks)
+    assert tuples(found, "expected", "rule") == sorted((rule, rule) for *_, rule in limits)

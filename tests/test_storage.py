@@ -1,8 +1,10 @@
 """Stored tables change atomically, keep their declarations and take each batch once."""
 
 from dataclasses import replace
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -25,6 +27,15 @@ STOCK = Table(
     cluster_by="units",
 )
 MOVEMENTS = replace(STOCK, name="movements", key=None, cluster_by=None)
+SALES = Table(
+    "core",
+    "sales",
+    {"id": "bigint", "sold_at": "timestamp_ntz"},
+    key="id",
+    month_of="sold_at",
+    key_fixes_month=True,
+    mark="sold_at",
+)
 
 
 @pytest.fixture
@@ -124,7 +135,45 @@ def test_compaction_keeps_rows_and_batches_and_deletes_nothing(warehouse, rows):
     assert tuples(after) == tuples(before)
     assert len(after.inputFiles()) == 1
     assert warehouse.holds(STOCK, Batch("load", 3))
-    assert [Path(folder).is_dir() for folder in warehouse.unused_folders(STOCK)] == [True] * 3
+    is_folder = [Path(path).is_dir() for path in warehouse.expired_paths(STOCK)]
+    assert is_folder == [False] * 3 + [True] * 3
+
+
+def test_a_table_works_on_without_its_expired_paths(warehouse, rows):
+    warehouse.replace(STOCK, rows(("a", 1), ("b", 1)).repartitionByRange(2, "item"))
+    warehouse.upsert(STOCK, rows(("a", 2)))
+    previous = warehouse.read(STOCK)
+    warehouse.upsert(STOCK, rows(("a", 3)))
+    expired = [Path(path) for path in warehouse.expired_paths(STOCK, kept_commits=2)]
+    assert [path.suffix for path in expired] == [".json", ".parquet"]
+    for path in expired:
+        path.unlink()
+    warehouse.upsert(STOCK, rows(("c", 4)))
+    assert tuples(previous) == [("a", 2), ("b", 1)]
+    assert tuples(warehouse.read(STOCK)) == [("a", 3), ("b", 1), ("c", 4)]
+
+
+def test_an_upsert_opens_and_rewrites_only_what_its_months_hold(spark, warehouse, setting):
+    def sales(first_day: int, days: int):
+        time = "TIMESTAMP_NTZ '2023-01-01' + make_dt_interval(id) AS sold_at"
+        return spark.range(first_day, first_day + days).selectExpr("id", time)
+
+    setting("spark.sql.files.maxRecordsPerFile", 10)
+    before = set(warehouse.replace(SALES, sales(0, 731)).inputFiles())
+    assert len(before) > 3 * len(warehouse.months(SALES)) == 72
+    # Older months are made unreadable for the test, so that opening one would fail.
+    for file in before:
+        if "month=2024-12" not in file:
+            Path(urlparse(file).path).write_text("")
+
+    warehouse.upsert(SALES, sales(725, 2).union(sales(731, 1)))
+    [rewritten] = before - set(warehouse.read(SALES).inputFiles())
+    assert "month=2024-12" in rewritten
+    assert warehouse.high_water_mark(SALES) == datetime(2025, 1, 1)
+
+    warehouse.upsert(SALES, sales(0, 0), superseded=sales(730, 2))
+    assert warehouse.high_water_mark(SALES) == datetime(2024, 12, 30)
+    assert warehouse.read(SALES, months=["2024-12", "2025-01"]).count() == 30
 
 
 def test_a_second_writer_cannot_take_the_same_commit(spark, tmp_path):

@@ -8,8 +8,12 @@ from pyspark.errors import StreamingQueryException
 from larder import tables
 from larder.definitions import definition
 from larder.models.star import Star
+from larder.plans.build import build_report, build_warehouse
+from larder.plans.merge import merge_delivery
+from larder.queries import QUERIES
 from larder.sources.csv_files import stream_csv_lines
-from larder.sources.feeds import ITEM_LOGS, PURCHASE_LOGS, stream_feed
+from larder.sources.feeds import ITEM_LOGS, PROMOS, PURCHASE_LOGS, Feeds, stream_feed
+from larder.storage.warehouse import Batch
 from larder.streaming import core_tables, landing, monitors
 from tests.support.compare import assert_same_rows, defined, run_sql
 from tests.support.crashes import CrashingWarehouse
@@ -52,6 +56,34 @@ def test_one_stream_keeps_orders_lines_and_customers(spark, warehouse, messy_dir
         assert_same_rows(warehouse.read(table), defined(messy_dir, table.name))
 
 
+def test_a_build_then_a_merge_then_a_stream_equal_a_rebuild(spark, warehouse, messy_dir, tmp_path):
+    rows = MessyShop().rows
+
+    def deliver(folder: str, part: int) -> Feeds:
+        write_table(tmp_path / folder / "promos.parquet", PROMOS.columns, rows[PROMOS.name])
+        for feed in (ITEM_LOGS, PURCHASE_LOGS):
+            path = tmp_path / folder / f"{feed.name}.parquet" / "part.parquet"
+            write_table(path, feed.columns, rows[feed.name][part::3])
+        return Feeds.in_folder(spark, str(tmp_path / folder))
+
+    def catch_up(target) -> None:
+        live = Feeds(spark, partial(stream_feed, spark, str(tmp_path / "streamed")))
+        core_tables.keep_warehouse(live.item_logs, live.purchase_logs, target).awaitTermination()
+
+    build_warehouse(warehouse, deliver("built", 0))
+    merge_delivery(warehouse, deliver("merged", 1), Batch("merge", 1))
+    deliver("streamed", 2)
+    with pytest.raises(StreamingQueryException, match="Crash"):
+        catch_up(CrashingWarehouse(warehouse, tables.ITEM_HISTORY, after_commit=True))
+    catch_up(warehouse)
+
+    assert_same_rows(build_report(warehouse), defined(messy_dir, "warehouse_build"))
+    for table in tables.CORE_TABLES:
+        assert_same_rows(warehouse.read(table), defined(messy_dir, table.name))
+    for name in ("basket_sizes", "vat_by_month", "top_items_per_month"):
+        assert_same_rows(QUERIES[name](spark, warehouse.root), defined(messy_dir, name))
+
+
 def test_the_item_stream_keeps_history_and_catalogue(warehouse, messy_dir, bumpy_run):
     bumpy_run(core_tables.keep_item_dimensions, ITEM_LOGS, tables.CURRENT_ITEMS)
     for table in (tables.ITEM_HISTORY, tables.CURRENT_ITEMS):
