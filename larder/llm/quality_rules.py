@@ -193,10 +193,25 @@ def _failed_rules(shares: Column, cutoffs: Column) -> Column:
     return F.array_compact(F.array(*names))
 
 
+def _shares_by_rule(labelled: DataFrame) -> DataFrame:
+    """Good documents under every rule, and bad ones under the rule by which they stand out most.
+
+    A rule then gains nothing from crowding the good documents to catch what another one catches.
+    """
+    columns = [F.col("shares")[rule] for rule in range(len(RULES))]
+    means = F.array(*map(F.avg, columns)).alias("means")
+    spreads = F.array(*map(F.stddev_pop, columns)).alias("spreads")
+    norms = Lookup(labelled.where("good").groupBy("stratum").agg(means, spreads), "stratum")
+    excess = f"round((share - means[rule]) / (spreads[rule] + 1 / {CUTOFF_STEPS}), 6)"
+    clearest = F.expr(f"array_max(transform(shares, (share, rule) -> struct({excess}, rule))).rule")
+    compared = norms.joined_to(labelled).withColumn("clearest", clearest)
+    shares = compared.select("*", F.posexplode("shares").alias("rule", "share"))
+    return shares.where("good OR rule = clearest")
+
+
 def _ladders(labelled: DataFrame) -> DataFrame:
-    """For each stratum and cost, the cutoffs that gain most; the middle of equally good ones."""
-    shares = labelled.select("stratum", "good", F.posexplode("shares").alias("rule", "share"))
-    histogram = shares.groupBy(
+    """For each stratum and cost, the cutoffs that gain most, each in the middle of its gap."""
+    histogram = _shares_by_rule(labelled).groupBy(
         "stratum", "rule", F.ceil(F.col("share") * CUTOFF_STEPS).alias("step")
     ).agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
     downwards = Window.partitionBy("stratum", "rule").orderBy(F.desc("step"))
