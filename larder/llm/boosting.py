@@ -110,5 +110,6 @@ def _best_splits(binned: np.ndarray, nodes: np.ndarray, width: int, slopes: tupl
     )
     kept = pull**2 / (weight + LEAF_PENALTY)
     rest = (pull[..., -1:] - pull) ** 2 / (weight[..., -1:] - weight + LEAF_PENALTY)
-    gains = (kept + rest - kept[..., -1:]).transpose(1, 0, 2).reshape(width, -1)
+    # Rounding lets the first of equally good features win, and not the luckiest sum.
+    gains = (kept + rest - kept[..., -1:]).round(6).transpose(1, 0, 2).reshape(width, -1)
     return np.divmod(np.where(gains.max(axis=1) > MIN_GAIN, gains.argmax(axis=1), BINS - 1), BINS)

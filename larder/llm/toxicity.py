@@ -115,7 +115,7 @@ def features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     for terms in _terms(words):
         hits, evidence = lexicon.hits(terms)
         narrow = hits[evidence >= NARROW_EVIDENCE]
-        for chosen in (hits, narrow):
+        for chosen in (narrow, hits):
             found = np.bincount(owners[chosen], minlength=len(texts))
             columns += [found, found / length]
         columns.append(_greatest(evidence, owners[hits], len(texts)))
