@@ -3,13 +3,15 @@
 import re
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators.slices import is_among, oversized_keys
 from larder.session import materialize
 
 BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
+# What a broadcast row of two numbers takes, and the least that any row counts for.
+SMALL_ROW_BYTES = 16
 
 JoinType = Literal["inner", "left"]
 
@@ -21,13 +23,15 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
+def json_bytes(*columns: str) -> Column:
+    """The aggregate that measures columns as JSON text."""
+    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*columns)))), F.lit(0))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure `rows`, as JSON text, against the session's limit. Spark itself only estimates."""
     limit = broadcast_limit(rows.sparkSession)
-    if limit < 0:
-        return False
-    [(size,)] = rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").collect()
-    return size <= limit
+    return limit >= 0 and rows.select(json_bytes("*")).first()[0] <= limit
 
 
 def sized(rows: DataFrame) -> DataFrame:
@@ -45,7 +49,25 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     That also matters for hot keys. Spark splits them only in joins that read straight from two
     shuffles, which an aggregate on the join key would prevent.
     """
-    return sized(materialize(rows))
+    rows = materialize(rows)
+    return F.broadcast(rows) if _checkpoint_fits(rows) else rows.hint("merge")
+
+
+def sifted(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of `table` that may match one of `keys`: all that do, and few that don't.
+
+    When a batch's keys are too many to broadcast, this still keeps most of a large table out of the
+    shuffle. It broadcasts a blocked Bloom filter, whose size is fixed by the session's limit.
+    """
+    blocks = broadcast_limit(table.sparkSession) // SMALL_ROW_BYTES
+    if blocks < 1:
+        return table
+    digest = f"xxhash64({', '.join(keys.columns)})"
+    block = f"pmod({digest}, {blocks})"
+    bits = " | ".join(f"shiftleft(1L, int(({digest} >> {at}) & 63))" for at in (40, 46, 52, 58))
+    sieve = keys.groupBy(F.expr(f"{block} AS _block")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    passes = F.expr(f"{block} = _block AND (~_bits & ({bits})) = 0")
+    return table.join(F.broadcast(sieve), passes, "semi")
 
 
 class Lookup:
@@ -53,18 +75,22 @@ class Lookup:
 
     If the rows are too many to broadcast, only those of the table's hot keys are, whose number is
     bounded. The table's rows with these keys stay where they lie, and the others are shuffled.
+    An inner join first sifts out most of those that match nothing.
     """
 
     def __init__(self, rows: DataFrame, key: str):
         self.rows = materialize(rows)
         self._key = key
-        self._is_small = fits_broadcast(self.rows)
+        self._is_small = _checkpoint_fits(self.rows)
 
     def joined_to(self, table: DataFrame, how: JoinType = "inner") -> DataFrame:
         """The rows of `table`, which has to be cheap to read again, with the lookup's columns."""
         if self._is_small:
             return table.join(F.broadcast(self.rows), self._key, how)
         hot_keys = oversized_keys(table, self._key)
+        if how == "inner":
+            key = F.col(self._key).try_cast(table.schema[self._key].dataType).alias(self._key)
+            table = sifted(table, self.rows.select(key))
         if not hot_keys:
             return table.join(self.rows.hint("merge"), self._key, how)
         is_hot = is_among(self._key, hot_keys)
@@ -74,3 +100,12 @@ class Lookup:
     def joined_to_derived(self, rows: DataFrame, how: JoinType = "inner") -> DataFrame:
         """Like `joined_to`, for rows that take work. They are checkpointed if read repeatedly."""
         return self.joined_to(rows if self._is_small else materialize(rows), how)
+
+
+def _checkpoint_fits(rows: DataFrame) -> bool:
+    """Like `fits_broadcast`, in one short task that stops once there are too many rows to fit."""
+    limit = broadcast_limit(rows.sparkSession)
+    if limit < 0:
+        return False
+    leading = rows.coalesce(1).limit(limit // SMALL_ROW_BYTES + 1)
+    return max(leading.select(json_bytes("*"), F.count("*") * SMALL_ROW_BYTES).first()) <= limit

@@ -104,7 +104,8 @@ def lines_in(warehouse: Warehouse, periods: DataFrame) -> DataFrame:
     """
     table = tables.ORDER_ITEM_FACT
     stored_months = F.lit(warehouse.months(table)).cast("array<string>")
-    reached = F.filter(stored_months, lambda at: at.between(*map(month_name, ("since", "until"))))
+    first, last = month_name("since"), month_name("until - INTERVAL 1 MICROSECOND")
+    reached = F.filter(stored_months, lambda month: month.between(first, last))
     by_month = (
         periods.withColumn("month", F.explode(reached))
         .groupBy("month", F.concat("month", "item_key").alias("item_month"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from larder import tables
 from larder.models import items, order_items, orders
 from larder.models.customers import customer_dim
-from larder.operators.lookup import Lookup, fits_broadcast, sized
+from larder.operators.lookup import Lookup, sifted, sized
 from larder.session import concurrently, materialize
 from larder.storage.warehouse import Batch, Warehouse
 
@@ -98,10 +98,8 @@ def _winning_orders(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
         "customer_id AS stored_customer",
         "struct(order_timestamp, arrived_at) AS stored_recency",
     )
-    # Picking out the delivered keys first keeps a small batch from shuffling the whole fact.
-    keys = staged.selectExpr("purchase_key AS order_id")
-    if fits_broadcast(keys):
-        stored = stored.join(F.broadcast(keys), "order_id", "left_semi")
+    # Sifting by the delivered keys first keeps a batch from shuffling the whole fact.
+    stored = sifted(stored, staged.selectExpr("purchase_key AS order_id"))
     return (
         orders.orders(staged)
         .join(stored, "order_id", "left")

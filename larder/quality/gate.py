@@ -91,7 +91,7 @@ def _wrong_columns(warehouse: Warehouse) -> DataFrame:
 
 
 def _as_declared(warehouse: Warehouse, table: Table) -> DataFrame:
-    """The stored rows under the declared columns, with null for what is missing or won't convert."""
+    """The stored rows under the declared columns; null for what is missing or won't convert."""
     rows = warehouse.read_as_found(table)
     return rows.selectExpr(
         *[

@@ -23,8 +23,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.operators.lookup import sized
-from larder.session import concurrently, scratch_path
+from larder.operators.lookup import broadcast_limit, json_bytes, sifted, sized
+from larder.session import materialize, scratch_path
 from larder.storage.files import Folder
 from larder.storage.table import (
     LOAD_TIME,
@@ -179,17 +179,16 @@ class Warehouse:
         head = self._unchanged_head(table)
         if head.holds(batch):
             return
-        written = self._write(table, _conform(table, rows, batch))
-        inserted = self._scan(table, [written], table.columns)
-        if superseded is None:
-            place = [table.key, table.month_of] if table.key_fixes_month else [table.key]
-            superseded = inserted.select(*place)
-        added, kept = concurrently(
-            self.spark,
-            lambda: self._inspect(table, written, enforce_key=True),
-            lambda: self._paths_without(table, head.paths, superseded),
-        )
-        self._commit(table, head, kept | added, batch)
+        rows, kept = _conform(table, rows, batch), {}
+        if head.paths:
+            if superseded is None:
+                rows = materialize(rows)
+                place = [table.key, table.month_of] if table.key_fixes_month else [table.key]
+                superseded = rows.select(*place)
+            kept, survivors = self._without(table, head.paths, superseded)
+            rows = rows.unionByName(survivors)
+        written = self._inspect(table, self._write(table, rows), enforce_key=True)
+        self._commit(table, head, kept | written, batch)
 
     def apply(self, table: Table, changes: DataFrame, *, batch: Batch | None = None) -> None:
         """Carry out the checkpointed result of `row_changes` in one commit."""
@@ -241,31 +240,28 @@ class Warehouse:
         commits = [f"{self.root}/{_commit_file(table, n)}" for n in numbers if n not in kept]
         return [*commits, *unused_in(PurePosixPath())]
 
-    def _paths_without(self, table: Table, paths: Paths, gone: DataFrame) -> Paths:
-        """Return paths that hold the rows of `paths` except those matching `gone`."""
-        months = None
-        if paths and table.month_of in gone.columns:
-            [months] = gone.select(F.collect_set(month_name(table.month_of))).first()
-            gone = gone.drop(table.month_of)
-        searched = _in_months(paths, months)
-        if not searched:
-            return paths
-        gone = sized(gone)
-        files = (
-            self._located(table, searched)
-            .join(gone.withColumn("_gone", F.lit(True)), gone.columns, "left")
-            .groupBy("_folder", "_file")
-            .agg(F.expr("string(max(_mark)) AS mark"), F.expr("any(_gone) AS loses_rows"))
-            .collect()
-        )
+    def _without(self, table: Table, paths: Paths, gone: DataFrame) -> tuple[Paths, DataFrame]:
+        """The paths that hold no row matching `gone`, and the other rows of the files that do."""
+        keys = [name for name in gone.columns if name != table.month_of]
+        named = F.lit(None) if keys == gone.columns else F.collect_set(month_name(table.month_of))
+        size, months = gone.select(json_bytes(*keys), named).first()
+        located, gone = self._located(table, _in_months(paths, months)), gone.select(keys)
+        if size <= broadcast_limit(self.spark):
+            gone = F.broadcast(gone)
+            marked = located.join(gone.withColumn("_gone", F.lit(True)), keys, "left")
+        else:
+            going = sifted(located, gone).join(gone.hint("merge"), keys, "semi")
+            going = materialize(going.selectExpr(*keys, "_folder", "_file", "true AS _gone"))
+            # Most of a large load is new, so the keys that are really stored are usually few.
+            gone = sized(going.select(keys))
+            marked = located.unionByName(going, allowMissingColumns=True)
+        summary = F.expr("string(max(_mark)) AS mark"), F.expr("any(_gone) AS loses_rows")
+        files = marked.groupBy("_folder", "_file").agg(*summary).collect()
         hit = {file["_file"]: file["_folder"] for file in files if file.loses_rows}
-        if not hit:
-            return paths
         replaced = {*hit, *hit.values()}
         beside = {file["_file"]: file.mark for file in files if file["_folder"] in replaced}
         kept = {path: mark for path, mark in (paths | beside).items() if path not in replaced}
-        survivors = self._scan(table, hit, table.stored_columns).join(gone, gone.columns, "anti")
-        return kept | self._inspect(table, self._write(table, survivors))
+        return kept, self._scan(table, hit, table.stored_columns).join(gone, keys, "anti")
 
     def _write(self, table: Table, rows: DataFrame, arranged: bool = False) -> str:
         """Write a new folder. Spark gives a small month one file, and splits a large one evenly."""

@@ -204,7 +204,7 @@ def refused_files_table(feed: Feed) -> Table:
 
 
 def seen_files_table(feed: Feed) -> Table:
-    """Every CSV file of one feed that a build or load has taken on, with the number of that load."""
+    """Every CSV file of one feed that a build or load has taken on, with that load's number."""
     return Table("audit", f"seen_{feed.name}", {"file_name": "string"}, incremental=True)
 
 

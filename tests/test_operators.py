@@ -17,7 +17,7 @@ from larder.operators.cooccurrence import frequent_pairs
 from larder.operators.intervals import interval_join, with_overlap_count, with_period_start
 from larder.operators.itemsets import frequent_subsets
 from larder.operators.latest import latest_per_key
-from larder.operators.lookup import BROADCAST_SETTING, fits_broadcast
+from larder.operators.lookup import BROADCAST_SETTING, Lookup, fits_broadcast, sifted
 from larder.operators.median import exact_median
 from larder.operators.running import following, greatest_before, preceding, sum_before, with_running
 from larder.operators.slices import SLICE_ROWS_SETTING, Slices, plan_slices
@@ -253,3 +253,13 @@ def test_broadcasts_depend_on_measured_size(spark, setting, limit):
     setting(BROADCAST_SETTING, limit)
     assert fits_broadcast(spark.range(100))
     assert not fits_broadcast(spark.range(2).selectExpr("repeat('x', 6000) AS wide"))
+
+
+def test_sifting_keeps_every_match_and_little_else(spark, setting):
+    setting(BROADCAST_SETTING, "8k")
+    table, keys = spark.range(100_000), spark.range(0, 100_000, 100)
+    assert not fits_broadcast(keys)
+    passed = {number for (number,) in tuples(sifted(table, keys))}
+    assert passed >= set(range(0, 100_000, 100))
+    assert len(passed) < 1500
+    assert Lookup(keys.selectExpr("int(id) AS id"), "id").joined_to(table).count() == 1000

@@ -126,6 +126,16 @@ def test_superseded_rows_are_deleted(warehouse, rows, setting, broadcast_limit):
     assert tuples(warehouse.read(STOCK)) == [("a", 1), ("c", 5)]
 
 
+def test_a_batch_too_large_to_broadcast_replaces_the_same_rows(spark, warehouse, setting):
+    def stock(first: int, units: int):
+        return spark.range(first, first + 500).selectExpr("string(id) AS item", f"{units} AS units")
+
+    setting(BROADCAST_SETTING, "2k")
+    warehouse.replace(STOCK, stock(0, 1))
+    warehouse.upsert(STOCK, stock(490, 2))
+    assert tuples(warehouse.read(STOCK).groupBy("units").count()) == [(1, 490), (2, 500)]
+
+
 def test_compaction_keeps_rows_and_batches_and_deletes_nothing(warehouse, rows):
     for number in (1, 2, 3):
         warehouse.upsert(STOCK, rows((f"item {number}", number)), batch=Batch("load", number))

@@ -49,7 +49,7 @@ PURCHASES = [
 # For each query: SQL that picks from its `result`, and the rows that this has to give.
 EXAMPLES = {
     "daily_sales": (
-        "FROM {result} WHERE orders > 0 OR calendar_date = '2024-02-19'",
+        "SELECT * FROM {result} WHERE orders > 0 OR calendar_date = '2024-02-19'",
         ("2024-01-15", 1, 1, 1, 20, 1, 2, 20),
         ("2024-02-12", 1, 1, 0, 15, 1, 2, 15),
         ("2024-02-14", 1, 1, 1, 20, 1, 2, 35),
@@ -57,19 +57,19 @@ EXAMPLES = {
         ("2024-03-05", 1, 1, 0, 7, 1, 2, 7),
     ),
     "delivery_distance_fees": (
-        "FROM {result}",
+        "SELECT * FROM {result}",
         (JAN, 1, 1, 20, 1, 2, 3 / 20),
         (FEB, 1, 2, 35, 2, 4, 6 / 35),
         (MAR, 1, 1, 7, 1, 2, 3 / 7),
     ),
     "weekday_hour_demand": (
-        "FROM {result} WHERE orders > 0",
+        "SELECT * FROM {result} WHERE orders > 0",
         (1, 10, 2, 2 / 8, 17.5),
         (2, 9, 1, 1 / 8, 7),
         (3, 18, 1, 1 / 7, 20),
     ),
     "category_sales_rollup": (
-        "FROM {result} WHERE level IN ('month', 'total') OR brand_name IS NOT NULL",
+        "SELECT * FROM {result} WHERE level IN ('month', 'total') OR brand_name IS NOT NULL",
         ("brand", JAN, "Nuts", "Acme", 1, 2, 20, 0),
         ("brand", FEB, "Crisps", "Bolt", 1, 1, 5, 0),
         ("brand", FEB, "Nuts", "Acme", 2, 2, 40, 12),
@@ -79,7 +79,7 @@ EXAMPLES = {
         ("total", None, None, None, 4, 8, 65, 12),
     ),
     "top_items_per_month": (
-        "FROM {result}",
+        "SELECT * FROM {result}",
         (JAN, 1, "A", "A", 2, 1),
         (JAN, 2, "B", None, 1, 1),
         (FEB, 1, "A", "A", 2, 2),
@@ -88,58 +88,58 @@ EXAMPLES = {
         (MAR, 2, "C", None, 1, 1),
     ),
     "vat_by_month": (
-        "FROM {result}",
+        "SELECT * FROM {result}",
         (JAN, "EUR", 25, 1, 20, 16, 0),
         (FEB, "EUR", 25, 3, 10 + 5 + 18, 26.4, 0),
     ),
     "basket_value_reconciliation": (
-        "FROM {result}",
+        "SELECT * FROM {result}",
         ("o1", 20, 2, None, None, "incomplete"),
         ("o2", 15, 2, 15, 0, "match"),
         ("o3", 20, 1, 18, 2, "mismatch"),
         ("o4", 7, 2, None, None, "incomplete"),
     ),
     "price_elasticity": (
-        "FROM {result}",
+        "SELECT * FROM {result}",
         ("Crisps", 1, 1, None),
         ("Nuts", 3, 1, round(-math.log(2) / 2 / math.log(18 / 10), 6)),
     ),
     "catalog_month_snapshots": (
-        "FROM {result} WHERE snapshot_date <= '2024-03-01'",
+        "SELECT * FROM {result} WHERE snapshot_date <= '2024-03-01'",
         (JAN, "A", "a1", "A", "Nuts", 10),
         (FEB, "A", "a1", "A", "Nuts", 10),
         (FEB, "B", "b2", "B", "Crisps", 5),
         (MAR, "A", "a2", "A", "Nuts", 20),
     ),
     "item_time_weighted_price": (
-        "FROM {result} WHERE price_month = '2024-02-01'",
+        "SELECT * FROM {result} WHERE price_month = '2024-02-01'",
         ("A", FEB, 2, FEBRUARY_MICROS, (10 * 10 + 19 * 20) / 29, 10, 20),
         ("B", FEB, 1, FEBRUARY_MICROS, 5, 5, 5),
     ),
     "item_attribute_changes": (
-        "FROM {result}",
+        "SELECT * FROM {result}",
         ("A", "a2", "2024-02-11", "product_base_price", "10.0000", "20.0000"),
     ),
     "item_sale_gaps": (
-        "FROM {result}",
+        "SELECT * FROM {result}",
         ("B", JAN, FEB, 1, 1),
         ("B", MAR, None, 1, 1),
         ("C", JAN, None, 1, 1),
     ),
     "migration_differences": (
-        "FROM {result}",
+        "SELECT * FROM {result}",
         (JAN, 2, 2, 2, 3, 0, 0, 20, 20, 1),
         (FEB, 5, 3, 5, 3, 3, 2, 70, 45, 70 / 45),
         (MAR, 2, 2, 2, 2, 0, 0, 0, 0, None),
     ),
     "promotion_performance": (
-        "FROM {result}",
+        "SELECT * FROM {result}",
         ("A", "2024-02-12", "2024-02-13", 50, 2, 1, 2, 7),
         ("A", "2024-02-13", "2024-02-14", 10, 2, 1, 1, 14),
         ("B", "2024-01-08", "2024-01-08", 20, 1, 0, 0, None),
     ),
     "promotion_periods": (
-        "FROM {result}",
+        "SELECT * FROM {result}",
         ("A", "2024-02-12", "2024-02-14", 3, 2, 50),
         ("B", "2024-01-08", "2024-01-08", 1, 1, 20),
     ),
@@ -150,26 +150,26 @@ EXAMPLES = {
         (10, 20, True, 18, -8),
     ),
     "customer_promotion_use": (
-        "FROM {result}",
+        "SELECT * FROM {result}",
         ("ann", 2, 1, 5, 1, 10, False),
         ("bob", 2, 1, 3, 1, 2, True),
     ),
     "cohort_retention": (
-        "FROM {result}",
+        "SELECT * FROM {result}",
         (JAN, 0, 1, 1, 1, 20),
         (JAN, 1, 1, 1, 1, 15),
         (FEB, 0, 1, 1, 1, 20),
         (FEB, 1, 1, 1, 1, 7),
     ),
     "customer_order_sequence": (
-        "FROM {result}",
+        "SELECT * FROM {result}",
         ("o1", "ann", 1, None, 20),
         ("o2", "ann", 2, 28, 35),
         ("o3", "bob", 1, None, 20),
         ("o4", "bob", 2, 20, 27),
     ),
     "rolling_active_customers": (
-        "FROM {result} WHERE string(calendar_date) RLIKE '2024-(01-21|01-22|02-14|03-11)'",
+        "SELECT * FROM {result} WHERE calendar_date RLIKE '2024-(01-21|01-22|02-14|03-11)'",
         ("2024-01-21", 1, 1, 0),
         ("2024-01-22", 0, 1, 0),
         ("2024-02-14", 2, 2, 0),
@@ -181,15 +181,18 @@ EXAMPLES = {
         ("o2", 2, 1, 1, "copied"),
         ("o3", 2, 2, 2, "corrected"),
     ),
-    "check_order_dates": ("FROM {result}", ("o4", "after_arrival", "2024-03-05 09:00:00")),
+    "check_order_dates": (
+        "SELECT * FROM {result}",
+        ("o4", "after_arrival", "2024-03-05 09:00:00"),
+    ),
     "check_promotion_overlaps": (
         "SELECT item_key, discount_in_percentage, rivals FROM {result}",
         ("A", 10, 1),
         ("A", 50, 1),
     ),
-    "check_accepted_values": ("FROM {result}", ("promo_type", "bundle", 1, 1)),
+    "check_accepted_values": ("SELECT * FROM {result}", ("promo_type", "bundle", 1, 1)),
     "check_identifier_format": (
-        "FROM {result} WHERE identifier IN ('A', 'ann', 'a1', 'o4')",
+        "SELECT * FROM {result} WHERE identifier IN ('A', 'ann', 'a1', 'o4')",
         ("basket_lines.item_key", "A", 4),
         ("item_logs.item_key", "A", 2),
         ("item_logs.log_item_id", "a1", 1),
@@ -198,7 +201,7 @@ EXAMPLES = {
         ("purchase_logs.purchase_key", "o4", 1),
     ),
     "feed_arrival_delays": (
-        "FROM {result}",
+        "SELECT * FROM {result}",
         ("item_logs", False, 0, 7, 1),
         ("purchase_logs", False, 0, 3, 3 / 4),
         ("purchase_logs", False, 168, 1, 1),
