@@ -9,7 +9,7 @@ words of a batch advance together, a character at a time.
 
 import math
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, lru_cache
 from itertools import count, pairwise
 
 import numpy as np
@@ -21,6 +21,8 @@ NO_PIECE = -1
 ID_BITS = 21
 ID_MASK = (1 << ID_BITS) - 1
 MEMO_BITS = 18
+# With fewer words left than this, arrays cost more than they save.
+MIN_WORDS_TOGETHER = 16
 
 
 class SortedMap:
@@ -63,6 +65,7 @@ class PieceTables:
         self._symbols[list(characters)] = list(characters.values())
         self._lengths = np.ones(self.unknown + 1, np.int64)
         self._lengths[list(ids.values())] = list(map(len, ids))
+        self._longest = max(map(len, ids))
         self._inside_a_piece = SortedMap(
             {(ids[a], ids[b]): 1 for piece in ids for a, b in pairwise(piece)}, missing=0
         )
@@ -93,7 +96,10 @@ class PieceTables:
         states = advance(0, symbols[at])
         for depth in count(2):
             going_on = np.flatnonzero(~is_start[at + 1])
-            if not len(going_on):
+            if len(going_on) < (MIN_WORDS_TOGETHER if depth > self._longest else 1):
+                for position, state in zip(at[going_on], states[going_on]):
+                    stop = starts[np.searchsorted(starts, position, "right")]
+                    self._continue_alone(last, range(position + 1, stop), state)
                 break
             at = at[going_on] + 1
             states = advance(states[going_on], symbols[at])
@@ -114,6 +120,18 @@ class PieceTables:
             at = at[~is_start[at + 1]]
         return ending
 
+    def _continue_alone(self, last: np.ndarray, positions: range, state: int) -> None:
+        """Fill in the rest of one very long word, whose start no match can reach any more."""
+        _, advance, compatible = map(_on_single_ids, self._lookups)
+        for at in positions:
+            state = advance(state, last.item(at))
+            match = self._longest_match.item(state)
+            while match != NO_PIECE:
+                if compatible(last.item(at - self._lengths.item(match)), match):
+                    last[at] = match
+                    break
+                match = self._shorter_match.item(match)
+
     @cached_property
     def _lookups(self) -> list[Callable]:
         return [memoised(each) for each in (self._inside_a_piece, self._advance, self._compatible)]
@@ -165,6 +183,10 @@ class PieceTables:
         return compatible
 
 
+def _on_single_ids(lookup: Callable) -> Callable[[int, int], int]:
+    return lru_cache(1 << 16)(lambda first, second: lookup(first, np.array([second])).item())
+
+
 def _history(piece: str, scores: dict[str, float]) -> list[tuple[float, str, str]]:
     """How a piece forms: at each step the next merge's score, and the first and last symbol."""
     symbols, steps = list(piece), []

@@ -3,7 +3,7 @@
 A line is cut into one more segment than edits are allowed, so a near copy contains one segment
 untouched and almost in place (Li, Deng, Wang and Feng, "Pass-Join", 2011). Segments are indexed by
 their number and width, which stands for the line's length. Each line probes the widths and shifts
-that the edits allow. That search moves only hashes; texts follow for the lines that found a partner.
+that the edits allow. That search moves only hashes; texts follow for lines that found a partner.
 
 Partners are verified inside a semi join, which stops at a line's first match and emits no pairs.
 A crowded index entry is cut into slices. Each line tries one slice, and the others only if it is

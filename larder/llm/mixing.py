@@ -35,7 +35,7 @@ def with_copies(
 ) -> DataFrame:
     """Add each document's `size` in words, its source's `source_size` and `target`, and `copies`.
 
-    `weights` names the sources, others weighing nothing, or is a list that is dealt round to the
+    `weights` names the sources, others weighing nothing, or is a list that repeats over the
     sources in code point order, null last. They share `budget` times all words. No target exceeds
     `max_copies` times its source, and the excess goes to the others by weight. A source's last
     undecided document is rounded to the nearer side, so its words miss the target by at most half

@@ -10,7 +10,7 @@ SCHEMA = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()}
 )
 # Names that the operators use while they work. A caller's columns of these names must survive.
-WORKING_NAMES = ("key", "salt", "rest", "words", "count", "_key", "_found", "_FIELDS", "_row", "a.b")
+WORKING_NAMES = "key salt rest words count _key _found _FIELDS _row a.b".split()
 SYLLABLES = {
     "aa": "ka lo mi ta su ne ri po".split(),
     "bb": "sch ung ber ein keit pf zu lich".split(),
@@ -31,7 +31,8 @@ def odd_rows(first_id: int, long_words: int = 30_000) -> list[tuple]:
     rows = [(first_id + number, text) for number, text in enumerate(texts)]
     repeated = (first_id + 10, prose(dice, 60), "aa", "web")
     unnamed = [(None, prose(dice, 60)), (None, None)]
-    return [*rows, repeated, repeated, *unnamed, *[(first_id + 11, prose(dice, n)) for n in (9, 70)]]
+    namesakes = [(first_id + 11, prose(dice, count)) for count in (9, 70)]
+    return [*rows, repeated, repeated, *unnamed, *namesakes]
 
 
 def documents(spark: SparkSession, rows: list[tuple], *clashing: str) -> DataFrame:

@@ -8,7 +8,7 @@ import sentencepiece
 
 from larder.llm.pieces import with_decoded_text, with_piece_ids
 from larder.llm.queries import PIECE_MODEL, default_vocabulary
-from tests.llm.corpus import documents, odd_rows, results
+from tests.llm.corpus import documents, odd_rows, prose, results
 
 
 @pytest.fixture(scope="module")
@@ -22,11 +22,13 @@ def test_ids_and_decoded_texts_equal_the_librarys(spark, library):
     pieces = [library.id_to_piece(number).replace("▁", " ") for number in range(len(library))]
     awkward = [" ", "  ", "▁", "\n", "\t", "a", "-", "=", ".", "🫖", "\x00", "Á", "�", "<s>"]
     pools = [pieces, pieces[259:1000], awkward]
-    texts = [
-        "".join(dice.choice(dice.choice(pools)) * dice.choice([1, 1, 1, 2, 19]) for _ in range(size))
-        for size in dice.choices(range(14), k=4000)
-    ]
-    rows = list(enumerate([*texts, "".join(pieces), "a" * 5000, " " * 1001])) + odd_rows(9000)
+
+    def fragment() -> str:
+        return dice.choice(dice.choice(pools)) * dice.choice([1, 1, 1, 2, 19])
+
+    texts = ["".join(fragment() for _ in range(size)) for size in dice.choices(range(14), k=4000)]
+    unbroken = ["a" * 200_001, " " * 1001, prose(dice, 3000).replace(" ", "")]
+    rows = list(enumerate([*texts, "".join(pieces), *unbroken])) + odd_rows(9000)
     encoded = with_piece_ids(documents(spark, rows, "ids"), default_vocabulary(), decode=True)
     for row in results(encoded, rows):
         ids = library.encode(row["text"] or "")
@@ -46,3 +48,7 @@ def test_bytes_that_are_no_text_read_as_the_replacement_character(spark, library
     # The broken byte is made up for the test.
     broken = spark.sql("SELECT string(X'61FF62') AS text")
     assert with_piece_ids(broken, default_vocabulary()).first().ids == library.encode("a�b")
+
+
+def test_no_documents_give_no_rows(spark):
+    assert with_piece_ids(documents(spark, []), default_vocabulary()).collect() == []
