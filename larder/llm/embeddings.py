@@ -6,7 +6,7 @@ rotation first spreads the variance evenly over the blocks. Each block is then r
 grid, where a vector lives in one cell and visits the higher cells within its reach. A candidate
 counts only in the first block that finds it, and is verified on the whole vectors.
 
-Crowded cells are cut into tiles. A tile returns link counts and a spanning forest, never its pairs.
+Crowded cells are cut into tiles. A tile returns link counts and a spanning forest, not its pairs.
 """
 
 import math
@@ -19,10 +19,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.frames import copied_to_salts, salt, salted, salts_in_use, stored, with_found
+from larder.llm.frames import (
+    copied_to_salts,
+    in_tiles,
+    salt,
+    salted,
+    salts_in_use,
+    stored,
+    with_found,
+)
 from larder.llm.graph import components, joined_labels
 from larder.llm.words import unrolled
-from larder.operators.lookup import Lookup
 
 # Room for rounding: when blocks claim a pair in double precision, and when they search in single.
 CLAIM_SLACK = 1e-9
@@ -62,10 +69,10 @@ def with_embedding_class(
         partial(_place, threshold=threshold, block_size=block_size, grid_bits=grid_bits),
         f"{points.schema.toDDL()}, block long, cell long, resident boolean",
     )
+    placed = placed.withColumn("cell", F.concat_ws("/", F.size("embedding"), "block", "cell"))
+    tiles = in_tiles(placed, "cell", chosen="resident", digest="digest", share=f"1 / {tile_rows}")
     found = stored(
-        _in_tiles(placed, tile_rows)
-        .groupBy("cell", "tile")
-        .applyInArrow(
+        tiles.groupBy("cell", "tile").applyInArrow(
             lambda tile: _join_tile(tile, threshold, block_size),
             "id long, digest long, links long, root long",
         )
@@ -92,26 +99,6 @@ def with_embedding_class(
     return with_found(vectors, F.struct(embedding, salt("vec_id", "embedding")), described, result)
 
 
-def _in_tiles(placed: DataFrame, tile_rows: int) -> DataFrame:
-    """Cut each cell's join of residents with all its members into tiles of bounded sides."""
-    placed = placed.withColumn("cell", F.concat_ws("/", F.size("embedding"), "block", "cell"))
-    sides = placed.groupBy("cell").agg(
-        F.ceil(F.count_if("resident") / tile_rows).alias("rows"),
-        F.ceil(F.count("*") / tile_rows).alias("columns"),
-    )
-    members = Lookup(sides.where("rows > 0"), "cell").joined_to(placed)
-    members = members.selectExpr("*", "pmod(digest, rows) AS row", "pmod(digest, columns) AS column")
-    down = "transform(sequence(0, rows - 1), other -> other * columns + column)"
-    along = "transform(sequence(0, columns - 1), other -> row * columns + other)"
-    tiles = F.expr(f"explode(array_union({down}, if(resident, {along}, array())))")
-    return members.withColumn("tile", tiles).selectExpr(
-        *placed.columns,
-        "tile",
-        "resident AND tile div columns = row AS is_left",
-        "tile % columns = column AS is_right",
-    )
-
-
 def _matrix(embeddings: pa.ListArray) -> np.ndarray:
     """Vectors of one length as doubles, scaled by a power of two so that squares can't overflow."""
     matrix = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)

@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from larder.llm.words import chunks
+from larder.operators.lookup import Lookup
 from larder.session import materialize
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -158,6 +159,30 @@ def with_group_totals(
     return join_by_salt(rows, stored(groups), key)
 
 
+def in_tiles(members: DataFrame, group: str, chosen: str, digest: str, share: str) -> DataFrame:
+    """Cut the comparison of each group's `chosen` members with all its members into tiles.
+
+    The arguments are SQL: `digest` deals a member to a row and a column of tiles, and `share` is
+    how much of a tile's side it fills. A member comes back once for each `tile` that it is in,
+    with whether it `is_left` and `is_right` there. `members` is read more than once.
+    """
+    sides = members.groupBy(group).agg(
+        F.expr(f"bigint(ceil(sum({share}) FILTER (WHERE {chosen}))) AS rows"),
+        F.expr(f"bigint(ceil(sum({share}))) AS columns"),
+    )
+    row, column = f"pmod({digest}, rows)", f"pmod({digest}, columns)"
+    down = f"transform(sequence(0, rows - 1), other -> other * columns + {column})"
+    along = f"transform(sequence(0, columns - 1), other -> {row} * columns + other)"
+    tiles = F.expr(f"explode(array_union({down}, if({chosen}, {along}, array())))")
+    placed = Lookup(sides.where("rows > 0"), group).joined_to(members).withColumn("tile", tiles)
+    return placed.selectExpr(
+        *members.columns,
+        "tile",
+        f"({chosen}) AND tile div columns = {row} AS is_left",
+        f"tile % columns = {column} AS is_right",
+    )
+
+
 def sample_per_group(rows: DataFrame, group: str, counts: dict, size: int) -> DataFrame:
     """A repeatable sample of at most `size` documents from each group, given the groups' sizes."""
     shares = [F.lit(x) for name, count in counts.items() for x in (name, 1.25 * size / count)]

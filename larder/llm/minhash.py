@@ -5,10 +5,10 @@ bin chosen by their own hash sequence (Shrivastava, "Optimal densification", 201
 agree on a band of bins share a bucket, and each is compared only with the bucket's centre, so a
 bucket of n documents costs n - 1 comparisons. All links are confirmed on the full shingle sets.
 
-A star misses a link between two members that are not both linked to the centre. So in buckets
-that still span several classes, members outside the centre's class get stars of their own. An
-exact bound first rules out nearly all of them: most of a document's shingles would have to occur
-in other classes.
+A star misses a link between two members that are not both linked to the centre. So where a bucket
+still spans several classes, those outside the centre's class are settled exactly. Most are ruled
+out because too few of their shingles occur in any other class. The rest are compared with the
+class in tiles of bounded size, which return a spanning forest and no pairs.
 """
 
 from fractions import Fraction
@@ -17,11 +17,13 @@ from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.frames import (
     document_key,
+    in_tiles,
     join_by_salt,
     packed,
     salted,
@@ -33,11 +35,15 @@ from larder.llm.frames import (
     with_found,
     with_group_totals,
 )
-from larder.llm.graph import components
+from larder.llm.graph import components, joined_labels
 from larder.llm.words import RunHashes, Words, lists, offsets_of, scrambled, unrolled
 
 EMPTY_BIN = np.iinfo(np.uint64).max
 PROBES_AT_ONCE = 8
+# A side of a tile holds about this many documents at most, and this many shingles.
+TILE_DOCUMENTS = 1024
+TILE_SHINGLES = 1 << 19
+SHINGLES_AT_ONCE = 2048
 
 
 def with_near_duplicate_class(
@@ -82,8 +88,8 @@ def with_near_duplicate_class(
     needed = texts.toDF("node", "text").join(members.hint("merge"), "node", "semi")
     sets = stored(with_fields(needed.dropDuplicates(["node"]), shingles("text")).drop("text"))
     links = stored(_confirmed(_stars(members), sets, similarity))
-    further = _further_stars(members, sets, components(links), similarity)
-    classes = components(copies.union(links).union(_confirmed(further, sets, similarity)))
+    unsettled = _unsettled(members, sets, components(links), similarity)
+    classes = components(copies.union(links).union(_missed_links(unsettled, sets, similarity)))
 
     sizes = sketches.select("key", "size").distinct()
     found = sizes.join(classes.hint("merge"), F.expr("key.doc_id = vertex"), "left")
@@ -124,26 +130,24 @@ def _stars(members: DataFrame) -> DataFrame:
 def _confirmed(candidates: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
     """The ids of the (centre, node) pairs whose full sets are similar enough."""
     candidates = stored(salted(candidates, "node"))
-    if candidates.isEmpty():
-        return candidates.select("centre.doc_id", "node.doc_id")
     centres = candidates.groupBy("centre").agg(salts_in_use())
     centres = centres.join(sets.toDF("centre", "theirs").hint("merge"), "centre")
     pairs = join_by_salt(candidates, centres, "centre").join(sets.hint("merge"), "node")
-    overlap = F.size(F.array_intersect("shingles", "theirs"))
-    similar = _reaches(similarity, overlap, F.size("shingles"), F.size("theirs"))
+    overlap = F.size(F.array_intersect("shingles", "theirs")).cast("long")
+    similar = _reaches(similarity, overlap, F.size("shingles").cast("long") + F.size("theirs"))
     return pairs.where(similar).select("centre.doc_id", "node.doc_id")
 
 
-def _reaches(similarity: Fraction, overlap: Column, size: Column, other_size: Column) -> Column:
-    """Whether overlap / (size + other_size - overlap) is `similarity` or more, in whole numbers."""
+def _reaches(similarity: Fraction, overlap: Column | np.ndarray, both_sizes: Column | np.ndarray):
+    """Whether overlap / (both_sizes - overlap) is `similarity` or more, in whole numbers."""
     above, below = similarity.as_integer_ratio()
-    return overlap.cast("long") * (above + below) >= (size.cast("long") + other_size) * above
+    return overlap * (above + below) >= both_sizes * above
 
 
-def _further_stars(
+def _unsettled(
     members: DataFrame, sets: DataFrame, classes: DataFrame, similarity: Fraction
 ) -> DataFrame:
-    """The (centre, node) pairs that could still join two classes that meet in a bucket."""
+    """The members that could still link two classes, by the `main` class of their buckets."""
     labelled = members.join(classes.hint("merge"), F.expr("node.doc_id = vertex"), "left")
     labelled = stored(labelled.withColumn("class", F.coalesce("component_id", "node.doc_id")))
     divided = with_group_totals(
@@ -159,21 +163,44 @@ def _further_stars(
     unsettled = stored(divided.groupBy("node", "size", "class").agg(places))
     viable = unsettled.join(_foreign_shingles(unsettled, sets).hint("merge"), "node")
     viable = viable.select("node", "size", "class", "foreign", F.inline("places"))
-    best_partner = F.greatest("smallest", "foreign")
-    viable = stored(viable.where(_reaches(similarity, viable.foreign, viable.size, best_partner)))
-    outsiders = viable.where("class != main")
-    if outsiders.isEmpty():
-        return outsiders.selectExpr("node AS centre", "node")
-
-    present = viable.selectExpr("bucket", "class AS other").distinct()
-    meetings = outsiders.join(present.hint("merge"), "bucket")
-    centres = meetings.where("other = main OR other < class").selectExpr(
-        "node AS centre", "size AS own_size", "foreign AS own_foreign", "other AS class"
-    )
-    partners = viable.select("node", "size", "foreign", "class").distinct()
-    pairs = centres.distinct().join(partners.hint("merge"), "class")
-    possible = _reaches(similarity, F.least("foreign", "own_foreign"), pairs.size, pairs.own_size)
-    return pairs.where(possible).select("centre", "node")
+    with_best_partner = viable.size + F.greatest("smallest", "foreign")
+    viable = viable.where(_reaches(similarity, viable.foreign, with_best_partner))
+    return stored(viable.select("main", "node", "size", "class").distinct())
+
+
+def _missed_links(unsettled: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """Enough links between classes to join all those that have similar unsettled members."""
+
+    def forest(tile: pa.Table) -> pa.Table:
+        left, right = tile.filter(tile["is_left"]), tile.filter(tile["is_right"])
+        both_sizes = np.add.outer(left["size"].to_numpy(), right["size"].to_numpy())
+        a, b = np.nonzero(_reaches(similarity, _overlaps(left, right), both_sizes))
+        classes = np.unique(tile["class"].to_numpy())
+        ends = np.searchsorted(classes, [left["class"].to_numpy()[a], right["class"].to_numpy()[b]])
+        roots = classes[joined_labels(np.arange(len(classes)), *ends)]
+        return pa.table({"class": classes, "root": roots})
+
+    share = f"greatest(1 / {TILE_DOCUMENTS}, size / {TILE_SHINGLES})"
+    tiles = in_tiles(unsettled, "main", "class != main", digest="xxhash64(node)", share=share)
+    filled = tiles.join(sets.hint("merge"), "node").groupBy("main", "tile")
+    return filled.applyInArrow(forest, "class long, root long")
+
+
+def _overlaps(left: pa.Table, right: pa.Table) -> np.ndarray:
+    """How many shingles each left set shares with each right set, by products of 0-1 matrices."""
+    shingles = [pc.list_flatten(side["shingles"]).to_numpy() for side in (left, right)]
+    owners = [unrolled(side["size"].to_numpy())[0] for side in (left, right)]
+    shared = pa.array(np.intersect1d(*shingles))
+    places = [pc.index_in(own, value_set=shared).fill_null(-1).to_numpy() for own in shingles]
+    overlaps = np.zeros((len(left), len(right)), np.int64)
+    for start in range(0, len(shared), SHINGLES_AT_ONCE):
+        width = min(SHINGLES_AT_ONCE, len(shared) - start)
+        matrices = [np.zeros((sets, width), np.float32) for sets in overlaps.shape]
+        for matrix, owner, place in zip(matrices, owners, places):
+            inside = (place >= start) & (place < start + width)
+            matrix[owner[inside], place[inside] - start] = 1
+        overlaps += (matrices[0] @ matrices[1].T).astype(np.int64)
+    return overlaps
 
 
 def _foreign_shingles(nodes: DataFrame, sets: DataFrame) -> DataFrame:
