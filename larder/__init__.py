@@ -1,3 +1,3 @@
 """Larder: an order and catalogue warehouse for a delivery shop, built on Spark DataFrames."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
