@@ -24,6 +24,9 @@ class Folder:
         found = self._system.globStatus(self._path(f"{folder}/[^._]*"))
         return found[len(found) - 1].getPath().getName() if found else None
 
+    def has(self, file: str) -> bool:
+        return self._system.exists(self._path(file))
+
     def read_text(self, file: str) -> str:
         stream = self._system.open(self._path(file))
         try:

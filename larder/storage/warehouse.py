@@ -72,6 +72,7 @@ class Warehouse:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._folder = Folder(spark, self.root)
+        self._last_seen: dict[str, _Commit] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -319,14 +320,22 @@ class Warehouse:
     def _commit(self, table: Table, head: _Commit, paths: Paths, batch: Batch | None) -> None:
         commit = head.followed_by(table, paths, batch)
         self._folder.publish_text(_commit_file(table, commit.number), json.dumps(asdict(commit)))
+        self._last_seen[str(table)] = commit
 
     def _read_commit(self, table: Table, number: int) -> _Commit:
         return _Commit(**json.loads(self._folder.read_text(_commit_file(table, number))))
 
     def _head(self, table: Table) -> _Commit:
+        """The newest commit. Nothing is listed while the one last seen stands and has no next."""
+        if seen := self._last_seen.get(str(table)):
+            this, following = (_commit_file(table, seen.number + step) for step in (0, 1))
+            if not self._folder.has(following) and self._folder.has(this):
+                return seen
         for folder in reversed(self._folder.names(f"{_home(table)}/commits")):
             if name := self._folder.last_name(f"{_home(table)}/commits/{folder}"):
-                return self._read_commit(table, int(name.removesuffix(".json")))
+                head = self._read_commit(table, int(name.removesuffix(".json")))
+                self._last_seen[str(table)] = head
+                return head
         return _Commit()
 
     def _existing_head(self, table: Table) -> _Commit:
