@@ -11,7 +11,8 @@ Crowded cells are cut into tiles. A tile returns link counts and a spanning fore
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
+from itertools import pairwise
 from statistics import NormalDist
 
 import numpy as np
@@ -34,8 +35,8 @@ from larder.llm.words import unrolled
 # Room for rounding: when blocks claim a pair in double precision, and when they search in single.
 CLAIM_SLACK = 1e-9
 SEARCH_SLACK = 1e-5
-PLACED_AT_ONCE = 2048
-DISTANCES_AT_ONCE = 1 << 19
+POINTS_AT_ONCE = 2048
+LEAF_POINTS = 160
 
 
 def with_embedding_class(
@@ -99,19 +100,22 @@ def with_embedding_class(
     return with_found(vectors, F.struct(embedding, salt("vec_id", "embedding")), described, result)
 
 
-def _matrix(embeddings: pa.ListArray) -> np.ndarray:
-    """Vectors of one length as doubles, scaled by a power of two so that squares can't overflow."""
-    matrix = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+def _matrix(embeddings: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors of one length as doubles, and their norms. Exact scaling keeps those in range."""
+    given = embeddings.flatten().to_numpy().reshape(len(embeddings), -1)
+    if given.dtype == np.float64:
+        given = np.ldexp(given, -np.frexp(np.abs(given).max(axis=1, keepdims=True))[1])
+    matrix = given.astype(np.float64, copy=False)
+    return matrix, np.sqrt(np.vecdot(matrix, matrix))
 
 
-def _rotated(matrix: np.ndarray) -> np.ndarray:
-    """Unit vectors after a fixed rotation: twice random signs and a Hartley transform."""
-    unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-    for signs in np.random.RandomState(0).choice([-1, 1], (2, matrix.shape[1])):
-        spectrum = np.fft.fft(unit * signs, norm="ortho")
-        unit = spectrum.real - spectrum.imag
-    return unit
+def _rotation(length: int, start: int, stop: int) -> np.ndarray:
+    """Some axes of a fixed rotation, one per column: twice a Hartley transform and random signs."""
+    axes = np.eye(stop - start, length, start)
+    for signs in np.random.RandomState(0).choice([-1, 1], (2, length)):
+        spectrum = np.fft.fft(axes, norm="ortho")
+        axes = (spectrum.real - spectrum.imag) * signs
+    return axes.T
 
 
 def _blocks(length: int, block_size: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -128,9 +132,10 @@ def _place(
         lengths = batch["embedding"].value_lengths().to_numpy()
         for length in np.unique(lengths).tolist():
             borders, budgets = _blocks(length, block_size, threshold)
-            for part in pa.table(batch.filter(lengths == length)).to_batches(PLACED_AT_ONCE):
-                blocks = np.hsplit(_rotated(_matrix(part["embedding"])), borders[1:-1])
-                for block, (coordinates, budget) in enumerate(zip(blocks, budgets)):
+            for part in pa.table(batch.filter(lengths == length)).to_batches(POINTS_AT_ONCE):
+                matrix, norms = _matrix(part["embedding"])
+                for block, (ends, budget) in enumerate(zip(pairwise(borders), budgets)):
+                    coordinates = matrix @ _rotation(length, *ends) / norms[:, None]
                     rows, cells, resident = _cells(coordinates, budget, grid_bits, length**-0.5)
                     places = [np.full(len(rows), block), cells, resident]
                     names = [*part.column_names, "block", "cell", "resident"]
@@ -158,41 +163,66 @@ def _cells(coordinates: np.ndarray, budget: float, bits: int, spread: float) ->
     return rows[upwards], cells[upwards], (cells == homes[rows])[upwards]
 
 
-def _pairs_in_range(left: np.ndarray, right: np.ndarray, budget: float, size: int) -> Iterator:
-    """The index pairs within a squared distance, at most `size` at a time."""
-    limits = (np.vecdot(left, left) - budget - SEARCH_SLACK).astype(np.float32)[:, None]
-    left = np.column_stack([2 * left, np.ones(len(left))]).astype(np.float32)
-    right = np.vstack([right.T, -np.vecdot(right, right)]).astype(np.float32, order="C")
-    width = max(right.shape[1], 1)
-    strip = max(DISTANCES_AT_ONCE // width, 1)
-    for top in range(0, len(left), strip):
-        near = np.flatnonzero(left[top : top + strip] @ right >= limits[top : top + strip])
-        for start in range(0, len(near), size):
-            yield np.divmod(near[start : start + size] + top * width, width)
+def _pairs_in_range(
+    axes: np.ndarray, left: np.ndarray, right: np.ndarray, budget: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The left and right points within a squared distance, a bounded number of pairs at a time.
+
+    `axes` has one row per coordinate. The left points are halved along their widest axis, as in a
+    k-d tree, and each half keeps only the right points in reach of its bounding box.
+    """
+    if not (len(left) and len(right)):
+        return
+    own, others = axes.take(left, axis=1), axes.take(right, axis=1)
+    gaps = others - others.clip(own.min(axis=1)[:, None], own.max(axis=1)[:, None])
+    right = right[np.einsum("ij,ij->j", gaps, gaps) <= budget]
+    if len(left) > LEAF_POINTS:
+        for half in np.array_split(left[own[own.var(axis=1).argmax()].argsort()], 2):
+            yield from _pairs_in_range(axes, half, right, budget)
+        return
+    # The product of these two matrices is the budget minus the squared distance.
+    own = np.vstack([2 * own, budget - (own**2).sum(axis=0), np.full_like(own[0], -1)]).T
+    for start in range(0, len(right), POINTS_AT_ONCE):
+        others = axes.take(right[start : start + POINTS_AT_ONCE], axis=1)
+        others = np.vstack([others, np.ones_like(others[0]), (others**2).sum(axis=0)])
+        near = np.flatnonzero(own @ others >= 0)
+        for first in range(0, len(near), POINTS_AT_ONCE):
+            a, b = np.divmod(near[first : first + POINTS_AT_ONCE], others.shape[1])
+            yield left[a], right[start + b]
 
 
 def _join_tile(tile: pa.Table, threshold: float, block_size: int) -> pa.Table:
     """For each vector with a link in this tile and block: how many, and a linked `root`."""
-    tile = tile.sort_by([("id", "ascending"), ("digest", "ascending")])
-    matrix = _matrix(tile["embedding"].combine_chunks())
-    norms, rotated = np.linalg.norm(matrix, axis=1), _rotated(matrix)
-    block, copies = tile["block"][0].as_py(), tile["copies"].to_numpy()
-    borders, budgets = _blocks(matrix.shape[1], block_size, threshold)
-    coordinates = rotated[:, borders[block] : borders[block + 1]]
-    resident = tile["resident"].to_numpy()
+    matrix, norms = _matrix(tile["embedding"].combine_chunks())
+    rough = np.divide(matrix, norms[:, None], out=np.empty(matrix.shape, np.float32))
+    block, length = tile["block"][0].as_py(), matrix.shape[1]
+    borders, budgets = _blocks(length, block_size, threshold)
+    copies, resident = tile["copies"].to_numpy(), tile["resident"].to_numpy()
+    rank = np.lexsort([tile["digest"].to_numpy(), tile["id"].to_numpy()]).argsort()
+
+    @lru_cache(16)
+    def coordinates(of: int) -> np.ndarray:
+        return matrix @ _rotation(length, borders[of], borders[of + 1]) / norms[:, None]
+
+    def claimed(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs that are similar, within this block's budget, and within no earlier one's."""
+        for other in range(block + 1):
+            apart = coordinates(other)[a] - coordinates(other)[b]
+            stays = (np.vecdot(apart, apart) <= budgets[other] + CLAIM_SLACK) == (other == block)
+            a, b = a[stays], b[stays]
+            if not len(a):
+                break
+        similar = np.vecdot(matrix[a], matrix[b]) / (norms[a] * norms[b]) >= threshold
+        return a[similar], b[similar]
+
+    axes = coordinates(block).T.astype(np.float32, order="C")
     left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_left", "is_right"))
     links, labels = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    size = max(DISTANCES_AT_ONCE // matrix.shape[1], 1)
-    for a, b in _pairs_in_range(coordinates[left], coordinates[right], budgets[block], size):
-        a, b = left[a], right[b]
-        once = ~resident[b] | (a < b)
-        a, b = a[once], b[once]
-        similar = np.vecdot(matrix[a], matrix[b]) / (norms[a] * norms[b]) >= threshold
-        if similar.any():
-            a, b = a[similar], b[similar]
-            distances = np.add.reduceat((rotated[a] - rotated[b]) ** 2, borders[:-1], axis=1)
-            claimed = (distances <= budgets + CLAIM_SLACK).argmax(axis=1) == block
-            a, b = a[claimed], b[claimed]
+    for a, b in _pairs_in_range(axes, left, right, float(budgets[block]) + SEARCH_SLACK):
+        cosines = np.einsum("ij,ij->i", rough.take(a, axis=0), rough.take(b, axis=0))
+        once = ~resident[b] | (rank[a] < rank[b])
+        if (likely := once & (cosines >= threshold - length * SEARCH_SLACK)).any():
+            a, b = claimed(a[likely], b[likely])
             np.add.at(links, a, copies[b])
             np.add.at(links, b, copies[a])
             labels = joined_labels(labels, a, b)
