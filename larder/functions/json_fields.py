@@ -65,6 +65,11 @@ def is_array(document: str, path: str) -> Column:
     return F.expr(f"{_get(document, path, 'array<binary>')} IS NOT NULL")
 
 
+def is_object(document: str, path: str) -> Column:
+    """Whether there is a JSON object at `path`, whatever its fields are."""
+    return F.expr(f"{_get(document, path, 'map<string,binary>')} IS NOT NULL")
+
+
 def explode_array(
     rows: DataFrame,
     document: str,

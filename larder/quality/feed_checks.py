@@ -1,8 +1,11 @@
-"""Checks on what the feeds deliver: identifiers, categories, repeats, clocks and overlaps."""
+"""Checks on what the feeds deliver: identifiers, JSON, categories, repeats, clocks and overlaps."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.json_fields import is_array, is_object, with_json
 from larder.functions.keys import is_identifier
 from larder.models.calendar import Calendar
 from larder.models.promotions import PROMOTION_RANGE, RUNS
@@ -51,6 +54,33 @@ def malformed_identifiers(feeds: Feeds, basket_lines: DataFrame) -> DataFrame:
     )
 
 
+def unreadable_documents(feeds: Feeds) -> DataFrame:
+    """Each log and purchase whose JSON gives no field at all, with the reason and how often.
+
+    Such a log takes its item off sale and such a purchase has no lines, both without an error.
+    The text is `missing`, `invalid`, or of the `wrong_kind`: a payload has to be an object and a
+    basket an array.
+    """
+
+    def faults(feed: str, key: str, text: str, is_right_kind: Callable) -> DataFrame:
+        reason = (
+            F.when(F.isnull(text), "missing")
+            .when(F.isnull("document"), "invalid")
+            .when(~is_right_kind("document", "$"), "wrong_kind")
+        )
+        # A filter on the reason would be pushed below the parse, and repeat it.
+        return with_json(getattr(feeds, feed), "document", text).select(
+            F.lit(f"{feed}.{text}").alias("source"),
+            F.col(key).alias("record_key"),
+            F.explode(F.array_remove(F.array(reason.otherwise("")), "")).alias("reason"),
+        )
+
+    logs = faults("item_logs", "log_item_id", "payload", is_object)
+    baskets = faults("purchase_logs", "purchase_key", "item_basket_description", is_array)
+    found = logs.union(baskets).groupBy("source", "record_key", "reason")
+    return found.agg(F.expr("count(*) AS row_count"))
+
+
 def unaccepted_values(history: DataFrame, promotions: DataFrame) -> DataFrame:
     """Each currency, category and promotion type outside its list, with the rows and items hit."""
 

@@ -133,6 +133,11 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_checks.unaccepted_values(star.item_history, star.promotion_dim)
 
 
+def check_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item logs and purchases whose JSON is missing, invalid or of the wrong kind."""
+    return feed_checks.unreadable_documents(Star.in_folder(spark, data_dir).feeds)
+
+
 def check_order_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases that came more than once, as copies, resends or corrections."""
     return feed_checks.repeated_purchases(Star.in_folder(spark, data_dir).feeds.purchase_logs)

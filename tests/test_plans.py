@@ -54,6 +54,12 @@ def test_the_line_fact_reads_and_parses_the_purchases_once(strained_spark, sampl
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition|EvalPython", plan)
 
 
+def test_unreadable_documents_are_found_in_one_parse(spark, sample_dir, plan_of):
+    plan = plan_of(QUERIES["check_json_documents"](spark, sample_dir))
+    assert plan.count("parseJson(concat([, payload") == 1
+    assert plan.count("parseJson(concat([, item_basket_description") == 1
+
+
 def test_a_csv_line_is_split_once(spark, sample_dir, plan_of):
     judged = judge_lines(read_line_table(spark, sample_dir, PURCHASE_LOGS), PURCHASE_LOGS)
     assert plan_of(loadable_records(judged, PURCHASE_LOGS)).count("regexp_extract_all") == 1

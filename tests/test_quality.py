@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from larder import tables
 from larder.models.star import StoredStar
 from larder.plans.build import build_core_only
-from larder.quality import integrity, rules
+from larder.quality import feed_checks, integrity, rules
 from larder.quality.suite import run_suite
 from larder.storage.table import LOAD_TIME, SchemaMismatch, schema_text
 from larder.storage.warehouse import Warehouse
@@ -122,3 +122,18 @@ def test_each_rule_fires_just_beyond_its_limit_and_not_on_it(spark, table, check
     rows = texts.withColumn("row", F.from_json("text", schema_text(table.stored_columns)))
     found = rules.violations(rows.select("expected", "row.*"), checks)
     assert tuples(found, "expected", "rule") == sorted((rule, rule) for *_, rule in limits)
+
+
+def test_documents_that_give_no_field_are_listed_with_the_reason(spark):
+    # Broken JSON, made up for the test. The last text passes a parser limit, but is valid.
+    texts = [None, "", '{"a": 1', "{} {}", "null", '"{}"', "[]", "{}", f'{{"a": {"9" * 2000}}}']
+    logs = [(str(n), "A", None, text, None) for n, text in enumerate(texts)]
+    purchases = [(None, str(n), *[None] * 5, text, None) for n, text in enumerate(texts)]
+    found = feed_checks.unreadable_documents(feeds_of(spark, logs=logs * 2, purchases=purchases))
+    either = dict(enumerate(["missing", *["invalid"] * 3, *["wrong_kind"] * 2]))
+    of_logs, of_baskets = either | {6: "wrong_kind"}, either | {7: "wrong_kind", 8: "wrong_kind"}
+    payload, basket = "item_logs.payload", "purchase_logs.item_basket_description"
+    assert tuples(found) == [
+        *[(payload, str(n), reason, 2) for n, reason in of_logs.items()],
+        *[(basket, str(n), reason, 1) for n, reason in of_baskets.items()],
+    ]
