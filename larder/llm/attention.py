@@ -1,8 +1,11 @@
 """A small causal self-attention network in numpy, with its gradients.
 
 One attention layer with a learned bias for each distance feeds a tanh layer, which predicts the
-class of the next token. Texts are read in windows that overlap by half. Only a window's second
-half is predicted, so every token is scored once and sees at least half a window before it.
+class of the next token by two small softmaxes: first its group, then its slot in that group. Each
+group has a gate that weighs the tanh layer's units for the second step.
+
+Texts are read in windows that overlap by half. Only a window's second half is predicted, so every
+token is scored once and sees at least half a window before it.
 """
 
 from collections.abc import Iterator
@@ -15,10 +18,12 @@ STRIDE = 16
 WINDOW = 2 * STRIDE
 WIDTH = 16
 HIDDEN = 32
-CLASSES = 64
-BATCH_WINDOWS = 128
-LEARNING_RATE = 0.1
-MAX_ATTENTION_SCORE = 30.0
+GROUPS = 64
+SLOTS = 16
+CLASSES = GROUPS * SLOTS
+BATCH_WINDOWS = 64
+LEARNING_RATE = 0.2
+MAX_LOGIT = 30.0
 NO_TOKEN = -1
 # How far each key lies behind each query; negative for the future.
 DISTANCES = np.arange(STRIDE, WINDOW)[:, None] - np.arange(WINDOW)
@@ -47,6 +52,7 @@ def windows_of(ids: np.ndarray, offsets: np.ndarray, begin: int, end: int) -> tu
 def initial_weights(vocabulary_size: int, class_shares: np.ndarray) -> Weights:
     """Random weights that start out predicting each class by its share."""
     random = np.random.default_rng(0)
+    shares = class_shares.clip(min=1e-12).reshape(GROUPS, SLOTS)
     weights = {
         "embedding": random.normal(0, 0.1, (vocabulary_size, WIDTH)),
         "query": random.normal(0, WIDTH**-0.5, (WIDTH, WIDTH)),
@@ -54,49 +60,74 @@ def initial_weights(vocabulary_size: int, class_shares: np.ndarray) -> Weights:
         "value": random.normal(0, WIDTH**-0.5, (WIDTH, WIDTH)),
         "distance_bias": np.zeros(WINDOW),
         "hidden": random.normal(0, WIDTH**-0.5, (WIDTH, HIDDEN)),
-        "output": random.normal(0, 0.01, (HIDDEN, CLASSES)),
-        "output_bias": np.log(class_shares.clip(min=1e-12)),
+        "group": random.normal(0, 0.01, (HIDDEN, GROUPS)),
+        "group_bias": np.log(shares.sum(axis=1)),
+        "gate": random.normal(0, 0.01, (GROUPS, HIDDEN)),
+        "slot": random.normal(0, 0.5, (HIDDEN, SLOTS)),
+        "slot_bias": np.log(shares),
     }
     return {name: values.astype(np.float32) for name, values in weights.items()}
 
 
+class Choice:
+    """A softmax over each row of `logits`, weighted by `priors`, and the column that came true."""
+
+    def __init__(self, logits: np.ndarray, priors: np.ndarray, chosen: np.ndarray):
+        self._odds = _to_odds(logits)
+        self._odds *= priors
+        self._totals = self._odds @ np.ones(logits.shape[1], np.float32)
+        self._cells = np.arange(len(chosen)) * logits.shape[1] + chosen
+
+    def chances(self) -> np.ndarray:
+        return self._odds.take(self._cells) / self._totals
+
+    def slopes(self, counted: np.ndarray) -> np.ndarray:
+        """The slope of each counted row's log chance along its logits."""
+        slopes = self._odds * (counted / -self._totals)[:, None]
+        slopes.ravel()[self._cells] += counted
+        return slopes
+
+
 class Pass:
     """The network applied to a batch of windows. `classes` gives the class of each token."""
 
     def __init__(self, weights: Weights, classes: np.ndarray, windows: np.ndarray):
         self._weights = weights
         following = windows[:, STRIDE + 1 :].ravel()
-        self._scored, self._targets = following != NO_TOKEN, classes[following]
+        self._scored = following != NO_TOKEN
         self._tokens = windows[:, :WINDOW].clip(min=0)
         self._context = weights["embedding"].take(self._tokens, axis=0)
         self._current = self._context[:, STRIDE:].reshape(-1, WIDTH)
         # Keys and values are linear, so both projections can be applied on the shorter query side.
         self._queries = self._current @ (weights["query"] @ weights["key"].T)
         scores = _by_window(self._queries) @ self._context.transpose(0, 2, 1)
-        scores.clip(-MAX_ATTENTION_SCORE, MAX_ATTENTION_SCORE, out=scores)
-        self._attention = np.exp(scores, out=scores)
+        self._attention = _to_odds(scores)
         self._attention *= np.exp(weights["distance_bias"][DISTANCES]) * (DISTANCES >= 0)
         self._totals = self._attention.reshape(-1, WINDOW) @ np.ones((WINDOW, 1), np.float32)
         self._attended = (self._attention @ self._context).reshape(-1, WIDTH) / self._totals
         self._mixed = self._current + self._attended @ weights["value"]
         self._hidden = np.tanh(self._mixed @ weights["hidden"])
-        logits = self._hidden @ weights["output"]
-        self._odds, self._priors = np.exp(logits, out=logits), np.exp(weights["output_bias"])
-        self._norms = self._odds @ self._priors
+
+        self._groups, slots = np.divmod(classes[following], SLOTS)
+        group_priors = np.exp(weights["group_bias"])
+        self._group = Choice(self._hidden @ weights["group"], group_priors, self._groups)
+        self._gates = weights["gate"].take(self._groups, axis=0)
+        self._gated = self._hidden * self._gates
+        slot_priors = np.exp(weights["slot_bias"]).take(self._groups, axis=0)
+        self._slot = Choice(self._gated @ weights["slot"], slot_priors, slots)
 
     def log_probabilities(self) -> np.ndarray:
         """The natural logarithm for each predicted token's class; 0 beyond the end of a text."""
-        chosen = self._odds.ravel()[np.arange(len(self._targets)) * CLASSES + self._targets]
-        chances = chosen * self._priors[self._targets] / self._norms
-        return (np.log(chances) * self._scored).reshape(-1, STRIDE)
+        logs = np.log(self._group.chances()) + np.log(self._slot.chances())
+        return (logs * self._scored).reshape(-1, STRIDE)
 
     def gradients(self) -> Iterator[tuple[str, np.ndarray | slice, np.ndarray]]:
         """The slope of the summed log probabilities: a weight's name, its rows, and their slope."""
         weights = self._weights
-        logits = self._odds * self._priors / -self._norms[:, None]
-        logits[np.arange(len(logits)), self._targets] += 1
-        logits *= self._scored[:, None]
-        hidden = logits @ weights["output"].T * (1 - self._hidden**2)
+        group, slot = self._group.slopes(self._scored), self._slot.slopes(self._scored)
+        in_group = np.eye(GROUPS, dtype=np.float32).take(self._groups, axis=0).T
+        gated = slot @ weights["slot"].T
+        hidden = (group @ weights["group"].T + gated * self._gates) * (1 - self._hidden**2)
         mixed = hidden @ weights["hidden"].T
         attended = mixed @ weights["value"].T
         attention = self._attention / _by_window(self._totals)
@@ -113,8 +144,11 @@ class Pass:
             "value": self._attended.T @ mixed,
             "distance_bias": np.bincount(DISTANCES.clip(min=0).ravel(), scores.sum(axis=0).ravel()),
             "hidden": self._mixed.T @ hidden,
-            "output": self._hidden.T @ logits,
-            "output_bias": logits.sum(axis=0),
+            "group": self._hidden.T @ group,
+            "group_bias": group.sum(axis=0),
+            "gate": in_group @ (gated * self._hidden),
+            "slot": self._gated.T @ slot,
+            "slot_bias": in_group @ slot,
         }
         yield from ((name, slice(None), slope) for name, slope in dense.items())
         tokens, places = np.unique(self._tokens.ravel(), return_inverse=True)
@@ -153,5 +187,10 @@ def in_batches(windows: np.ndarray) -> Iterator[np.ndarray]:
     return (windows[at : at + BATCH_WINDOWS] for at in range(0, len(windows), BATCH_WINDOWS))
 
 
+def _to_odds(logits: np.ndarray) -> np.ndarray:
+    """Exponentiate in place, within a range that single precision can add up and divide."""
+    return np.exp(logits.clip(-MAX_LOGIT, MAX_LOGIT, out=logits), out=logits)
+
+
 def _by_window(rows: np.ndarray) -> np.ndarray:
     return rows.reshape(-1, STRIDE, rows.shape[1])

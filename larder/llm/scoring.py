@@ -1,9 +1,10 @@
 """How probable each text is, under a self-attention model and under a word unigram baseline.
 
 Both read a text as its words, with A to Z in lower case, and one end token. The attention model
-works on the words' subword ids. It predicts the class of the next piece, classes being ranges of
-pieces in alphabetical order, and the piece within its class by corpus frequency. That is an exact
-distribution over the vocabulary, at the cost of a small softmax.
+works on the words' subword ids. It predicts the next piece's group, a range of pieces in
+alphabetical order, and then its class in the group. Common pieces have a class of their own, and
+rare ones share theirs by corpus frequency. That is an exact distribution over the vocabulary, at
+the cost of two small softmaxes.
 
 Training starts on a bounded sample. Each task then continues on its own documents, and Spark
 averages what the tasks learned.
@@ -21,7 +22,9 @@ from pyspark.sql import functions as F
 
 from larder.llm.attention import (
     CLASSES,
+    GROUPS,
     NO_TOKEN,
+    SLOTS,
     STRIDE,
     WINDOW,
     Pass,
@@ -109,9 +112,7 @@ def fit_attention(
     windows, and then learns from one of `parts` equal parts of every document; 1 is a full epoch.
     """
     frequencies = _piece_counts(counts, vocabulary) + 0.5
-    alphabetical = sorted(range(len(frequencies)), key=vocabulary.surfaces.__getitem__)
-    classes = np.empty(len(frequencies), np.int64)
-    classes[alphabetical] = _equal_shares(frequencies[alphabetical], CLASSES)
+    classes = _piece_classes(vocabulary, frequencies)
     by_class = np.bincount(classes, frequencies, CLASSES)
     trainer = Trainer(initial_weights(len(classes), by_class / by_class.sum()), classes)
 
@@ -223,6 +224,18 @@ def _piece_counts(counts: WordCounts, vocabulary: Vocabulary) -> np.ndarray:
     return frequencies
 
 
+def _piece_classes(vocabulary: Vocabulary, frequencies: np.ndarray) -> np.ndarray:
+    """Each piece's class: its group goes by the alphabet, and its slot by falling frequency."""
+    alphabetical = np.array(sorted(range(len(frequencies)), key=vocabulary.surfaces.__getitem__))
+    groups = _equal_shares(frequencies[alphabetical], GROUPS)
+    classes = np.empty(len(frequencies), np.int64)
+    for group in np.unique(groups):
+        members = alphabetical[groups == group]
+        members = members[np.argsort(-frequencies[members], stable=True)]
+        classes[members] = group * SLOTS + _equal_shares(frequencies[members], SLOTS)
+    return classes
+
+
 def _equal_shares(masses: np.ndarray, groups: int) -> np.ndarray:
     """Cut a sequence into at most `groups` runs of about equal mass, and number them."""
     numbers, group, held, left = [], 0, 0.0, masses.sum()

@@ -48,6 +48,11 @@ def test_held_out_junk_is_less_probable_than_good_text(beside_truth):
     assert per_word[0] < per_word[1]
 
 
+def test_attention_predicts_held_out_texts_better_than_the_unigram(spark, large_sample_dir):
+    held_out = queries.lm_scores(spark, large_sample_dir).where("held_out").toArrow().to_pandas()
+    assert (held_out.score > held_out.base_score).mean() > 0.5
+
+
 def test_every_source_comes_within_half_a_document_of_its_target(beside_truth):
     rows = beside_truth(queries.source_mix)
     sources = rows.groupby("source").agg({"target": "max", "taken": "sum", "size": "max"})

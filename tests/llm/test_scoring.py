@@ -80,7 +80,11 @@ def test_base_scores_are_exact_and_the_model_knows_word_order(spark):
     forwards, backwards = found[:2]
     assert forwards["score"] > forwards["base_score"] / 2 > backwards["score"]
     shares = np.bincount(model.classes, np.exp(model.log_share_in_class))
-    assert shares == pytest.approx(1)
+    assert shares[model.classes] == pytest.approx(1)
+    every_piece = np.arange(len(model.classes))
+    openings, _ = windows_of(every_piece, offsets_of(np.ones_like(every_piece)), begin=1, end=2)
+    of_class = Pass(model.weights, model.classes, openings).log_probabilities()[:, 0]
+    assert np.exp(of_class + model.log_share_in_class).sum() == pytest.approx(1, abs=1e-4)
 
 
 def test_a_model_of_no_documents_knows_no_token(spark):
