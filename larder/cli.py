@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder import tables
 from larder.models.calendar import Calendar
+from larder.models.promotions import standing_promotions
 from larder.models.star import Star
 from larder.plans.build import build_report, build_warehouse, land_new_arrivals
 from larder.plans.csv_load import build_from_csv, load_from_csv
@@ -20,9 +21,9 @@ from larder.plans.strict import build_strictly
 from larder.quality.gate import run_gate
 from larder.quality.suite import SuiteOutcome, run_suite
 from larder.queries import QUERIES
-from larder.session import get_session
+from larder.session import get_session, materialize
 from larder.sources.csv_files import list_csv_files, read_csv_lines, stream_csv_lines
-from larder.sources.feeds import ITEM_LOGS, PURCHASE_LOGS, Feeds, stream_feed
+from larder.sources.feeds import ITEM_LOGS, PURCHASE_LOGS, Feeds, read_promo_logs, stream_feed
 from larder.storage.table import KeyViolation, SchemaMismatch
 from larder.storage.warehouse import Batch, Warehouse
 from larder.streaming import core_tables, landing, monitors
@@ -63,6 +64,7 @@ OPTIONS = {
         "metavar": ("FOUND", "DECLARED"),
         "help": "accept a CSV column under another name",
     },
+    "--promo-logs": {"action": "store_true", "help": "take promotions from their change log"},
     "--strict": {"action": "store_true", "help": "publish only the tables that pass their tests"},
     "--keep": {"type": int, "default": 2, "help": "how many commits of each table stay readable"},
     "--every": {"help": "keep polling at an interval such as '5 minutes'"},
@@ -106,6 +108,9 @@ def load(spark: SparkSession, args: Namespace) -> None:
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Merge a delivery, late rows included, so that all tables equal a full rebuild."""
     delivery = Feeds.in_folder(spark, args.feeds).arrived(args.since, args.before)
+    if args.promo_logs:
+        standing = standing_promotions(read_promo_logs(spark, args.feeds, args.before))
+        delivery = delivery.with_promos(materialize(standing))
     warehouse = Warehouse(spark, args.warehouse)
     merge_delivery(warehouse, delivery, Batch("merge", args.run), Calendar(*args.calendar))
 
@@ -168,7 +173,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
 COMMANDS: dict[Callable[[SparkSession, Namespace], int | None], tuple[str, ...]] = {
     build: ("--feeds", "--warehouse", "--csv", "--rename", "--calendar", "--strict"),
     load: ("--feeds", "--warehouse", "--run", "--before", "--csv", "--rename", "--calendar"),
-    merge: ("--feeds", "--warehouse", "--run", "--since", "--before", "--calendar"),
+    merge: ("--feeds", "--warehouse", "--run", "--since", "--before", "--calendar", "--promo-logs"),
     restate: ("--feeds", "--warehouse"),
     stream: ("stream", "--feeds", "--warehouse", "--since", "--every"),
     test: ("--warehouse",),

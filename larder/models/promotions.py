@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from larder.functions.keys import surrogate_key
 from larder.operators.asof import Timeline
 from larder.operators.intervals import interval_join
+from larder.operators.latest import latest_per_key
 from larder.operators.slices import Slices
+from larder.sources.feeds import PROMOS
 from larder.tables import PROMOTION_DIM
 
 # A promotion that can apply on at least one day.
@@ -14,6 +16,15 @@ RUNS = "item_key IS NOT NULL AND promo_start_date <= promo_end_date"
 PROMOTION_RANGE = {"key": "item_key", "start": "promo_start_date", "end": "promo_end_date"}
 
 
+def standing_promotions(promo_logs: DataFrame) -> DataFrame:
+    """The list of promotions that a change log amounts to.
+
+    A promotion is its last delivered state, also for past dates, unless that state withdraws it.
+    """
+    latest = latest_per_key(promo_logs, ["promo_key"], ["arrived_at"])
+    return latest.where("withdrawn IS NOT TRUE").select(*PROMOS.fields)
+
+
 def promotion_dim(promotions: DataFrame) -> DataFrame:
     """Give every promotion row an id hashed from its start, type and item.
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from larder import tables
 from larder.functions.times import instant, read_time
 from larder.models.legacy_lines import LEGACY_BASKET_ENTRIES, LEGACY_LINES
+from larder.models.promotions import standing_promotions
 from larder.models.star import Star
 from larder.operators.lookup import Lookup
 from larder.operators.stack import union_all
@@ -25,7 +26,7 @@ from larder.plans.merge_orders import merge_purchases
 from larder.plans.strict import build_strictly
 from larder.session import materialize
 from larder.sources.csv_files import judge_lines, loadable_records, read_line_table
-from larder.sources.feeds import ITEM_LOGS, PROMOS, PURCHASE_LOGS, Feed, Feeds
+from larder.sources.feeds import ITEM_LOGS, PROMOS, PURCHASE_LOGS, Feed, Feeds, read_promo_logs
 from larder.storage.table import RUN_NO, Table
 from larder.storage.warehouse import Batch, Warehouse
 
@@ -221,6 +222,18 @@ def order_item_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(tables.ORDER_ITEM_FACT)
 
 
+def order_item_fact_promotion_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line fact after three merges in which promotions change, lapse and come back.
+
+    Each merge takes the promotions as their change log stood at the time.
+    """
+    warehouse, deliveries = Warehouse.scratch(spark), _deliveries(Feeds.in_folder(spark, data_dir))
+    for (batch, delivery), cutoff in zip(deliveries, (*DELIVERY_CUTOFFS, None)):
+        standing = standing_promotions(read_promo_logs(spark, data_dir, cutoff))
+        merge.merge_delivery(warehouse, delivery.with_promos(materialize(standing)), batch)
+    return warehouse.read(tables.ORDER_ITEM_FACT)
+
+
 def order_item_fact_restate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes that repair the incrementally loaded line fact."""
     feeds = Feeds.in_folder(spark, data_dir)

@@ -77,6 +77,15 @@ PURCHASE_LOGS = Feed(
 )
 ALL_FEEDS = (ITEM_LOGS, PROMOS, PURCHASE_LOGS)
 
+# Promotions may also come as a change log, with one row for each delivered state of a promotion.
+PROMO_LOGS = "promo_logs"
+PROMO_LOG_COLUMNS = {
+    "promo_key": "bigint",
+    **PROMOS.fields,
+    "withdrawn": "boolean",
+    **EXTRACT_ARRIVAL,
+}
+
 
 class Feeds:
     """The rows of the three feeds. A feed is opened only when it is first used."""
@@ -134,6 +143,10 @@ class Feeds:
 
         return Feeds(self.spark, open_feed)
 
+    def with_promos(self, promos: DataFrame) -> "Feeds":
+        """The same feeds with another list of promotions."""
+        return Feeds(self.spark, lambda feed: promos if feed == PROMOS else self[feed])
+
 
 def arrival_columns(rows: DataFrame) -> dict[str, str]:
     """The columns of `rows` that order them by arrival, most significant first."""
@@ -158,6 +171,12 @@ def read_parquet(spark: SparkSession, folder: str, name: str, columns: dict[str,
     return rows.selectExpr(*columns)
 
 
+def read_promo_logs(spark: SparkSession, folder: str, before: datetime | None = None) -> DataFrame:
+    """The change log of promotions, as far as it had arrived before a time."""
+    logs = read_parquet(spark, folder, PROMO_LOGS, PROMO_LOG_COLUMNS)
+    return logs.where(F.col("arrived_at") < instant(before)) if before else logs
+
+
 def stream_parquet(
     spark: SparkSession,
     folder: str,

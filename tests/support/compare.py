@@ -8,13 +8,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from larder.definitions import definition
-from larder.sources.feeds import ALL_FEEDS
+from larder.sources.feeds import ALL_FEEDS, PROMO_LOGS
+
+FEED_TABLES = [PROMO_LOGS, *(name for feed in ALL_FEEDS for name in (feed.name, feed.csv_name))]
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a DuckDB statement over the feed tables in `data_dir`."""
     with duckdb.connect() as database:
-        for name in [name for feed in ALL_FEEDS for name in (feed.name, feed.csv_name)]:
+        for name in FEED_TABLES:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path

@@ -15,10 +15,18 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from larder.sources.csv_files import LINE_COLUMNS
-from larder.sources.feeds import ITEM_LOGS, PROMOS, PURCHASE_LOGS, Feed
+from larder.sources.feeds import (
+    ITEM_LOGS,
+    PROMO_LOG_COLUMNS,
+    PROMO_LOGS,
+    PROMOS,
+    PURCHASE_LOGS,
+    Feed,
+)
 
 ARROW_TYPES = {
     "string": pa.string(),
+    "boolean": pa.bool_(),
     "int": pa.int32(),
     "bigint": pa.int64(),
     "date": pa.date32(),
@@ -71,10 +79,11 @@ class MessyShop:
         }
 
     def write(self, folder: Path) -> str:
-        """Store all six tables in `folder` and return its path."""
+        """Store all seven tables in `folder` and return its path."""
         for feed in (ITEM_LOGS, PROMOS, PURCHASE_LOGS):
             write_table(folder / f"{feed.name}.parquet", feed.columns, self.rows[feed.name])
             write_table(folder / f"{feed.csv_name}.parquet", LINE_COLUMNS, self._csv_lines(feed))
+        write_table(folder / f"{PROMO_LOGS}.parquet", PROMO_LOG_COLUMNS, self._promotion_log())
         return str(folder)
 
     def _mostly(self, usual, odd: list, odd_share: float = 0.15):
@@ -132,6 +141,18 @@ class MessyShop:
         discount = mostly(pick([5, 10, 30]), [None, None, 0, -5, 100, 150], 0.3)
         return mostly(start, [None], 0.03), end, self._item(), kind, discount
 
+    def _promotion_log(self) -> list[tuple]:
+        """Each promotion's first state, then perhaps changes, withdrawals and resends."""
+        rows = []
+        for key, state in enumerate(self.rows[PROMOS.name], start=2**40):
+            arrival = self._random.choice(self._instants)
+            rows.append((key, *state, False, arrival))
+            while self._random.random() < 0.5:
+                arrival += timedelta(days=self._random.choice([1, 100, 250]))
+                state = self._mostly(state, [self._promotion()], 0.5)
+                rows.append((key, *state, self._random.choice([True, False, None]), arrival))
+        return self._with_copies(rows)
+
     def _deliveries(self, number: int) -> list[tuple]:
         """An order's rows: its first state, then perhaps resends and corrections."""
         key = _key("order", number)

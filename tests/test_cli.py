@@ -6,10 +6,11 @@ from larder import tables
 from larder.cli import main
 from larder.quality.gate import GATE_RESULTS
 from larder.queries import QUERIES
-from larder.sources.feeds import PROMOS, PURCHASE_LOGS
+from larder.sources.feeds import ITEM_LOGS, PROMO_LOG_COLUMNS, PROMOS, PURCHASE_LOGS
 from larder.storage.table import Table
 from tests.support.compare import assert_same_rows, defined, tuples
 from tests.support.messy_shop import MessyShop, write_table
+from tests.support.rows import at, log, promo, purchase
 
 # Made-up exports of a shop with one item and one order.
 EXPORTS = {
@@ -103,6 +104,28 @@ def test_merge_then_carry_on_with_streams(larder, warehouse, messy_dir):
         assert_same_rows(warehouse.read(table), defined(messy_dir, table.name))
 
 
+def test_withdrawn_and_restored_promotions_reprice_stored_lines(larder, warehouse, tmp_path):
+    week = "2024-01-08", "2024-01-14"
+    logs = [log(item, item, "2024-01-01") for item in "AB"]
+    states = [
+        (1, *promo("A", *week, 10), None, at("2024-01-01")),
+        (1, *[None] * 5, True, at("2024-02-01")),
+        (2, *promo("B", *week, 20), True, at("2024-01-01")),
+        (2, *promo("B", *week, 25), False, at("2024-02-01")),
+    ]
+    purchases = [purchase("o", "2024-01-14 23:00", "AB")]
+    write_table(tmp_path / "item_logs.parquet", ITEM_LOGS.columns, logs)
+    write_table(tmp_path / "promo_logs.parquet", PROMO_LOG_COLUMNS, states * 2)
+    write_table(tmp_path / "purchase_logs.parquet", PURCHASE_LOGS.columns, purchases)
+
+    def discounts_after(*delivery) -> list[tuple]:
+        assert larder("merge", "--feeds", tmp_path, "--promo-logs", *delivery) == 0
+        return tuples(warehouse.read(tables.ORDER_ITEM_FACT), "item_id", "discount")
+
+    assert discounts_after("--run", 1, "--before", "2024-02-01") == [("A", 10), ("B", 0)]
+    assert discounts_after("--run", 2, "--since", "2024-02-01") == [("A", 0), ("B", 25)]
+
+
 def test_a_missing_table_or_retyped_feed_is_refused_with_a_message(larder, tmp_path, caplog):
     assert larder("test") == 2
     assert "has not been built" in caplog.text
