@@ -46,22 +46,40 @@ TILE_SHINGLES = 1 << 19
 SHINGLES_AT_ONCE = 2048
 
 
-def with_near_duplicate_class(
+def with_near_duplicate_class(documents: DataFrame, **options) -> DataFrame:
+    """Add the `n_shingles`, `component_id` and `kept` of `near_duplicate_classes` to every row.
+
+    Repeated rows stay repeated, columns named like the results are replaced, and no rows give no
+    rows. Null and empty texts have no shingles, and are kept like the rows with a null id.
+    """
+    classes = near_duplicate_classes(documents, **options)
+    return with_found(documents, document_key(), classes, lambda row: row)
+
+
+def without_near_duplicates(documents: DataFrame, **options) -> DataFrame:
+    """The kept rows, unchanged. Of rows that repeat both id and text, the least one stays."""
+    dropped = near_duplicate_classes(documents, **options).where("NOT kept")
+    # Grouping by the join's key lets one shuffle of the texts serve both steps.
+    repeats = packed(documents).groupBy(document_key().alias("key"))
+    single = repeats.agg(F.min(F.struct("text", "rest")).alias("row"))
+    return unpacked(single.join(dropped.hint("merge"), "key", "anti").select("row.*"), documents)
+
+
+def near_duplicate_classes(
     documents: DataFrame,
     shingle_words: int = 5,
     threshold: float = 0.8,
     bands: int = 32,
     band_bins: int = 6,
 ) -> DataFrame:
-    """Add `n_shingles`, `component_id` (the smallest id linked by any chain) and `kept`.
+    """Each document `key` with `n_shingles`, `component_id` (the least id it reaches) and `kept`.
 
     Documents are linked if the Jaccard similarity of their word shingles, with A to Z in lower
     case, is `threshold` or more. With the default bands, a pair exactly at 0.8 shares no bucket
     about once in 17,000 times. A text shorter than a shingle is one shingle.
 
     Texts without words, null texts and rows with a null id are linked with nothing and kept. Rows
-    that share an id, repeated rows among them, share a class. Columns named like the results are
-    replaced, and no rows give no rows.
+    that share an id, repeated rows among them, share a class.
     """
     similarity = Fraction(str(threshold))
     texts = documents.select(document_key().alias("key"), "text")
@@ -93,20 +111,12 @@ def with_near_duplicate_class(
 
     sizes = sketches.select("key", "size").distinct()
     found = sizes.join(classes.hint("merge"), F.expr("key.doc_id = vertex"), "left")
-
-    def result(found: Column) -> Column:
-        component = F.coalesce(found.component_id, F.col("doc_id"))
-        kept = component.eqNullSafe(F.col("doc_id")).alias("kept")
-        return F.struct(found["size"].alias("n_shingles"), component.alias("component_id"), kept)
-
-    return with_found(documents, document_key(), found, result)
-
-
-def without_near_duplicates(documents: DataFrame, **options) -> DataFrame:
-    """The kept rows, unchanged. Of rows that repeat both id and text, the least one stays."""
-    kept = with_near_duplicate_class(packed(documents), **options).where("kept")
-    single = kept.groupBy("doc_id", "text").agg(F.min("rest").alias("rest"))
-    return unpacked(single, documents)
+    return found.selectExpr(
+        "key",
+        "size AS n_shingles",
+        "coalesce(component_id, key.doc_id) AS component_id",
+        "coalesce(component_id = key.doc_id, true) AS kept",
+    )
 
 
 def _bucket_members(distinct: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 """Near-duplicate classes against comparing all pairs."""
 
 import random
+import re
 
 import numpy as np
 import pytest
 
 from larder.llm.graph import components
-from larder.llm.minhash import signatures, with_near_duplicate_class
+from larder.llm.minhash import signatures, with_near_duplicate_class, without_near_duplicates
 from larder.llm.words import offsets_of
 from tests.llm import plain
 from tests.llm.corpus import documents, odd_rows, prose, results
@@ -52,8 +53,23 @@ def test_members_that_miss_the_centre_are_still_linked_with_each_other(spark):
     assert found == [number // 2 * 2 for number in range(16)]
 
 
+def test_one_row_of_each_class_stays_after_a_single_shuffle_of_the_rows(spark, capsys):
+    text = prose(random.Random(2), 200)
+    staying = [(1, text, "a"), (None, text, "a"), (4, None, "a"), (4, "", "a"), (5, "", None)]
+    going = [(1, text, "b"), (2, text, "a"), (3, f"{text} more", "a"), (4, None, "a")]
+    given = spark.createDataFrame(going + staying, "doc_id int, text string, key string")
+    unique = without_near_duplicates(given)
+    unique.explain("formatted")
+    shuffles = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    columns = [set(re.findall(r"(\w+)#", shuffle)) for shuffle in shuffles]
+    assert sum(not moved <= {"key", "size", "vertex", "component_id"} for moved in columns) == 1
+    assert unique.dtypes == given.dtypes
+    assert sorted(map(tuple, unique.collect()), key=str) == sorted(staying, key=str)
+
+
 def test_no_documents_give_no_rows(spark):
     assert with_near_duplicate_class(documents(spark, [])).collect() == []
+    assert without_near_duplicates(documents(spark, [])).collect() == []
 
 
 @pytest.mark.parametrize("size", [3, 30, 3000])
