@@ -6,8 +6,8 @@ alphabetical order, and then its class in the group. Common pieces have a class
 rare ones share theirs by corpus frequency. That is an exact distribution over the vocabulary, at
 the cost of two small softmaxes.
 
-Training starts on a bounded sample. Each task then continues on its own documents, and Spark
-averages what the tasks learned.
+Training starts on a bounded sample. Each task then continues on the whole text of all its
+documents, and Spark averages what the tasks learned.
 """
 
 import math
@@ -44,7 +44,7 @@ from larder.llm.frames import (
     with_found,
 )
 from larder.llm.pieces import CHUNK_BYTES, Vocabulary
-from larder.llm.words import Words, chunks, lists, offsets_of, unrolled
+from larder.llm.words import Words, chunks, lists, offsets_of
 
 # The end token is counted as the empty word, which no text can hold.
 END = b""
@@ -104,12 +104,11 @@ def fit_attention(
     counts: WordCounts,
     vocabulary: Vocabulary,
     warm_up_windows: int = 60_000,
-    parts: int = 16,
 ) -> AttentionModel:
     """Train on the documents that `counts` describes.
 
     Piece frequencies come from all their words. The network warms up on at most `warm_up_windows`
-    windows, and then learns from one of `parts` equal parts of every document; 1 is a full epoch.
+    windows, so that all tasks start alike, and then learns from every window of every document.
     """
     frequencies = _piece_counts(counts, vocabulary) + 0.5
     classes = _piece_classes(vocabulary, frequencies)
@@ -119,14 +118,14 @@ def fit_attention(
     def sampled(batch: pa.RecordBatch) -> list[np.ndarray]:
         return [batch["ids"].flatten().to_numpy().reshape(-1, WINDOW + 1)]
 
-    def excerpts(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    def whole_texts(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for chunk in chunks(batch["text"], CHUNK_BYTES):
-            yield _training_windows(batch[chunk], vocabulary, parts)
+            yield _training_windows(batch["text"][chunk], vocabulary)
 
     texts = documents.select(valid_text(), draw("doc_id", "text").alias("draw"))
     share = warm_up_windows * STRIDE / max(counts.tokens + STRIDE * counts.texts, 1)
     sample = _first_windows(texts.where(F.col("draw") < share), vocabulary, warm_up_windows)
-    trainer = _trained(_trained(trainer, sample, sampled), texts, excerpts)
+    trainer = _trained(_trained(trainer, sample, sampled), texts, whole_texts)
     log_shares = np.log(frequencies / by_class[classes])
     return AttentionModel(vocabulary, classes, log_shares, trainer.weights)
 
@@ -247,25 +246,18 @@ def _equal_shares(masses: np.ndarray, groups: int) -> np.ndarray:
     return np.array(numbers)
 
 
-def _training_windows(batch: pa.RecordBatch, vocabulary: Vocabulary, parts: int) -> np.ndarray:
-    """The windows of one part of each text. Parts are no shorter than a window's worth of words."""
-    words = Words.of(batch["text"], lower=True)
-    choices = (words.counts // WINDOW).clip(1, parts)
-    part = (batch["draw"].to_numpy() * choices).astype(np.int64)
-    starts, stops = words.counts * part // choices, words.counts * (part + 1) // choices
-    text, place = unrolled(stops - starts)
-    chosen = words.to_arrow().take((words.offsets[:-1] + starts)[text] + place)
-    ids, offsets = _piece_ids(vocabulary, chosen.dictionary_encode(), offsets_of(stops - starts))
-    windows, counts = _windows(vocabulary, ids, offsets)
-    goes_on = np.repeat(stops < words.counts, counts)[:, None]
-    return np.where(goes_on & (windows == vocabulary.end_id), NO_TOKEN, windows)
+def _training_windows(texts: pa.Array, vocabulary: Vocabulary) -> np.ndarray:
+    """All windows of the texts, which between them predict each piece and each end once."""
+    words = Words.of(texts, lower=True)
+    ids, offsets = _piece_ids(vocabulary, words.to_arrow().dictionary_encode(), words.offsets)
+    return _windows(vocabulary, ids, offsets)[0]
 
 
 def _first_windows(texts: DataFrame, vocabulary: Vocabulary, limit: int) -> DataFrame:
     """At most `limit` windows of the texts, chosen by their hash, in one partition."""
 
     def cut(batch: pa.RecordBatch) -> list:
-        windows = _training_windows(batch, vocabulary, parts=1)
+        windows = _training_windows(batch["text"], vocabulary)
         return [lists(np.arange(len(windows) + 1) * (WINDOW + 1), windows.ravel())]
 
     windows = rows_from_texts(texts, cut, "ids array<int>")

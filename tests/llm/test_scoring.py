@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 
 import numpy as np
 import pytest
@@ -69,7 +70,7 @@ def test_base_scores_are_exact_and_the_model_knows_word_order(spark):
 
     learned = documents(spark, training)
     counts = count_words(learned, max_common_words=20)
-    model = fit_attention(learned, counts, default_vocabulary(), warm_up_windows=3000, parts=1)
+    model = fit_attention(learned, counts, default_vocabulary(), warm_up_windows=3000)
     given = documents(spark, rows, "score").selectExpr("*", "text AS original")
     found = results(scored(given, counts, model), rows, "doc_id", "original")
     assert 0 < len(counts.common) <= 20 < counts.distinct
@@ -87,6 +88,20 @@ def test_base_scores_are_exact_and_the_model_knows_word_order(spark):
     assert np.exp(of_class + model.log_share_in_class).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_training_reaches_every_word_of_every_text(spark):
+    vocabulary = default_vocabulary()
+    surfaces = vocabulary.surfaces
+    # Each word is one piece and occurs once, so its embedding moves only if that place is learned.
+    ids = [at for at, piece in enumerate(surfaces) if re.fullmatch(rb" [a-z]{4,}", piece)][:3000]
+    texts = [b"".join(surfaces[at] for at in own).decode() for own in np.split(ids, [1, 65, 600])]
+    learned = documents(spark, list(enumerate(texts)))
+    model = fit_attention(learned, count_words(learned), vocabulary, warm_up_windows=0)
+    start = initial_weights(len(surfaces), np.ones(CLASSES))["embedding"]
+    moved = (model.weights["embedding"] != start).any(axis=1)
+    assert moved[ids].sum() == 3000
+    assert set(np.flatnonzero(moved)) == {vocabulary.begin_id, *ids}
+
+
 def test_a_model_of_no_documents_knows_no_token(spark):
     nothing = documents(spark, [])
     counts = count_words(nothing)
