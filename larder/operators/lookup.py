@@ -12,6 +12,8 @@ from larder.session import materialize
 BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 # What a broadcast row of two numbers takes, and the least that any row counts for.
 SMALL_ROW_BYTES = 16
+# Enough for some millions of keys. Only the blocks that a key falls into are broadcast.
+MIN_SIEVE_BLOCKS = 1 << 19
 
 JoinType = Literal["inner", "left"]
 
@@ -57,17 +59,14 @@ def sifted(table: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of `table` that may match one of `keys`: all that do, and few that don't.
 
     When a batch's keys are too many to broadcast, this still keeps most of a large table out of the
-    shuffle. It broadcasts a blocked Bloom filter, whose size is fixed by the session's limit.
+    shuffle. It broadcasts a blocked Bloom filter of at most 8 MB, or the session's limit if higher.
     """
-    blocks = broadcast_limit(table.sparkSession) // SMALL_ROW_BYTES
-    if blocks < 1:
-        return table
-    digest = f"xxhash64({', '.join(keys.columns)})"
-    block = f"pmod({digest}, {blocks})"
-    bits = " | ".join(f"shiftleft(1L, int(({digest} >> {at}) & 63))" for at in (40, 46, 52, 58))
-    sieve = keys.groupBy(F.expr(f"{block} AS _block")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    passes = F.expr(f"{block} = _block AND (~_bits & ({bits})) = 0")
-    return table.join(F.broadcast(sieve), passes, "semi")
+    return _through_sieve(table, keys, "semi") if _may_sift(table) else table
+
+
+def sifted_out(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of `table` that `sifted` leaves out. None of them matches one of `keys`."""
+    return _through_sieve(table, keys, "anti") if _may_sift(table) else table.limit(0)
 
 
 class Lookup:
@@ -102,6 +101,20 @@ class Lookup:
         return self.joined_to(rows if self._is_small else materialize(rows), how)
 
 
+def _may_sift(table: DataFrame) -> bool:
+    return broadcast_limit(table.sparkSession) >= SMALL_ROW_BYTES
+
+
+def _through_sieve(table: DataFrame, keys: DataFrame, how: Literal["semi", "anti"]) -> DataFrame:
+    blocks = max(broadcast_limit(table.sparkSession) // SMALL_ROW_BYTES, MIN_SIEVE_BLOCKS)
+    digest = f"xxhash64({', '.join(keys.columns)})"
+    block = f"pmod({digest}, {blocks})"
+    bits = " | ".join(f"shiftleft(1L, int(({digest} >> {at}) & 63))" for at in (40, 46, 52, 58))
+    sieve = keys.groupBy(F.expr(f"{block} AS _block")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    passes = F.expr(f"{block} = _block AND (~_bits & ({bits})) = 0")
+    return table.join(F.broadcast(sieve), passes, how)
+
+
 def _checkpoint_fits(rows: DataFrame) -> bool:
     """Like `fits_broadcast`, in one short task that stops once there are too many rows to fit."""
     limit = broadcast_limit(rows.sparkSession)

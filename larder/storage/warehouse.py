@@ -23,7 +23,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.operators.lookup import broadcast_limit, json_bytes, sifted, sized
+from larder.operators.lookup import broadcast_limit, fits_broadcast, json_bytes, sifted, sifted_out
 from larder.session import materialize, scratch_path
 from larder.storage.files import Folder
 from larder.storage.table import (
@@ -180,15 +180,17 @@ class Warehouse:
         head = self._unchanged_head(table)
         if head.holds(batch):
             return
-        rows, kept = _conform(table, rows, batch), {}
+        rows, kept, unmoved = _conform(table, rows, batch), {}, None
         if head.paths:
             if superseded is None:
                 rows = materialize(rows)
                 place = [table.key, table.month_of] if table.key_fixes_month else [table.key]
                 superseded = rows.select(*place)
-            kept, survivors = self._without(table, head.paths, superseded)
-            rows = rows.unionByName(survivors)
-        written = self._inspect(table, self._write(table, rows), enforce_key=True)
+            kept, unmoved, shuffled = self._without(table, head.paths, superseded)
+            rows = rows.unionByName(shuffled)
+        rows = _gathered(table, rows)
+        rows = rows if unmoved is None else rows.unionByName(unmoved)
+        written = self._inspect(table, self._write(table, rows, arranged=True), enforce_key=True)
         self._commit(table, head, kept | written, batch)
 
     def apply(self, table: Table, changes: DataFrame, *, batch: Batch | None = None) -> None:
@@ -241,20 +243,26 @@ class Warehouse:
         commits = [f"{self.root}/{_commit_file(table, n)}" for n in numbers if n not in kept]
         return [*commits, *unused_in(PurePosixPath())]
 
-    def _without(self, table: Table, paths: Paths, gone: DataFrame) -> tuple[Paths, DataFrame]:
-        """The paths that hold no row matching `gone`, and the other rows of the files that do."""
+    def _without(
+        self, table: Table, paths: Paths, gone: DataFrame
+    ) -> tuple[Paths, DataFrame, DataFrame]:
+        """The paths that hold no row matching `gone`, and the other rows of the files that do.
+
+        Those rows come in two parts: most straight from their files, and a few through a shuffle.
+        """
         keys = [name for name in gone.columns if name != table.month_of]
         named = F.lit(None) if keys == gone.columns else F.collect_set(month_name(table.month_of))
         size, months = gone.select(json_bytes(*keys), named).first()
         located, gone = self._located(table, _in_months(paths, months)), gone.select(keys)
-        if size <= broadcast_limit(self.spark):
-            gone = F.broadcast(gone)
-            marked = located.join(gone.withColumn("_gone", F.lit(True)), keys, "left")
+        are_few = size <= broadcast_limit(self.spark)
+        if are_few:
+            marked = located.join(F.broadcast(gone.withColumn("_gone", F.lit(True))), keys, "left")
         else:
             going = sifted(located, gone).join(gone.hint("merge"), keys, "semi")
             going = materialize(going.selectExpr(*keys, "_folder", "_file", "true AS _gone"))
             # Most of a large load is new, so the keys that are really stored are usually few.
-            gone = sized(going.select(keys))
+            gone = going.select(keys)
+            are_few = fits_broadcast(gone)
             marked = located.unionByName(going, allowMissingColumns=True)
         summary = F.expr("string(max(_mark)) AS mark"), F.expr("any(_gone) AS loses_rows")
         files = marked.groupBy("_folder", "_file").agg(*summary).collect()
@@ -262,15 +270,19 @@ class Warehouse:
         replaced = {*hit, *hit.values()}
         beside = {file["_file"]: file.mark for file in files if file["_folder"] in replaced}
         kept = {path: mark for path, mark in (paths | beside).items() if path not in replaced}
-        return kept, self._scan(table, hit, table.stored_columns).join(gone, keys, "anti")
+        rows = self._scan(table, hit, table.stored_columns)
+        if are_few:
+            return kept, rows.join(F.broadcast(gone), keys, "anti"), rows.limit(0)
+        shuffled = sifted(rows, gone).join(gone.hint("merge"), keys, "anti")
+        return kept, sifted_out(rows, gone), shuffled
 
     def _write(self, table: Table, rows: DataFrame, arranged: bool = False) -> str:
-        """Write a new folder. Spark gives a small month one file, and splits a large one evenly."""
+        """Write a new folder. Rows that are `arranged` already are written where they lie."""
         name = uuid.uuid4().hex
+        rows = rows if arranged else _gathered(table, rows)
         writer = rows.write
         if table.month_of:
             rows = rows.withColumn("month", month_name(table.month_of))
-            rows = rows if arranged else rows.hint("rebalance", "month")
             writer = rows.sortWithinPartitions("month", table.month_of).write.partitionBy("month")
         writer.parquet(self._data_path(table, name))
         return name
@@ -392,6 +404,14 @@ def _in_months(paths: Paths, months: Collection[str] | None) -> list[str]:
     return [path for path in paths if months is None or _month(path) in months]
 
 
+def _gathered(table: Table, rows: DataFrame) -> DataFrame:
+    """Bring each month together. Spark gives a small one a task, and splits a large one evenly."""
+    if not table.month_of:
+        return rows
+    dated = rows.withColumn("month", month_name(table.month_of))
+    return dated.hint("rebalance", "month").drop("month")
+
+
 def _conform(table: Table, rows: DataFrame, batch: Batch | None) -> DataFrame:
     """Insist on the declared columns and add the bookkeeping ones."""
     absent = {name: kind for name, kind in table.carried.items() if name not in rows.columns}
