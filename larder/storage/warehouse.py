@@ -405,11 +405,14 @@ def _in_months(paths: Paths, months: Collection[str] | None) -> list[str]:
 
 
 def _gathered(table: Table, rows: DataFrame) -> DataFrame:
-    """Bring each month together. Spark gives a small one a task, and splits a large one evenly."""
+    """Give each task one stretch of time, so that a large month's files follow one another.
+
+    Rows of one moment, such as an order's lines, then share a file, where what they have in common
+    is stored once and a correction hits no other. The key divides a moment that has too many rows.
+    """
     if not table.month_of:
         return rows
-    dated = rows.withColumn("month", month_name(table.month_of))
-    return dated.hint("rebalance", "month").drop("month")
+    return rows.repartitionByRange(table.month_of, table.key or table.month_of)
 
 
 def _conform(table: Table, rows: DataFrame, batch: Batch | None) -> DataFrame:
