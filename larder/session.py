@@ -11,6 +11,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Hex identifiers are the bulk of most tables. Zstandard halves them, which Snappy cannot.
+PARQUET_CODEC = "zstd"
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",

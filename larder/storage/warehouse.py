@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators.lookup import broadcast_limit, fits_broadcast, json_bytes, sifted, sifted_out
-from larder.session import materialize, scratch_path
+from larder.session import PARQUET_CODEC, materialize, scratch_path
 from larder.storage.files import Folder
 from larder.storage.table import (
     LOAD_TIME,
@@ -284,7 +284,7 @@ class Warehouse:
         if table.month_of:
             rows = rows.withColumn("month", month_name(table.month_of))
             writer = rows.sortWithinPartitions("month", table.month_of).write.partitionBy("month")
-        writer.parquet(self._data_path(table, name))
+        writer.option("compression", PARQUET_CODEC).parquet(self._data_path(table, name))
         return name
 
     def _inspect(self, table: Table, written: str, enforce_key: bool = False) -> Paths:

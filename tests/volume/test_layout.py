@@ -1,6 +1,7 @@
 """How stored rows lie in their files."""
 
 from itertools import pairwise
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -15,3 +16,9 @@ def test_the_files_of_a_large_month_hold_separate_stretches_of_time(spark, wareh
     spans = sorted((first, last) for _, first, last in files.collect())
     assert len(spans) > 1
     assert all(last < first for (_, last), (first, _) in pairwise(spans))
+
+
+def test_a_stored_identifier_takes_less_room_than_its_text(spark, warehouse):
+    warehouse.replace(SALES, sales(spark, 20_000))
+    files = Path(warehouse.root).rglob("*.parquet")
+    assert sum(file.stat().st_size for file in files) < 25 * 20_000
