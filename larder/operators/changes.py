@@ -3,6 +3,10 @@
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from larder.operators.lookup import sifted
+from larder.session import materialize
 
 
 def row_changes(
@@ -29,6 +33,30 @@ def row_changes(
     )
 
 
+def possibly_changed(old: DataFrame, new: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Both states without most of their common rows, which `row_changes` would shuffle in vain.
+
+    Only 64-bit digests of each key and row are shuffled here. A key is left out if it has one row
+    on each side and their digests agree. Both states have to be cheap to read again.
+    """
+    # The hash skips nulls, so it has to be told where they are.
+    content = F.xxhash64(*[part for name in old.columns for part in (F.isnull(name), F.col(name))])
+    content = F.when(F.isnotnull(key), content).alias("content")
+    old, new = (rows.withColumn("_key", F.xxhash64(key)) for rows in (old, new))
+    is_same = """count(*) = 2 AND count(content) = 2 AND count_if(is_new) = 1
+                 AND min(content) = max(content)"""
+    doubtful = materialize(
+        old.select("_key", content, F.lit(False).alias("is_new"))
+        .union(new.select("_key", content, F.lit(True)))
+        .repartition("_key")
+        .groupBy("_key")
+        .agg(F.expr(is_same).alias("is_same"))
+        .where("NOT is_same")
+        .select("_key")
+    )
+    return sifted(old, doubtful).drop("_key"), sifted(new, doubtful).drop("_key")
+
+
 def differs_in(columns: Iterable[str], tolerances: Mapping[str, float]) -> str:
     """SQL for whether the structs `old` and `new` differ in any of the columns."""
     return f"NOT ({' AND '.join(_same(column, tolerances.get(column)) for column in columns)})"

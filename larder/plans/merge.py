@@ -12,13 +12,13 @@ from larder import tables
 from larder.models import item_logs, orders
 from larder.models.calendar import Calendar
 from larder.models.promotions import RUNS, promotion_dim
-from larder.operators.changes import differs_in, row_changes
+from larder.operators.changes import differs_in, possibly_changed, row_changes
 from larder.operators.lookup import Lookup
 from larder.operators.stack import union_all
 from larder.plans.build import require_unchanged_layers
 from larder.plans.merge_items import merge_item_dimensions
 from larder.plans.merge_orders import merge_purchases, price_batch
-from larder.session import concurrently, materialize
+from larder.session import concurrently, materialize, stash
 from larder.sources.feeds import EXTRACT_ARRIVAL, ITEM_LOGS, PROMOS, PURCHASE_LOGS, Feeds
 from larder.storage.table import month_name
 from larder.storage.warehouse import Batch, Warehouse
@@ -93,8 +93,7 @@ def reprice(warehouse: Warehouse, batch: Batch, promotions: DataFrame | None = N
         "order_id", "customer_id", "order_timestamp", "item_id AS item_key", "item_count"
     )
     repriced = price_batch(entries, warehouse.read(tables.ITEM_HISTORY), promotions)
-    changes = materialize(row_changes(stored, repriced, table.key, LINE_TOLERANCES))
-    warehouse.apply(table, changes, batch=repricing)
+    warehouse.apply(table, _line_changes(stored, materialize(repriced)), batch=repricing)
 
 
 def lines_in(warehouse: Warehouse, periods: DataFrame) -> DataFrame:
@@ -130,7 +129,7 @@ def restate_order_items(warehouse: Warehouse, right_lines: DataFrame) -> DataFra
     """
     table = tables.ORDER_ITEM_FACT
     stored = warehouse.read(table, *table.carried)
-    changes = materialize(row_changes(stored, right_lines, table.key, LINE_TOLERANCES))
+    changes = _line_changes(stored, stash(right_lines))
     warehouse.apply(table, changes)
     return changes.where(differs_in(table.columns, LINE_TOLERANCES)).selectExpr(
         "order_item_id",
@@ -144,6 +143,12 @@ def restate_order_items(warehouse: Warehouse, right_lines: DataFrame) -> DataFra
     )
 
 
+def _line_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The checkpointed `row_changes` between two sets of lines that are cheap to read again."""
+    key = tables.ORDER_ITEM_FACT.key
+    return materialize(row_changes(*possibly_changed(old, new, key), key, LINE_TOLERANCES))
+
+
 def _promotion_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The `item_key` of each promotion that only one side has, and the period in which it runs."""
     both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))

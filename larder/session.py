@@ -69,6 +69,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stash(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for a large table: it is kept as Parquet, in a fraction of the room."""
+    path = scratch_path(rows.sparkSession)
+    rows.write.option("compression", PARQUET_CODEC).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent Spark jobs at once and return their results in the order given.
 
