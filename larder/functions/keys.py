@@ -1,10 +1,13 @@
 """Identifiers and surrogate keys."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The shop's identifiers: 32 lower-case hex digits.
 IDENTIFIER = r"\A[0-9a-f]{32}\z"
+PACKED_BYTES = 16
+# Text of any other form is padded beyond that length, which tells the two apart.
+_PADDING = bytes(PACKED_BYTES + 1)
 
 
 def surrogate_key(*columns: str) -> Column:
@@ -16,3 +19,33 @@ def surrogate_key(*columns: str) -> Column:
 def is_identifier(column: str) -> Column:
     """Whether the text has the form of an identifier; null for null."""
     return F.rlike(column, F.lit(IDENTIFIER))
+
+
+def identifier_columns(rows: DataFrame) -> list[str]:
+    """The text columns that are named like identifiers."""
+    texts = [name for name, data_type in rows.dtypes if data_type == "string"]
+    return [name for name in texts if name.endswith(("_id", "_key"))]
+
+
+def pack(rows: DataFrame, *columns: str) -> DataFrame:
+    """Turn text columns into bytes for a shuffle, whose compression cannot shorten hex digits.
+
+    An identifier takes half the room. Any other text is kept whole, so values are equal just where
+    they were before. Their order is not kept.
+    """
+
+    def packed(column: str) -> Column:
+        padded = F.concat(F.col(column).cast("binary"), F.lit(_PADDING))
+        return F.when(is_identifier(column), F.unhex(column)).otherwise(padded)
+
+    return rows.withColumns({column: packed(column) for column in columns})
+
+
+def unpack(rows: DataFrame, *columns: str) -> DataFrame:
+    """Undo `pack`."""
+
+    def text(column: str) -> Column:
+        unpadded = f"string(substring({column}, 1, length({column}) - {len(_PADDING)}))"
+        return F.expr(f"if(length({column}) = {PACKED_BYTES}, lower(hex({column})), {unpadded})")
+
+    return rows.withColumns({column: text(column) for column in columns})

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.amounts import total
 from larder.models.star import Star, StoredStar
+from larder.operators.repeats import possibly_repeated
 from larder.operators.stack import union_all
 from larder.quality import feed_checks, integrity, load_audits
 from larder.quality.suite import SuiteOutcome, outcome_of, suite_results
@@ -53,6 +54,10 @@ def _data_checks(star: Star) -> dict[str, DataFrame]:
     def counted(subject: str, findings: DataFrame) -> DataFrame:
         return findings.selectExpr(f"'{subject}' AS subject", "count(*) AS failures")
 
+    def repeated(table: Table, grain: tuple[str, ...]) -> DataFrame:
+        suspects = possibly_repeated(star.read(table), *grain)
+        return suspects.groupBy(*grain).count().where("count > 1")
+
     keys, references = integrity.primary_keys(star), integrity.referential_integrity(star)
     malformed = feed_checks.malformed_identifiers(star.feeds, star.basket_lines)
     sources = [f"{of}.{name}" for of, names in feed_checks.IDENTIFIERS.items() for name in names]
@@ -72,10 +77,7 @@ def _data_checks(star: Star) -> dict[str, DataFrame]:
         "check_scd_versions": counted("item_history", overlapping),
         "check_lines_without_version": counted("order_item_fact", unversioned),
         "check_order_dates": counted("order_fact", misdated),
-        "grain": union_all(
-            counted(table.name, star.read(table).groupBy(*grain).count().where("count > 1"))
-            for table, grain in GRAINS
-        ),
+        "grain": union_all(counted(table.name, repeated(table, grain)) for table, grain in GRAINS),
     }
 
 

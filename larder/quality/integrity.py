@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.amounts import total
+from larder.functions.keys import identifier_columns, pack
 from larder.functions.times import BEGINNING_OF_TIME, instant
 from larder.models.order_items import ENTRY_POSITION, version_timeline
 from larder.models.star import Star
@@ -64,7 +65,8 @@ def primary_keys(star: Star) -> DataFrame:
     """One row per core table: whether its key is filled and unique, with the counts behind that."""
 
     def summarise(table: Table) -> DataFrame:
-        per_value = star.read(table).groupBy(table.key).count()
+        keys = star.read(table).select(table.key)
+        per_value = pack(keys, *identifier_columns(keys)).groupBy(table.key).count()
         return per_value.selectExpr(
             f"'{table.name}' AS table_name",
             f"'{table.key}' AS key_column",
@@ -85,6 +87,7 @@ def referential_integrity(star: Star) -> DataFrame:
     aggregation. Unlike anti-joins, that collapses a hot value before the shuffle.
     """
     values = union_all(_relation_ends(star.read(table), table) for table in CORE_TABLES)
+    values = pack(values, "value")
     per_value = values.groupBy("relation", "value").agg(
         F.expr("count_if(is_child) AS children"), F.expr("every(is_child) AS orphaned")
     )
