@@ -9,6 +9,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.keys import identifier_columns, pack, unpack
 from larder.models.order_items import FROM_VERSION, PRODUCT_COLUMNS, closed_matches, with_line_keys
 from larder.models.promotions import with_all_promotions
 from larder.operators.slices import Slices
@@ -57,12 +58,15 @@ def legacy_lines(
     distinct_promotions = promotions.groupBy(
         "item_key", "promo_id", "promo_start_date", "discount_in_percentage"
     ).agg(F.max("promo_end_date").alias("promo_end_date"))
-    products = with_all_promotions(matches, distinct_promotions, slices).selectExpr(
-        *keys, *FROM_VERSION, "promo_id", "discount"
-    )
+    promoted = with_all_promotions(pack(matches, "order_id"), distinct_promotions, slices)
+    products = promoted.selectExpr(*keys, *FROM_VERSION, "promo_id", "discount")
     # Both sides are distinct before they multiply, so the larger result needs no further shuffle.
-    left, right = (side.repartition("order_id").distinct() for side in (considered, products))
-    paired = left.join(right, keys, "left").withColumns(
+    left, right = (
+        pack(side, *identifier_columns(side)).repartition(*keys).distinct()
+        for side in (considered, products)
+    )
+    joined = left.join(right, keys, "left")
+    paired = unpack(joined, *identifier_columns(considered), "promo_id").withColumns(
         {
             "had_promotion": F.isnotnull("promo_id"),
             "discount": F.expr("if(promo_id IS NULL, 0, discount)"),

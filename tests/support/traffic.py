@@ -1,11 +1,15 @@
 """How much a job sends through Spark's shuffle."""
 
 from collections.abc import Callable
+from hashlib import md5
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.models.star import Star
 from larder.storage.table import Table
+from tests.support.rows import feeds_of, log, purchase
 
+SHOP_LINES = 12_000
 SALES = Table(
     "core",
     "sales",
@@ -23,6 +27,20 @@ def sales(spark: SparkSession, count: int, step: int = 1) -> DataFrame:
     return spark.range(0, count, step, 2).selectExpr("md5(string(id)) AS sale_id", time)
 
 
+def hex_shop(spark: SparkSession) -> Star:
+    """A made-up shop with hex ids, whose orders have three lines each and are delivered once."""
+
+    def key(kind: str, number: int) -> str:
+        return md5(f"{kind}{number}".encode()).hexdigest()
+
+    def order(number: int) -> tuple:
+        basket = [key("item", (number * step + step) % 997) for step in (1, 7, 31)]
+        return purchase(key("order", number), "2024-02-01", basket, key("customer", number % 800))
+
+    logs = [log(key("log", number), key("item", number), "2024-01-01") for number in range(997)]
+    return Star(feeds_of(spark, logs, purchases=[order(n) for n in range(SHOP_LINES // 3)]))
+
+
 def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
     """The bytes that a local session writes to shuffles while `job` runs."""
     context = spark.sparkContext._jsc.sc()
