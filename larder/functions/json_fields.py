@@ -84,17 +84,33 @@ def explode_array(
     The element's fields named in `texts` and `ints` become columns, which are null if it is no
     object. With `outer`, a row that has no elements stays, with a null position.
     """
-    layout = ", ".join([f"{name} binary" for name in texts] + [f"{name} variant" for name in ints])
-    elements = _get(document, path, f"array<struct<{layout}>>")
+    elements = _elements(document, path, texts, ints)
     generator = "posexplode_outer" if outer else "posexplode"
+    kept = [column for column in rows.columns if column != document]
+    exploded = rows.selectExpr(*kept, f"{generator}({elements}) AS (_index, _element)")
+    return exploded.selectExpr(*kept, "_index + 1 AS position", *_element_fields(texts, ints))
+
+
+def array_field(
+    document: str, path: str, *, texts: Sequence[str] = (), ints: Sequence[str] = ()
+) -> Column:
+    """The JSON array at `path` as structs of the fields that `explode_array` makes columns."""
+    fields = ", ".join(_element_fields(texts, ints))
+    elements = _elements(document, path, texts, ints)
+    return F.expr(f"transform({elements}, _element -> struct({fields}))")
+
+
+def _elements(document: str, path: str, texts: Sequence[str], ints: Sequence[str]) -> str:
+    layout = ", ".join([f"{name} binary" for name in texts] + [f"{name} variant" for name in ints])
+    return _get(document, path, f"array<struct<{layout}>>")
+
+
+def _element_fields(texts: Sequence[str], ints: Sequence[str]) -> list[str]:
     fields = [f"string(_element.{name}) AS {name}" for name in texts]
     for name in ints:
         casts = [f"try_cast(_element.{name} AS {data_type})" for data_type in ("binary", "string")]
         fields.append(f"{_whole(_digits(*casts))} AS {name}")
-
-    kept = [column for column in rows.columns if column != document]
-    exploded = rows.selectExpr(*kept, f"{generator}({elements}) AS (_index, _element)")
-    return exploded.selectExpr(*kept, "_index + 1 AS position", *fields)
+    return fields
 
 
 def _get(document: str, path: str, data_type: str) -> str:

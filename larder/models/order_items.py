@@ -47,18 +47,13 @@ def version_timeline(history: DataFrame, *columns: str) -> Timeline:
 
 
 def priced_lines(
-    entries: DataFrame, history: DataFrame, promotions: DataFrame, slices: Slices
+    lines: DataFrame, history: DataFrame, promotions: DataFrame, slices: Slices
 ) -> DataFrame:
-    """One row per order and item, with the columns of the order-line fact and the VAT rate.
+    """The rows of `order_lines` with the columns of the order-line fact and the VAT rate.
 
-    Entries for the same item add up. An empty item key counts as none, since the line id could not
-    tell the two apart. A line for which no version was valid stays, without product columns and
-    without a promotion. The discount is reported and not taken off the prices.
+    A line for which no version was valid stays, without product columns and without a promotion.
+    The discount is reported and not taken off the prices.
     """
-    item = F.expr("nullif(item_key, '') AS item_key")
-    lines = entries.groupBy("order_id", "customer_id", "order_timestamp", item).agg(
-        F.expr("sum(item_count) AS item_count")
-    )
     timelines = {
         "version": version_timeline(history, *PRODUCT_COLUMNS.values(), "vat_rate"),
         "promotion": best_promotions(promotions),

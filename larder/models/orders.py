@@ -1,9 +1,9 @@
 """From purchase rows to orders, and from an order's JSON basket to its entries."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.json_fields import explode_array, is_array, with_json
+from larder.functions.json_fields import array_field, explode_array, is_array, with_json
 from larder.functions.times import read_time
 from larder.operators.latest import latest_per_key
 from larder.sources.feeds import arrival_columns
@@ -52,6 +52,36 @@ def basket_lines(orders: DataFrame) -> DataFrame:
     )
 
 
+def order_lines(orders: DataFrame) -> DataFrame:
+    """One row per order and item, whose `item_count` sums that of its entries; null if all are.
+
+    An empty item key counts as none, since a line id could not tell the two apart. A basket is
+    sorted and summed within its row, so no line is shuffled, however the orders are partitioned.
+    """
+
+    def keyed(entry: Column) -> Column:
+        return entry.withField("item_key", F.when(entry.item_key != "", entry.item_key))
+
+    entries = array_field("basket", "$", texts=["item_key"], ints=["item_count"])
+    starts = """filter(transform(items, (item, at) -> at),
+                       at -> at = 0 OR NOT get(items, at - 1) <=> items[at])"""
+    run = "slice(counts, start + 1, coalesce(get(starts, line + 1), size(counts)) - start)"
+    summed = f"aggregate({run}, bigint(NULL), (sum, count) -> coalesce(sum + count, sum, count))"
+    line = f"struct(items[start] AS item_key, {summed} AS item_count)"
+    return (
+        with_json(orders, "basket", "basket_items")
+        .withColumn("entries", F.sort_array(F.transform(entries, keyed)))
+        .withColumns({"items": F.col("entries.item_key"), "counts": F.col("entries.item_count")})
+        .withColumn("starts", F.expr(starts))
+        .selectExpr(
+            "order_id",
+            "customer_id",
+            "order_timestamp",
+            f"inline(transform(starts, (start, line) -> {line}))",
+        )
+    )
+
+
 def basket_sizes(orders: DataFrame) -> DataFrame:
     """One row per order: whether its basket is `ok`, `missing` or `invalid`, and its size if ok."""
     status = (

@@ -110,7 +110,7 @@ class Star:
         """The line fact's rows, still with their VAT rate."""
         slices = self.item_slices
         return order_items.priced_lines(
-            self.basket_lines, self.item_history, self.promotion_dim, slices
+            orders.order_lines(self.orders), self.item_history, self.promotion_dim, slices
         )
 
     @cached_property

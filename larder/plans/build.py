@@ -176,7 +176,7 @@ def _build_core(
         warehouse.replace(table, table.storable(rows), enforce_key=False)
 
     promotion_dim = promotions.promotion_dim(promos)
-    sources = orders.basket_lines(winning), versions, promotion_dim
+    sources = orders.order_lines(winning), versions, promotion_dim
     concurrently(
         warehouse.spark,
         lambda: write(tables.ORDER_ITEM_FACT, order_items.priced_lines(*sources, slices)),

@@ -47,7 +47,7 @@ def merge_purchases(
 
 
 def price_batch(entries: DataFrame, history: DataFrame, promotions: DataFrame) -> DataFrame:
-    """The line fact's rows for checkpointed basket entries that may be few beside the dimensions.
+    """The line fact's rows for checkpointed `order_lines` that may be few beside the dimensions.
 
     Versions and promotions are first narrowed to the items ordered, and to the time between each
     item's earliest and latest order. The rest is scanned but never shuffled.
@@ -81,7 +81,7 @@ def _backfill(
     if lines:
         history, promotions = _dimensions(warehouse)
         slices = order_items.basket_slices(staged) | items.version_slices(history)
-        priced = order_items.priced_lines(orders.basket_lines(winners), history, promotions, slices)
+        priced = order_items.priced_lines(orders.order_lines(winners), history, promotions, slices)
         warehouse.replace(tables.ORDER_ITEM_FACT, priced, batch=batch)
     if customers:
         warehouse.replace(tables.CUSTOMER_DIM, customer_dim(winners), batch=batch)
@@ -109,7 +109,7 @@ def _winning_orders(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
 
 def _replace_lines(warehouse: Warehouse, winners: DataFrame, batch: Batch) -> None:
     if not warehouse.holds(tables.ORDER_ITEM_FACT, batch):
-        lines = price_batch(materialize(orders.basket_lines(winners)), *_dimensions(warehouse))
+        lines = price_batch(materialize(orders.order_lines(winners)), *_dimensions(warehouse))
         replaced = _replaced_orders(winners)
         warehouse.upsert(tables.ORDER_ITEM_FACT, lines, superseded=replaced, batch=batch)
 

@@ -1,8 +1,22 @@
 """What it takes to get from purchases to lines."""
 
+from larder.models.orders import order_lines
+from tests.support.rows import frame
 from tests.support.traffic import SHOP_LINES, hex_shop, shuffled_bytes
 
 
 def test_legacy_lines_are_paired_under_packed_identifiers(spark):
     lines = hex_shop(spark).legacy_lines("item")
     assert shuffled_bytes(spark, lines.collect) < 230 * SHOP_LINES
+
+
+def test_entries_add_up_to_lines_without_a_shuffle(spark):
+    basket = """[{"item_key": "b", "item_count": 2147483647}, {"item_key": "a"}, 7,
+                 {"item_key": "", "item_count": 2}, {"item_key": "b", "item_count": 1},
+                 {"item_count": 3}, {"item_key": "b"}, {"item_key": "a"}]"""
+    columns = dict.fromkeys(("order_id", "customer_id", "basket_items"), "string")
+    rows = [(text, "ann", text, None) for text in (basket, "[]", "{}", None)]
+    lines = order_lines(frame(spark, columns | {"order_timestamp": "timestamp_ntz"}, rows))
+    assert shuffled_bytes(spark, lines.collect) == 0
+    found = [(line.item_key, line.item_count) for line in lines.collect()]
+    assert found == [(None, 5), ("a", None), ("b", 2**31)]
