@@ -5,6 +5,8 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.operators.repeats import possibly_repeated
+
 # Bookkeeping columns, which the warehouse fills in.
 LOAD_TIME = "loaded_timestamp"
 RUN_NO = "run_no"
@@ -67,7 +69,8 @@ class Table:
     def key_violations(self, rows: DataFrame) -> DataFrame:
         """The key values of `rows` that are null or repeated, with the number of rows of each."""
         return (
-            rows.groupBy(self.key)
+            possibly_repeated(rows, self.key)
+            .groupBy(self.key)
             .count()
             .where(f"count > 1 OR {self.key} IS NULL")
             .selectExpr(

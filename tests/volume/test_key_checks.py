@@ -2,7 +2,7 @@
 
 from larder.operators.repeats import possibly_repeated
 from tests.support.compare import tuples
-from tests.support.traffic import sales, shuffled_bytes
+from tests.support.traffic import SALES, sales, shuffled_bytes
 
 
 def faulty_sales(spark):
@@ -15,3 +15,9 @@ def test_null_and_repeated_keys_are_singled_out_by_their_digests(spark):
     suspects = possibly_repeated(faulty_sales(spark), "sale_id")
     assert shuffled_bytes(spark, suspects.collect) < 20 * 20_000
     assert tuples(suspects.selectExpr("count(*)", "count(DISTINCT sale_id)")) == [(3, 1)]
+
+
+def test_a_report_of_few_violations_shuffles_little_more_than_digests(spark):
+    found = SALES.key_violations(faulty_sales(spark))
+    assert shuffled_bytes(spark, found.collect) < 20 * 20_000
+    assert tuples(found, "row_count") == [(1,), (2,)]
