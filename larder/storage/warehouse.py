@@ -23,6 +23,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.functions.keys import identifier_columns, pack, unpack
 from larder.operators.lookup import broadcast_limit, fits_broadcast, json_bytes, sifted, sifted_out
 from larder.session import PARQUET_CODEC, materialize, scratch_path
 from larder.storage.files import Folder
@@ -412,7 +413,8 @@ def _gathered(table: Table, rows: DataFrame) -> DataFrame:
     """
     if not table.month_of:
         return rows
-    return rows.repartitionByRange(table.month_of, table.key or table.month_of)
+    identifiers, order = identifier_columns(rows), (table.month_of, table.key or table.month_of)
+    return unpack(pack(rows, *identifiers).repartitionByRange(*order), *identifiers)
 
 
 def _conform(table: Table, rows: DataFrame, batch: Batch | None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from larder.functions.keys import pack, unpack
 from tests.support.rows import frame
+from tests.support.traffic import SALES, sales, shuffled_bytes
 
 
 def test_packing_halves_identifiers_and_keeps_all_texts_apart(spark):
@@ -12,3 +13,10 @@ def test_packing_halves_identifiers_and_keeps_all_texts_apart(spark):
     assert len(values[0]) == len(values[1]) == 16
     assert len(set(values)) == len(texts)
     assert [text for (text,) in unpack(packed, "key").collect()] == texts
+
+
+def test_rows_reach_their_month_under_packed_identifiers(spark, warehouse):
+    def write() -> None:
+        warehouse.replace(SALES, sales(spark, 20_000), enforce_key=False)
+
+    assert shuffled_bytes(spark, write) < 32 * 20_000
