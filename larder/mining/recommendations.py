@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.keys import identifier_columns, pack, unpack
 from larder.mining.baskets import Baskets, strong_pairs
 from larder.operators.latest import top_per_key
 from larder.operators.lookup import Lookup
@@ -30,55 +31,75 @@ def recommend(entries: DataFrame, as_of: date, count: int = 10) -> DataFrame:
     No customer is scored against the whole catalogue, yet the result is as if they were. An item
     that pairs with none of theirs scores by popularity alone, so for a customer with n items only
     the n + `count` most popular can make the list that way.
+
+    Candidates outnumber purchases, so they name their customer by a number and their item by its
+    popularity rank, which take far less room in a shuffle than the identifiers.
     """
-    past = materialize(
+    past = (
         entries.where(f"customer_id IS NOT NULL AND order_timestamp < TIMESTAMP_NTZ '{as_of}'")
         .select("order_id", "customer_id", "order_timestamp", "item_key")
         .distinct()
-    ).where("item_key IS NOT NULL")
-    bought = materialize(past.select("customer_id", "item_key").distinct())
-    own_items = bought.groupBy("customer_id").agg(F.expr("count(*) AS own_items"))
-    breadth, popularity, partners = concurrently(
+    )
+    packed = set(identifier_columns(past))
+    packed_item, packed_customer = packed & {"item_key"}, packed & {"customer_id"}
+    past = materialize(pack(past, *packed)).where("item_key IS NOT NULL")
+    purchases = materialize(past.select("customer_id", "item_key").distinct())
+    own_items = purchases.groupBy("customer_id").agg(F.expr("count(*) AS own_items"))
+    # The lookup's checkpoint fixes the numbers, so they hold even if tasks are run again.
+    numbered = own_items.withColumn("customer", F.monotonically_increasing_id())
+    customers, popularity, pairs = concurrently(
         entries.sparkSession,
-        lambda: Lookup(own_items, "customer_id"),
-        lambda: Lookup(_popularity(past, as_of), "item_key"),
-        lambda: Lookup(_partners(Baskets(past)), "item_key"),
+        lambda: Lookup(numbered, "customer_id"),
+        lambda: Lookup(_popularity(past, as_of, packed_item), "rank"),
+        lambda: materialize(_partners(Baskets(past))),
+    )
+    ranks = Lookup(pack(popularity.rows.select("item_key", "rank"), *packed_item), "item_key")
+    partners, bought = concurrently(
+        entries.sparkSession,
+        lambda: Lookup(_by_rank(pairs, ranks), "rank"),
+        lambda: materialize(
+            ranks.joined_to_derived(customers.joined_to(purchases).drop("customer_id")).select(
+                "customer", "rank", "own_items"
+            )
+        ),
     )
 
-    popular = Lookup(popularity.rows, "rank").joined_to_derived(_leading_ranks(breadth.rows, count))
-    paired = partners.joined_to_derived(breadth.joined_to(bought))
+    popular = _leading_ranks(customers.rows, count, popularity.rows.count())
     mean_chance = f"CAST(chance / own_items AS {_WEIGHT})"
     leads = union_all(
-        rows.toDF("customer_id", "item_key", "chance", "own")
+        rows.toDF("customer", "rank", "chance", "own")
         for rows in (
-            paired.selectExpr("customer_id", "partner", mean_chance, "false"),
-            popular.selectExpr("customer_id", "item_key", f"CAST(0 AS {_WEIGHT})", "false"),
-            bought.selectExpr("customer_id", "item_key", "NULL", "true"),
+            partners.joined_to(bought).selectExpr("customer", "partner", mean_chance, "false"),
+            popular.selectExpr("customer", "rank", f"CAST(0 AS {_WEIGHT})", "false"),
+            bought.selectExpr("customer", "rank", "NULL", "true"),
         )
     )
     unbought = (
-        leads.groupBy("customer_id", "item_key")
-        .agg(F.expr("sum(chance) AS chance"), F.expr("any(own) AS own"))
+        leads.groupBy("customer", "rank")
+        .agg(F.expr("double(sum(chance)) AS chance"), F.expr("any(own) AS own"))
         .where("NOT own")
     )
     scored = popularity.joined_to_derived(unbought).selectExpr(
-        "customer_id", "item_key", "share + double(chance) AS score"
+        "customer", "item_key", "share + chance AS score"
     )
-    best = top_per_key(scored, ["customer_id"], [F.desc("score"), "item_key"], count, "item_rank")
-    return best.select("customer_id", "item_rank", "item_key", "score")
+    best = top_per_key(scored, ["customer"], [F.desc("score"), "item_key"], count, "item_rank")
+    named = best.join(customers.rows.hint("merge"), "customer")
+    return unpack(named, *packed_customer).select("customer_id", "item_rank", "item_key", "score")
+
 
+def _popularity(past: DataFrame, as_of: date, packed: set[str]) -> DataFrame:
+    """Each item's `share` of purchases, recent ones weighing more, and its `rank` from 0.
 
-def _popularity(past: DataFrame, as_of: date) -> DataFrame:
-    """Each item's `share` of purchases, recent ones weighing more, and its `rank` from 0."""
+    An item key that is `packed` comes back as text, by which ties are broken.
+    """
     age = f"datediff(DATE '{as_of}', order_timestamp)"
     weight = f"CAST(pow(0.5, {age} / {POPULARITY_HALF_LIFE_DAYS}) AS {_WEIGHT})"
     # The ranking is one long sequence, so it is cut into slices like any other oversized key.
     position = ranking, *order = "ranking", "negated_weight", "item_key"
-    items = materialize(
-        past.groupBy(F.lit(0).alias(ranking), "item_key").agg(
-            F.expr(f"-sum({weight}) AS negated_weight")
-        )
+    weights = past.groupBy(F.lit(0).alias(ranking), "item_key").agg(
+        F.expr(f"-sum({weight}) AS negated_weight")
     )
+    items = materialize(unpack(weights, *packed))
     slices = plan_slices(items, lambda rows: rows.select(*position))
     ranked = with_running(items, ranking, order, slices, {"rank": sum_before(F.lit(1))})
     all_weight = float(items.selectExpr("-sum(negated_weight)").first()[0] or 1)
@@ -93,17 +114,23 @@ def _partners(baskets: Baskets) -> DataFrame:
     )
 
 
-def _leading_ranks(breadth: DataFrame, count: int) -> DataFrame:
-    """The first `own_items + count` ranks for each customer.
+def _by_rank(partners: DataFrame, ranks: Lookup) -> DataFrame:
+    """Checkpointed `_partners`, with the ranks of both items in place of their keys."""
+    own = ranks.joined_to(partners).selectExpr("rank AS own", "partner AS item_key", "chance")
+    return ranks.joined_to_derived(own).selectExpr("own AS rank", "rank AS partner", "chance")
+
+
+def _leading_ranks(customers: DataFrame, count: int, items: int) -> DataFrame:
+    """The first `own_items + count` ranks for each customer, as far as there are `items`.
 
     They are dealt out in blocks first, since the guest account has bought nearly everything.
     """
-    last = f"own_items + {count - 1}"
+    last = f"least(own_items + {count - 1}, {items - 1})"
     return (
-        breadth.withColumn("first", F.expr(f"explode(sequence(0, {last}, {RANKS_PER_BLOCK}))"))
-        .repartition("customer_id", "first")
+        customers.withColumn("first", F.expr(f"explode(sequence(0, {last}, {RANKS_PER_BLOCK}))"))
+        .repartition("customer", "first")
         .selectExpr(
-            "customer_id",
+            "customer",
             f"explode(sequence(first, least(first + {RANKS_PER_BLOCK - 1}, {last}))) AS rank",
         )
     )
