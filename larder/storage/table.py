@@ -5,6 +5,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.keys import identifier_columns, pack, unpack
 from larder.operators.repeats import possibly_repeated
 
 # Bookkeeping columns, which the warehouse fills in.
@@ -68,16 +69,13 @@ class Table:
 
     def key_violations(self, rows: DataFrame) -> DataFrame:
         """The key values of `rows` that are null or repeated, with the number of rows of each."""
-        return (
-            possibly_repeated(rows, self.key)
-            .groupBy(self.key)
-            .count()
-            .where(f"count > 1 OR {self.key} IS NULL")
-            .selectExpr(
-                f"'{self.name}' AS table_name",
-                f"CAST({self.key} AS STRING) AS key_value",
-                "count AS row_count",
-            )
+        suspects = possibly_repeated(rows.select(self.key), self.key)
+        identifiers = identifier_columns(suspects)
+        counted = pack(suspects, *identifiers).groupBy(self.key).count()
+        return unpack(counted.where(f"count > 1 OR {self.key} IS NULL"), *identifiers).selectExpr(
+            f"'{self.name}' AS table_name",
+            f"CAST({self.key} AS STRING) AS key_value",
+            "count AS row_count",
         )
 
 

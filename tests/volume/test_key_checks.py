@@ -1,5 +1,6 @@
 """Keys are checked exactly, without shuffling them all as text."""
 
+from larder.operators.lookup import BROADCAST_SETTING
 from larder.operators.repeats import possibly_repeated
 from tests.support.compare import tuples
 from tests.support.traffic import SALES, sales, shuffled_bytes
@@ -21,3 +22,10 @@ def test_a_report_of_few_violations_shuffles_little_more_than_digests(spark):
     found = SALES.key_violations(faulty_sales(spark))
     assert shuffled_bytes(spark, found.collect) < 20 * 20_000
     assert tuples(found, "row_count") == [(1,), (2,)]
+
+
+def test_many_violations_are_counted_under_packed_keys(spark, setting):
+    setting(BROADCAST_SETTING, "-1")
+    found = SALES.key_violations(sales(spark, 20_000).selectExpr("*", "explode(array(1, 2))"))
+    assert shuffled_bytes(spark, found.collect) < 30 * 20_000
+    assert found.where("row_count = 2 AND length(key_value) = 32").count() == 20_000
