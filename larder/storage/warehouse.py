@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from larder.functions.keys import identifier_columns, pack, unpack
 from larder.operators.lookup import broadcast_limit, fits_broadcast, json_bytes, sifted, sifted_out
-from larder.session import PARQUET_CODEC, materialize, scratch_path
+from larder.operators.repeats import suspect_digests
+from larder.session import PARQUET_CODEC, concurrently, materialize, scratch_path
 from larder.storage.files import Folder
 from larder.storage.table import (
     LOAD_TIME,
@@ -289,28 +290,21 @@ class Warehouse:
         return name
 
     def _inspect(self, table: Table, written: str, enforce_key: bool = False) -> Paths:
-        """Find a write's folders and marks, and check its key, in one pass over two columns."""
+        """Find a write's folders and marks, and check its key."""
         key = table.key if enforce_key else None
         if not (key or table.month_of or table.mark):
             return {written: None}
-        rows = self._located(table, [written]).selectExpr(
-            f"string({key or 'NULL'}) AS key", "_mark", f"{table.month_of or '_mark'} AS time"
-        )
-        if key:
-            latest = F.max("_mark").alias("_mark"), F.max("time").alias("time")
-            rows = rows.groupBy("key").agg(*latest, F.expr("count(key) != 1 AS is_bad"))
-        is_bad = "is_bad" if key else "false"
-        months = rows.groupBy(month_name("time").alias("name")).agg(
-            F.expr("string(max(_mark)) AS mark"),
-            F.expr(f"count_if({is_bad}) AS bad_keys"),
-            F.expr(f"min(key) FILTER (WHERE {is_bad}) AS example"),
+        rows, time = self._located(table, [written]), table.month_of or table.mark
+
+        def marked_months() -> list:
+            by_month = rows.groupBy(month_name(time).alias("name"))
+            return sorted(by_month.agg(F.expr("string(max(_mark)) AS mark")).collect())
+
+        months, _ = concurrently(
+            self.spark,
+            lambda: marked_months() if time else [],
+            lambda: key and _require_key(table, rows),
         )
-        months = sorted(months.collect())
-        if bad := [month for month in months if month.bad_keys]:
-            raise KeyViolation(
-                f"{table}: {sum(month.bad_keys for month in bad)} values of {key} are null or"
-                f" repeated, such as {bad[0].example!r}"
-            )
         if table.month_of:
             return {f"{written}/month={month.name}": month.mark for month in months}
         return {written: max((month.mark for month in months if month.mark), default=None)}
@@ -405,6 +399,17 @@ def _in_months(paths: Paths, months: Collection[str] | None) -> list[str]:
     return [path for path in paths if months is None or _month(path) in months]
 
 
+def _require_key(table: Table, rows: DataFrame) -> None:
+    """Raise `KeyViolation` for null or repeated keys. Keys are compared only if digests collide."""
+    if not suspect_digests(rows, table.key).count():
+        return
+    count, example = table.key_violations(rows).selectExpr("count(*)", "min(key_value)").first()
+    if count:
+        raise KeyViolation(
+            f"{table}: {count} values of {table.key} are null or repeated, such as {example!r}"
+        )
+
+
 def _gathered(table: Table, rows: DataFrame) -> DataFrame:
     """Give each task one stretch of time, so that a large month's files follow one another.
 

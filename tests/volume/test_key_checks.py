@@ -1,5 +1,7 @@
 """Keys are checked exactly, without shuffling them all as text."""
 
+from dataclasses import replace
+
 from larder.operators.lookup import BROADCAST_SETTING
 from larder.operators.repeats import possibly_repeated
 from tests.support.compare import tuples
@@ -29,3 +31,8 @@ def test_many_violations_are_counted_under_packed_keys(spark, setting):
     found = SALES.key_violations(sales(spark, 20_000).selectExpr("*", "explode(array(1, 2))"))
     assert shuffled_bytes(spark, found.collect) < 30 * 20_000
     assert found.where("row_count = 2 AND length(key_value) = 32").count() == 20_000
+
+
+def test_a_write_enforces_a_sound_key_by_digests_alone(spark, warehouse):
+    table, rows = replace(SALES, month_of=None), sales(spark, 20_000)
+    assert shuffled_bytes(spark, lambda: warehouse.replace(table, rows)) < 20 * 20_000
