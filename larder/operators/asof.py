@@ -12,6 +12,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.keys import identifier_columns, pack, unpack
 from larder.functions.times import END_OF_TIME, instant
 from larder.operators.slices import Slices
 
@@ -52,6 +53,8 @@ def asof_join(
     for name, timeline in timelines.items():
         starts = _starts(name, timeline, key, at, slices)
         sequence = sequence.unionByName(starts, allowMissingColumns=True)
+    identifiers = identifier_columns(events)
+    sequence = pack(sequence, *identifiers)
 
     def last_start(name: str, up_to: str) -> str:
         frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {up_to}"
@@ -69,7 +72,7 @@ def asof_join(
             ending = f"if(_prior_{name}.{timeline.end} = {at}, _prior_{name}, NULL)"
             match = f"explode_outer(array_compact(array({ending}, {match})))"
         matched = matched.withColumn(name, F.expr(match))
-    return matched.selectExpr(*events.columns, *timelines)
+    return unpack(matched, *identifiers).selectExpr(*events.columns, *timelines)
 
 
 def _starts(name: str, timeline: Timeline, key: str, at: str, slices: Slices) -> DataFrame:

@@ -1,6 +1,8 @@
 """Identifiers cross shuffles as bytes, and every text comes back as it was."""
 
 from larder.functions.keys import pack, unpack
+from larder.operators.asof import Timeline, asof_join
+from larder.operators.slices import Slices
 from tests.support.rows import frame
 from tests.support.traffic import SALES, sales, shuffled_bytes
 
@@ -20,3 +22,13 @@ def test_rows_reach_their_month_under_packed_identifiers(spark, warehouse):
         warehouse.replace(SALES, sales(spark, 20_000), enforce_key=False)
 
     assert shuffled_bytes(spark, write) < 32 * 20_000
+
+
+def test_events_meet_their_timelines_under_packed_identifiers(spark):
+    events = sales(spark, 20_000).selectExpr("*", "md5(sale_id) AS item_key")
+    ranges = events.limit(1).selectExpr("item_key", "sold_at AS since", "sold_at AS until")
+    position = {"key": "item_key", "at": "sold_at", "event_id": "sale_id"}
+    timelines = {"price": Timeline(ranges, "since", "until")}
+    matched = asof_join(events, timelines, slices=Slices(), **position)
+    assert shuffled_bytes(spark, matched.collect) < 60 * 20_000
+    assert matched.drop("price").exceptAll(events).isEmpty()
