@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from larder.functions.json_fields import array_field, explode_array, is_array, with_json
 from larder.functions.times import read_time
 from larder.operators.latest import latest_per_key
+from larder.operators.repeats import certainly_unique, possibly_repeated
 from larder.sources.feeds import arrival_columns
 from larder.tables import STAGED_ORDERS
 
@@ -42,6 +43,15 @@ def orders(staged_orders: DataFrame) -> DataFrame:
     return latest_per_key(order_states(staged_orders), ["order_id"], recency)
 
 
+def orders_in_place(staged_orders: DataFrame) -> DataFrame:
+    """The same rows as `orders`, for jobs that need the baskets and can read the input again.
+
+    Most orders are delivered once. They have no rival, so their baskets stay out of the shuffle.
+    """
+    single = order_states(certainly_unique(staged_orders, "purchase_key"))
+    return single.unionByName(orders(possibly_repeated(staged_orders, "purchase_key")))
+
+
 def basket_lines(orders: DataFrame) -> DataFrame:
     """One row per entry of each order's basket, with its position from 1.
 

@@ -42,8 +42,11 @@ class Star:
     def sharing_inputs(self) -> "Star":
         """Compute the winning orders and the history now, for a job that reads many tables."""
         self.orders, self.item_history = concurrently(
-            self.spark, lambda: materialize(self.orders), lambda: materialize(self.item_history)
+            self.spark,
+            lambda: materialize(self.orders_in_place),
+            lambda: materialize(self.item_history),
         )
+        self.orders_in_place = self.orders
         return self
 
     @cached_property
@@ -93,6 +96,11 @@ class Star:
         """The order fact's rows, still with their basket and arrival."""
         return orders.orders(self.staged_orders)
 
+    @cached_property
+    def orders_in_place(self) -> DataFrame:
+        """The same rows, for steps that don't need them partitioned by order."""
+        return orders.orders_in_place(self.staged_orders)
+
     @cached_property
     def order_fact(self) -> DataFrame:
         return ORDER_FACT.project(self.orders)
@@ -110,7 +118,7 @@ class Star:
         """The line fact's rows, still with their VAT rate."""
         slices = self.item_slices
         return order_items.priced_lines(
-            orders.order_lines(self.orders), self.item_history, self.promotion_dim, slices
+            orders.order_lines(self.orders_in_place), self.item_history, self.promotion_dim, slices
         )
 
     @cached_property
@@ -120,7 +128,7 @@ class Star:
     def legacy_lines(self, scope: Scope, max_entries: int | None = None) -> DataFrame:
         """The lines that the legacy rules would give."""
         slices = self.item_slices
-        sources = self.basket_lines, self.item_history, self.promotion_dim
+        sources = orders.basket_lines(self.orders_in_place), self.item_history, self.promotion_dim
         return legacy_lines(*sources, slices, scope, max_entries)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.lookup import sifted
+from larder.operators.lookup import sifted, sifted_out
 
 
 def suspect_digests(rows: DataFrame, *key: str) -> DataFrame:
@@ -19,3 +19,9 @@ def possibly_repeated(rows: DataFrame, *key: str) -> DataFrame:
     """All rows whose key is wholly null or repeated, and few others. `rows` is read twice."""
     digested = rows.withColumn("_digest", F.xxhash64(*key))
     return sifted(digested, suspect_digests(rows, *key)).drop("_digest")
+
+
+def certainly_unique(rows: DataFrame, *key: str) -> DataFrame:
+    """The rows that `possibly_repeated` leaves out."""
+    digested = rows.withColumn("_digest", F.xxhash64(*key))
+    return sifted_out(digested, suspect_digests(rows, *key)).drop("_digest")

@@ -1,6 +1,8 @@
 """What it takes to get from purchases to lines."""
 
 from larder.models.orders import order_lines
+from larder.models.star import Star
+from tests.support.compare import tuples
 from tests.support.rows import frame
 from tests.support.traffic import SHOP_LINES, hex_shop, shuffled_bytes
 
@@ -20,3 +22,12 @@ def test_entries_add_up_to_lines_without_a_shuffle(spark):
     assert shuffled_bytes(spark, lines.collect) == 0
     found = [(line.item_key, line.item_count) for line in lines.collect()]
     assert found == [(None, 5), ("a", None), ("b", 2**31)]
+
+
+def test_orders_that_are_delivered_once_keep_their_baskets_out_of_the_shuffle(spark):
+    assert shuffled_bytes(spark, hex_shop(spark).orders_in_place.collect) < 10 * SHOP_LINES
+
+
+def test_the_same_orders_win_in_place(spark, messy_dir):
+    star = Star.in_folder(spark, messy_dir)
+    assert tuples(star.orders_in_place) == tuples(star.orders)
