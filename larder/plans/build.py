@@ -157,7 +157,7 @@ def _winning_orders(staged_orders: DataFrame) -> tuple[DataFrame, Slices]:
     """The orders, chosen once for both facts, and the cuts of the items they name most."""
     return concurrently(
         staged_orders.sparkSession,
-        lambda: materialize(orders.orders(staged_orders)),
+        lambda: materialize(orders.orders_in_place(staged_orders)),
         lambda: order_items.basket_slices(staged_orders),
     )
 

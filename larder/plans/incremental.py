@@ -92,7 +92,7 @@ class ScheduledRun:
                 lasting = F.isnull("record_valid_to") | (F.col("record_valid_to") > instant(mark))
                 versions = versions.where(lasting)
                 promotions = promotions.where(F.col("promo_end_date") >= mark.date())
-            ordered = orders.order_lines(orders.orders(staged))
+            ordered = orders.order_lines(orders.orders_in_place(staged))
             return order_items.priced_lines(ordered, versions, promotions, by_logs | by_orders)
 
         self._load(tables.ORDER_ITEM_FACT, lines)

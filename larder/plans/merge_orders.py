@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from larder import tables
 from larder.models import items, order_items, orders
 from larder.models.customers import customer_dim
-from larder.operators.lookup import Lookup, sifted, sized
+from larder.operators.lookup import Lookup, sifted, sifted_out, sized
 from larder.session import concurrently, materialize
 from larder.storage.warehouse import Batch, Warehouse
 
@@ -75,7 +75,7 @@ def _backfill(
     warehouse: Warehouse, staged: DataFrame, batch: Batch, lines: bool, customers: bool
 ) -> None:
     """Create the tables from a first batch, which has nothing to be compared with."""
-    winners = orders.orders(staged)
+    winners = orders.orders_in_place(staged)
     if lines or customers:
         winners = materialize(winners if lines else winners.drop("basket_items"))
     if lines:
@@ -99,11 +99,13 @@ def _winning_orders(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
         "struct(order_timestamp, arrived_at) AS stored_recency",
     )
     # Sifting by the delivered keys first keeps a batch from shuffling the whole fact.
-    stored = sifted(stored, staged.selectExpr("purchase_key AS order_id"))
+    stored = materialize(sifted(stored, staged.selectExpr("purchase_key AS order_id")))
+    delivered, known = orders.orders_in_place(staged), stored.select("order_id")
     return (
-        orders.orders(staged)
-        .join(stored, "order_id", "left")
+        sifted(delivered, known)
+        .join(stored.hint("merge"), "order_id", "left")
         .where("stored_recency IS NULL OR struct(order_timestamp, arrived_at) > stored_recency")
+        .unionByName(sifted_out(delivered, known), allowMissingColumns=True)
     )
 
 

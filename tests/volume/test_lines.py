@@ -2,6 +2,9 @@
 
 from larder.models.orders import order_lines
 from larder.models.star import Star
+from larder.plans.merge_orders import merge_purchases
+from larder.storage.warehouse import Batch
+from larder.tables import ORDER_FACT
 from tests.support.compare import tuples
 from tests.support.rows import frame
 from tests.support.traffic import SHOP_LINES, hex_shop, shuffled_bytes
@@ -31,3 +34,14 @@ def test_orders_that_are_delivered_once_keep_their_baskets_out_of_the_shuffle(sp
 def test_the_same_orders_win_in_place(spark, messy_dir):
     star = Star.in_folder(spark, messy_dir)
     assert tuples(star.orders_in_place) == tuples(star.orders)
+
+
+def test_new_orders_are_shuffled_only_to_be_filed_by_time(spark, warehouse):
+    purchases = hex_shop(spark).feeds.purchase_logs
+
+    def merge_in_halves() -> None:
+        for number, half in enumerate(("purchase_key < '8'", "purchase_key >= '8'")):
+            merge_purchases(warehouse, purchases.where(half), Batch("merge", number))
+
+    assert shuffled_bytes(spark, merge_in_halves) < 45 * SHOP_LINES
+    assert warehouse.read(ORDER_FACT).count() == SHOP_LINES // 3
