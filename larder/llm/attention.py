@@ -6,6 +6,9 @@ group has a gate that weighs the tanh layer's units for the second step.
 
 Texts are read in windows that overlap by half. Only a window's second half is predicted, so every
 token is scored once and sees at least half a window before it.
+
+The matrices are so small that moving them costs as much as multiplying them. So arrays are changed
+in place where possible.
 """
 
 from collections.abc import Iterator
@@ -27,6 +30,12 @@ MAX_LOGIT = 30.0
 NO_TOKEN = -1
 # How far each key lies behind each query; negative for the future.
 DISTANCES = np.arange(STRIDE, WINDOW)[:, None] - np.arange(WINDOW)
+IS_PAST = (DISTANCES >= 0).astype(np.float32)
+BIAS_INDEX = DISTANCES.clip(min=0)
+ONES = np.ones(max(WINDOW, GROUPS, SLOTS), np.float32)
+ONE_HOT = np.eye(GROUPS, dtype=np.float32)
+# A row of the embedding as one element, which numpy copies in one piece.
+EMBEDDING_ROW = np.dtype((np.void, WIDTH * np.float32().itemsize))
 
 Weights = dict[str, np.ndarray]
 
@@ -75,16 +84,18 @@ class Choice:
     def __init__(self, logits: np.ndarray, priors: np.ndarray, chosen: np.ndarray):
         self._odds = _to_odds(logits)
         self._odds *= priors
-        self._totals = self._odds @ np.ones(logits.shape[1], np.float32)
-        self._cells = np.arange(len(chosen)) * logits.shape[1] + chosen
+        self._totals = _row_sums(self._odds)
+        self._cells = np.arange(0, logits.size, logits.shape[1]) + chosen
 
     def chances(self) -> np.ndarray:
         return self._odds.take(self._cells) / self._totals
 
     def slopes(self, counted: np.ndarray) -> np.ndarray:
-        """The slope of each counted row's log chance along its logits."""
-        slopes = self._odds * (counted / -self._totals)[:, None]
-        slopes.ravel()[self._cells] += counted
+        """The slope of each counted row's log chance along its logits. This uses up the odds."""
+        slopes = self._odds
+        del self._odds
+        slopes *= (counted / -self._totals)[:, None]
+        np.add.at(slopes.ravel(), self._cells, counted)
         return slopes
 
 
@@ -95,25 +106,29 @@ class Pass:
         self._weights = weights
         following = windows[:, STRIDE + 1 :].ravel()
         self._scored = following != NO_TOKEN
-        self._tokens = windows[:, :WINDOW].clip(min=0)
+        self._tokens = np.maximum(windows[:, :WINDOW].astype(np.intp), 0)
         self._context = weights["embedding"].take(self._tokens, axis=0)
         self._current = self._context[:, STRIDE:].reshape(-1, WIDTH)
         # Keys and values are linear, so both projections can be applied on the shorter query side.
-        self._queries = self._current @ (weights["query"] @ weights["key"].T)
-        scores = _by_window(self._queries) @ self._context.transpose(0, 2, 1)
-        self._attention = _to_odds(scores)
-        self._attention *= np.exp(weights["distance_bias"][DISTANCES]) * (DISTANCES >= 0)
-        self._totals = self._attention.reshape(-1, WINDOW) @ np.ones((WINDOW, 1), np.float32)
-        self._attended = (self._attention @ self._context).reshape(-1, WIDTH) / self._totals
-        self._mixed = self._current + self._attended @ weights["value"]
-        self._hidden = np.tanh(self._mixed @ weights["hidden"])
-
-        self._groups, slots = np.divmod(classes[following], SLOTS)
+        self._queries = _by_window(self._current @ (weights["query"] @ weights["key"].T))
+        self._attention = _to_odds(self._queries @ self._context.mT)
+        self._attention *= np.exp(weights["distance_bias"]).take(BIAS_INDEX) * IS_PAST
+        self._totals = _row_sums(self._attention.reshape(-1, WINDOW))[:, None]
+        self._attended = (self._attention @ self._context).reshape(-1, WIDTH)
+        self._attended /= self._totals
+        self._mixed = self._attended @ weights["value"]
+        self._mixed += self._current
+        self._hidden = self._mixed @ weights["hidden"]
+        np.tanh(self._hidden, out=self._hidden)
+
+        true_classes = classes.take(following)
+        self._groups = true_classes // SLOTS
         group_priors = np.exp(weights["group_bias"])
         self._group = Choice(self._hidden @ weights["group"], group_priors, self._groups)
         self._gates = weights["gate"].take(self._groups, axis=0)
         self._gated = self._hidden * self._gates
         slot_priors = np.exp(weights["slot_bias"]).take(self._groups, axis=0)
+        slots = true_classes - SLOTS * self._groups
         self._slot = Choice(self._gated @ weights["slot"], slot_priors, slots)
 
     def log_probabilities(self) -> np.ndarray:
@@ -122,38 +137,57 @@ class Pass:
         return (logs * self._scored).reshape(-1, STRIDE)
 
     def gradients(self) -> Iterator[tuple[str, np.ndarray | slice, np.ndarray]]:
-        """The slope of the summed log probabilities: a weight's name, its rows, and their slope."""
+        """The slope of the summed log probabilities: a weight's name, its rows, and their slope.
+
+        The layers' values are overwritten on the way, so the pass can't be used afterwards.
+        """
+        dense = {}
+        context = self._back_through_attention(self._back_through_prediction(dense), dense)
+        yield from ((name, slice(None), slope) for name, slope in dense.items())
+        tokens, places = _distinct(self._tokens.ravel(), len(self._weights["embedding"]))
+        yield "embedding", tokens, _sums_by(places, context.reshape(-1, WIDTH), len(tokens))
+
+    def _back_through_prediction(self, found: Weights) -> np.ndarray:
+        """The slope along the attention layer's output. Those of later weights go into `found`."""
+        weights, counted = self._weights, self._scored.astype(np.float32)
+        slot = self._slot.slopes(counted)
+        found["slot"] = self._gated.T @ slot
+        gated = np.matmul(slot, weights["slot"].T, out=self._gated)
+        hidden = np.multiply(gated, self._gates, out=self._gates)
+        gated *= self._hidden
+        in_group = ONE_HOT.take(self._groups, axis=0).T
+        found["gate"], found["slot_bias"] = in_group @ gated, in_group @ slot
+
+        group = self._group.slopes(counted)
+        found["group"], found["group_bias"] = self._hidden.T @ group, group.sum(axis=0)
+        hidden += np.matmul(group, weights["group"].T, out=gated)
+
+        squares = np.square(self._hidden, out=self._hidden)
+        hidden *= np.subtract(1, squares, out=squares)
+        found["hidden"] = self._mixed.T @ hidden
+        del self._hidden, self._gates, self._gated
+        return np.matmul(hidden, weights["hidden"].T, out=self._mixed)
+
+    def _back_through_attention(self, mixed: np.ndarray, found: Weights) -> np.ndarray:
+        """The slope along the embedded windows. Those of the layer's weights go into `found`."""
         weights = self._weights
-        group, slot = self._group.slopes(self._scored), self._slot.slopes(self._scored)
-        in_group = np.eye(GROUPS, dtype=np.float32).take(self._groups, axis=0).T
-        gated = slot @ weights["slot"].T
-        hidden = (group @ weights["group"].T + gated * self._gates) * (1 - self._hidden**2)
-        mixed = hidden @ weights["hidden"].T
+        found["value"] = self._attended.T @ mixed
         attended = mixed @ weights["value"].T
-        attention = self._attention / _by_window(self._totals)
-        scores = _by_window(attended) @ self._context.transpose(0, 2, 1)
-        scores = attention * (scores - _by_window(np.vecdot(attended, self._attended)[:, None]))
-        queries = (scores @ self._context).reshape(-1, WIDTH)
-        context = attention.transpose(0, 2, 1) @ _by_window(attended)
-        context += scores.transpose(0, 2, 1) @ _by_window(self._queries)
-        context[:, STRIDE:] += _by_window(mixed + queries @ weights["key"] @ weights["query"].T)
+        self._attention /= _by_window(self._totals)
+        scores = _by_window(attended) @ self._context.mT
+        scores -= _by_window(np.vecdot(attended, self._attended)[:, None])
+        scores *= self._attention
+        found["distance_bias"] = np.bincount(BIAS_INDEX.ravel(), scores.sum(axis=0).ravel())
+
+        queries = np.matmul(scores, self._context, out=_by_window(self._attended))
+        queries = queries.reshape(-1, WIDTH)
         projection = self._current.T @ queries
-        dense = {
-            "query": projection @ weights["key"],
-            "key": projection.T @ weights["query"],
-            "value": self._attended.T @ mixed,
-            "distance_bias": np.bincount(DISTANCES.clip(min=0).ravel(), scores.sum(axis=0).ravel()),
-            "hidden": self._mixed.T @ hidden,
-            "group": self._hidden.T @ group,
-            "group_bias": group.sum(axis=0),
-            "gate": in_group @ (gated * self._hidden),
-            "slot": self._gated.T @ slot,
-            "slot_bias": in_group @ slot,
-        }
-        yield from ((name, slice(None), slope) for name, slope in dense.items())
-        tokens, places = np.unique(self._tokens.ravel(), return_inverse=True)
-        columns = [np.bincount(places, column) for column in context.reshape(-1, WIDTH).T]
-        yield "embedding", tokens, np.column_stack(columns)
+        found["query"], found["key"] = projection @ weights["key"], projection.T @ weights["query"]
+        mixed += queries @ weights["key"] @ weights["query"].T
+        context = np.matmul(scores.mT, self._queries, out=self._context)
+        context += self._attention.mT @ _by_window(attended)
+        context[:, STRIDE:] += _by_window(mixed)
+        return context
 
 
 class Trainer:
@@ -179,14 +213,48 @@ class Trainer:
         """One pass over the windows in random order."""
         for batch in in_batches(self._random.permutation(windows)):
             for name, rows, slope in list(Pass(self.weights, self.classes, batch).gradients()):
-                self._squares[name][rows] += slope**2
-                self.weights[name][rows] += LEARNING_RATE * slope / self._squares[name][rows] ** 0.5
+                if name == "embedding":
+                    _step_rows(self.weights[name], self._squares[name], rows, slope)
+                else:
+                    _step(self.weights[name], self._squares[name], slope)
 
 
 def in_batches(windows: np.ndarray) -> Iterator[np.ndarray]:
     return (windows[at : at + BATCH_WINDOWS] for at in range(0, len(windows), BATCH_WINDOWS))
 
 
+def _step(values: np.ndarray, squares: np.ndarray, slope: np.ndarray) -> None:
+    squares += slope * slope
+    values += LEARNING_RATE * slope / np.sqrt(squares)
+
+
+def _step_rows(values: np.ndarray, squares: np.ndarray, ids: np.ndarray, slope: np.ndarray) -> None:
+    """A step for some rows of the embedding, each of which is read and written once."""
+    used = values.take(ids, axis=0), squares.take(ids, axis=0)
+    _step(*used, slope)
+    for table, rows in zip((values, squares), used):
+        table.view(EMBEDDING_ROW).put(ids, rows.view(EMBEDDING_ROW))
+
+
+def _distinct(ids: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids, all below `size`, and the place of each id among them, without sorting."""
+    each, places = np.arange(len(ids)), np.empty(size, np.intp)
+    places[ids] = each
+    distinct = ids.compress(places.take(ids) == each)
+    places[distinct] = each[: len(distinct)]
+    return distinct, places.take(ids)
+
+
+def _sums_by(keys: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+    """For each key below `size`, the sum of its rows in double precision."""
+    cells = np.arange(size * rows.shape[1]).reshape(size, -1).take(keys, axis=0)
+    return np.bincount(cells.ravel(), rows.ravel(), size * rows.shape[1]).reshape(size, -1)
+
+
+def _row_sums(rows: np.ndarray) -> np.ndarray:
+    return rows @ ONES[: rows.shape[1]]
+
+
 def _to_odds(logits: np.ndarray) -> np.ndarray:
     """Exponentiate in place, within a range that single precision can add up and divide."""
     return np.exp(logits.clip(-MAX_LOGIT, MAX_LOGIT, out=logits), out=logits)

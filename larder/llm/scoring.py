@@ -44,11 +44,15 @@ from larder.llm.frames import (
     with_found,
 )
 from larder.llm.pieces import CHUNK_BYTES, Vocabulary
-from larder.llm.words import Words, chunks, lists, offsets_of
+from larder.llm.words import Words, chunks, from_bytes, lists, offsets_of, to_bytes
 
 # The end token is counted as the empty word, which no text can hold.
 END = b""
 MAX_COMMON_WORD_BYTES = 32
+# The chunks of a block share one list of distinct words, each counted, looked up and encoded once.
+BLOCK_CHUNKS = 10
+BLOCK_LIMITS = {"max_bytes": BLOCK_CHUNKS * CHUNK_BYTES, "max_rows": 1 << 15}
+WORDS_ENCODED_TOGETHER = 1 << 17
 
 
 class WordCounts(NamedTuple):
@@ -79,15 +83,36 @@ class AttentionModel(NamedTuple):
         return np.add.reduceat(np.concatenate(sums), offsets_of(counts)[:-1]) / math.log(10)
 
 
+class Block:
+    """Chunks of texts, their distinct `words`, and the subword ids of those."""
+
+    def __init__(self, parts: list[pa.Array], vocabulary: Vocabulary):
+        coded, self._offsets = [], []
+        for texts in parts:
+            words = Words.of(texts, lower=True)
+            coded.append(words.to_arrow().dictionary_encode())
+            self._offsets.append(words.offsets)
+        self._coded = pa.chunked_array(coded).unify_dictionaries().chunks
+        self.words = self._coded[0].dictionary
+        self._packed_ids = _packed_ids(vocabulary, self.words)
+
+    def __iter__(self) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each chunk, its places in `words` and its ids, each with the offsets of the texts."""
+        for coded, offsets in zip(self._coded, self._offsets):
+            packed, by_word = to_bytes(self._packed_ids.take(coded.indices))
+            yield coded.indices.to_numpy(), offsets, packed.view(np.int32), by_word[offsets] // 4
+
+
 def count_words(documents: DataFrame, max_common_words: int = 1 << 18) -> WordCounts:
     """Count the tokens of all whole texts. Null texts are empty, and repeated rows count again."""
 
     def counted(batch: pa.RecordBatch) -> list:
-        words, counts = Words.of(batch["text"], lower=True).to_arrow().value_counts().flatten()
+        split = [Words.of(texts, lower=True).to_arrow() for texts in _in_chunks(batch["text"])]
+        words, counts = pa.chunked_array(split).value_counts().flatten()
         return [pa.concat_arrays([words, pa.array([END])]), np.append(counts, len(batch))]
 
     texts = documents.select(valid_text())
-    partial = rows_from_texts(texts, counted, "word binary, count long", max_bytes=8 << 20)
+    partial = rows_from_texts(texts, counted, "word binary, count long", **BLOCK_LIMITS)
     table = stored(partial.groupBy("word").agg(F.sum("count").alias("count")))
     rank = F.floor(4 * F.log2("count"))
     ends = F.sum(F.when(F.col("word") == END, F.col("count")).otherwise(0))
@@ -119,8 +144,7 @@ def fit_attention(
         return [batch["ids"].flatten().to_numpy().reshape(-1, WINDOW + 1)]
 
     def whole_texts(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for chunk in chunks(batch["text"], CHUNK_BYTES):
-            yield _training_windows(batch["text"][chunk], vocabulary)
+        return _training_windows(batch["text"], vocabulary)
 
     texts = documents.select(valid_text(), draw("doc_id", "text").alias("draw"))
     share = warm_up_windows * STRIDE / max(counts.tokens + STRIDE * counts.texts, 1)
@@ -143,24 +167,27 @@ def scored(documents: DataFrame, counts: WordCounts, model: AttentionModel) -> D
     common, end_count = counts.common, counts.texts
     log_total = math.log10(counts.tokens + counts.distinct + 1)
 
+    def by_chunk(block: Block) -> Iterator[list]:
+        listed = common["count"].take(pc.index_in(block.words, value_set=common["word"]))
+        word_logs = np.log10(listed.fill_null(0).to_numpy() + 1.0)
+        for places, word_offsets, ids, offsets in block:
+            logs, n_words = word_logs[places], np.diff(word_offsets)
+            owners, rare = np.repeat(np.arange(len(n_words)), n_words), np.flatnonzero(logs == 0)
+            yield [
+                n_words + 1,
+                np.diff(offsets),
+                model.log10_probabilities(ids, offsets),
+                np.bincount(owners, logs, len(n_words)) + math.log10(end_count + 1),
+                lists(np.searchsorted(rare, word_offsets), block.words.take(places[rare])),
+            ]
+
     def compute(texts: pa.Array) -> list:
-        words = Words.of(texts, lower=True)
-        coded = words.to_arrow().dictionary_encode()
-        ids, offsets = _piece_ids(model.vocabulary, coded, words.offsets)
-        listed = common["count"].take(pc.index_in(coded.dictionary, value_set=common["word"]))
-        logs = np.log10(listed.fill_null(0).to_numpy() + 1.0)[coded.indices.to_numpy()]
-        rare = np.flatnonzero(logs == 0)
-        return [
-            words.counts + 1,
-            np.diff(offsets),
-            model.log10_probabilities(ids, offsets),
-            np.bincount(words.owners(), logs, len(texts)) + math.log10(end_count + 1),
-            lists(np.searchsorted(rare, words.offsets), coded.take(rare).dictionary_decode()),
-        ]
+        columns = zip(*by_chunk(Block(_in_chunks(texts), model.vocabulary)))
+        return [pa.chunked_array(parts).combine_chunks() for parts in columns]
 
     schema = "n_tokens long, n_pieces long, score double, logs double, rare array<binary>"
     row, own = unused_name(documents, "_row"), unused_name(documents, "_own")
-    computed = text_function(compute, schema, max_bytes=CHUNK_BYTES)(valid_text())
+    computed = text_function(compute, schema, **BLOCK_LIMITS)(valid_text())
     # The checkpoint fixes the row numbers, so they hold even if tasks are run again.
     numbered = documents.withColumns({own: computed, row: F.monotonically_increasing_id()})
     partly = stored(numbered.drop("text"))
@@ -183,11 +210,22 @@ def scored(documents: DataFrame, counts: WordCounts, model: AttentionModel) -> D
     return with_found(partly, F.col(row), sums, completed).drop(row, own)
 
 
-def _piece_ids(vocabulary: Vocabulary, words: pa.DictionaryArray, offsets: np.ndarray) -> tuple:
-    """The subword ids of the words, and the offsets of the runs of words translated to ids."""
-    spaced = pc.binary_join_element_wise(b" ", words.dictionary, b"")
-    ids, word_offsets = vocabulary.encode_words(spaced, words.indices)
-    return ids, word_offsets[offsets]
+def _in_chunks(texts: pa.Array) -> list[pa.Array]:
+    return [texts[chunk] for chunk in chunks(texts, CHUNK_BYTES)]
+
+
+def _piece_ids(vocabulary: Vocabulary, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The subword ids of all words in a row, and the offsets of each word's ids."""
+    spaced = pc.binary_join_element_wise(b" ", words, b"")
+    return vocabulary.encode_words(spaced, pa.array(np.arange(len(words))))
+
+
+def _packed_ids(vocabulary: Vocabulary, words: pa.Array) -> pa.BinaryArray:
+    """The bytes of each word's subword ids."""
+    slices = chunks(words, max_rows=WORDS_ENCODED_TOGETHER)
+    encoded = (_piece_ids(vocabulary, words[some]) for some in slices)
+    packed = [from_bytes(ids, 4 * offsets) for ids, offsets in encoded]
+    return pa.chunked_array(packed, pa.binary()).combine_chunks()
 
 
 def _windows(vocabulary: Vocabulary, ids: np.ndarray, offsets: np.ndarray) -> tuple:
@@ -212,8 +250,7 @@ def _piece_counts(counts: WordCounts, vocabulary: Vocabulary) -> np.ndarray:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(size)
         for batch in batches:
-            each = np.arange(len(batch) + 1)
-            ids, offsets = _piece_ids(vocabulary, batch["word"].dictionary_encode(), each)
+            ids, offsets = _piece_ids(vocabulary, batch["word"])
             found += np.bincount(ids, np.repeat(batch["count"].to_numpy(), np.diff(offsets)), size)
         yield _sparse(found)
 
@@ -246,18 +283,19 @@ def _equal_shares(masses: np.ndarray, groups: int) -> np.ndarray:
     return np.array(numbers)
 
 
-def _training_windows(texts: pa.Array, vocabulary: Vocabulary) -> np.ndarray:
-    """All windows of the texts, which between them predict each piece and each end once."""
-    words = Words.of(texts, lower=True)
-    ids, offsets = _piece_ids(vocabulary, words.to_arrow().dictionary_encode(), words.offsets)
-    return _windows(vocabulary, ids, offsets)[0]
+def _training_windows(texts: pa.Array, vocabulary: Vocabulary) -> Iterator[np.ndarray]:
+    """All windows of the texts, by chunk. Between them they predict each piece and end once."""
+    parts = _in_chunks(texts)
+    for at in range(0, len(parts), BLOCK_CHUNKS):
+        for _, _, ids, offsets in Block(parts[at : at + BLOCK_CHUNKS], vocabulary):
+            yield _windows(vocabulary, ids, offsets)[0]
 
 
 def _first_windows(texts: DataFrame, vocabulary: Vocabulary, limit: int) -> DataFrame:
     """At most `limit` windows of the texts, chosen by their hash, in one partition."""
 
     def cut(batch: pa.RecordBatch) -> list:
-        windows = _training_windows(batch["text"], vocabulary)
+        windows = np.concatenate(list(_training_windows(batch["text"], vocabulary)))
         return [lists(np.arange(len(windows) + 1) * (WINDOW + 1), windows.ravel())]
 
     windows = rows_from_texts(texts, cut, "ids array<int>")
