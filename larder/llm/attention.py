@@ -219,8 +219,8 @@ class Trainer:
                     _step(self.weights[name], self._squares[name], slope)
 
 
-def in_batches(windows: np.ndarray) -> Iterator[np.ndarray]:
-    return (windows[at : at + BATCH_WINDOWS] for at in range(0, len(windows), BATCH_WINDOWS))
+def in_batches(windows: np.ndarray, size: int = BATCH_WINDOWS) -> Iterator[np.ndarray]:
+    return (windows[at : at + size] for at in range(0, len(windows), size))
 
 
 def _step(values: np.ndarray, squares: np.ndarray, slope: np.ndarray) -> None:

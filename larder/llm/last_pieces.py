@@ -13,6 +13,7 @@ from functools import cached_property, lru_cache
 from itertools import count, pairwise
 
 import numpy as np
+import pyarrow as pa
 
 from larder.llm.words import ODD_MULTIPLIER, offsets_of
 
@@ -48,7 +49,8 @@ def memoised(function: Callable[[np.ndarray], np.ndarray]) -> Callable:
         entries = table[slots]
         missed = np.flatnonzero(entries >> ID_BITS != keys)
         if len(missed):
-            new, places = np.unique(keys[missed], return_inverse=True)
+            coded = pa.array(keys[missed]).dictionary_encode()
+            new, places = coded.dictionary.to_numpy(), coded.indices.to_numpy()
             entries[missed] = table[slots[missed]] = (new << ID_BITS | function(new))[places]
         return entries & ID_MASK
 

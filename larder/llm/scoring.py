@@ -53,6 +53,8 @@ MAX_COMMON_WORD_BYTES = 32
 BLOCK_CHUNKS = 10
 BLOCK_LIMITS = {"max_bytes": BLOCK_CHUNKS * CHUNK_BYTES, "max_rows": 1 << 15}
 WORDS_ENCODED_TOGETHER = 1 << 17
+# Scores don't depend on this, so it can exceed a training batch and save calls.
+WINDOWS_SCORED_TOGETHER = 128
 
 
 class WordCounts(NamedTuple):
@@ -75,7 +77,7 @@ class AttentionModel(NamedTuple):
         """For each text between the offsets, of its pieces and then its end."""
         windows, counts = _windows(self.vocabulary, ids, offsets)
         sums = []
-        for batch in in_batches(windows):
+        for batch in in_batches(windows, WINDOWS_SCORED_TOGETHER):
             following = batch[:, STRIDE + 1 :]
             in_class = self.log_share_in_class[following] * (following != NO_TOKEN)
             of_class = Pass(self.weights, self.classes, batch).log_probabilities()

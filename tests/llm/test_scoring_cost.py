@@ -8,10 +8,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from larder.llm import scoring
 from larder.llm.attention import (
     BATCH_WINDOWS,
     CLASSES,
     LEARNING_RATE,
+    STRIDE,
     WINDOW,
     Pass,
     Trainer,
@@ -19,9 +21,10 @@ from larder.llm.attention import (
     initial_weights,
     windows_of,
 )
+from larder.llm.last_pieces import ID_BITS, memoised
 from larder.llm.pieces import Vocabulary
 from larder.llm.queries import default_vocabulary
-from larder.llm.scoring import count_words, fit_attention, scored
+from larder.llm.scoring import AttentionModel, count_words, fit_attention, scored
 from larder.llm.words import offsets_of
 from tests.llm import plain
 from tests.llm.corpus import documents, prose
@@ -83,6 +86,38 @@ def test_a_word_is_encoded_once_for_thousands_of_texts(spark):
     assert encoded.value == 3 * 50
 
 
+def test_new_pairs_are_worked_out_once_and_without_sorting():
+    asked = []
+
+    def added(keys: np.ndarray) -> np.ndarray:
+        first, second = np.divmod(keys, 1 << ID_BITS)
+        asked.extend(zip(first.tolist(), second.tolist()))
+        return first + second
+
+    lookup = memoised(added)
+    assert lookup(np.array([9, 2, 9, 0]), np.array([1, 5, 1, 0])).tolist() == [10, 7, 10, 0]
+    assert lookup(2, np.array([5, 8, 3, 8])).tolist() == [7, 10, 5, 10]
+    assert asked == [(9, 1), (2, 5), (0, 0), (2, 8), (2, 3)]
+
+
+def test_texts_share_a_pass_and_score_as_they_do_alone(monkeypatch):
+    dice, passes = np.random.default_rng(2), []
+    start = initial_weights(CLASSES, np.ones(CLASSES))
+    weights = {name: dice.normal(0, 0.4, values.shape) for name, values in start.items()}
+    model = AttentionModel(default_vocabulary(), OWN_CLASS, -dice.random(CLASSES), weights)
+    texts = dice.integers(3, CLASSES, (80, 2 * STRIDE + 5))
+    alone = [model.log10_probabilities(ids, offsets_of([len(ids)])).item() for ids in texts]
+
+    def counted(weights: dict, classes: np.ndarray, windows: np.ndarray) -> Pass:
+        passes.append(len(windows))
+        return Pass(weights, classes, windows)
+
+    monkeypatch.setattr(scoring, "Pass", counted)
+    together = model.log10_probabilities(texts.ravel(), offsets_of(list(map(len, texts))))
+    assert together == pytest.approx(alone, rel=1e-12)
+    assert (len(passes), sum(passes)) == (2, 3 * len(texts))
+
+
 def test_scores_are_the_same_across_chunks_and_blocks(spark, setting):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", 50_000)
     dice = random.Random(0)
